@@ -1,0 +1,98 @@
+"""A folder of input tables, and the frames that most reports start from."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skilltide.concurrency import concurrently
+from skilltide.feeds import FEEDS, Feed
+from skilltide.operators.dedup import deduplicate
+from skilltide.operators.enrich import enrich
+from skilltide.operators.normalize import CONTENT, across_feeds, normalize
+from skilltide.rules import TAXONOMIES, Rulebook, SkillDictionary, load_taxonomies
+from skilltide.sources.bronze import mapped_schema
+
+_SKILL_RULES = (
+    "skill string, category string, skill_order int, terms array<string>, guarded_term string, "
+    "not_after array<string>, not_before array<string>, needs_any array<string>"
+)
+SCHEMAS = {
+    **{f"bronze_{feed.name}": mapped_schema(feed) for feed in FEEDS},
+    "feed_responses": "pull_id bigint, source string, pulled_at timestamp, page int, body string",
+    "landing_lines": (
+        "source string, ingestion_date date, file_name string, line_no bigint, "
+        "modified_at timestamp, arrived_at timestamp, line string"
+    ),
+    "posting_reviews": (
+        "review_id bigint, source string, job_id string, reviewed_at timestamp, "
+        "domain string, broad_field string"
+    ),
+    "skill_rules": _SKILL_RULES,
+    "skill_drafts": _SKILL_RULES,
+    "label_rules": (
+        "rule_id bigint, taxonomy string, kind string, priority int, label string, term string"
+    ),
+}
+
+
+class Dataset:
+    """The tables of :data:`SCHEMAS`, each a Parquet file or folder ``<folder>/<name>.parquet``.
+
+    Only the tables that a job asks for have to exist.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its files."""
+        # A file stream refuses the path of a single file, but takes a glob that matches one.
+        glob = f"{self.folder}/{{{name}}}.parquet"
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(glob)
+
+    def bronze_path(self, feed: Feed) -> str:
+        return self.path(f"bronze_{feed.name}")
+
+    def bronze(self, feed: Feed) -> DataFrame:
+        return self.table(f"bronze_{feed.name}")
+
+    @cached_property
+    def skills(self) -> SkillDictionary:
+        return SkillDictionary.from_table(self.table("skill_rules"))
+
+    @cached_property
+    def skill_drafts(self) -> SkillDictionary:
+        return SkillDictionary.from_table(self.table("skill_drafts"))
+
+    @cached_property
+    def rules(self) -> Rulebook:
+        skills, taxonomies = concurrently(
+            self.spark, [lambda: self.skills, lambda: load_taxonomies(self.table("label_rules"))]
+        )
+        return Rulebook(skills, **taxonomies)
+
+    def sightings(self) -> DataFrame:
+        """Every Bronze row of every feed, in the common schema."""
+        return across_feeds(lambda feed: normalize(self.bronze(feed), feed))
+
+    def postings(self, through: str = CONTENT[-1]) -> DataFrame:
+        """One row per posting, with first-seen content up to the column ``through``."""
+        return deduplicate(self.sightings(), through)
+
+    def tagged_postings(self) -> DataFrame:
+        """Postings with their clean text and ``skills``."""
+        return enrich(self.postings(), self.skills)
+
+    def labelled_postings(self, *taxonomies: str) -> DataFrame:
+        """Tagged postings with the named label columns; with both if none is named."""
+        wanted = [t for t in self.rules.taxonomies if t.name in (taxonomies or TAXONOMIES)]
+        return enrich(self.postings(), self.rules.skills, wanted)
