@@ -88,6 +88,13 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
 
 
+def word_pairs(in_order: Column) -> Column:
+    """Each two neighbouring words, joined by a space. A null among the words pairs with nothing."""
+    following = F.slice(in_order, 2, F.size(in_order))
+    pairs = F.zip_with(in_order, following, lambda one, other: F.concat(one, F.lit(" "), other))
+    return F.array_compact(pairs)
+
+
 def _translate_rare(text: Column, characters: str, replacements: str) -> Column:
     """``translate``, which is slow, skipped for the many texts that it would not change."""
 

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skilltide.sources.scratch import staged
+
+# monotonically_increasing_id() counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def ranked(rows: DataFrame, within: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, from 1 in each group. Meant for groups of bounded size."""
@@ -29,3 +35,21 @@ def top_overall(rows: DataFrame, by: Sequence[Column], count: int) -> DataFrame:
     leaders = rows.orderBy(*by).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("all"))
     numbered = leaders.select(F.posexplode("all").alias("place", "entry"))
     return numbered.select("entry.row.*", (F.col("place") + 1).alias("position"))
+
+
+def in_leading_share(rows: DataFrame, by: Sequence[str], share: Fraction) -> Column:
+    """A condition that holds for exactly the first ``share`` of rows, rounded down, in ``by``.
+
+    The columns must be non-null and unique together. Rows are sorted across the cluster, and the
+    size of each sorted range tells where the boundary lies; no task ever sees all of them.
+    """
+    numbered = rows.select(*by).orderBy(*by).withColumn("_id", F.monotonically_increasing_id())
+    with staged(numbered, "order") as in_order:
+        ranges = sorted(in_order.groupBy(F.shiftright("_id", _ROW_BITS)).count().collect())
+        to_skip = int(share * sum(size for _, size in ranges))
+        for number, size in ranges:
+            if to_skip < size:
+                boundary = in_order.where(F.col("_id") == (number << _ROW_BITS) + to_skip).first()
+                return F.struct(*by) < F.struct(*(F.lit(boundary[name]).alias(name) for name in by))
+            to_skip -= size
+    return F.lit(True)
