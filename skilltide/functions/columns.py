@@ -17,7 +17,7 @@ T = TypeVar("T")
 
 def constant(value: Any, data_type: str) -> Column:
     """An array or map literal, handed over in one piece and folded by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

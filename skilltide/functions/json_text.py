@@ -30,13 +30,18 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,\]}])"
 _MAY_HOLD_FRAGILE_NUMBER = r"\d(?:[.eE][-+\deE]++|\d{38}|(?<=-0))\s*+[,\]}]"
 
+# Nearly every tag list is of this form, which is read several times faster without the parser.
+_ARRAY_OF_PLAIN_STRINGS = r'\A\[(?:"[^"\\\x00-\x1f]*"(?:, ?(?=")|(?=\])))*+\]\z'
+
 
 def json_array(text: Column) -> Column:
     """The elements of a JSON array as text, or null unless ``text`` is one valid array.
 
     Strings are decoded, nulls kept, and other values given as JSON text.
     """
-    return _keeping_numbers(text, lambda safe: _parse(safe, _TEXTS))
+    plain = F.regexp_extract_all(text, F.lit('"([^"]*)"'), 1)
+    parsed = _keeping_numbers(text, lambda safe: _parse(safe, _TEXTS))
+    return F.when(text.rlike(_ARRAY_OF_PLAIN_STRINGS), plain).otherwise(parsed)
 
 
 def json_fields(text: Column, names: Sequence[str]) -> Column:

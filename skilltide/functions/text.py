@@ -1,14 +1,9 @@
-"""Cleaning and folding of posting text."""
+"""Preparing, folding and splitting the text of a posting."""
 
 from __future__ import annotations
 
-import html
-import re
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from skilltide.functions.columns import any_of, let
 
@@ -18,37 +13,6 @@ WORD_CHARACTERS = r"\p{L}\p{N}_"
 _INVISIBLE = "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
 
-def strip_html(markup: Column) -> Column:
-    """Replace each ``<...>`` span by a space and trim spaces; nothing else is touched."""
-    # Nothing after the last ">" can be a tag. Setting that tail aside keeps the search linear
-    # for a text full of unclosed "<".
-    def strip(tail: Column) -> Column:
-        head = F.left(markup, F.length(markup) - F.length(tail))
-        return F.concat(F.regexp_replace(head, "<[^>]+>", " "), tail)
-
-    return F.trim(let(F.substring_index(markup, ">", -1), strip))
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode HTML5 character entities once; unknown ones stay.
-
-    Spark has no built-in for this, so it is the one Python step of the text path.
-    """
-
-    # Nested functions travel by value, so executors do not need this package installed.
-    def decode(value: str) -> str:
-        try:
-            return html.unescape(value)
-        except ValueError:
-            # A number too long for int(); eight digits are already out of Unicode's range.
-            return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", value))
-
-    def html_unescape(batch: pa.Array) -> pa.Array:
-        return pa.array([value and decode(value) for value in batch.to_pylist()], batch.type)
-
-    return F.arrow_udf(html_unescape, StringType())(text)
-
-
 def strip_invisible(text: Column) -> Column:
     """Delete the invisible characters that would otherwise split a word."""
     return _translate_rare(text, _INVISIBLE, "")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.columns import built_once, with_costly_column
-from skilltide.functions.text import decode_entities, matching_text, strip_html, tag_text
+from skilltide.functions.markup import decode_entities, strip_html
+from skilltide.functions.text import matching_text, tag_text
 from skilltide.operators.classify import classify
 from skilltide.operators.tagging import tag_skills
 from skilltide.rules import SkillDictionary, Taxonomy

@@ -89,7 +89,7 @@ def _anchor_words(dictionary: SkillDictionary) -> Column:
     notations = [notation for rule in dictionary for notation in rule.terms]
     notations += [rule.guarded_term for rule in dictionary.guarded]
     anchors = sorted({Term.parse(notation).anchor_word for notation in notations} - {None})
-    return F.array_intersect(words(F.col(_LOWERED)), constant(anchors, "array<string>"))
+    return F.filter(words(F.col(_LOWERED)), lambda word: word.isin(anchors))
 
 
 @built_once

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.feeds import ARBEITNOW, REMOTEOK, Feed
-from skilltide.functions import text
+from skilltide.functions import markup, text
 from skilltide.operators.classify import classify_with_stage, labels_by_skill
 from skilltide.operators.dedup import RECURRENCE
 from skilltide.operators.demand import attach_category, skill_facts
@@ -71,7 +71,7 @@ def posting_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's description without its markup, entities still encoded."""
-    stripped = text.strip_html(F.col("description")).alias("stripped")
+    stripped = markup.strip_html(F.col("description")).alias("stripped")
     return Dataset(spark, data_dir).postings(through="description").select(*KEY, stripped)
 
 
