@@ -34,8 +34,9 @@ def employer_skill_rank(
     names = constant(dictionary.names, "array<string>")
     facts = skill_facts(with_employer(postings), keep=["employer"])
     edges = facts.groupBy("employer", "skill").agg(F.count("*").alias("weight"))
-    edge = F.struct((F.array_position(names, F.col("skill")) - 1).cast("int").alias("slot"), "weight")
-    employers = materialize(edges.groupBy("employer").agg(F.collect_list(edge).alias("edges")), "edges")
+    slot_of_skill = (F.array_position(names, F.col("skill")) - 1).cast("int").alias("slot")
+    edge_list = F.collect_list(F.struct(slot_of_skill, "weight")).alias("edges")
+    employers = materialize(edges.groupBy("employer").agg(edge_list), "edges")
 
     jump, skill_scores, skill_weights = _solve(employers, len(dictionary), damping)
     scores = constant(skill_scores.tolist(), "array<double>")
@@ -88,7 +89,8 @@ def _coefficients(employers: DataFrame, size: int) -> np.ndarray:
         row, column = np.nonzero(sums)
         yield pa.record_batch({"row": row, "column": column, "value": sums[row, column]})
 
-    cells = employers.select("edges").mapInArrow(partial_sums, "row long, column long, value double")
+    cell = "row long, column long, value double"
+    cells = employers.select("edges").mapInArrow(partial_sums, cell)
     totals = cells.groupBy("row", "column").agg(F.sum("value").alias("value")).toArrow()
     sums = np.zeros((size + 1, size))
     sums[totals["row"].to_numpy(), totals["column"].to_numpy()] = totals["value"].to_numpy()

@@ -75,9 +75,9 @@ def panels(
     blank_panels = constant_rows(counts.sparkSession, blank, COUNTS_SCHEMA)
     shown = displayed(counts).where((F.col("taxonomy") != DOMAIN) | F.col("label").isin(*domains))
 
-    skills = F.collect_list(F.when(F.isnotnull("skill"), F.struct(-F.col("n"), "skill", "n")))
-    leaders = F.slice(F.sort_array(skills), 1, per_label)
-    bars = F.transform(leaders, lambda bar: F.struct(bar["n"].alias("n"), bar["skill"].alias("skill")))
+    by_rank = F.struct(-F.col("n"), "skill", F.struct("n", "skill").alias("bar"))
+    skills = F.collect_list(F.when(F.isnotnull("skill"), by_rank))
+    bars = F.slice(F.sort_array(skills), 1, per_label)["bar"]
     charts = (
         shown.select(*blank_panels.columns)
         .unionByName(blank_panels)

@@ -15,6 +15,7 @@ from skilltide.feeds import ARBEITNOW, REMOTEOK, Feed
 from skilltide.functions.text import fold, is_blank
 from skilltide.operators.components import components_of_shared_keys
 from skilltide.operators.dedup import FIRST_DAY, LAST_DAY
+from skilltide.operators.demand import skill_facts
 from skilltide.operators.joins import with_group_totals
 from skilltide.operators.normalize import KEY
 from skilltide.sources.scratch import materialize
@@ -101,9 +102,20 @@ def vacancies(postings: DataFrame) -> DataFrame:
         earliest=(F.min, F.struct(FIRST_DAY, *KEY)),
         vacancy_size=(F.sum, F.lit(1)),
     )
-    return grouped.selectExpr(
-        *KEY, "earliest.source AS vacancy_source", "earliest.job_id AS vacancy_job_id", "vacancy_size"
+    named_after = (F.col(f"earliest.{name}").alias(f"vacancy_{name}") for name in KEY)
+    return grouped.select(*KEY, *named_after, "vacancy_size")
+
+
+def demand_per_vacancy(tagged: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each skill's postings next to the real :func:`vacancies` behind them, and their ratio."""
+    members = tagged.select(*KEY, "skills").join(groups, list(KEY))
+    vacancy = [f"vacancy_{name}" for name in KEY]
+    counts = (
+        skill_facts(members, keep=vacancy)
+        .groupBy("skill")
+        .agg(F.count("*").alias("mention_count"), F.count_distinct(*vacancy).alias("vacancies"))
     )
+    return counts.withColumn("inflation", F.col("mention_count") / F.col("vacancies"))
 
 
 def _job(*required: str, optional: tuple[str, ...] = ()) -> Column:
@@ -115,5 +127,6 @@ def _job(*required: str, optional: tuple[str, ...] = ()) -> Column:
 
 def _with_job(postings: DataFrame, *required: str, optional: tuple[str, ...] = ()) -> DataFrame:
     """The postings that name a job, computed once for both sides of the look-up."""
-    named = postings.select(*KEY, FIRST_DAY, LAST_DAY, _job(*required, optional=optional).alias("job"))
+    job = _job(*required, optional=optional).alias("job")
+    named = postings.select(*KEY, FIRST_DAY, LAST_DAY, job)
     return materialize(named, "jobs").where("job IS NOT NULL")

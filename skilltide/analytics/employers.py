@@ -66,7 +66,8 @@ def weighted_demand(postings: DataFrame) -> DataFrame:
         (F.max("n") / F.sum("n")).alias("top_employer_share"),
         F.sum("vote").alias("votes"),
     )
-    weighted = per_skill.withColumn("weighted_share", F.col("votes") / group_total("employers", DOMAIN))
+    voters = group_total("employers", DOMAIN)
+    weighted = per_skill.withColumn("weighted_share", F.col("votes") / voters)
     return weighted.where("skill IS NOT NULL").drop("votes")
 
 

@@ -33,7 +33,8 @@ def daily_posting_sketches(sightings: DataFrame) -> DataFrame:
 def distinct_postings(sketches: DataFrame) -> DataFrame:
     """Distinct postings per feed and week, month and overall, from the daily sketches alone."""
     day = F.col(DAY)
-    starts = {"week": week_start(day), "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
+    open_start = F.lit(None).cast("date")
+    starts = {"week": week_start(day), "month": F.trunc(day, "month"), "all": open_start}
     periods = sketches.withColumns(starts).unpivot(sketches.columns, list(starts), "grain", "start")
     merged = periods.groupBy("source", "grain", "start").agg(
         F.coalesce("start", F.min(day)).alias("period_start"),

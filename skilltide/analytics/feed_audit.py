@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.feeds import ARBEITNOW, FEEDS, REMOTEOK, Feed
 from skilltide.functions.dates import utc_day
 from skilltide.functions.text import is_blank
-from skilltide.operators.normalize import DAY, INGESTED_AT, across_feeds, normalize
+from skilltide.operators.dedup import days_seen, keyed
+from skilltide.operators.normalize import DAY, INGESTED_AT, KEY, across_feeds, normalize
 from skilltide.operators.unpack import FILLED, UNREADABLE, read_pages
 from skilltide.sources.bronze import CORRUPT, SOURCE_FILE, BronzeTable
 from skilltide.sources.landing import file_name
@@ -18,21 +19,24 @@ TOTAL = "total"
 
 def pull_counts(responses: DataFrame) -> DataFrame:
     """Records and shards (counted responses) per pull and known feed, and per pull in total."""
-    per_feed = _pages(responses).groupBy("pull_id", "source")
-    per_feed = per_feed.agg(
-        F.min("pulled_at").alias("pulled_at"),
-        F.sum(F.when(F.col("counted"), F.col("record_count")).otherwise(0)).alias("records"),
-        F.count_if("counted").alias("shards"),
+    records = F.when(F.col("counted"), F.col("record_count")).otherwise(0)
+    per_feed = (
+        _pages(responses)
+        .groupBy("pull_id", "source")
+        .agg(
+            F.min("pulled_at").alias("pulled_at"),
+            F.sum(records).alias("records"),
+            F.count_if("counted").alias("shards"),
+        )
     )
-    line = F.when(F.isnotnull("source"), F.struct("source", "records", "shards"))
-    total = F.struct(
-        F.lit(TOTAL).alias("source"), F.sum("records").alias("records"), F.sum("shards").alias("shards")
-    )
-    per_pull = per_feed.groupBy("pull_id").agg(
-        utc_day(F.min("pulled_at")).alias(DAY), F.array_append(F.collect_list(line), total).alias("lines")
+    started = F.min("pulled_at").over(Window.partitionBy("pull_id"))
+    return (
+        per_feed.withColumn(DAY, utc_day(started))
+        .where("source IS NOT NULL")
+        .withColumn("source", F.explode(F.array("source", F.lit(TOTAL))))
+        .groupBy("pull_id", "source", DAY)
+        .agg(F.sum("records").alias("records"), F.sum("shards").alias("shards"))
     )
-    lines = per_pull.where("size(lines) > 1").select("pull_id", DAY, F.inline("lines"))
-    return lines.select("pull_id", "source", DAY, "records", "shards")
 
 
 def pull_completeness(
@@ -66,6 +70,26 @@ def pull_completeness(
     )
 
 
+def backlog_effects(waiting: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the landed sightings that are still ``waiting`` will do to those already ``stored``.
+
+    Per feed and day: the postings shown; those that are new; and known ones that the day backdates,
+    being earlier than their first stored day, so that their content will be replaced.
+    """
+    known = keyed(stored).groupBy(*KEY).agg(F.min(DAY).alias("known_since"))
+    postings = days_seen(waiting).join(known, list(KEY), "left")
+    is_first = F.col(DAY) == F.array_min("days")
+    return (
+        postings.withColumn(DAY, F.explode("days"))
+        .groupBy("source", DAY)
+        .agg(
+            F.count("*").alias("postings"),
+            F.count_if(is_first & F.isnull("known_since")).alias("new_postings"),
+            F.count_if(is_first & (F.col(DAY) < F.col("known_since"))).alias("backdated_postings"),
+        )
+    )
+
+
 def rows_per_file(table: BronzeTable) -> DataFrame:
     """How many rows, and how many unreadable ones, a Bronze table holds of each landed file."""
     source = F.lit(table.feed.name).alias("source")

@@ -14,6 +14,7 @@ from skilltide.operators.dedup import FIRST_DAY, LAST_DAY, days_seen, keyed, sig
 from skilltide.operators.demand import LABEL, by_taxonomy
 from skilltide.operators.enrich import enrich
 from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, KEY
+from skilltide.operators.ranking import percentile, with_running_count
 from skilltide.rules import DOMAIN, TAXONOMIES, Rulebook
 
 # Feeds skip days, so a posting counts as taken down only after an absence longer than this.
@@ -41,7 +42,10 @@ def daily_flow(sightings: DataFrame) -> DataFrame:
     calendar = flow.withColumns({"staying": staying, "quiet_until": quiet_until}).withColumn(
         "date", F.explode(F.sequence(day, "quiet_until"))
     )
-    counts = {name: F.when(F.col("date") == day, F.col(name)).otherwise(0) for name in flow.columns[2:]}
+    counts = {
+        name: F.when(F.col("date") == day, F.col(name)).otherwise(0)
+        for name in ("seen_postings", "new_postings", "ending_postings")
+    }
     return calendar.select(
         "source",
         F.col("date").alias("day"),
@@ -56,19 +60,12 @@ def lifetimes_by_label(postings: DataFrame) -> DataFrame:
     histogram = rows.groupBy(*LABEL, "days").agg(
         F.count("*").alias("n"), F.sum("times_seen").alias("times_seen")
     )
-    label = Window.partitionBy(*LABEL)
-    cumulative = histogram.withColumns(
-        {"so_far": F.sum("n").over(label.orderBy("days")), "total": F.sum("n").over(label)}
-    )
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, F.col("days")))
-
+    cumulative = with_running_count(histogram, LABEL, "days")
     return cumulative.groupBy(*LABEL).agg(
         F.sum("n").alias("postings"),
         (F.sum(F.col("n") * F.col("days")) / F.sum("n")).alias("mean_days"),
-        percentile(50).alias("median_days"),
-        percentile(90).alias("p90_days"),
+        percentile("days", 50).alias("median_days"),
+        percentile("days", 90).alias("p90_days"),
         F.max("days").alias("max_days"),
         (F.sum("times_seen") / F.sum("n")).alias("mean_times_seen"),
     )
@@ -112,8 +109,7 @@ def listing_spells(sightings: DataFrame, grace_days: int = GRACE_DAYS) -> DataFr
 def content_versions(sightings: DataFrame) -> DataFrame:
     """One row per run of days with the same content, valid until the next one starts."""
     daily = keyed(sightings).groupBy("job_id", "source", F.col(DAY).alias("valid_from"))
-    daily = daily.agg(F.min(sighting_order()).alias("earliest"))
-    daily = daily.select(*KEY, "valid_from", F.col("earliest").dropFields(DAY, INGESTED_AT).alias("content"))
+    daily = daily.agg(F.min(sighting_order()).dropFields(DAY, INGESTED_AT).alias("content"))
     in_time = Window.partitionBy(*KEY).orderBy("valid_from")
     edited = ~F.col("content").eqNullSafe(F.lag("content").over(in_time))
     return (
@@ -138,7 +134,7 @@ def edit_drift(sightings: DataFrame, rules: Rulebook) -> DataFrame:
     def text_of(sighting: Column) -> Column:
         return F.struct(*(sighting[name].alias(name) for name in ("title", "description", "tags")))
 
-    def judge(rows: DataFrame, version: str, other: str) -> DataFrame:
+    def search(rows: DataFrame, version: str, other: str) -> DataFrame:
         labelled = enrich(rows.select(*KEY, other, f"{version}.*"), rules.skills, rules.taxonomies)
         return labelled.select(*KEY, other, F.struct(*TAXONOMIES, "skills").alias(version))
 
@@ -146,8 +142,8 @@ def edit_drift(sightings: DataFrame, rules: Rulebook) -> DataFrame:
     ends = ends.agg(
         text_of(F.min(sighting_order())).alias("old"), text_of(F.max(sighting_order())).alias("new")
     )
-    judged = judge(judge(ends.where("old != new"), "old", other="new"), "new", other="old")
-    return judged.where("old != new").selectExpr(
+    found = search(search(ends.where("old != new"), "old", other="new"), "new", other="old")
+    return found.where("old != new").selectExpr(
         *KEY,
         "old.domain AS first_domain",
         "new.domain AS last_domain",

@@ -22,14 +22,16 @@ from skilltide.operators.demand import (
     count_skills,
     is_fallback,
     label_counts,
+    mentions,
     skill_facts,
+    skill_or_total,
     with_market_share,
 )
 from skilltide.operators.normalize import stack
 from skilltide.operators.ranking import ranked, top_per_group
 from skilltide.rules import BROAD_FIELD, DOMAIN, NO_DOMAIN, NO_FIELD, SkillDictionary
-from skilltide.sources.scratch import materialize
 from skilltide.sources.constants import no_rows
+from skilltide.sources.scratch import materialize
 
 ALL = "(all)"
 
@@ -73,8 +75,8 @@ def category_rollup(postings: DataFrame, dictionary: SkillDictionary) -> DataFra
             "first_of_category"
         ),
     )
-    all_categories = F.grouping("category") == 1
-    counted = F.when(all_categories, F.sum("first_of_posting")).otherwise(F.sum("first_of_category"))
+    is_subtotal = F.grouping("category") == 1
+    counted = F.when(is_subtotal, F.sum("first_of_posting")).otherwise(F.sum("first_of_category"))
     totals = per_skill.cube(DOMAIN, "category").agg(
         F.sum("mentions").alias("mentions"),
         counted.alias("postings"),
@@ -83,13 +85,15 @@ def category_rollup(postings: DataFrame, dictionary: SkillDictionary) -> DataFra
     return totals.where("mentions > 0").fillna(ALL, [DOMAIN, "category"])
 
 
-def distinctive_skills(postings: DataFrame, per_label: int = 10, min_postings: int = 5) -> DataFrame:
+def distinctive_skills(
+    postings: DataFrame, per_label: int = 10, min_postings: int = 5
+) -> DataFrame:
     """Each label's skills with the highest ``lift``: their share there over that of the market."""
     demand = with_market_share(label_counts(postings), *LABEL)
     demand = demand.where(~is_fallback() & (F.col("mention_count") >= min_postings))
     # Within a label, lift orders as mentions over market mentions. Scaled by 10^24, that quotient
     # tells apart any two different fractions of counts below a trillion, which doubles do not.
-    scaled = F.col("mention_count").cast("decimal(12, 0)") * F.expr("CAST(1E24BD AS decimal(25, 0))")
+    scaled = F.expr("CAST(mention_count AS decimal(12, 0)) * CAST(1E24BD AS decimal(25, 0))")
     exact_lift = scaled / F.col("market_mentions").cast("decimal(13, 0)")
     order = [exact_lift.desc(), F.desc("mention_count"), "skill"]
     leaders = top_per_group(demand, LABEL, order, per_label)
@@ -118,36 +122,41 @@ def remote_shares(postings: DataFrame) -> DataFrame:
     return counts.withColumn("remote_share", F.try_divide("remote_postings", known))
 
 
+def skill_shares(postings: DataFrame, group: str) -> DataFrame:
+    """Each skill's ``share`` of a group's postings, and its ``lift`` over that of all postings."""
+    demand = with_market_share(count_skills(postings, group), group)
+    share = (F.col("mention_count") / F.col("posting_count")).alias("share")
+    return demand.select(group, "skill", "mention_count", share, _lift().alias("lift"))
+
+
 def skill_pairs(postings: DataFrame) -> DataFrame:
     """Per domain, how often two skills are asked for together, with Jaccard index and lift.
 
-    Pairs are formed within one skill list, which the dictionary bounds, and only once for all
-    postings that share the list. A null stands for "any skill", so that the same aggregation also
-    counts single skills and the domain's postings.
+    Postings are never paired. Skills are, within one list, which the dictionary bounds, and only
+    once for all the postings that share the list.
     """
-    lists = postings.groupBy(DOMAIN, "skills").agg(F.count("*").alias("n"))
-    items = lists.selectExpr(DOMAIN, "n", "concat(array(NULL, NULL), sort_array(skills)) AS items")
-    # The second null pairs with the first and with every skill; the first is never a skill_b.
-    seconds = items.selectExpr("*", "posexplode(items) AS (place, skill_b)").where("place > 0")
-    pairs = seconds.withColumn("skill_a", F.expr("explode(slice(items, 2, greatest(place - 1, 1)))"))
-    counts = pairs.groupBy(DOMAIN, "skill_a", "skill_b").agg(F.sum("n").alias("together"))
-
-    single = F.when(F.isnull("skill_a") & F.isnotnull("skill_b"), F.struct("skill_b", "together"))
-    pair = F.when(F.isnotnull("skill_a"), F.struct("skill_a", "skill_b", "together"))
-    per_domain = counts.groupBy(DOMAIN).agg(
-        F.max(F.when(F.isnull("skill_b"), F.col("together"))).alias("postings"),
-        F.map_from_entries(F.collect_list(single)).alias("singles"),
-        F.collect_list(pair).alias("pairs"),
+    lists = materialize(postings.groupBy(DOMAIN, "skills").agg(F.count("*").alias("n")), "lists")
+    later_skills = F.filter("skills", lambda skill: skill > F.col("skill_a"))
+    pairs = (
+        lists.withColumn("skill_a", F.explode("skills"))
+        .withColumn("skill_b", F.explode(later_skills))
+        .groupBy(DOMAIN, "skill_a", "skill_b")
+        .agg(F.sum("n").alias("together"))
     )
-    return per_domain.selectExpr(DOMAIN, "postings", "singles", "inline(pairs)").selectExpr(
-        DOMAIN,
-        "skill_a",
-        "skill_b",
-        "together",
-        "singles[skill_a] AS count_a",
-        "singles[skill_b] AS count_b",
-        "together / (count_a + count_b - together) AS jaccard",
-        "(together / count_a) * (postings / count_b) AS lift",
+    singles = lists.select(DOMAIN, skill_or_total(), "n").groupBy(DOMAIN, "skill")
+    per_skill = mentions(singles.agg(F.sum("n").alias("n")), DOMAIN)
+    firsts = per_skill.toDF(DOMAIN, "skill_a", "count_a", "postings")
+    seconds = per_skill.drop("posting_count").toDF(DOMAIN, "skill_b", "count_b")
+    return (
+        pairs.join(F.broadcast(firsts), [DOMAIN, "skill_a"])
+        .join(F.broadcast(seconds), [DOMAIN, "skill_b"])
+        .selectExpr(
+            *pairs.columns,
+            "count_a",
+            "count_b",
+            "together / (count_a + count_b - together) AS jaccard",
+            "double(together) * postings / (double(count_a) * count_b) AS lift",
+        )
     )
 
 

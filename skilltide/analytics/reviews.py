@@ -13,7 +13,7 @@ from skilltide.sources.scratch import materialize
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
-    """Per reviewed posting, ``<taxonomy>_verdict``: the label of its latest review that gave one."""
+    """Per reviewed posting, ``<taxonomy>_verdict``: the label of its latest review with one."""
     recency = F.struct("reviewed_at", "review_id")
     latest = (
         F.max_by(name, F.when(F.isnotnull(name), recency)).alias(f"{name}_verdict")
@@ -49,5 +49,8 @@ def label_accuracy(judged: DataFrame) -> DataFrame:
         F.count_if(by_hand & F.col("agrees")).alias("agreed"),
     )
     return counts.withColumns(
-        {"precision": F.try_divide("agreed", "predicted"), "recall": F.try_divide("agreed", "reviewed")}
+        {
+            "precision": F.try_divide("agreed", "predicted"),
+            "recall": F.try_divide("agreed", "reviewed"),
+        }
     )

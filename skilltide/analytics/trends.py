@@ -46,9 +46,7 @@ def active_demand(postings: DataFrame) -> DataFrame:
     facts = skill_facts(postings, keep=(DOMAIN, FIRST_DAY, LAST_DAY))
     daily = count_active(facts, (DOMAIN, "skill"), F.col(FIRST_DAY), F.date_add(LAST_DAY, 1))
     average = F.sum("active").over(_days_back(F.col("day"), 6, 0)) / 7
-    return daily.select(
-        "day", DOMAIN, "skill", F.col("active").alias("active_postings"), average.alias("average_7d")
-    )
+    return daily.withColumn("average_7d", average).withColumnRenamed("active", "active_postings")
 
 
 def rising_skills(postings: DataFrame, last_day: date | None, period_days: int = 28) -> DataFrame:
@@ -102,7 +100,8 @@ def forecast_demand(
     facts = skill_facts(numbered.where(F.col("week").between(0, weeks - 1)), keep=(DOMAIN, "week"))
     middle, spread = (weeks - 1) / 2, weeks * (weeks**2 - 1) / 12
     lines = facts.groupBy(DOMAIN, "skill").agg(
-        (F.count("*") / weeks).alias("mean"), (F.sum(F.col("week") - middle) / spread).alias("slope")
+        (F.count("*") / weeks).alias("mean"),
+        (F.sum(F.col("week") - middle) / spread).alias("slope"),
     )
     ahead = lines.withColumn("week", F.explode(F.lit(list(range(weeks, weeks + weeks_ahead)))))
     on_line = F.col("mean") + F.col("slope") * (F.col("week") - middle)

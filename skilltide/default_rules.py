@@ -1,0 +1,307 @@
+"""The rules that a new warehouse starts with, for postings in English and German.
+
+Terms are in the notation of :mod:`skilltide.functions.terms`. To keep rules of your own, store them
+as the tables ``skill_rules`` and ``label_rules`` and load them through a ``Dataset``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+
+from skilltide.rules import (
+    BROAD_FIELD,
+    DOMAIN,
+    LabelRule,
+    Rulebook,
+    SkillDictionary,
+    SkillRule,
+    Taxonomy,
+)
+
+
+def _names(listed: str) -> tuple[str, ...]:
+    return tuple(" ".join(name.split()) for name in listed.split(","))
+
+
+def _words(listed: str) -> tuple[str, ...]:
+    """Terms for whole words or phrases."""
+    return tuple(f"|{name}|" for name in _names(listed))
+
+
+def _stems(listed: str) -> tuple[str, ...]:
+    """Terms for words or phrases with any ending."""
+    return tuple(f"|{name}" for name in _names(listed))
+
+
+def _german(fronts: str, role: str) -> tuple[str, ...]:
+    """Terms for a compound job title: closed, spaced or hyphenated, masculine or feminine."""
+    return tuple(
+        f"|{front}{joint}{role}{ending}|"
+        for front in _names(fronts)
+        for joint in "~-"
+        for ending in ("", "in")
+    )
+
+
+# The tracked skills by category, in the order in which a posting lists them. Go comes last, as it
+# can only be judged once the other languages are known.
+_SKILLS = (
+    ("language", "Python, Java, JavaScript, TypeScript, SQL, Rust, C++, C#, PHP, Ruby, Scala"),
+    ("language", "Kotlin, Swift, R, C"),
+    ("cloud", "AWS, Azure, GCP"),
+    ("data_tool", "Spark, Hadoop, Kafka, Airflow, dbt, Snowflake, Databricks, Redshift, BigQuery"),
+    ("database", "PostgreSQL, MySQL, MongoDB, Cassandra, Redis"),
+    ("bi_tool", "Tableau, Power BI, Looker, Excel"),
+    ("framework", "React, React Native, Angular, Vue, Django, Flask, Node.js, Spring, Express"),
+    ("web_tech", "HTML, CSS"),
+    ("devops", "Docker, Kubernetes, Terraform, Git"),
+    ("ml", "Machine Learning, TensorFlow, PyTorch"),
+    ("sales_tool", "Salesforce, HubSpot, Mailchimp"),
+    ("finance_tool", "QuickBooks"),
+    ("erp_tool", "SAP"),
+    ("design_tool", "Photoshop, Illustrator, Canva, AutoCAD"),
+    ("support_tool", "Zendesk"),
+    ("language", "Go"),
+)
+
+# A skill shows by its own name as a whole word, unless its spellings are listed here.
+_SPELLINGS = {
+    "JavaScript": _words("javascript, js"),
+    "C++": ("=C++",),
+    "C#": ("=C#",),
+    "R": (),
+    "C": (),
+    "AWS": _words("aws, amazon web services"),
+    "GCP": _words("gcp, google cloud"),
+    "Spark": _words("spark, pyspark"),
+    "PostgreSQL": _words("postgres, postgresql"),
+    "MongoDB": _words("mongo, mongodb"),
+    "Power BI": _words("power~bi"),
+    "React": (),
+    "Node.js": _words("node"),
+    "Spring": _words("spring~boot, spring framework"),
+    "Express": _words("expressjs, express.js"),
+    "HTML": _words("html, html5"),
+    "CSS": _words("css, css3"),
+    "Kubernetes": _words("kubernetes, k8s"),
+    "Go": _words("golang"),
+}
+
+# Names that also mean something else (R&D, C-Level, Go-Live), and the contexts that give it away.
+_GUARDS = {
+    "R": {
+        "guarded_term": "=|R|",
+        "not_after": ("=d.", "&", "& "),
+        "not_before": ("&", "%&", "+", "%+", "/@"),
+    },
+    "C": {
+        "guarded_term": "=|C|",
+        "not_after": ("&", "& "),
+        "not_before": _names(
+            "++, #, -@, &, %&, =-arm|, =-arms|, ~level|, -~level|, ~suite|, -~suite|"
+        ),
+    },
+    "React": {"guarded_term": "|react|", "not_before": ("~native",)},
+    "Go": {
+        "guarded_term": "=|Go|",
+        "not_before": ("~live|", "-~live|", "%to%market", "-to-market"),
+        "needs_any": _names(
+            """Python, Java, JavaScript, TypeScript, Rust, C++, C#, PHP, Ruby, Scala, Kotlin, Swift,
+            C"""
+        ),
+    },
+}
+
+# The title and tag terms of each technical domain, strongest label first.
+_DOMAIN_TERMS = {
+    "data engineer": (
+        *_words(
+            """analytics engineer, big data developer, data infra, data infrastructure, data ops,
+            data pipeline, data platform, dataops, etl, machine learning engineer, ml engineer"""
+        ),
+        *_stems("data engineer"),
+        *(f"software engineer{joint}data|" for joint in ("", "%", ",", ",%")),
+        *_german("daten", "ingenieur"),
+        *_german("etl", "entwickler"),
+    ),
+    "data analyst": (
+        *_words(
+            """analytics manager, bi analyst, bi developer, business intelligence, data analytics,
+            data science, data scientist, insights analyst, reporting analyst"""
+        ),
+        *_stems("business analyst, data analyst"),
+        *_german("daten", "analyst"),
+        *_german("daten", "analytiker"),
+    ),
+    "mobile": (
+        *_words("flutter, kotlin developer, react native, swift developer"),
+        *_stems("android developer, ios developer, mobile developer, mobile engineer"),
+        *_german("android, app, ios", "entwickler"),
+    ),
+    "frontend": (
+        *_stems(
+            """angular developer, front~end, front-end, react developer, ui developer, ui engineer,
+            ui/ux engineer, vue developer, web developer"""
+        ),
+        *_german("web", "entwickler"),
+    ),
+    "backend": (
+        *_words("platform engineer, server-side"),
+        *_stems("api developer, api engineer, back~end, back-end"),
+    ),
+    "full-stack": (
+        *_stems("full~stack, full-stack"),
+        *_german("voll", "stack"),
+        *_german(
+            """c#, c++, java, javascript, kotlin, php, python, ruby, rust, scala, software, swift,
+            typescript, vollstack""",
+            "entwickler",
+        ),
+    ),
+}
+
+# The skills that point to a domain when the title does not, strongest label first.
+_DOMAIN_SIGNALS = {
+    "data engineer": """Spark, Hadoop, Kafka, Airflow, dbt, Snowflake, Databricks, Redshift,
+        BigQuery, Machine Learning, TensorFlow, PyTorch""",
+    "data analyst": "Looker, Power BI, Tableau",
+    "mobile": "Kotlin, React Native, Swift",
+    "frontend": "Angular, CSS, HTML, React, Vue",
+    "backend": "Django, Express, Flask, PHP, Spring",
+}
+
+# The title and tag terms of each broad field, strongest label first.
+_FIELD_TERMS = {
+    "Skilled Trades": (
+        *_words(
+            """bauingenieur, bauleiter, electrician, elektrik, elektriker, elektroniker, fahrer,
+            hvac, kfz, mechatroniker, monteur, plumber, schädlingsbekämpfer, service technician,
+            servicetechniker, techniker"""
+        ),
+        *_stems("handwerk"),
+    ),
+    "Healthcare": _words(
+        """altenpfleger, healthcare, krankenpfleger, krankenschwester, medizinische fachangestellte,
+        medizinischen fachangestellte, medizinischer fachangestellte, nurse, pflegefachkraft,
+        pflegekraft, physician, physiotherapeut"""
+    ),
+    "Finance & Accounting": (
+        *_words(
+            """accountant, accounting, auditor, bilanzbuchhalter, controller, controlling,
+            debitorenbuchhalter, kreditorenbuchhalter, kyc, payroll, tax, treasury"""
+        ),
+        *_stems(
+            "buchhalt, finanzbuchhalt, kreditsachbearbeit, lohnbuchhalt, steuerberat, steuerfach"
+        ),
+    ),
+    "Sales & Marketing": (
+        *_words(
+            """account executive, account manager, business development, content creator,
+            copywriter, customer success, graphic designer, growth, influencer, key account,
+            marketing, paid acquisition, paid media, paid social, sales, sdr, sea, seo,
+            social media"""
+        ),
+        *_stems("grafikdesigner, kundenberater, kundenbetreuung, vertrieb"),
+    ),
+    "Administrative/Support": _words(
+        """administrative assistant, assistenz, customer service, hr, human resources, kundendienst,
+        kundenservice, office coordinator, office manager, personaldisponent, personalreferent,
+        receptionist, sachbearbeiter, team assistant, verwaltung"""
+    ),
+    "Education": _words("ausbilder, dozent, instructor, lehrer, professor, teacher, tutor"),
+    "Retail & Customer Service": (
+        *_words("cashier, filiale, filialleiter, retail, shop, store manager"),
+        *_stems("verkäufer, verkaufsberater"),
+    ),
+    "Hospitality & Food Service": _words(
+        "barista, gastronomie, hospitality, hotel, kellner, koch, küche, restaurant"
+    ),
+    "Manufacturing & Logistics": (
+        *_words(
+            """fertigung, lager, logistics, logistik, manufacturing, montage, procurement,
+            supply chain, warehouse"""
+        ),
+        *_stems("einkauf, produktion"),
+    ),
+    "Legal & HR": (
+        *_words(
+            """attorney, compliance, jurist, kanzlei, lawyer, legal, personalberater,
+            personalsachbearbeiter, rechtsanwalt, recruiter, recruiting"""
+        ),
+        *_stems("ra-spezialist"),
+    ),
+    "IT Support & Infrastructure": (
+        *_words(
+            """architect, architekt, cybersecurity, cyber-security, devops, helpdesk, help desk,
+            it~administrator, it-administrator, it~consultant, it-consultant, it~support,
+            it-support, it system engineer, it systems engineer, network administrator,
+            network engineer, network security, netzwerk, observability, qa, qualitätskontrolle,
+            qualitätssicherung, quality assurance, sap, security architect, security specialist,
+            service desk, systemadministrator, test automation, test engineer, tester"""
+        ),
+        *_stems("qualitätsmanag"),
+    ),
+    "Project & Product Management": (
+        *_words(
+            """engineering lead, head of engineering, implementierungsmanager,
+            konfigurationsmanager, product manager, product owner, produktmanager, program manager,
+            project lead, project manager, projektassistenz, projektleiter, scrum master, team lead,
+            technical lead"""
+        ),
+        *_stems("projektkoordinat, projektmanager"),
+    ),
+}
+
+# The skills that point to a broad field when the title does not, strongest label first.
+_FIELD_SIGNALS = {
+    "Sales & Marketing": "Canva, HubSpot, Illustrator, Mailchimp, Photoshop, Salesforce",
+    "Finance & Accounting": "QuickBooks",
+    "Skilled Trades": "AutoCAD",
+    "Administrative/Support": "Zendesk",
+}
+
+# The title and tag terms of each career level, strongest label first.
+_SENIORITY_TERMS = {
+    "student": (
+        *_words("intern, internship, apprentice, working student, azubi"),
+        *_stems("praktik, werkstudent, auszubildende"),
+    ),
+    "lead": _words("lead, principal, head of, director, teamleiter, teamleiterin, teamleitung"),
+    "senior": _words("senior, sr"),
+    "junior": _words("junior, jr, trainee, graduate, entry~level, entry-level, berufseinsteiger"),
+}
+
+
+def default_rules() -> Rulebook:
+    """The built-in skill dictionary, technical domains and broad fields."""
+    return Rulebook(
+        SkillDictionary.of(_skill_rules()),
+        Taxonomy.of(DOMAIN, _label_rules(_DOMAIN_TERMS, _DOMAIN_SIGNALS, first_id=1)),
+        Taxonomy.of(BROAD_FIELD, _label_rules(_FIELD_TERMS, _FIELD_SIGNALS, first_id=1001)),
+    )
+
+
+def seniority_levels() -> Taxonomy:
+    """A further taxonomy for the same classifier: the career level that a posting is aimed at."""
+    rules = _label_rules(_SENIORITY_TERMS, {}, first_id=2001)
+    return Taxonomy.of("seniority", rules, fallback="unspecified")
+
+
+def _skill_rules() -> Iterator[SkillRule]:
+    skills = ((skill, category) for category, listed in _SKILLS for skill in _names(listed))
+    for order, (skill, category) in enumerate(skills, start=1):
+        terms = _SPELLINGS.get(skill, _words(skill.lower()))
+        yield SkillRule(skill, category, order, terms, **_GUARDS.get(skill, {}))
+
+
+def _label_rules(
+    terms: Mapping[str, Sequence[str]], signals: Mapping[str, str], first_id: int
+) -> list[LabelRule]:
+    by_kind = {"text": terms, "skill": {label: _names(names) for label, names in signals.items()}}
+    entries = (
+        (kind, priority, label, term)
+        for kind, by_label in by_kind.items()
+        for priority, label in enumerate(by_label, start=1)
+        for term in by_label[label]
+    )
+    return [LabelRule(rule_id, *entry) for rule_id, entry in enumerate(entries, start=first_id)]

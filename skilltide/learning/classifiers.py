@@ -24,7 +24,8 @@ from skilltide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A model has one weight per term and label, so these two bound what is sent to the executors.
+# A model has one weight per term and label. It knows this many of the commonest of each, which
+# bounds what is sent to the executors.
 VOCABULARY_SIZE = 20_000
 MAX_LABELS = 200
 
@@ -39,7 +40,8 @@ def learn_domains(
     """
     judged = postings.join(_verdicts(reviews, DOMAIN), list(KEY), "left")
     terms = posting_terms().alias("terms")
-    rows = materialize(with_clean_description(judged).select(*KEY, FIRST_DAY, "verdict", terms), "terms")
+    described = with_clean_description(judged).select(*KEY, FIRST_DAY, "verdict", terms)
+    rows = materialize(described, "terms")
 
     is_older = in_leading_share(rows.where("verdict IS NOT NULL"), (FIRST_DAY, *KEY), train_share)
     split = F.when(F.isnull("verdict"), "unreviewed").when(is_older, "train").otherwise("test")
@@ -77,10 +79,8 @@ def _verdicts(reviews: DataFrame, taxonomy: str) -> DataFrame:
 def _predict(
     learner: ProbabilisticClassifier, training: DataFrame, target: str, rows: DataFrame
 ) -> DataFrame:
-    """Fit ``target`` to the training ``terms``; add ``predicted`` and ``confidence`` to ``rows``."""
-    sizes = training.groupBy(target).count().orderBy(F.desc("count"), target).take(MAX_LABELS + 1)
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"cannot learn more than {MAX_LABELS} different values of {target}")
+    """Fit ``target`` to the training ``terms``, and add ``predicted`` and ``confidence``."""
+    sizes = training.groupBy(target).count().orderBy(F.desc("count"), target).take(MAX_LABELS)
     if not sizes:
         return _answering(rows, F.lit(None), F.lit(None))
 
@@ -93,8 +93,11 @@ def _predict(
         return _answering(rows, F.lit(label), F.lit(size / sum(n for _, n in sizes)))
 
     labels = constant([label for label, _ in sizes], "array<string>")
-    examples = training.withColumn("label", F.array_position(labels, F.col(target)) - 1.0)
-    model = learner.fit(vectorizer.transform(examples))
+    # A two-class logistic model holds the session, and cannot be sent to executors once that has
+    # observed any metrics. So at least three classes are declared, even if one stays empty.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(sizes), 3)}}
+    label = (F.array_position(labels, F.col(target)) - 1.0).alias("label", metadata=classes)
+    model = learner.fit(vectorizer.transform(training.select("terms", label).where("label >= 0")))
     return _answering(
         model.transform(vectorizer.transform(rows)),
         labels[F.col("prediction").cast("int")],

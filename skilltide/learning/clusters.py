@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.columns import constant
-from skilltide.functions.text import fold, tag_text
+from skilltide.functions.text import fold
 from skilltide.learning.features import lower_words
-from skilltide.operators.classify import is_unclassified
 from skilltide.operators.normalize import KEY
 from skilltide.operators.ranking import top_per_group
 from skilltide.sources.scratch import materialize
@@ -19,44 +19,49 @@ UNCLUSTERED = 0
 VOCABULARY_SIZE = 2_000
 
 
-def cluster_unclassified(labelled: DataFrame, clusters: int = 24, seed: int = 7) -> DataFrame:
-    """The unclassified postings, each with its telling ``terms`` and a ``cluster`` from 1.
+def cluster_unclassified(flagged: DataFrame, clusters: int = 32, seed: int = 7) -> DataFrame:
+    """The ``unclassified`` postings, each with its telling ``terms`` and a ``cluster`` from 1.
 
-    k-means runs on words of the title and tags. Words such as "senior" are as common among the
+    k-means runs on the words of the title. Words such as "senior" are as common among the
     classified postings and would only sort by rank or language, so a word counts only if it is
     markedly more common among the unclassified. Postings without such a word get cluster 0.
+    A cluster's ``cohesion`` is 1 if all its titles share their terms, and near 0 for leftovers.
     """
-    terms = F.array_distinct(lower_words(F.col("title"), tag_text(F.col("tags"))))
-    described = labelled.select(
-        *KEY, "title", "company", terms.alias("terms"), is_unclassified().alias("unclassified")
-    )
+    terms = F.array_distinct(lower_words(F.col("title")))
+    described = flagged.select(*KEY, "title", "company", terms.alias("terms"), "unclassified")
     rows = materialize(described, "terms")
     vocabulary = _telling_words(rows)
     telling = F.array_intersect("terms", constant(vocabulary, "array<string>"))
     postings = rows.where("unclassified").drop("unclassified").withColumn("terms", telling)
     if len(vocabulary) < 2:
-        return postings.withColumn("cluster", F.size("terms"))
+        return _with_cohesion(postings.withColumn("cluster", F.size("terms")), [1.0])
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts", binary=True)
     counted = counter.transform(postings.where("size(terms) > 0"))
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     model = KMeans(k=clusters, seed=seed, maxIter=15).fit(vectors)
     assigned = model.transform(vectors).select(*postings.columns, F.col("prediction") + 1)
-    return postings.where("size(terms) = 0").withColumn("cluster", F.lit(UNCLUSTERED)).union(assigned)
+    wordless = postings.where("size(terms) = 0").withColumn("cluster", F.lit(UNCLUSTERED))
+    # The mean of unit vectors is as long as their mean cosine to it.
+    cohesion = np.linalg.norm(model.clusterCenters(), axis=1).round(6).tolist()
+    return _with_cohesion(wordless.union(assigned), cohesion)
 
 
 def describe_clusters(members: DataFrame, shown: int = 5) -> DataFrame:
-    """Per cluster: its postings and employers, and its commonest terms and titles."""
+    """Per cluster: its postings, employers and cohesion, and its commonest terms and titles."""
     members = materialize(members, "clusters")
 
     def commonest(value: Column, name: str) -> DataFrame:
-        counts = members.select("cluster", value.alias("value")).dropna().groupBy("cluster", "value")
-        leaders = top_per_group(counts.count(), ["cluster"], [F.desc("count"), "value"], shown)
+        values = members.select("cluster", value.alias("value")).dropna()
+        counts = values.groupBy("cluster", "value").count()
+        leaders = top_per_group(counts, ["cluster"], [F.desc("count"), "value"], shown)
         in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
         return leaders.groupBy("cluster").agg(in_order.alias(name))
 
     sizes = members.groupBy("cluster").agg(
-        F.count("*").alias("postings"), F.count_distinct(fold(F.col("company"))).alias("employers")
+        F.count("*").alias("postings"),
+        F.count_distinct(fold(F.col("company"))).alias("employers"),
+        F.max("cohesion").alias("cohesion"),
     )
     lists = {"top_terms": F.explode("terms"), "top_titles": fold(F.col("title"))}
     for name, value in lists.items():
@@ -64,11 +69,17 @@ def describe_clusters(members: DataFrame, shown: int = 5) -> DataFrame:
     return sizes.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
+def _with_cohesion(members: DataFrame, per_cluster: list[float]) -> DataFrame:
+    cohesion = constant([None, *per_cluster], "array<double>")
+    return members.withColumn("cohesion", F.get(cohesion, "cluster"))
+
+
 def _telling_words(rows: DataFrame, min_postings: int = 3, min_ratio: float = 3.0) -> list[str]:
-    """The commonest words whose share of unclassified postings is a multiple of that of the rest."""
-    tally = F.count_if("unclassified").alias("inside"), F.count_if(~F.col("unclassified")).alias("outside")
+    """The commonest words that are several times as frequent among unclassified postings."""
+    flag = F.col("unclassified")
+    tally = F.count_if(flag).alias("inside"), F.count_if(~flag).alias("outside")
     inside, outside = rows.agg(*tally).first()
-    counts = rows.select("unclassified", F.explode("terms").alias("term")).groupBy("term").agg(*tally)
+    counts = rows.select(flag, F.explode("terms").alias("term")).groupBy("term").agg(*tally)
     telling = counts.where(
         (F.col("inside") >= min_postings)
         & (F.col("inside") / max(inside, 1) >= min_ratio * F.col("outside") / max(outside, 1))

@@ -1,18 +1,19 @@
 """Find unlisted words that postings use the way they use known skills.
 
-A word's slot is the pair of tokens around it, with every known skill read as one and the same
-token. Slots such as "with _ or" and "<skill> _ ," are mostly filled by skills, so an unlisted word
-that keeps turning up in them is likely a tool, or a spelling, that the dictionary lacks.
+A word's slot is the pair of tokens around it, with every skill of the posting read as one and the
+same token. Slots such as "with _ or" and "<skill> _ ," are mostly filled by skills, so an unlisted
+word that turns up in many of them is likely a tool, or a spelling, that the dictionary lacks.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.functions.columns import constant
+from skilltide.functions.columns import constant, let
 from skilltide.functions.terms import Term
 from skilltide.functions.text import WORD_CHARACTERS
 from skilltide.operators.demand import count_skills
@@ -30,26 +31,29 @@ def discover_terms(
     tagged: DataFrame,
     dictionary: SkillDictionary,
     count: int = 50,
-    min_uses: int = 3,
+    min_slots: int = 3,
     min_score: float = 0.2,
 ) -> DataFrame:
     """The ``count`` most skill-like unlisted words of tagged postings, best first.
 
-    ``score``, from 0 to 1, is the mean share of known skills in the slots that the word fills.
+    ``score``, from 0 to 1, is the mean share of known skills in the slots that the word fills, and
+    ``slots`` counts those mostly filled by skills: a town after "based in" has one, a tool many.
     ``seen_with`` names the skills most often asked for along with it, a hint at its category, and
     ``spelling_of`` a known skill that it nearly spells, if any.
     """
-    tokens = F.regexp_extract_all(F.lower("matching_text"), F.lit(_TOKEN), 0)
-    texts = materialize(tagged.select(tokens.alias("tokens"), "skills"), "tokens")
     spellings = _spellings(dictionary)
-    known = sorted({word for spelling in spellings for word in spelling.split()})
-
-    scored = _skill_likeness(texts, known)
-    likely = scored.where((F.col("uses") >= min_uses) & (F.col("score") >= min_score))
+    texts = materialize(tagged.select(_tokens(spellings).alias("tokens"), "skills"), "tokens")
+    likely = _skill_likeness(texts).where(
+        (F.col("slots") >= min_slots)
+        & (F.col("score") >= min_score)
+        & ~F.col("term").isin(list(spellings))
+    )
     leaders = materialize(top_overall(likely, [-F.col("score"), F.col("term")], count), "terms")
-    return leaders.join(_company_kept(texts, leaders), "term").select(
+    company = _company_kept(texts, [row.term for row in leaders.take(count)])
+    return leaders.join(company, "term").select(
         "term",
         "score",
+        "slots",
         "postings",
         "seen_with",
         _nearly_spelled(F.col("term"), spellings).alias("spelling_of"),
@@ -58,22 +62,37 @@ def discover_terms(
 
 
 def _spellings(dictionary: SkillDictionary) -> dict[str, str]:
-    """Each term as lower-case words separated by spaces, mapped to its skill."""
+    """Each form of each term, as lower-case words separated by spaces, mapped to its skill."""
     return {
-        " ".join(re.findall(r"\w+(?:\+\+|#)?", Term.parse(notation).body.lower())): rule.skill
+        " ".join(re.findall(r"\w+(?:\+\+|#)?", body.replace("~", gap))): rule.skill
         for rule in dictionary
-        for notation in (*rule.terms, rule.guarded_term)
-        if notation
+        for body in (Term.parse(t).body.lower() for t in (*rule.terms, rule.guarded_term) if t)
+        for gap in ("", " ")
     }
 
 
-def _skill_likeness(texts: DataFrame, known: list[str]) -> DataFrame:
-    """``term, uses, score`` for every unlisted word."""
-    masked = F.transform("tokens", lambda t: F.when(t.isin(known), _ANY_SKILL).otherwise(t))
-    uses = texts.select(masked.alias("tokens")).selectExpr(
-        "tokens", "posexplode_outer(tokens) AS (place, term)"
-    )
-    slot = F.expr("concat_ws('|', nvl(get(tokens, place - 1), ' '), nvl(get(tokens, place + 1), ' '))")
+def _tokens(spellings: dict[str, str]) -> Column:
+    """A posting's tokens, with the words of the skills that it was tagged with masked."""
+    words_of: dict[str, list[str]] = defaultdict(list)
+    for spelling, skill in spellings.items():
+        words_of[skill] += spelling.split()
+    lookup = constant(words_of, "map<string, array<string>>")
+    per_skill = F.transform("skills", lambda skill: F.try_element_at(lookup, skill))
+    tokens = F.regexp_extract_all(F.lower("matching_text"), F.lit(_TOKEN), 0)
+
+    def masked(own: Column) -> Column:
+        return F.transform(
+            tokens, lambda token: F.when(F.array_contains(own, token), _ANY_SKILL).otherwise(token)
+        )
+
+    return let(F.flatten(F.array_compact(per_skill)), masked)
+
+
+def _skill_likeness(texts: DataFrame) -> DataFrame:
+    """``term, slots, score`` for every word that was not masked."""
+    uses = texts.select("tokens", F.posexplode_outer("tokens").alias("place", "term"))
+    neighbours = (F.nvl(F.get("tokens", F.col("place") + step), F.lit(" ")) for step in (-1, 1))
+    slot = F.concat_ws("|", *neighbours)
     fillers = uses.groupBy(slot.alias("slot"), "term").agg(F.count("*").alias("n"))
     fillers = materialize(fillers, "slots").where(F.col("term").rlike(r"\p{L}"))
 
@@ -85,19 +104,23 @@ def _skill_likeness(texts: DataFrame, known: list[str]) -> DataFrame:
         by_skills=(F.sum, F.when(is_skill, F.col("n")).otherwise(0)),
         by_all=(F.sum, F.col("n")),
     )
-    # The added ones hold back slots and words that have been seen too rarely to judge.
+    # The added ones hold back slots and words that have been seen too rarely to tell.
     evidence = F.sum(F.col("n") * F.col("by_skills") / (F.col("by_all") + 1))
-    score = F.round(evidence / (F.sum("n") + 1), 6)
-    return slots.where(~is_skill).groupBy("term").agg(F.sum("n").alias("uses"), score.alias("score"))
+    unlisted = slots.where(~is_skill).groupBy("term")
+    return unlisted.agg(
+        F.count_if(F.col("by_skills") * 2 >= F.col("by_all")).alias("slots"),
+        F.round(evidence / (F.sum("n") + 1), 6).alias("score"),
+    )
 
 
-def _company_kept(texts: DataFrame, leaders: DataFrame, shown: int = 3) -> DataFrame:
-    """For each of a top-k list of terms, its ``postings`` and the skills it is most ``seen_with``."""
-    uses = texts.select("skills", F.explode(F.array_distinct("tokens")).alias("term"))
-    counts = count_skills(uses.join(F.broadcast(leaders), "term", "left_semi"), "term")
+def _company_kept(texts: DataFrame, terms: list[str], shown: int = 3) -> DataFrame:
+    """For each of a few terms, its ``postings`` and the skills it is most ``seen_with``."""
+    used = F.array_distinct(F.filter("tokens", lambda token: token.isin(terms)))
+    counts = count_skills(texts.select("skills", F.explode(used).alias("term")), "term")
     skills = F.collect_list(F.when(F.isnotnull("skill"), F.struct(-F.col("n"), "skill")))
     return counts.groupBy("term").agg(
-        F.max("n").alias("postings"), F.slice(F.sort_array(skills)["skill"], 1, shown).alias("seen_with")
+        F.max("n").alias("postings"),
+        F.slice(F.sort_array(skills)["skill"], 1, shown).alias("seen_with"),
     )
 
 

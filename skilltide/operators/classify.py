@@ -15,27 +15,61 @@ from skilltide.functions.text import caseless, matching_text, tag_text
 from skilltide.operators.tagging import has_any_skill
 from skilltide.rules import BROAD_FIELD, DOMAIN, NO_DOMAIN, NO_FIELD, LabelRule, Taxonomy
 
-_TITLE, _TAGS = "_title_text", "_tag_text"
+_HIT = "struct<stage string, rule_id bigint, label string>"
 
 
 def classify(postings: DataFrame, taxonomies: Iterable[Taxonomy]) -> DataFrame:
     """Add one label column per taxonomy to rows that have ``title``, ``skills`` and ``tags``."""
-    rows = postings.withColumns(_searched_texts())
     for taxonomy in taxonomies:
-        label = F.coalesce(*_label_by_stage(taxonomy).values(), F.lit(taxonomy.fallback))
-        rows = with_costly_column(rows, taxonomy.name, label)
-    return rows.drop(_TITLE, _TAGS)
+        label = F.coalesce(*label_by_stage(taxonomy).values())
+        postings = with_costly_column(postings, taxonomy.name, label)
+    return postings
 
 
-def classify_with_stage(postings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Add a taxonomy's label and ``decided_by``: the stage that gave it, or ``fallback``."""
-    by_stage = {**_label_by_stage(taxonomy), "fallback": F.lit(taxonomy.fallback)}
-    rows = postings.withColumns(_searched_texts())
-    rows = with_costly_column(rows, "_labels", F.array(*by_stage.values()))
-    labels = {stage: F.get("_labels", place) for place, stage in enumerate(by_stage)}
-    stages = (F.when(label.isNotNull(), stage) for stage, label in labels.items())
-    decision = {taxonomy.name: F.coalesce(*labels.values()), "decided_by": F.coalesce(*stages)}
-    return rows.withColumns(decision).drop(_TITLE, _TAGS, "_labels")
+@built_once
+def label_by_stage(taxonomy: Taxonomy) -> dict[str, Column]:
+    """The label that each stage would give, null without a hit, in the order they are asked."""
+
+    def first(tests: Iterable[tuple[str, Column]]) -> Column:
+        no_label = F.lit(None).cast("string")
+        return F.coalesce(*(F.when(hit, label) for label, hit in tests), no_label)
+
+    def by_text(text: Column) -> Column:
+        runs = _label_runs(taxonomy.text_rules)
+        tests = ((label, text.rlike(any_term_pattern(terms))) for label, terms in runs)
+        return F.when(holds_any_term(text, [taxonomy]), first(tests))
+
+    skills = F.col("skills")
+    signals = _label_runs(taxonomy.skill_rules)
+    return {
+        "title": let(searched_title(), by_text),
+        "skill": first((label, has_any_skill(skills, names)) for label, names in signals),
+        "tags": let(searched_tags(), by_text),
+        "fallback": F.lit(taxonomy.fallback),
+    }
+
+
+def holds_any_term(text: Column, taxonomies: Iterable[Taxonomy]) -> Column:
+    """Whether any text rule of the taxonomies hits a text."""
+    terms = (rule.term for taxonomy in taxonomies for rule in taxonomy.text_rules)
+    return text.rlike(any_term_pattern(terms))
+
+
+@built_once
+def searched_title() -> Column:
+    """``title`` as the rules see it."""
+    return matching_text(F.col("title"))
+
+
+@built_once
+def searched_tags() -> Column:
+    """``tags`` as the rules see them: one text, so that a phrase may span two tags."""
+    return matching_text(tag_text(F.col("tags")))
+
+
+def is_unclassified() -> Column:
+    """Whether both taxonomies left a posting to their fallback."""
+    return (F.col(DOMAIN) == NO_DOMAIN) & (F.col(BROAD_FIELD) == NO_FIELD)
 
 
 def rule_hits(postings: DataFrame, taxonomies: Iterable[Taxonomy]) -> DataFrame:
@@ -48,8 +82,7 @@ def rule_hits(postings: DataFrame, taxonomies: Iterable[Taxonomy]) -> DataFrame:
         F.struct(F.lit(taxonomy.name).alias("taxonomy"), _hits(taxonomy).alias("hits"))
         for taxonomy in taxonomies
     )
-    rows = postings.withColumns(_searched_texts())
-    return rows.select(*postings.columns, F.inline(F.array(*per_taxonomy)))
+    return postings.select("*", F.inline(F.array(*per_taxonomy)))
 
 
 def labels_by_skill(postings: DataFrame, taxonomies: Iterable[Taxonomy]) -> DataFrame:
@@ -58,42 +91,12 @@ def labels_by_skill(postings: DataFrame, taxonomies: Iterable[Taxonomy]) -> Data
     for taxonomy in taxonomies:
         for rule in taxonomy.skill_rules:
             signals[taxonomy.name, rule.label].append(rule.term)
-    entries = [{"taxonomy": t, "label": label, "signals": s} for (t, label), s in signals.items()]
-    labels = constant(entries, "array<struct<taxonomy string, label string, signals array<string>>>")
-    signalled = F.filter(labels, lambda label: F.arrays_overlap("skills", label["signals"]))
-    return postings.select("*", F.inline(signalled)).drop("signals")
-
-
-def is_unclassified() -> Column:
-    """Whether both taxonomies left a posting to their fallback."""
-    return (F.col(DOMAIN) == NO_DOMAIN) & (F.col(BROAD_FIELD) == NO_FIELD)
-
-
-@built_once
-def _searched_texts() -> dict[str, Column]:
-    return {_TITLE: matching_text(F.col("title")), _TAGS: matching_text(tag_text(F.col("tags")))}
-
-
-@built_once
-def _label_by_stage(taxonomy: Taxonomy) -> dict[str, Column]:
-    """The label that each stage would give, null without a hit, in the order they are asked."""
-
-    def first(tests: Iterable[tuple[str, Column]]) -> Column:
-        return F.coalesce(*(F.when(hit, label) for label, hit in tests), F.lit(None))
-
-    def by_text(text: Column) -> Column:
-        runs = _label_runs(taxonomy.text_rules)
-        any_rule = any_term_pattern(rule.term for rule in taxonomy.text_rules)
-        tests = ((label, text.rlike(any_term_pattern(terms))) for label, terms in runs)
-        return F.when(text.rlike(any_rule), first(tests))
-
-    skills = F.col("skills")
-    runs = _label_runs(taxonomy.skill_rules)
-    return {
-        "title": by_text(F.col(_TITLE)),
-        "skill": first((label, has_any_skill(skills, names)) for label, names in runs),
-        "tags": by_text(F.col(_TAGS)),
-    }
+    labels = constant(
+        [{"taxonomy": name, "label": label, "of": of} for (name, label), of in signals.items()],
+        "array<struct<taxonomy string, label string, of array<string>>>",
+    )
+    signalled = F.filter(labels, lambda label: F.arrays_overlap("skills", label["of"]))
+    return postings.select("*", F.inline(signalled)).drop("of")
 
 
 def _label_runs(rules: list[LabelRule]) -> list[tuple[str, list[str]]]:
@@ -105,19 +108,22 @@ def _label_runs(rules: list[LabelRule]) -> list[tuple[str, list[str]]]:
 @built_once
 def _hits(taxonomy: Taxonomy) -> Column:
     def in_text(text: Column, stage: str) -> Column:
-        def occurs(rule: Column, lowered: Column) -> Column:
-            return F.contains(lowered, rule["needle"]) & F.regexp_like(text, rule["pattern"])
+        def hitting(lowered: Column) -> Column:
+            return F.filter(
+                _rule_array(taxonomy.text_rules, stage),
+                lambda rule: lowered.contains(rule["needle"]) & F.rlike(text, rule["pattern"]),
+            )
 
-        rules = _rule_array(taxonomy.text_rules, stage)
-        return let(caseless(text), lambda lowered: F.filter(rules, lambda r: occurs(r, lowered)))
+        has_hits = holds_any_term(text, [taxonomy])
+        return F.when(has_hits, let(caseless(text), hitting)).otherwise(_rule_array([], stage))
 
     skill_rules = _rule_array(taxonomy.skill_rules, "skill")
-    hitting = F.concat(
-        in_text(F.col(_TITLE), "title"),
+    rules = F.concat(
+        let(searched_title(), lambda title: in_text(title, "title")),
         F.filter(skill_rules, lambda rule: F.array_contains("skills", rule["term"])),
-        in_text(F.col(_TAGS), "tags"),
+        let(searched_tags(), lambda tags: in_text(tags, "tags")),
     )
-    return F.transform(hitting, lambda rule: rule["hit"])
+    return F.transform(rules, lambda rule: rule["hit"])
 
 
 def _rule_array(rules: list[LabelRule], stage: str) -> Column:
@@ -130,5 +136,5 @@ def _rule_array(rules: list[LabelRule], stage: str) -> Column:
         }
         for rule in rules
     ]
-    hit = "struct<stage string, rule_id bigint, label string>"
-    return constant(entries, f"array<struct<hit {hit}, term string, needle string, pattern string>>")
+    shape = f"array<struct<hit {_HIT}, term string, needle string, pattern string>>"
+    return constant(entries, shape)

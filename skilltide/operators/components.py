@@ -43,5 +43,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node has one root, and no root has a root of its own."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, outgoing)")
-    degrees = ends.groupBy("node").agg(F.sum("outgoing").alias("roots"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("node").agg(
+        F.sum("outgoing").alias("roots"), F.count("*").alias("edges")
+    )
     return degrees.where("roots > 0 AND edges > 1").isEmpty()

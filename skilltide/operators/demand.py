@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.columns import constant
 from skilltide.operators.normalize import KEY
 from skilltide.rules import FALLBACKS, TAXONOMIES
+from skilltide.sources.scratch import materialize
 
 LABEL = ("taxonomy", "label")
 COUNTS_SCHEMA = "taxonomy string, label string, skill string, n bigint"
@@ -65,6 +66,12 @@ def label_counts(postings: DataFrame) -> DataFrame:
     return count_skills(by_taxonomy(postings), *LABEL)
 
 
+def label_sizes(postings: DataFrame) -> DataFrame:
+    """The rows of :func:`label_counts` that count postings, which needs no ``skills``."""
+    sizes = by_taxonomy(postings).groupBy(*LABEL).agg(F.count("*").alias("n"))
+    return sizes.select(*LABEL, F.lit(None).cast("string").alias("skill"), "n")
+
+
 def group_total(value: str, *group: str) -> Column:
     """On each row of a group, the ``value`` of the group's row with a null skill."""
     return F.max(F.when(F.isnull("skill"), F.col(value))).over(Window.partitionBy(*group))
@@ -78,13 +85,17 @@ def mentions(counts: DataFrame, *group: str) -> DataFrame:
 
 
 def with_market_share(counts: DataFrame, *group: str) -> DataFrame:
-    """:func:`mentions`, with ``market_mentions`` and ``market_postings`` summed over all groups."""
+    """:func:`mentions`, with ``market_mentions`` and ``market_postings`` summed over all groups.
+
+    The counts are stored first: they are read twice, and the text work behind them must not be.
+    """
+    counts = materialize(counts, "counts")
     per_skill = counts.groupBy("skill").agg(F.sum("n").alias("market_mentions"))
-    market = per_skill.agg(
+    one_row_per_skill = per_skill.agg(
         F.collect_list(F.struct("skill", "market_mentions")).alias("skills"),
         F.max(F.when(F.isnull("skill"), F.col("market_mentions"))).alias("market_postings"),
     ).select(F.inline("skills"), "market_postings")
-    return mentions(counts, *group).join(F.broadcast(market), "skill")
+    return mentions(counts, *group).join(F.broadcast(one_row_per_skill), "skill")
 
 
 def apply_changes(counts: DataFrame | None, changes: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The text path of a posting: clean the description, find the skills, assign the labels.
 
 Each step looks at one row only, so it needs no shuffle, works on streams, and can run after
-deduplication: once per posting instead of once per sighting.
+deduplication: once per posting instead of once per sighting. Searching descriptions is most of the
+cost, so the functions that give labels alone skip it wherever a title has already decided.
 """
 
 from __future__ import annotations
@@ -14,9 +15,15 @@ from pyspark.sql import functions as F
 from skilltide.functions.columns import built_once, with_costly_column
 from skilltide.functions.markup import decode_entities, strip_html
 from skilltide.functions.text import matching_text, tag_text
-from skilltide.operators.classify import classify
-from skilltide.operators.tagging import tag_skills
-from skilltide.rules import SkillDictionary, Taxonomy
+from skilltide.operators.classify import (
+    classify,
+    holds_any_term,
+    label_by_stage,
+    searched_tags,
+    searched_title,
+)
+from skilltide.operators.tagging import has_any_skill, tag_skills
+from skilltide.rules import Rulebook, SkillDictionary, Taxonomy
 
 
 def with_clean_description(postings: DataFrame) -> DataFrame:
@@ -28,7 +35,7 @@ def with_matching_text(postings: DataFrame) -> DataFrame:
     """Add ``matching_text`` from title, clean description and tags, cleaning first if need be."""
     if "description_clean" not in postings.columns:
         postings = with_clean_description(postings)
-    return postings.withColumn("matching_text", _matching_text())
+    return postings.withColumn("matching_text", _matching_text(F.col("description_clean")))
 
 
 def enrich(
@@ -38,11 +45,45 @@ def enrich(
     return classify(tag_skills(with_matching_text(postings), dictionary), taxonomies)
 
 
+def label(postings: DataFrame, dictionary: SkillDictionary, taxonomy: Taxonomy) -> DataFrame:
+    """Add one taxonomy's label and ``decided_by``: the stage that gave it, or ``fallback``."""
+    stages = label_by_stage(taxonomy)
+    titled = with_costly_column(postings, "_by_title", stages["title"])
+    tagged = _with_skills_where(F.isnull("_by_title"), titled, dictionary)
+    candidates = F.array(*{**stages, "title": F.col("_by_title")}.values())
+    answers = {stage: F.get("_labels", place) for place, stage in enumerate(stages)}
+    deciding = (F.when(answer.isNotNull(), stage) for stage, answer in answers.items())
+    return with_costly_column(tagged, "_labels", candidates).select(
+        *postings.columns,
+        F.coalesce(*answers.values()).alias(taxonomy.name),
+        F.coalesce(*deciding).alias("decided_by"),
+    )
+
+
+def flag_unclassified(postings: DataFrame, rules: Rulebook) -> DataFrame:
+    """Add ``unclassified``: whether no rule of either taxonomy responds to a posting."""
+    in_title = holds_any_term(searched_title(), rules.taxonomies)
+    in_tags = holds_any_term(searched_tags(), rules.taxonomies)
+    rows = with_costly_column(postings, "_undecided", ~in_title & ~in_tags)
+    tagged = _with_skills_where(F.col("_undecided"), rows, rules.skills)
+    signals = (rule.term for taxonomy in rules.taxonomies for rule in taxonomy.skill_rules)
+    unclassified = F.col("_undecided") & ~has_any_skill(F.col("skills"), signals)
+    flagged = with_costly_column(tagged, "unclassified", unclassified)
+    return flagged.select(*postings.columns, "unclassified")
+
+
+def _with_skills_where(needed: Column, rows: DataFrame, dictionary: SkillDictionary) -> DataFrame:
+    """Add ``skills``, leaving it empty, and the description unread, where it is not needed."""
+    is_cleaned = "description_clean" in rows.columns
+    description = F.col("description_clean") if is_cleaned else _clean_description()
+    text = F.when(needed, _matching_text(description)).otherwise("")
+    return tag_skills(with_costly_column(rows, "matching_text", text), dictionary)
+
+
 @built_once
 def _clean_description() -> Column:
     return decode_entities(strip_html(F.col("description")))
 
 
-@built_once
-def _matching_text() -> Column:
-    return matching_text(F.col("title"), F.col("description_clean"), tag_text(F.col("tags")))
+def _matching_text(description: Column) -> Column:
+    return matching_text(F.col("title"), description, tag_text(F.col("tags")))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 5_000_000
 SALTS = 1024
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 def key_filter(
     wanted: DataFrame, key: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
-) -> Callable[[DataFrame], DataFrame]:
+) -> KeyFilter:
     """A function that thins a large table to about the keys of ``wanted``, ahead of a join.
 
     If the keys are few enough, their 8-byte hashes are broadcast and unwanted rows never reach the

@@ -1,4 +1,4 @@
-"""Positions and top-k lists. Callers pass a total order, so ties never fall by chance."""
+"""Positions, top-k lists and percentiles. Orders are total, so ties never fall by chance."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ _ROW_BITS = 33
 
 def ranked(rows: DataFrame, within: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, from 1 in each group. Meant for groups of bounded size."""
-    return rows.withColumn("position", F.row_number().over(Window.partitionBy(*within).orderBy(*by)))
+    in_order = Window.partitionBy(*within).orderBy(*by)
+    return rows.withColumn("position", F.row_number().over(in_order))
 
 
 def top_per_group(
@@ -37,6 +38,19 @@ def top_overall(rows: DataFrame, by: Sequence[Column], count: int) -> DataFrame:
     return numbered.select("entry.row.*", (F.col("place") + 1).alias("position"))
 
 
+def with_running_count(histogram: DataFrame, within: Sequence[str], value: str) -> DataFrame:
+    """Prepare a histogram, with a count ``n`` per group and value, for :func:`percentile`."""
+    group = Window.partitionBy(*within)
+    return histogram.withColumns(
+        {"_so_far": F.sum("n").over(group.orderBy(value)), "_total": F.sum("n").over(group)}
+    )
+
+
+def percentile(value: str, percent: int) -> Column:
+    """Aggregates to the least value that ``percent`` of a group do not exceed. Exact."""
+    return F.min(F.when(F.col("_so_far") * 100 >= F.col("_total") * percent, F.col(value)))
+
+
 def in_leading_share(rows: DataFrame, by: Sequence[str], share: Fraction) -> Column:
     """A condition that holds for exactly the first ``share`` of rows, rounded down, in ``by``.
 

@@ -7,7 +7,6 @@ merging new sightings, or by adopting a new dictionary. Each of these makes a nu
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from skilltide.concurrency import concurrently
 from skilltide.operators.dedup import FIRST_DAY, RECURRENCE, collapse, posting_columns
 from skilltide.operators.enrich import enrich
-from skilltide.operators.joins import key_filter
+from skilltide.operators.joins import KeyFilter, key_filter
 from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, KEY
 from skilltide.rules import TAXONOMIES, Rulebook
 from skilltide.sources.scratch import staged
@@ -47,19 +46,29 @@ class Silver:
         self._dictionary = Table(spark, f"{folder}/skill_dictionary")
         self._ledger = KeyedTable(spark, f"{folder}/ledger", KEY)
         self._changes = Versions(spark, f"{folder}/changes")
+        self._rebuilds_begun = Versions(spark, f"{folder}/rebuilds")
 
     @property
     def revision(self) -> int:
         """The number of the last finished rebuild, merge or backfill; 0 before the first."""
         return self._changes.latest() or 0
 
+    @property
+    def is_built(self) -> bool:
+        """Whether there has been a rebuild, and the last one to begin has also finished."""
+        begun = self._rebuilds_begun.latest()
+        return begun is not None and begun <= self.revision
+
     def cleaned_postings(self) -> DataFrame:
+        """One row per posting: first-seen content, clean description, recurrence and labels."""
         return self._postings.read(self.revision)
 
     def posting_skills(self) -> DataFrame:
+        """One row per posting and skill found in it."""
         return self._facts.read(self.revision)
 
     def skill_dictionary(self) -> DataFrame:
+        """Each tracked skill with its category."""
         return self._dictionary.read()
 
     def changes_since(self, revision: int) -> DataFrame | None:
@@ -74,13 +83,15 @@ class Silver:
 
     def rebuild(self, sightings: DataFrame, rules: Rulebook) -> dict[str, int]:
         """Replace the tables from the whole history of sightings; returns their row counts."""
+        number = self.revision + 1
         postings = enrich(_flattened(collapse(sightings)), rules.skills, rules.taxonomies)
         with staged(postings.drop("matching_text"), "silver") as enriched:
             rows = self._rows_by_table(enriched)
             rows[self._facts] = rows[self._facts].where(~F.col(REMOVED)).drop(REMOVED)
             rows[self._dictionary] = rules.skills.to_table(self.spark)
+            self._rebuilds_begun.mark(number)
             counts = replace_all(rows)
-        self._changes.mark(self.revision + 1)
+        self._changes.mark(number)
         del counts[self._ledger.name]
         log.info("silver rebuilt: %s", counts)
         return counts
@@ -90,11 +101,12 @@ class Silver:
 
         Sightings may be late, or merged before. Only new and replaced content is searched.
         """
+        revision = self._revision_to_amend()
         with staged(collapse(sightings), "increment") as arrived:
-            stored = self._stored_state(key_filter(arrived, KEY))
+            stored = self._stored_state(revision, only=key_filter(arrived, KEY))
             merged = _merged(arrived.join(stored, list(KEY), "left"), rules)
             with staged(merged, "merge") as changed:
-                return self._commit(self._rows_by_table(changed), changed)
+                return self._commit(revision + 1, self._rows_by_table(changed), changed)
 
     def backfill(self, rules: Rulebook) -> DataFrame:
         """Apply new rules to every stored posting, without Bronze, and return the changes made.
@@ -102,17 +114,23 @@ class Silver:
         Texts are searched where they lie; only keys and findings are shuffled, and only postings
         whose labels move are written again.
         """
-        revision = self.revision
-        postings = self._postings.read(revision)
-        found = enrich(postings, rules.skills, rules.taxonomies).select(*KEY, *_FINDINGS)
+        revision = self._revision_to_amend()
+        postings = enrich(self._postings.read(revision), rules.skills, rules.taxonomies)
         known = self._ledger.read(revision).withColumn("before", _findings()).drop(*_FINDINGS)
-        differing = found.join(known, list(KEY)).where(_findings() != F.col("before"))
+        paired = postings.select(*KEY, *_FINDINGS).join(known, list(KEY))
+        differing = paired.where(_findings() != F.col("before"))
         with staged(differing.withColumn("change", F.lit("retagged")), "backfill") as changed:
-            moved = F.struct(*TAXONOMIES) != F.struct(*(f"before.{name}" for name in TAXONOMIES))
+            moved = F.struct(*TAXONOMIES) != F.col("before").dropFields("skills")
             labels = changed.where(moved).select(*KEY, *TAXONOMIES)
-            relabelled = key_filter(labels, KEY)(postings).drop(*TAXONOMIES).join(labels, list(KEY))
+            affected = self._postings.read(revision, only=key_filter(labels, KEY))
+            relabelled = affected.drop(*TAXONOMIES).join(labels, list(KEY))
             self._dictionary.replace(rules.skills.to_table(self.spark))
-            return self._commit(self._rows_by_table(changed, published=relabelled), changed)
+            return self._commit(revision + 1, self._rows_by_table(changed, relabelled), changed)
+
+    def _revision_to_amend(self) -> int:
+        if not self.is_built:
+            raise RuntimeError("Silver cannot be amended before a rebuild has finished")
+        return self.revision
 
     def _rows_by_table(
         self, postings: DataFrame, published: DataFrame | None = None
@@ -125,11 +143,10 @@ class Silver:
             self._ledger: postings.select(*_LEDGER_COLUMNS),
         }
 
-    def _stored_state(self, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        revision = self.revision
-        postings = thin(self._postings.read(revision)).drop(*TAXONOMIES)
+    def _stored_state(self, revision: int, only: KeyFilter) -> DataFrame:
+        postings = self._postings.read(revision, only).drop(*TAXONOMIES)
         first_seen = (F.col(FIRST_DAY).alias(DAY), F.col("first_ingested_at").alias(INGESTED_AT))
-        return postings.join(thin(self._ledger.read(revision)), list(KEY)).select(
+        return postings.join(self._ledger.read(revision, only), list(KEY)).select(
             *KEY,
             F.struct(*first_seen, *CONTENT).alias("stored_earliest"),
             F.col("days").alias("stored_days"),
@@ -137,8 +154,9 @@ class Silver:
             _findings().alias("before"),
         )
 
-    def _commit(self, amendments: dict[KeyedTable, DataFrame], changed: DataFrame) -> DataFrame:
-        number = self.revision + 1
+    def _commit(
+        self, number: int, amendments: dict[KeyedTable, DataFrame], changed: DataFrame
+    ) -> DataFrame:
         concurrently(
             self.spark, [partial(table.amend, number, rows) for table, rows in amendments.items()]
         )

@@ -1,7 +1,8 @@
-"""All three layers under one folder, and the daily job that refreshes them."""
+"""All three layers under one folder, and the daily jobs that keep them current."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ from skilltide.plans.silver import Silver
 from skilltide.rules import Rulebook
 from skilltide.sources.bronze import BronzeTable
 from skilltide.sources.landing import LandingZone
+from skilltide.sources.tables import Versions
 from skilltide.streaming.ingest import ingest, next_ingest_time
 
 
 class Warehouse:
-    """Bronze, Silver and Gold in the subfolders of those names."""
+    """Bronze, Silver and Gold in the subfolders of those names. One job writes at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -28,6 +30,7 @@ class Warehouse:
         self.gold = Gold(spark, f"{self.folder}/gold")
 
     def bronze(self, feed: Feed) -> BronzeTable:
+        """A feed's Bronze table."""
         return BronzeTable(self.spark, f"{self.folder}/bronze/{feed.name}", feed)
 
     def sightings(self) -> DataFrame:
@@ -35,15 +38,21 @@ class Warehouse:
         return across_feeds(lambda feed: self.bronze(feed).sightings())
 
     def stream_sightings(self) -> DataFrame:
-        """The ingested sightings of every feed as a stream, for the streaming jobs."""
+        """The sightings of every feed as a stream, for jobs that run after each ingest."""
         return across_feeds(lambda feed: self.bronze(feed).stream_sightings())
 
-    def ingest(self, landing: LandingZone) -> dict[str, int]:
-        """Append every feed's new files under one ingest time; returns the tables' row counts."""
-        tables = [self.bronze(feed) for feed in FEEDS]
+    def ingest(self, landing: LandingZone, feeds: Sequence[Feed] = FEEDS) -> dict[str, int]:
+        """Append the feeds' new files under one ingest time; returns the tables' row counts."""
+        tables = [self.bronze(feed) for feed in feeds]
         now = next_ingest_time(tables)
-        counts = concurrently(self.spark, [partial(ingest, landing, table, now) for table in tables])
-        return {table.name: count for table, count in zip(tables, counts)}
+        runs = [partial(ingest, landing, table, now) for table in tables]
+        return {table.name: rows for table, rows in zip(tables, concurrently(self.spark, runs))}
+
+    def rebuild_silver(self, rules: Rulebook) -> dict[str, int]:
+        """Replace Silver from all of Bronze; returns the three row counts."""
+        counts = self.silver.rebuild(self.sightings(), rules)
+        self._note_silver_is_current()
+        return counts
 
     def refresh(self, landing: LandingZone, rules: Rulebook) -> dict[str, int]:
         """The daily job: ingest, then rebuild Silver, then Gold. Returns nine row counts.
@@ -52,20 +61,55 @@ class Warehouse:
         failure anywhere, run it again: no file is ingested twice.
         """
         counts = self.ingest(landing)
-        counts |= self.silver.rebuild(self.sightings(), rules)
+        counts |= self.rebuild_silver(rules)
         counts |= self.gold.rebuild(self.silver)
         return counts
 
+    def update(self, landing: LandingZone, rules: Rulebook) -> dict[str, int]:
+        """The tables of :meth:`refresh`, at the cost of the new files instead of the history.
+
+        Returns the row counts of Bronze and Gold. The rules must be those that Silver was built or
+        last backfilled with. Without a finished Silver layer to update, this is a full refresh.
+        """
+        if not self.silver.is_built:
+            return self.refresh(landing, rules)
+        counts = self.ingest(landing)
+        self.silver.merge(across_feeds(self._sightings_not_in_silver), rules)
+        self._note_silver_is_current()
+        return counts | self.gold.update(self.silver)
+
+    def tables(self) -> dict[tuple[str, str], DataFrame]:
+        """The nine tables as they stand, by layer and name."""
+        bronze = [self.bronze(feed) for feed in FEEDS]
+        return {
+            **{("bronze", table.name): table.read() for table in bronze},
+            ("silver", "cleaned_postings"): self.silver.cleaned_postings(),
+            ("silver", "posting_skills"): self.silver.posting_skills(),
+            ("silver", "skill_dictionary"): self.silver.skill_dictionary(),
+            **{("gold", table.name): table.read() for table in self.gold.tables},
+        }
+
+    def create_views(self) -> None:
+        """Make each table, as it stands, available to ``spark.sql`` under its name."""
+        for (_, name), rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
+
     def row_counts(self) -> DataFrame:
-        """``table_name, layer, row_count`` of the nine tables, and Gold's summed ``count_total``."""
-        tables = [("bronze", self.bronze(feed).name, self.bronze(feed).read()) for feed in FEEDS]
-        tables += [
-            ("silver", "cleaned_postings", self.silver.cleaned_postings()),
-            ("silver", "posting_skills", self.silver.posting_skills()),
-            ("silver", "skill_dictionary", self.silver.skill_dictionary()),
-        ]
-        tables += [("gold", table.name, table.read()) for table in self.gold.tables]
-        return stack(_row_count(*table) for table in tables)
+        """``table_name, layer, row_count`` of each table, and Gold's summed ``count_total``."""
+        return stack(_row_count(*place, rows) for place, rows in self.tables().items())
+
+    def _sightings_not_in_silver(self, feed: Feed) -> DataFrame:
+        return self.bronze(feed).sightings_after(self._batches_in_silver(feed).latest())
+
+    def _note_silver_is_current(self) -> None:
+        # Noted after the fact: should the note be lost, merging those batches again is harmless.
+        for feed in FEEDS:
+            last_batch = self.bronze(feed).last_batch
+            if last_batch is not None:
+                self._batches_in_silver(feed).mark(last_batch)
+
+    def _batches_in_silver(self, feed: Feed) -> Versions:
+        return Versions(self.spark, f"{self.folder}/silver/progress/{feed.name}")
 
 
 def _row_count(layer: str, name: str, rows: DataFrame) -> DataFrame:

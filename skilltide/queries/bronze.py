@@ -48,10 +48,11 @@ def bronze_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the landed files in two runs, and show since when and how well each field is filled."""
+    """Ingest the landed files in two runs, and show since when and how well each field is set."""
+    archive = Dataset(spark, data_dir).table("landing_lines")
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     with _empty_landing(spark) as landing:
-        for _ in restore_in_waves(Dataset(spark, data_dir).table("landing_lines"), landing, waves=2):
+        for _ in restore_in_waves(archive, landing, waves=2):
             warehouse.ingest(landing)
     return across_feeds(lambda feed: feed_audit.field_fill(warehouse.bronze(feed)))
 
@@ -76,7 +77,7 @@ def _ingested(dataset: Dataset, feed_name: str) -> DataFrame:
     feed = feed_named(feed_name)
     table = Warehouse(dataset.spark, new_folder(dataset.spark, "warehouse")).bronze(feed)
     with _empty_landing(dataset.spark) as landing:
-        landing.restore(dataset.table("landing_lines"))
+        landing.restore(dataset.table("landing_lines").where(F.col("source") == feed.name))
         ingest(landing, table)
     lineage = CORRUPT, DAY, file_name(F.col(SOURCE_FILE)).alias("file_name")
     return table.read().select(*feed.fields, *PROVENANCE, *lineage)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.analytics import dashboard, market
-from skilltide.operators.demand import LABEL, attach_category, label_counts
+from skilltide.default_rules import seniority_levels
+from skilltide.operators.classify import classify
+from skilltide.operators.demand import LABEL, attach_category, label_counts, label_sizes
 from skilltide.operators.ranking import ranked
 from skilltide.plans.gold import demand_table, summary_table
 from skilltide.rules import BROAD_FIELD, DOMAIN
@@ -30,12 +32,12 @@ def top_skills_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per domain, the fallback included."""
-    return summary_table(_counts(Dataset(spark, data_dir), DOMAIN), DOMAIN)
+    return summary_table(_sizes(Dataset(spark, data_dir), DOMAIN), DOMAIN)
 
 
 def broad_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per broad field, technical ones and the fallback included."""
-    return summary_table(_counts(Dataset(spark, data_dir), BROAD_FIELD), BROAD_FIELD)
+    return summary_table(_sizes(Dataset(spark, data_dir), BROAD_FIELD), BROAD_FIELD)
 
 
 def skill_demand_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +52,14 @@ def skill_demand_by_broad_field(spark: SparkSession, data_dir: str) -> DataFrame
 
 def serve_domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per domain as the dashboard shows them: without the fallback."""
-    return summary_table(_displayed(Dataset(spark, data_dir), DOMAIN), DOMAIN)
+    sizes = _sizes(Dataset(spark, data_dir), DOMAIN)
+    return summary_table(dashboard.displayed(sizes), DOMAIN)
 
 
 def serve_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per broad field as the dashboard shows them: without the fallback."""
-    return summary_table(_displayed(Dataset(spark, data_dir), BROAD_FIELD), BROAD_FIELD)
+    sizes = _sizes(Dataset(spark, data_dir), BROAD_FIELD)
+    return summary_table(dashboard.displayed(sizes), BROAD_FIELD)
 
 
 def serve_domain_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +79,13 @@ def serve_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains that have postings, in the dashboard's fixed order."""
-    return _named(dashboard.display_order(_counts(Dataset(spark, data_dir), DOMAIN)), DOMAIN)
+    return _named(dashboard.display_order(_sizes(Dataset(spark, data_dir), DOMAIN)), DOMAIN)
 
 
 def field_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broad fields that have postings, largest first, as the dashboard lists them."""
-    counts = _counts(Dataset(spark, data_dir), BROAD_FIELD)
-    return _named(dashboard.display_order(counts), BROAD_FIELD)
+    sizes = _sizes(Dataset(spark, data_dir), BROAD_FIELD)
+    return _named(dashboard.display_order(sizes), BROAD_FIELD)
 
 
 def gold_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +102,12 @@ def panel_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one row of totals at the top of the dashboard."""
     dataset = Dataset(spark, data_dir)
-    return dashboard.headline(_counts(dataset, BROAD_FIELD), len(dataset.skills))
+    return dashboard.headline(_sizes(dataset, BROAD_FIELD), len(dataset.skills))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per label of both taxonomies, largest first, as a check on a Silver run."""
-    return dashboard.label_ranking(_counts(Dataset(spark, data_dir)))
+    return dashboard.label_ranking(label_sizes(Dataset(spark, data_dir).labelled_postings()))
 
 
 def residual_field_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +151,16 @@ def remote_share_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.remote_shares(Dataset(spark, data_dir).tagged_postings())
 
 
+def skill_demand_by_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What students, juniors, seniors and leads are asked for, compared with all postings."""
+    dataset, levels = Dataset(spark, data_dir), seniority_levels()
+    return market.skill_shares(classify(dataset.tagged_postings(), [levels]), levels.name)
+
+
+def _sizes(dataset: Dataset, taxonomy: str) -> DataFrame:
+    return label_sizes(dataset.labels(taxonomy))
+
+
 def _counts(dataset: Dataset, *taxonomies: str) -> DataFrame:
     return label_counts(dataset.labelled_postings(*taxonomies))
 
@@ -155,12 +169,8 @@ def _categorized(dataset: Dataset, taxonomy: str) -> DataFrame:
     return attach_category(_counts(dataset, taxonomy), dataset.skills.to_table(dataset.spark))
 
 
-def _displayed(dataset: Dataset, taxonomy: str) -> DataFrame:
-    return dashboard.displayed(_counts(dataset, taxonomy))
-
-
 def _displayed_skills(dataset: Dataset, taxonomy: str) -> DataFrame:
-    demand = _displayed(dataset, taxonomy).where(F.isnotnull("skill"))
+    demand = dashboard.displayed(_counts(dataset, taxonomy)).where(F.isnotnull("skill"))
     return _named(demand, taxonomy).withColumnRenamed("n", "mention_count")
 
 

@@ -43,3 +43,9 @@ def repost_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def vacancy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every posting, the real vacancy it belongs to, across reposts and boards."""
     return duplicates.vacancies(Dataset(spark, data_dir).postings(through="url"))
+
+
+def vacancy_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill demand counted in real vacancies, and how far reposts and cross-posts inflate it."""
+    tagged = Dataset(spark, data_dir).tagged_postings()
+    return duplicates.demand_per_vacancy(tagged, vacancy_groups(spark, data_dir))

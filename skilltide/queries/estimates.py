@@ -11,7 +11,7 @@ from skilltide.sources.tables import Table
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per feed and day, and estimate postings per week, month and in all from them."""
+    """Postings per week, month and in all, estimated from a stored sketch per feed and day."""
     sketches = estimates.daily_posting_sketches(Dataset(spark, data_dir).sightings())
     stored = Table(spark, new_folder(spark, "posting-sketches")).replace(sketches)
     return estimates.distinct_postings(stored)
@@ -28,7 +28,7 @@ def approx_pickup_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's commonest tags: all with one percent of its tag uses, none with under half that."""
+    """Each feed's commonest tags: all with one percent of its tag uses, none under half that."""
     return estimates.frequent_tags(Dataset(spark, data_dir).postings(through="tags"))
 
 

@@ -81,6 +81,17 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(lines, new_folder(spark, "quarantine"))
 
 
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the files not yet ingested hold, per feed and day: postings, new and backdated ones."""
+    dataset = Dataset(spark, data_dir)
+    lines = dataset.table("landing_lines")
+
+    def keys_of(feed: Feed) -> DataFrame:
+        return with_fields(lines.where(F.col("source") == feed.name), "line", {"job_id": feed.key})
+
+    return feed_audit.backlog_effects(across_feeds(keys_of), dataset.sightings())
+
+
 def _records(dataset: Dataset, feed: Feed) -> DataFrame:
     records = unpack_records(dataset.table("feed_responses"), feed)
     named = with_fields(records, "record", {"job_id": feed.key, "title": feed.title})

@@ -35,7 +35,9 @@ def forecast_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.forecast_demand(dataset.labelled_postings(DOMAIN), *period)
 
 
-def gold_history_backfill(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def gold_history_backfill(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Replace ``table`` with skill demand by domain as it stood at the end of each past week."""
     dataset = Dataset(spark, data_dir)
     snapshots = trends.demand_as_of_each_week(dataset.sightings(), dataset.rules)

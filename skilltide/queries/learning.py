@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.learning import classifiers, clusters, discovery
+from skilltide.operators.enrich import flag_unclassified
 from skilltide.sources.dataset import Dataset
 
 
 def learn_domain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting's domain as predicted by a model trained on human reviews, not on the rules."""
     dataset = Dataset(spark, data_dir)
-    return classifiers.learn_domains(dataset.postings(through="tags"), dataset.table("posting_reviews"))
+    postings = dataset.postings(through="tags")
+    return classifiers.learn_domains(postings, dataset.table("posting_reviews"))
 
 
 def suggest_broad_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,8 @@ def suggest_broad_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_unclassified_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of postings without any label, each described as a candidate for a new field."""
-    members = clusters.cluster_unclassified(Dataset(spark, data_dir).labelled_postings())
+    dataset = Dataset(spark, data_dir)
+    members = clusters.cluster_unclassified(flag_unclassified(dataset.postings(), dataset.rules))
     return clusters.describe_clusters(members)
 
 

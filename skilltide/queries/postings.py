@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 
 from skilltide.feeds import ARBEITNOW, REMOTEOK, Feed
 from skilltide.functions import markup, text
-from skilltide.operators.classify import classify_with_stage, labels_by_skill
+from skilltide.operators.classify import labels_by_skill
 from skilltide.operators.dedup import RECURRENCE
 from skilltide.operators.demand import attach_category, skill_facts
 from skilltide.operators.enrich import with_clean_description, with_matching_text
 from skilltide.operators.normalize import CONTENT, DAY, KEY, across_feeds, normalize
 from skilltide.operators.tagging import guard_outcomes
-from skilltide.rules import TAXONOMIES
+from skilltide.rules import BROAD_FIELD, DOMAIN, TAXONOMIES
 from skilltide.sources.dataset import Dataset
 
 
 def normalize_remoteok(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remoteok Bronze rows as sightings in the common schema."""
-    return normalize(Dataset(spark, data_dir).bronze(REMOTEOK), REMOTEOK)
+    return Dataset(spark, data_dir).sightings_of(REMOTEOK)
 
 
 def normalize_arbeitnow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arbeitnow Bronze rows as sightings in the common schema."""
-    return normalize(Dataset(spark, data_dir).bronze(ARBEITNOW), ARBEITNOW)
+    return Dataset(spark, data_dir).sightings_of(ARBEITNOW)
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,8 @@ def cooccurrence_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting with a name that needs company, such as Go, and whether it was ``accepted``."""
     dataset = Dataset(spark, data_dir)
     dependent = F.col("skill").isin([rule.skill for rule in dataset.skills if rule.needs_any])
-    return _guard_outcomes(dataset).where(dependent & F.col("clean")).select(*KEY, "skill", "accepted")
+    outcomes = _guard_outcomes(dataset).where(dependent & F.col("clean"))
+    return outcomes.select(*KEY, "skill", "accepted")
 
 
 def skill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,18 +121,12 @@ def skill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's technical domain, and whether title, skills or tags decided it."""
-    dataset = Dataset(spark, data_dir)
-    taxonomy = dataset.rules.domain
-    labelled = classify_with_stage(dataset.tagged_postings(), taxonomy)
-    return labelled.select(*KEY, taxonomy.name, "decided_by")
+    return Dataset(spark, data_dir).labels(DOMAIN).select(*KEY, DOMAIN, "decided_by")
 
 
 def classify_broad_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's occupational field, and whether title, skills or tags decided it."""
-    dataset = Dataset(spark, data_dir)
-    taxonomy = dataset.rules.broad_field
-    labelled = classify_with_stage(dataset.tagged_postings(), taxonomy)
-    return labelled.select(*KEY, taxonomy.name, "decided_by")
+    return Dataset(spark, data_dir).labels(BROAD_FIELD).select(*KEY, BROAD_FIELD, "decided_by")
 
 
 def postings_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilltide.analytics import dashboard
 from skilltide.feeds import FEEDS
 from skilltide.functions.dates import utc_day
 from skilltide.operators.dedup import RECURRENCE
 from skilltide.operators.demand import attach_labels
 from skilltide.operators.normalize import INGESTED_AT, KEY
+from skilltide.plans.report import Report
 from skilltide.plans.silver import POSTING_COLUMNS
 from skilltide.plans.warehouse import Warehouse
 from skilltide.rules import TAXONOMIES
@@ -21,8 +20,6 @@ from skilltide.sources.dataset import Dataset
 from skilltide.sources.landing import LandingZone
 from skilltide.sources.scratch import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
 INCREMENT_DAYS = 7
 
 
@@ -50,7 +47,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's charts, from stored Gold: each displayed label with its ten top skills."""
-    return _panels(_with_gold(Dataset(spark, data_dir)))
+    return Report.of(_with_gold(Dataset(spark, data_dir))).panels()
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -63,6 +60,16 @@ def daily_refresh(spark: SparkSession, data_dir: str, folder: str | None = None)
     return warehouse.gold.read().drop("taxonomy")
 
 
+def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a built warehouse up to date from the newly landed files alone, and return Gold."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = _with_gold(dataset)
+    landing = LandingZone(spark, f"{warehouse.folder}/landing")
+    landing.restore(dataset.table("landing_lines"))
+    warehouse.update(landing, dataset.rules)
+    return warehouse.gold.read().drop("taxonomy")
+
+
 def feeds_to_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Take saved responses through landing and all three layers to the dashboard's charts."""
     dataset = Dataset(spark, data_dir)
@@ -70,7 +77,7 @@ def feeds_to_report(spark: SparkSession, data_dir: str, folder: str | None = Non
     landing = LandingZone(spark, f"{warehouse.folder}/landing")
     landing.land(dataset.table("feed_responses"))
     warehouse.refresh(landing, dataset.rules)
-    return _panels(warehouse)
+    return Report.of(warehouse).panels()
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +88,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.rebuild(base, dataset.rules)
     changes = silver.merge(increment, dataset.rules).select(*KEY, "change")
     skills = silver.posting_skills().groupBy(*KEY).agg(F.collect_list("skill").alias("skills"))
-    merged = silver.cleaned_postings().join(skills, list(KEY), "left").join(changes, list(KEY), "left")
-    return merged.selectExpr(
+    merged = silver.cleaned_postings().join(skills, list(KEY), "left")
+    return merged.join(changes, list(KEY), "left").selectExpr(
         *KEY,
         "title",
         *RECURRENCE,
@@ -130,7 +137,7 @@ def _with_history(dataset: Dataset, folder: str | None = None) -> Warehouse:
 
 def _with_silver(dataset: Dataset) -> Warehouse:
     warehouse = _with_history(dataset)
-    warehouse.silver.rebuild(dataset.sightings(), dataset.rules)
+    warehouse.rebuild_silver(dataset.rules)
     return warehouse
 
 
@@ -140,11 +147,6 @@ def _with_gold(dataset: Dataset) -> Warehouse:
     return warehouse
 
 
-def _panels(warehouse: Warehouse) -> DataFrame:
-    log.info("dashboard data as of %s", f"{datetime.now(UTC):%Y-%m-%d %H:%M} UTC")
-    return dashboard.panels(warehouse.gold.read())
-
-
 def _split_off_increment(sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sightings ingested before the last few UTC days of ingest, and those ingested in them."""
     ingested_at = F.col(INGESTED_AT)

@@ -119,9 +119,10 @@ class Taxonomy:
     rules: tuple[LabelRule, ...]
 
     @classmethod
-    def of(cls, name: str, rules: Iterable[LabelRule]) -> Taxonomy:
+    def of(cls, name: str, rules: Iterable[LabelRule], fallback: str | None = None) -> Taxonomy:
+        """Order the rules by priority, then id. Only a taxonomy of your own needs a fallback."""
         ordered = sorted(rules, key=lambda rule: (rule.priority, rule.rule_id))
-        return cls(name, FALLBACKS[name], tuple(ordered))
+        return cls(name, fallback or FALLBACKS[name], tuple(ordered))
 
     @property
     def text_rules(self) -> list[LabelRule]:
@@ -144,6 +145,10 @@ class Rulebook:
     def taxonomies(self) -> tuple[Taxonomy, Taxonomy]:
         return (self.domain, self.broad_field)
 
+    def taxonomy(self, name: str) -> Taxonomy:
+        """The taxonomy that fills the label column of this name."""
+        return {taxonomy.name: taxonomy for taxonomy in self.taxonomies}[name]
+
     def revised_by(self, drafts: SkillDictionary) -> Rulebook:
         """The same label rules, with the drafts worked into the dictionary."""
         return replace(self, skills=self.skills.revised_by(drafts))

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every expression makes compiling the rules several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The rules compile to many classes; kept, they stay optimized from one job to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    # Postings compress well and are costly to search, so a little input is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -20,5 +26,25 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session; without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("skilltide").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("skilltide").config(map=_AT_START | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_unset(spark, _UNLESS_SET)
+    return spark
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a ``with`` block, apply those settings for which the session has no value."""
+    applied = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

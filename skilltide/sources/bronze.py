@@ -13,10 +13,10 @@ from skilltide.feeds import Feed
 from skilltide.functions.columns import with_costly_column
 from skilltide.functions.json_text import json_fields, json_keys
 from skilltide.functions.text import is_blank
-from skilltide.operators.normalize import DAY, INGESTED_AT, normalize
-from skilltide.sources.files import Files
+from skilltide.operators.normalize import DAY, INGESTED_AT, normalize, stack
 from skilltide.sources.constants import no_rows
-from skilltide.sources.tables import Versions
+from skilltide.sources.files import Files
+from skilltide.sources.tables import Versions, stream_parquet
 
 CORRUPT = "_corrupt_record"
 SOURCE_FILE = "_source_file"
@@ -34,9 +34,9 @@ _LINEAGE = StructType(
 _RESERVED = (*_LINEAGE.names, "_version", "_metadata")
 
 
-def mapped_schema(feed: Feed) -> StructType:
+def mapped_schema(feed: Feed, *more_fields: str) -> StructType:
     """The Bronze columns that jobs rely on. One that a file lacks is read as null."""
-    fields = (StructField(name, StringType()) for name in (*feed.fields, *PROVENANCE))
+    fields = (StructField(name, StringType()) for name in (*feed.fields, *more_fields, *PROVENANCE))
     return StructType([*fields, *_LINEAGE])
 
 
@@ -64,8 +64,13 @@ class BronzeTable:
         """Where the ingest stream remembers which files it has taken."""
         return f"{self.path}/checkpoint"
 
+    @property
+    def last_batch(self) -> int | None:
+        """The id of the newest stored batch."""
+        return self._batches.latest()
+
     def adopt(self, history: str) -> None:
-        """Start the table with the rows of an existing Bronze table, read in place, not copied."""
+        """Start a new table with the rows of an existing one, which are read in place."""
         adopted = self._adopted_path()
         if adopted is None:
             self._files.create_text(self._adopted_file, history)
@@ -99,30 +104,49 @@ class BronzeTable:
 
     def read(self) -> DataFrame:
         """All rows. The columns that Silver needs are there even before any record has them."""
-        rows = no_rows(self.spark, mapped_schema(self.feed).toDDL())
+        rows = self._read_batches(self._batches.numbers())
         history = self._adopted_path()
-        if history is not None:
-            adopted = self.spark.read.option("mergeSchema", True).parquet(history)
-            rows = rows.unionByName(adopted, allowMissingColumns=True)
-        if batches := self._batches.numbers():
-            rows = rows.unionByName(self._batches.read(*batches), allowMissingColumns=True)
-        return rows
+        if history is None:
+            return rows
+        adopted = self.spark.read.option("mergeSchema", True).parquet(history)
+        return rows.unionByName(adopted, allowMissingColumns=True)
 
     def sightings(self) -> DataFrame:
-        return normalize(self.read(), self.feed)
+        """All rows in the common schema."""
+        ingested = self.sightings_after(None)
+        history = self._adopted_path()
+        if history is None:
+            return ingested
+        adopted = self.spark.read.schema(mapped_schema(self.feed)).parquet(history)
+        return stack([normalize(adopted, self.feed), ingested])
+
+    def sightings_after(self, batch_id: int | None) -> DataFrame:
+        """The sightings of the batches after a given one, or of all. Adopted rows are in none."""
+        batches = self._batches.numbers(after=-1 if batch_id is None else batch_id)
+        return normalize(self._read_batches(batches), self.feed)
 
     def stream_sightings(self) -> DataFrame:
-        """The sightings of the ingested batches as a stream."""
+        """All sightings as a stream. Start it after an ingest has ended, not while one runs."""
+        schema = mapped_schema(self.feed)
         self._files.make_folder(self._batches.path)
-        reader = self.spark.readStream.schema(mapped_schema(self.feed))
-        rows = reader.option("recursiveFileLookup", True).parquet(self._batches.path)
-        return normalize(rows, self.feed)
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        parts = [reader.parquet(self._batches.path)]
+        if history := self._adopted_path():
+            parts.append(stream_parquet(self.spark, history, schema))
+        return normalize(stack(parts), self.feed)
 
     def last_ingested_at(self) -> datetime | None:
-        micros = self.read().agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
+        """The greatest ingest time among the rows, if there are any."""
+        micros = self.sightings().agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
         epoch = datetime.fromtimestamp(0, UTC)
         return None if micros is None else epoch + timedelta(microseconds=micros)
 
+    def _read_batches(self, batches: list[int]) -> DataFrame:
+        rows = no_rows(self.spark, mapped_schema(self.feed).toDDL())
+        if not batches:
+            return rows
+        return rows.unionByName(self._batches.read(*batches), allowMissingColumns=True)
+
     def _adopted_path(self) -> str | None:
         exists = self._files.exists(self._adopted_file)
         return self._files.read_text(self._adopted_file) if exists else None

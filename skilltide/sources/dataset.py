@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from skilltide.concurrency import concurrently
 from skilltide.feeds import FEEDS, Feed
 from skilltide.operators.dedup import deduplicate
-from skilltide.operators.enrich import enrich
-from skilltide.operators.normalize import CONTENT, across_feeds, normalize
+from skilltide.operators.enrich import enrich, label
+from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, across_feeds, normalize
 from skilltide.rules import TAXONOMIES, Rulebook, SkillDictionary, load_taxonomies
 from skilltide.sources.bronze import mapped_schema
+from skilltide.sources.tables import stream_parquet
 
 _SKILL_RULES = (
     "skill string, category string, skill_order int, terms array<string>, guarded_term string, "
@@ -48,33 +49,42 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A table, with the columns that :data:`SCHEMAS` gives it."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of its files."""
-        # A file stream refuses the path of a single file, but takes a glob that matches one.
-        glob = f"{self.folder}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(glob)
+        """A table as a stream of its files, spread out if they are too few to occupy every core."""
+        rows = stream_parquet(self.spark, self.path(name), SCHEMAS[name])
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if self.table(name).rdd.getNumPartitions() < cores else rows
 
     def bronze_path(self, feed: Feed) -> str:
+        """Where a feed's Bronze table lies."""
         return self.path(f"bronze_{feed.name}")
 
-    def bronze(self, feed: Feed) -> DataFrame:
-        return self.table(f"bronze_{feed.name}")
+    def bronze(self, feed: Feed, *more_fields: str) -> DataFrame:
+        """A feed's Bronze rows: the mapped fields, the lineage, and any further fields named."""
+        return self.spark.read.schema(mapped_schema(feed, *more_fields)).parquet(
+            self.bronze_path(feed)
+        )
 
     @cached_property
     def skills(self) -> SkillDictionary:
+        """The skill dictionary."""
         return SkillDictionary.from_table(self.table("skill_rules"))
 
     @cached_property
     def skill_drafts(self) -> SkillDictionary:
+        """Proposed changes to the dictionary."""
         return SkillDictionary.from_table(self.table("skill_drafts"))
 
     @cached_property
     def rules(self) -> Rulebook:
+        """The dictionary and both taxonomies."""
         skills, taxonomies = concurrently(
             self.spark, [lambda: self.skills, lambda: load_taxonomies(self.table("label_rules"))]
         )
@@ -82,7 +92,11 @@ class Dataset:
 
     def sightings(self) -> DataFrame:
         """Every Bronze row of every feed, in the common schema."""
-        return across_feeds(lambda feed: normalize(self.bronze(feed), feed))
+        return across_feeds(self.sightings_of)
+
+    def sightings_of(self, feed: Feed, *more_fields: str) -> DataFrame:
+        """One feed's sightings, with any further raw fields named."""
+        return normalize(self.bronze(feed, *more_fields), feed, (DAY, INGESTED_AT, *more_fields))
 
     def postings(self, through: str = CONTENT[-1]) -> DataFrame:
         """One row per posting, with first-seen content up to the column ``through``."""
@@ -94,5 +108,9 @@ class Dataset:
 
     def labelled_postings(self, *taxonomies: str) -> DataFrame:
         """Tagged postings with the named label columns; with both if none is named."""
-        wanted = [t for t in self.rules.taxonomies if t.name in (taxonomies or TAXONOMIES)]
+        wanted = [self.rules.taxonomy(name) for name in taxonomies or TAXONOMIES]
         return enrich(self.postings(), self.rules.skills, wanted)
+
+    def labels(self, taxonomy: str) -> DataFrame:
+        """Postings with one label and the stage it was ``decided_by``; cheaper, without skills."""
+        return label(self.postings(), self.rules.skills, self.rules.taxonomy(taxonomy))

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The few Hadoop file system calls that the tables need besides Spark's own reads and writes."""
+    """The few Hadoop file system calls that tables need besides Spark's own reads and writes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark.sparkContext._jvm

@@ -18,11 +18,12 @@ from skilltide.functions.dates import utc_day
 from skilltide.operators.normalize import DAY, across_feeds, normalize_lines
 from skilltide.operators.unpack import record_with_provenance, unpack_records
 from skilltide.sources.bronze import SOURCE_FILE
-from skilltide.sources.files import Files
 from skilltide.sources.constants import no_rows
+from skilltide.sources.files import Files
 
 log = logging.getLogger(__name__)
 
+_LINES = f"source string, {DAY} date, {SOURCE_FILE} string, line string"
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # A file stream skips files that are a week older than the newest it has seen, unless told not to.
 _ANY_AGE = "365000d"
@@ -79,7 +80,7 @@ class LandingZone:
         """A feed's lines, as ``source, ingestion_date, _source_file, line``."""
         folder = f"{self.folder}/source={feed.name}"
         if not any(name.startswith(f"{DAY}=") for name in self._files.names_in(folder)):
-            return no_rows(self.spark, f"source string, {DAY} date, {SOURCE_FILE} string, line string")
+            return no_rows(self.spark, _LINES)
         return _with_origin(self.spark.read.options(**_READ_OPTIONS).text(self._days(feed)), feed)
 
     def stream_lines(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:

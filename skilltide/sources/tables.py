@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skilltide.concurrency import concurrently
+from skilltide.operators.joins import KeyFilter
 from skilltide.sources.files import Files
 
 REMOVED = "_removed"
@@ -38,16 +39,19 @@ class Versions:
 
     def mark(self, number: int) -> None:
         """Use up a number without storing rows; its schema has no columns."""
-        self._files.create_text(self._schema_file(number), StructType().json())
+        if not self._is_finished(number):
+            self._files.create_text(self._schema_file(number), StructType().json())
 
     def numbers(self, after: int = -1, through: int | None = None) -> list[int]:
         """The finished versions in a range, in ascending order."""
         return [n for n in self._started(through) if n > after and self._is_finished(n)]
 
     def latest(self, through: int | None = None) -> int | None:
+        """The greatest finished version, if there is one."""
         return next(filter(self._is_finished, reversed(self._started(through))), None)
 
     def schema(self, number: int) -> StructType:
+        """The schema of a finished version, without opening its data."""
         return StructType.fromJson(json.loads(self._files.read_text(self._schema_file(number))))
 
     def read(self, *numbers: int) -> DataFrame:
@@ -61,6 +65,7 @@ class Versions:
         return reader.parquet(*map(self._folder, numbers))
 
     def read_latest(self, through: int | None = None) -> DataFrame | None:
+        """The rows of the greatest finished version, if there is one."""
         number = self.latest(through)
         return None if number is None else self.read(number)
 
@@ -99,6 +104,7 @@ class Table:
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def read(self) -> DataFrame:
+        """The stored rows. A table that is missing or half written is an error."""
         return self._required(self._replaced_rows())
 
     def _replaced_rows(self) -> DataFrame | None:
@@ -134,19 +140,26 @@ class KeyedTable(Table):
             rows = rows.withColumn(REMOVED, F.lit(False))
         return self._amendments.write(number, rows)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The current rows, or those as they stood after amendment ``through``."""
-        return self._required(self.read_if_written(through))
+    def read(self, through: int | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or those as they stood after amendment ``through``.
 
-    def read_if_written(self, through: int | None = None) -> DataFrame | None:
+        ``only`` narrows the table to some keys, and does so before any part of it is shuffled.
+        """
+        return self._required(self.read_if_written(through, only))
+
+    def read_if_written(
+        self, through: int | None = None, only: KeyFilter | None = None
+    ) -> DataFrame | None:
         """Like :meth:`read`, but ``None`` for a table that had not been written by then."""
         base = self._snapshots.read_latest(through)
         if base is None:
             base = self._replaced_rows()
         numbers = self._open_amendments(through)
-        if not numbers:
+        changes = self._amendments.read_numbered(*numbers) if numbers else None
+        if only is not None:
+            base, changes = (None if part is None else only(part) for part in (base, changes))
+        if changes is None:
             return base
-        changes = self._amendments.read_numbered(*numbers)
         current = changes
         if len(numbers) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
@@ -162,6 +175,13 @@ class KeyedTable(Table):
         return self._amendments.numbers(-1 if snapshot is None else snapshot, through)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet file or folder as a stream of its files."""
+    # A file stream refuses the path of a single file, but takes a glob that matches one.
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(schema).parquet(f"{folder}{slash}{{{name}}}")
+
+
 def replace_all(contents: Mapping[Table, DataFrame]) -> dict[str, int]:
     """Replace several tables side by side, and return the number of rows stored in each."""
 

@@ -1,28 +1,30 @@
-"""Streaming monitors of the feeds: their volume over sliding windows, and their overlap."""
+"""Streaming monitors of the feeds: their volume over sliding windows, and their overlap.
+
+Both count distinct postings exactly and accept rows of any lateness, so stream state would have to
+hold every posting and day for ever. They keep those rows in a narrow log instead, and count again
+just the days that a batch touches: its cost follows the batch, not the length of the history.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection
+from datetime import date, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.feeds import FEEDS
+from skilltide.functions.columns import with_costly_column
 from skilltide.functions.text import fold
 from skilltide.operators.dedup import days_seen, keyed
-from skilltide.operators.normalize import DAY, KEY, stack
+from skilltide.operators.normalize import DAY, KEY
 from skilltide.sources.constants import or_no_rows
 from skilltide.sources.tables import KeyedTable, Versions
-from skilltide.streaming.runner import drain, drain_stateful
+from skilltide.streaming.runner import drain
 
 
 class VolumeMonitor:
-    """Sightings and exact distinct postings per feed, over windows that start on every day.
-
-    Rows are not copied into each of their windows. A batch is first reduced to counts per day and
-    to days per posting; a posting then adds one to just the windows it was not yet counted in.
-    """
+    """Sightings and distinct postings per feed, over windows that start on every day."""
 
     SCHEMA = (
         "source string, window_start date, sightings bigint, null_key_rows bigint, postings bigint"
@@ -32,7 +34,7 @@ class VolumeMonitor:
         self.spark = spark
         self.window_days = window_days
         self._checkpoint = f"{folder}/checkpoint"
-        self._members = KeyedTable(spark, f"{folder}/members", KEY)
+        self._log = _DayLog(spark, f"{folder}/log")
         self._windows = Versions(spark, f"{folder}/windows")
 
     def catch_up(self, sightings: DataFrame) -> None:
@@ -40,46 +42,50 @@ class VolumeMonitor:
         drain(sightings.select(*KEY, DAY), self._checkpoint, self._store)
 
     def read(self, through_batch: int | None = None) -> DataFrame:
+        """The windows as they stand, or as they stood after a given batch."""
         return or_no_rows(self.spark, self._windows.read_latest(through_batch), self.SCHEMA)
 
     def _store(self, sightings: DataFrame, batch_id: int) -> None:
-        entered = self._members.amend(batch_id, self._entering(sightings, batch_id))
-        new_postings = entered.selectExpr(
-            "source",
-            "explode(entered) AS window_start",
-            "0L AS sightings",
-            "0L AS null_key_rows",
-            "1L AS postings",
-        )
+        offsets = [timedelta(days=offset) for offset in range(self.window_days)]
+        touched = self._log.append(batch_id, sightings)
+        starts = {day - offset for day in touched for offset in offsets}
+        covered = {start + offset for start in starts for offset in offsets}
+
+        is_touched = _is_one_of("window_start", starts)
+        recounted = self._count_windows(self._log.read(covered, batch_id)).where(is_touched)
+        untouched = self.read(batch_id - 1).where(~is_touched)
+        self._windows.write(batch_id, untouched.unionByName(recounted))
+
+    def _count_windows(self, sightings: DataFrame) -> DataFrame:
+        """Rows are reduced to counts per day and days per posting before windows are spelt out."""
+
+        def windows_of(day: Column) -> Column:
+            return F.array(*(F.date_sub(day, back) for back in range(self.window_days)))
+
         per_day = sightings.groupBy("source", DAY).agg(
+            windows_of(F.col(DAY)).alias("windows"),
             F.count("*").alias("sightings"),
             F.count_if(F.isnull("job_id")).alias("null_key_rows"),
-            F.lit(0).alias("postings"),
         )
-        new_rows = per_day.withColumn("window_start", F.explode(self._windows_of(F.col(DAY))))
-        terms = stack([self.read(batch_id - 1), new_postings, new_rows.drop(DAY)])
-        sums = (F.sum(name).alias(name) for name in ("sightings", "null_key_rows", "postings"))
-        self._windows.write(batch_id, terms.groupBy("source", "window_start").agg(*sums))
-
-    def _entering(self, sightings: DataFrame, batch_id: int) -> DataFrame:
-        """The postings that enter a window in this batch, with those and with all their windows."""
-        schema = "source string, job_id string, windows array<date>"
-        known = or_no_rows(self.spark, self._members.read_if_written(batch_id - 1), schema)
-        paired = days_seen(sightings).join(known.select(*KEY, "windows"), list(KEY), "left")
-        before = F.coalesce("windows", F.array())
-        entered = F.array_except(F.flatten(F.transform("days", self._windows_of)), before)
-        rows = paired.withColumn("entered", entered).where("size(entered) > 0")
-        return rows.select(*KEY, "entered", F.concat(before, "entered").alias("windows"))
-
-    def _windows_of(self, day: Column) -> Column:
-        return F.array(*(F.date_sub(day, back) for back in range(self.window_days)))
+        windows = F.array_distinct(F.flatten(F.transform("days", windows_of)))
+        per_posting = days_seen(sightings).select("source", windows.alias("windows"))
+        return (
+            per_day.unionByName(per_posting, allowMissingColumns=True)
+            .withColumn("window_start", F.explode("windows"))
+            .groupBy("source", "window_start")
+            .agg(
+                F.sum("sightings").alias("sightings"),
+                F.sum("null_key_rows").alias("null_key_rows"),
+                F.count_if(F.isnull(DAY)).alias("postings"),
+            )
+        )
 
 
 class OverlapMonitor:
     """Finds jobs that every board shows on the same day, under one employer and title.
 
     Each side is counted, not joined, so an agency that lists a job a million times on both boards
-    costs two counters. A side that arrives alone waits in the stream's state for the other.
+    costs two counters. A side that arrives alone waits in the log for the other.
     """
 
     JOB = (DAY, "employer", "job_title")
@@ -88,40 +94,48 @@ class OverlapMonitor:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._checkpoint = f"{folder}/checkpoint"
+        self._log = _DayLog(spark, f"{folder}/log")
         self._matches = KeyedTable(spark, f"{folder}/matches", self.JOB)
 
     def catch_up(self, sightings: DataFrame) -> None:
         """Take in what is new on a stream of sightings, then stop."""
-        named = keyed(sightings).select(
-            *KEY,
-            DAY,
-            fold(F.col("company")).alias("employer"),
-            fold(F.col("title")).alias("job_title"),
-        )
-        postings = _distinct_within_tasks(named.dropna(subset=self.JOB)).dropDuplicates()
-        counts = (
-            F.count_if(F.col("source") == feed).alias(column) for feed, column in self.COUNTS.items()
-        )
-        drain_stateful(postings.groupBy(*self.JOB).agg(*counts), self._checkpoint, self._store)
+        drain(keyed(sightings).select(*KEY, DAY, "company", "title"), self._checkpoint, self._store)
 
     def read(self) -> DataFrame:
+        """The matches found so far, with each board's number of postings."""
         counts = ", ".join(f"{column} bigint" for column in self.COUNTS.values())
         schema = f"{DAY} date, employer string, job_title string, {counts}"
         return or_no_rows(self.spark, self._matches.read_if_written(), schema)
 
-    def _store(self, jobs: DataFrame, batch_id: int) -> None:
+    def _store(self, sightings: DataFrame, batch_id: int) -> None:
+        names = F.struct(
+            fold(F.col("company")).alias("employer"), fold(F.col("title")).alias("job_title")
+        )
+        named = with_costly_column(sightings, "names", names).select(*KEY, DAY, "names.*")
+        touched = self._log.append(batch_id, named.dropna())
+        counts = (
+            F.count_if(F.col("source") == feed).alias(name) for feed, name in self.COUNTS.items()
+        )
+        jobs = self._log.read(touched, batch_id).distinct().groupBy(*self.JOB).agg(*counts)
         self._matches.amend(batch_id, jobs.where(F.least(*self.COUNTS.values()) > 0))
 
 
-def _distinct_within_tasks(rows: DataFrame) -> DataFrame:
-    """Thin out repeats before the shuffle, which a streaming ``dropDuplicates`` does not do.
+class _DayLog:
+    """The rows of every batch so far, to be read back by day."""
 
-    Without this, all copies of a hot posting would travel to the one task that holds its state.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        self._batches = Versions(spark, path)
+
+    def append(self, batch_id: int, rows: DataFrame) -> list[date]:
+        """Store a batch, in place of an earlier attempt, and return the days that it holds."""
+        return self._batches.write(batch_id, rows).agg(F.collect_set(DAY)).first()[0]
+
+    def read(self, days: Collection[date], through_batch: int) -> DataFrame:
+        """The rows of some days. A batch holds few days, so Parquet statistics skip most files."""
+        batches = self._batches.numbers(through=through_batch)
+        return self._batches.read(*batches).where(_is_one_of(DAY, days))
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin, rows.schema)
+def _is_one_of(column: str, days: Collection[date]) -> Column:
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)

@@ -24,6 +24,8 @@ from skilltide.sources.scratch import staged, temporary_folder
 from skilltide.streaming.ingest import ingest
 
 WAVES = 3
+# History is stored in time order, so few tasks write a wave; small row groups let many read it.
+_ROW_GROUP_BYTES = 4 << 20
 _FILE_KEY = ["source", DAY, "file_name"]
 _BROKEN_OFF = "ingest broken off to rehearse recovery"
 
@@ -45,12 +47,14 @@ def replay_bronze(
 
         def split(feed: Feed) -> None:
             rows = dataset.bronze(feed).select(*fields(feed), DAY, INGESTED_AT, wave.alias("wave"))
-            rows.write.partitionBy("wave").parquet(f"{folder}/waiting/{feed.name}")
+            writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("wave").parquet(f"{folder}/waiting/{feed.name}")
             files.make_folder(f"{folder}/delivered/{feed.name}")
 
         def delivered(feed: Feed) -> DataFrame:
-            reader = spark.readStream.schema(mapped_schema(feed)).option("recursiveFileLookup", True)
-            return normalize(reader.parquet(f"{folder}/delivered/{feed.name}"), feed)
+            reader = spark.readStream.schema(mapped_schema(feed))
+            rows = reader.parquet(f"{folder}/delivered/{feed.name}", recursiveFileLookup=True)
+            return normalize(rows, feed)
 
         concurrently(spark, [partial(split, feed) for feed in FEEDS])
         sightings = across_feeds(delivered)

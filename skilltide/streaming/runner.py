@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from skilltide.session import session_defaults
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -17,6 +18,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Left alone, a file stream starts a task for each file of a batch just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
@@ -25,23 +28,13 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
     After a failure the last batch is offered again under the same id, so ``handle`` must write
     under that id and base its work only on what earlier ids stored.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    with session_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
 def drain_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
     """:func:`drain` for a stream with state, kept in RocksDB unless the session says otherwise."""
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with session_defaults(stream.sparkSession, _STATE_ON_DISK):
         drain(stream, checkpoint, handle)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
