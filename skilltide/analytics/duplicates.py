@@ -1,9 +1,8 @@
 """One vacancy under several keys: on both boards, reposted, or joined by a chain of links.
 
-Thousands of postings may share an employer and a title, so postings are never paired with each
-other. They are reduced to one row per job and day, the answer is found along that short calendar,
-and each posting looks its answer up. That last join has a shuffle of its own on both sides, which
-lets adaptive execution split a hot job and day over many tasks.
+Millions of postings may share an employer and a title, so postings are never paired with each
+other. They are reduced to one row per job, day and salt, the answer is found along that short
+calendar, and each posting looks its answer up. The salt spreads a hot job and day over many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from skilltide.functions.text import fold, is_blank
 from skilltide.operators.components import components_of_shared_keys
 from skilltide.operators.dedup import FIRST_DAY, LAST_DAY
 from skilltide.operators.demand import skill_facts
-from skilltide.operators.joins import with_group_totals
+from skilltide.operators.joins import SALT, with_group_totals, with_salt
 from skilltide.operators.normalize import KEY
 from skilltide.sources.scratch import materialize
 
@@ -30,28 +29,27 @@ def cross_feed_matches(
     """
     named = _with_job(postings, "company", "title").withColumn("day", F.unix_date(FIRST_DAY))
     is_candidate = F.col("source") == other.name
-    daily = named.groupBy("job", "day").agg(
+    slot = ["job", "day", SALT]
+    daily = named.groupBy(*slot).agg(
         F.count_if(is_candidate).alias("n"),
-        F.min(F.when(is_candidate, F.struct("day", "job_id"))).alias("least"),
+        F.min(F.when(is_candidate, F.col("job_id"))).alias("least"),
     )
     calendar = Window.partitionBy("job").orderBy("day")
     around = daily.select(
-        "job",
-        "day",
+        *slot,
         F.sum("n").over(calendar.rangeBetween(-max_gap_days, max_gap_days)).alias("candidates"),
-        F.max("least").over(calendar.rangeBetween(-max_gap_days, 0)).alias("earlier"),
-        F.min("least").over(calendar.rangeBetween(1, max_gap_days)).alias("later"),
+        _first_by(-F.col("day")).over(calendar.rangeBetween(-max_gap_days, 0)).alias("earlier"),
+        _first_by(F.col("day")).over(calendar.rangeBetween(1, max_gap_days)).alias("later"),
     )
     answers = around.where("candidates > 0").selectExpr(
-        "job",
-        "day",
+        *slot,
         "candidates",
         "if(earlier IS NULL OR later.day - day < day - earlier.day, later, earlier) AS nearest",
     )
-    matched = named.where(F.col("source") == feed.name).join(answers, ["job", "day"])
+    matched = named.where(F.col("source") == feed.name).join(answers, slot)
     return matched.select(
         F.col("job_id").alias(f"{feed.name}_job_id"),
-        F.col("nearest.job_id").alias(f"{other.name}_job_id"),
+        F.col("nearest.least").alias(f"{other.name}_job_id"),
         (F.col("nearest.day") - F.col("day")).alias("day_gap"),
         "candidates",
     )
@@ -60,23 +58,17 @@ def cross_feed_matches(
 def reposts(postings: DataFrame, max_gap_days: int = 30) -> DataFrame:
     """The postings that begin soon after one of the same feed, employer, title and place ended."""
     named = _with_job(postings, "company", "title", optional=("location",))
-    events = named.selectExpr(
-        "source", "job", f"stack(2, {FIRST_DAY}, NULL, {LAST_DAY}, job_id) AS (day, ending)"
+    slot = ["source", "job", "day", SALT]
+    starts_and_ends = named.selectExpr(
+        "*", f"stack(2, unix_date({FIRST_DAY}), NULL, unix_date({LAST_DAY}), job_id) AS (day, ends)"
     )
-    daily = events.groupBy("source", "job", "day").agg(F.min("ending").alias("ending"))
-    earlier_days = Window.partitionBy("source", "job").orderBy("day")
-    earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
-    ended = F.max(F.when(F.isnotnull("ending"), F.struct("day", "ending"))).over(earlier_days)
-    answers = daily.withColumn("ended", ended).selectExpr(
-        "source",
-        "job",
-        f"day AS {FIRST_DAY}",
-        "ended.ending AS previous_job_id",
-        "datediff(day, ended.day) AS gap_days",
+    daily = starts_and_ends.groupBy(*slot).agg(F.min("ends").alias("least"))
+    before = Window.partitionBy("source", "job").orderBy("day").rangeBetween(-max_gap_days, -1)
+    answers = daily.select(*slot, _first_by(-F.col("day")).over(before).alias("ended"))
+    starts = named.withColumn("day", F.unix_date(FIRST_DAY))
+    return starts.join(answers.where("ended IS NOT NULL"), slot).selectExpr(
+        *KEY, "ended.least AS previous_job_id", "day - ended.day AS gap_days"
     )
-    recent = answers.where(F.col("gap_days") <= max_gap_days)
-    matched = named.join(recent, ["source", "job", FIRST_DAY])
-    return matched.select(*KEY, "previous_job_id", "gap_days")
 
 
 def vacancies(postings: DataFrame) -> DataFrame:
@@ -118,6 +110,11 @@ def demand_per_vacancy(tagged: DataFrame, groups: DataFrame) -> DataFrame:
     return counts.withColumn("inflation", F.col("mention_count") / F.col("vacancies"))
 
 
+def _first_by(order: Column) -> Column:
+    """Aggregates to the ``day`` that comes first in an order, and the ``least`` key on it."""
+    return F.min(F.when(F.isnotnull("least"), F.struct(order.alias("order"), "day", "least")))
+
+
 def _job(*required: str, optional: tuple[str, ...] = ()) -> Column:
     """The folded columns as one text, null if a required one is; folding leaves no line break."""
     parts = [fold(F.col(name)) for name in required]
@@ -126,7 +123,7 @@ def _job(*required: str, optional: tuple[str, ...] = ()) -> Column:
 
 
 def _with_job(postings: DataFrame, *required: str, optional: tuple[str, ...] = ()) -> DataFrame:
-    """The postings that name a job, computed once for both sides of the look-up."""
+    """The postings that name a job, salted, and computed once for both sides of the look-up."""
     job = _job(*required, optional=optional).alias("job")
     named = postings.select(*KEY, FIRST_DAY, LAST_DAY, job)
-    return materialize(named, "jobs").where("job IS NOT NULL")
+    return with_salt(materialize(named, "jobs").where("job IS NOT NULL"), spread_by="job_id")

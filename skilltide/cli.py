@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.default_rules import default_rules
+from skilltide.builtin_rules import default_rules
 from skilltide.feeds import FEEDS, feed_named
 from skilltide.plans.report import Report
 from skilltide.plans.warehouse import Warehouse

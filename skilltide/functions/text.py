@@ -10,6 +10,7 @@ from skilltide.functions.columns import any_of, let
 WHITE_SPACE = r"\p{IsWhite_Space}"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
+_GAP_BUT_A_LONE_SPACE = f"{WHITE_SPACE}(?:{WHITE_SPACE}+|(?<! ))"
 _INVISIBLE = "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
 
@@ -30,7 +31,7 @@ def matching_text(*pieces: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """Lower-case text with white space collapsed and trimmed; null if nothing is left."""
-    collapsed = F.trim(F.regexp_replace(F.lower(text), f"{WHITE_SPACE}+", " "))
+    collapsed = F.trim(F.regexp_replace(F.lower(text), _GAP_BUT_A_LONE_SPACE, " "))
     return F.when(~is_blank(text), collapsed)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 5_000_000
+SALT = "_salt"
 SALTS = 1024
 
 KeyFilter = Callable[[DataFrame], DataFrame]
@@ -27,6 +28,11 @@ def key_filter(
     return lambda rows: rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
 
 
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a column that splits any group into even parts, by a hash of ``spread_by``."""
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+
+
 def with_group_totals(
     rows: DataFrame,
     group: str,
@@ -38,12 +44,12 @@ def with_group_totals(
     Each total is a function that can be applied in stages (min, max, sum) and its input. Rows are
     salted by ``spread_by``; only the per-salt subtotals of a group ever meet in one task.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    subtotals = salted.groupBy(group, "_salt").agg(
+    salted = with_salt(rows, spread_by)
+    subtotals = salted.groupBy(group, SALT).agg(
         *(total(value).alias(name) for name, (total, value) in totals.items())
     )
     whole_group = Window.partitionBy(group)
     per_salt = subtotals.withColumns(
         {name: total(F.col(name)).over(whole_group) for name, (total, _) in totals.items()}
     )
-    return salted.join(per_salt, [group, "_salt"]).drop("_salt")
+    return salted.join(per_salt, [group, SALT]).drop(SALT)

@@ -15,7 +15,7 @@ LINE_KEY = ("source", DAY, "file_name", "line_no")
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Replace the tables ``verdict=accepted`` and ``verdict=quarantined`` under ``folder``.
+    """Replace the tables ``verdict=accepted`` and ``verdict=quarantined`` in ``<folder>/lines``.
 
     Every line goes unchanged to exactly one of them, by feed and day, in a single pass without a
     shuffle. Returns the quarantined lines with their ``reason``.
@@ -29,8 +29,8 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
         }
     )
     writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict", "feed", DAY).parquet(folder)
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(folder)
+    writer.partitionBy("verdict", "feed", DAY).parquet(f"{folder}/lines")
+    stored = lines.sparkSession.read.schema(judged.schema).parquet(f"{folder}/lines")
     return stored.where("verdict = 'quarantined'").select(*LINE_KEY, "reason", "line")
 
 

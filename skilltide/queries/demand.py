@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.analytics import dashboard, market
-from skilltide.default_rules import seniority_levels
+from skilltide.builtin_rules import seniority_levels
 from skilltide.operators.classify import classify
 from skilltide.operators.demand import LABEL, attach_category, label_counts, label_sizes
 from skilltide.operators.ranking import ranked

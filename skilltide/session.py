@@ -19,6 +19,8 @@ _UNLESS_SET = {
     # Postings compress well and are costly to search, so a little input is worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A response or description can be hundreds of kilobytes, and a batch holds them all at once.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
@@ -32,6 +34,11 @@ def build_session(
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within a ``with`` block, apply those settings for which the session has no value."""

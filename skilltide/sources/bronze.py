@@ -159,7 +159,7 @@ class BronzeTable:
         widened = dict(columns)
         expected = (*self.feed.fields, *PROVENANCE)
         taken = {name.lower() for name in ("", *_RESERVED, *expected, *columns.values())}
-        for field in sorted(set(fields) - set(columns), reverse=True):
+        for field in sorted(set(fields) - set(columns), key=str.swapcase):
             column = field
             while column.lower() in taken and field not in expected:
                 column += "_"

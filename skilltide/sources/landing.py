@@ -54,21 +54,15 @@ class LandingZone:
         log.info("records landed: %s", landed.get)
         return landed.get
 
-    def restore(self, archive: DataFrame) -> int:
+    def restore(self, archive: DataFrame, lines_per_piece: int = 100_000) -> int:
         """Write archived lines back as the files they came from, and return the number of files.
 
         ``archive`` has ``source, ingestion_date, file_name, line_no, modified_at, line``. Spark's
-        writer chooses its own file names, so the executors write these files, line by line.
+        writer chooses its own file names, so the executors write these files, line by line. A very
+        long file continues under the same name in ``piece-<n>`` subfolders, each written by a task.
         """
-        name = F.when(F.col("file_name").contains("/") | F.col("source").contains("/"), _bad_name())
-        path = F.format_string(
-            f"source=%s/{DAY}=%s/%s",
-            "source",
-            F.col(DAY).cast("string"),
-            name.otherwise(F.col("file_name")),
-        )
         in_file_order = (
-            archive.withColumn("path", path)
+            archive.withColumn("path", _archived_path(lines_per_piece))
             .repartition("path")
             .sortWithinPartitions("path", "line_no")
             .select("path", F.unix_seconds("modified_at").alias("modified"), "line")
@@ -115,8 +109,14 @@ def _with_origin(text: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _bad_name() -> Column:
-    return F.raise_error("an archived source or file name holds a '/' and would leave its folder")
+def _archived_path(lines_per_piece: int) -> Column:
+    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
+    subfolder = F.when(piece > 0, F.format_string("piece-%d/", piece)).otherwise("")
+    folder = F.concat(F.lit("source="), "source", F.lit(f"/{DAY}="), F.col(DAY).cast("string"))
+    return F.when(
+        F.col("source").contains("/") | F.col("file_name").contains("/"),
+        F.raise_error("an archived source or file name holds a '/' and would leave its folder"),
+    ).otherwise(F.concat(folder, F.lit("/"), subfolder, "file_name"))
 
 
 def _file_writer(root: str):

@@ -98,7 +98,13 @@ class Table:
         return self.path.rsplit("/", 1)[-1]
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows and schema, and read it back."""
+        """Replace the table's rows and schema, and read it back.
+
+        A folder that holds anything but a table is refused, so a mistyped path costs no data.
+        """
+        names = self._files.names_in(self.path)
+        if foreign := [name for name in names if not name.startswith(("part-", "_", "."))]:
+            raise FileExistsError(f"{self.path} is not a table: it holds {foreign[0]}")
         rows.write.mode("overwrite").parquet(self.path)
         self._files.create_text(self._schema_file, rows.schema.json())
         return self.spark.read.schema(rows.schema).parquet(self.path)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from skilltide.session import session_defaults
+from skilltide.session import is_single_machine, session_defaults
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -36,5 +36,9 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
 
 def drain_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
     """:func:`drain` for a stream with state, kept in RocksDB unless the session says otherwise."""
-    with session_defaults(stream.sparkSession, _STATE_ON_DISK):
+    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
+    if is_single_machine(spark):
+        # Each partition has a store of its own, and adaptive execution cannot merge them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_defaults(spark, settings):
         drain(stream, checkpoint, handle)

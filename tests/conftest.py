@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from skilltide.default_rules import default_rules
+from skilltide.builtin_rules import default_rules
 from skilltide.rules import Rulebook
 from skilltide.session import build_session
 from tests.support.awkward import awkward_tables

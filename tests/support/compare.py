@@ -30,8 +30,8 @@ def stated_rows(name: str, folder: str) -> list[dict[str, Any]]:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, with every timestamp in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(zip(*([_plain(value) for value in column.to_pylist()] for column in table)))
+    columns = ([_plain(value) for value in column.to_pylist()] for column in _collected(result))
+    return in_order(zip(*columns))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -39,9 +39,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Columns, types and rows must agree; the order of the rows need not."""
-    table = actual.toArrow()
+    table = _collected(actual)
     assert _columns(table) == _columns(expected)
     close_enough = [
         tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in row)
@@ -61,6 +61,10 @@ def evaluate(
     return [result for _, result in sorted(results)]
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

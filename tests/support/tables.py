@@ -12,7 +12,7 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from skilltide.default_rules import default_rules
+from skilltide.builtin_rules import default_rules
 from skilltide.feeds import ARBEITNOW, REMOTEOK, Feed
 
 Row = dict[str, Any]

@@ -7,12 +7,14 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from skilltide.feeds import ARBEITNOW, REMOTEOK
 from skilltide.plans.quarantine import LINE_KEY, quarantine_lines
 from skilltide.queries import feeds
+from skilltide.sources.bronze import SOURCE_FILE
 from skilltide.sources.dataset import Dataset
-from skilltide.sources.landing import LandingZone
+from skilltide.sources.landing import LandingZone, file_name
 from tests.support.compare import in_order, rows_of
 from tests.support.plain import as_text, parsed
 from tests.support.tables import day, instant, landed_file, read_rows, response, write_dataset
@@ -118,6 +120,17 @@ def test_restored_files_have_their_lines_and_their_time(spark, awkward_dir, tmp_
     assert written == len(files)
 
 
+def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path):
+    lines = landed_file("remoteok", 1, "long.jsonl", list("abcde"))
+    archive = Dataset(spark, write_dataset(tmp_path, landing_lines=lines)).table("landing_lines")
+    landing = LandingZone(spark, tmp_path / "landing")
+
+    assert landing.restore(archive, lines_per_piece=2) == 3
+
+    read = landing.lines(REMOTEOK).select("line", "ingestion_date", file_name(F.col(SOURCE_FILE)))
+    assert sorted(read.collect()) == [(line, day(1), "long.jsonl") for line in "abcde"]
+
+
 def test_an_archived_name_cannot_leave_the_landing_zone(spark, tmp_path):
     lines = landed_file("remoteok", 1, "../../../escaped", ["x"])
     archive = Dataset(spark, write_dataset(tmp_path, landing_lines=lines)).table("landing_lines")
@@ -132,7 +145,7 @@ def test_quarantine_and_accepted_lines_together_are_the_input(spark, awkward_dir
 
     rejected = quarantine_lines(lines, str(tmp_path))
 
-    accepted = spark.read.parquet(str(tmp_path / "verdict=accepted"))
+    accepted = spark.read.parquet(str(tmp_path / "lines/verdict=accepted"))
     columns = (*LINE_KEY, "line")
     both = accepted.select(*columns).union(rejected.select(*columns))
     assert rows_of(both) == rows_of(lines.select(*columns))

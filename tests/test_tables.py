@@ -22,6 +22,14 @@ def test_replacing_a_table_replaces_its_schema_too(spark, tmp_path):
     assert spark.read.parquet(table.path).columns == ["id"]
 
 
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_reading_a_table_that_was_never_finished_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
