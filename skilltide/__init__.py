@@ -1,10 +1,10 @@
 """Job-posting analytics on Spark: from job-board responses to the skills each role asks for."""
 
 from skilltide.builtin_rules import default_rules
+from skilltide.dataset import open_dataset
 from skilltide.plans.report import Report
 from skilltide.plans.warehouse import Warehouse
 from skilltide.session import build_session
-from skilltide.sources.dataset import Dataset
 from skilltide.sources.landing import LandingZone
 
-__all__ = ["Dataset", "LandingZone", "Report", "Warehouse", "build_session", "default_rules"]
+__all__ = ["LandingZone", "Report", "Warehouse", "build_session", "default_rules", "open_dataset"]

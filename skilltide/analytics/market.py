@@ -62,7 +62,7 @@ def category_rollup(postings: DataFrame, dictionary: SkillDictionary) -> DataFra
     A posting is counted at its first skill, overall or within a category, so distinct postings
     are plain sums and no posting key is shuffled.
     """
-    category_of = constant({r.skill: r.category for r in dictionary}, "map<string, string>")
+    category_of = constant(dictionary.categories, "map<string, string>")
     categories = F.transform("skills", lambda skill: category_of[skill])
     facts = postings.withColumn("categories", categories).select(
         DOMAIN, "categories", F.posexplode("skills").alias("place", "skill")

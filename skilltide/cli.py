@@ -10,19 +10,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.builtin_rules import default_rules
+from skilltide.dataset import SCHEMAS, Dataset
 from skilltide.feeds import FEEDS, feed_named
 from skilltide.plans.report import Report
 from skilltide.plans.warehouse import Warehouse
 from skilltide.queries import catalogue
 from skilltide.rules import Rulebook
 from skilltide.session import build_session
-from skilltide.sources.dataset import SCHEMAS, Dataset
 from skilltide.sources.landing import LandingZone
+from skilltide.streaming.demand import DemandTracker
+from skilltide.streaming.monitors import OverlapMonitor, VolumeMonitor
+from skilltide.streaming.postings import ExpiryTracker, PostingTracker
 
 Counts = dict[str, int] | None
 Job = Callable[[SparkSession, argparse.Namespace], Counts]
 
 _SHOWN_ROWS = 50
+_TRACKERS = {
+    "postings": PostingTracker,
+    "demand": DemandTracker,
+    "expiry": ExpiryTracker,
+    "volume": VolumeMonitor,
+    "overlap": OverlapMonitor,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,6 +55,13 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> Counts:
     return LandingZone(spark, options.landing).land(responses)
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a new warehouse from existing Bronze tables, which are read in place."""
+    history = Dataset(spark, options.history)
+    for feed in FEEDS:
+        Warehouse(spark, options.warehouse).bronze(feed).adopt(history.bronze_path(feed))
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> Counts:
     """Append the newly landed files to Bronze."""
     feeds = FEEDS if options.feed is None else [feed_named(options.feed)]
@@ -86,6 +103,16 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     Report.of(Warehouse(spark, options.warehouse)).publish(options.site)
 
 
+def _track(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a streaming tracker up to date with Bronze, and give its table."""
+    warehouse = Warehouse(spark, options.warehouse)
+    settings = [_rules(spark, options)] if options.tracker == "demand" else []
+    folder = f"{warehouse.folder}/trackers/{options.tracker}"
+    tracker = _TRACKERS[options.tracker](spark, folder, *settings)
+    tracker.catch_up(warehouse.stream_sightings())
+    _deliver(tracker.read(), options)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the nine tables of a warehouse."""
     Warehouse(spark, options.warehouse).create_views()
@@ -93,12 +120,15 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a warehouse or a folder of input tables."""
     _deliver(catalogue()[options.name](spark, options.data), options)
 
 
 def _rules(spark: SparkSession, options: argparse.Namespace) -> Rulebook:
-    return default_rules() if options.rules is None else Dataset(spark, options.rules).rules
+    if options.rules is not None:
+        return Dataset(spark, options.rules).rules
+    silver = Warehouse(spark, options.warehouse).silver
+    return silver.rules if silver.revision else default_rules()
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -115,18 +145,21 @@ def _summary(function: Callable) -> str:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--responses": {"required": True, "help": "Parquet table of saved responses"},
+        "--history": {"required": True, "help": "folder of a table bronze_<feed>.parquet per feed"},
         "--landing": {"required": True, "help": "folder of the landing zone"},
         "--warehouse": {"required": True, "help": "folder of the Bronze, Silver and Gold layers"},
         "--feed": {"choices": [feed.name for feed in FEEDS], "help": "default: every feed"},
-        "--rules": {"help": "folder of the rule tables; default: the built-in rules"},
+        "--rules": {"help": "folder of rule tables; default: the last used, or the built-in"},
         "--site": {"required": True, "help": "folder that the dashboard loads its data from"},
-        "--data": {"required": True, "help": "folder of input tables"},
+        "--data": {"required": True, "help": "a warehouse, or a folder of input tables"},
         "--output": {"help": "new folder for the whole result; default: show the first rows"},
+        "tracker": {"choices": _TRACKERS},
         "statement": {"help": "a SELECT that names tables such as domain_summary"},
         "name": {"choices": catalogue(), "metavar": "name", "help": "see the job 'list'"},
     }
     jobs: dict[str, tuple[Job, list[str]]] = {
         "land": (_land, ["--responses", "--landing"]),
+        "adopt": (_adopt, ["--history", "--warehouse"]),
         "ingest": (_ingest, ["--landing", "--warehouse", "--feed"]),
         "silver": (_silver, ["--warehouse", "--rules"]),
         "gold": (_gold, ["--warehouse"]),
@@ -134,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         "update": (_update, ["--landing", "--warehouse", "--rules"]),
         "backfill": (_backfill, ["--warehouse", "--rules"]),
         "report": (_report, ["--warehouse", "--site"]),
+        "track": (_track, ["tracker", "--warehouse", "--rules", "--output"]),
         "sql": (_sql, ["statement", "--warehouse", "--output"]),
         "query": (_query, ["name", "--data", "--output"]),
     }

@@ -1,4 +1,4 @@
-"""A folder of input tables, and the frames that most reports start from."""
+"""Where queries get their input: a folder of plain tables, or a warehouse."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.concurrency import concurrently
 from skilltide.feeds import FEEDS, Feed
-from skilltide.operators.dedup import deduplicate
-from skilltide.operators.enrich import enrich, label
-from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, across_feeds, normalize
+from skilltide.operators.dedup import RECURRENCE, content_through, deduplicate
+from skilltide.operators.enrich import enrich, label, with_matching_text
+from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, KEY, across_feeds, normalize
+from skilltide.plans.warehouse import Warehouse
 from skilltide.rules import TAXONOMIES, Rulebook, SkillDictionary, load_taxonomies
 from skilltide.sources.bronze import mapped_schema
 from skilltide.sources.tables import stream_parquet
@@ -38,10 +39,16 @@ SCHEMAS = {
 }
 
 
+def open_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """The data in a folder; if that is a built warehouse, its stored results are reused."""
+    warehouse = Warehouse(spark, folder)
+    return WarehouseDataset(warehouse) if warehouse.silver.is_built else Dataset(spark, folder)
+
+
 class Dataset:
     """The tables of :data:`SCHEMAS`, each a Parquet file or folder ``<folder>/<name>.parquet``.
 
-    Only the tables that a job asks for have to exist.
+    Only the tables that a job asks for have to exist. Postings are derived from Bronze as needed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -68,9 +75,8 @@ class Dataset:
 
     def bronze(self, feed: Feed, *more_fields: str) -> DataFrame:
         """A feed's Bronze rows: the mapped fields, the lineage, and any further fields named."""
-        return self.spark.read.schema(mapped_schema(feed, *more_fields)).parquet(
-            self.bronze_path(feed)
-        )
+        reader = self.spark.read.schema(mapped_schema(feed, *more_fields))
+        return reader.parquet(self.bronze_path(feed))
 
     @cached_property
     def skills(self) -> SkillDictionary:
@@ -112,5 +118,43 @@ class Dataset:
         return enrich(self.postings(), self.rules.skills, wanted)
 
     def labels(self, taxonomy: str) -> DataFrame:
-        """Postings with one label and the stage it was ``decided_by``; cheaper, without skills."""
-        return label(self.postings(), self.rules.skills, self.rules.taxonomy(taxonomy))
+        """Postings with one label and no skills, which takes less searching."""
+        labelled = label(self.postings(), self.rules.skills, self.rules.taxonomy(taxonomy))
+        return labelled.drop("decided_by")
+
+
+class WarehouseDataset(Dataset):
+    """A warehouse as input: postings, skills, labels and rules are read from Silver, not derived.
+
+    Tables that a warehouse does not keep, such as reviews, are looked for beside its layers.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.folder)
+        self._warehouse = warehouse
+
+    def bronze(self, feed: Feed, *more_fields: str) -> DataFrame:
+        return self._warehouse.bronze(feed).read_mapped(*more_fields)
+
+    @cached_property
+    def skills(self) -> SkillDictionary:
+        return self.rules.skills
+
+    @cached_property
+    def rules(self) -> Rulebook:
+        return self._warehouse.silver.rules
+
+    def postings(self, through: str = CONTENT[-1]) -> DataFrame:
+        stored = self._warehouse.silver.cleaned_postings()
+        return stored.select(*KEY, *content_through(through), *RECURRENCE)
+
+    def tagged_postings(self) -> DataFrame:
+        return self.labelled_postings().drop(*TAXONOMIES)
+
+    def labelled_postings(self, *taxonomies: str) -> DataFrame:
+        unwanted = set(TAXONOMIES) - set(taxonomies or TAXONOMIES)
+        return with_matching_text(self._warehouse.silver.postings_with_skills()).drop(*unwanted)
+
+    def labels(self, taxonomy: str) -> DataFrame:
+        stored = self._warehouse.silver.cleaned_postings()
+        return stored.select(*KEY, *CONTENT, *RECURRENCE, taxonomy)

@@ -34,6 +34,7 @@ class Term:
 
     @classmethod
     def parse(cls, notation: str) -> Term:
+        """Take the marks off a written term."""
         marked = notation.removeprefix("=")
         rest = marked.removeprefix("|")
         body = rest.removesuffix("|")
@@ -41,6 +42,7 @@ class Term:
 
     @property
     def pattern(self) -> str:
+        """The term as a self-contained Java pattern."""
         return f"(?:{_case_flags(self.exact_case)}{''.join(self.atoms())})"
 
     @property

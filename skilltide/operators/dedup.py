@@ -51,10 +51,15 @@ def deduplicate(sightings: DataFrame, through: str = CONTENT[-1]) -> DataFrame:
     Later columns only settle ties between equal earlier ones, so leaving them out changes no
     value; a report on titles or employers then never reads a description.
     """
-    content = CONTENT[: CONTENT.index(through) + 1]
+    content = content_through(through)
     return collapse(sightings, content).select(*KEY, *posting_columns(content))
 
 
+def content_through(last: str) -> tuple[str, ...]:
+    """The content columns up to and including ``last``."""
+    return CONTENT[: CONTENT.index(last) + 1]
+
+
 def days_seen(sightings: DataFrame) -> DataFrame:
     """Per posting, the set of ``days`` on which it was seen."""
     return keyed(sightings).groupBy(*KEY).agg(F.collect_set(DAY).alias("days"))

@@ -1,7 +1,7 @@
 """Silver: one cleaned and labelled row per posting, its skill facts, and the dictionary.
 
 The layer can be rebuilt from all of Bronze, or kept up to date at the cost of what changed: by
-merging new sightings, or by adopting a new dictionary. Each of these makes a numbered revision.
+merging new sightings, or by adopting new rules. Each of these makes a numbered revision.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.concurrency import concurrently
+from skilltide.functions.columns import constant
 from skilltide.operators.dedup import FIRST_DAY, RECURRENCE, collapse, posting_columns
+from skilltide.operators.demand import skill_facts
 from skilltide.operators.enrich import enrich
 from skilltide.operators.joins import KeyFilter, key_filter
 from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, KEY
-from skilltide.rules import TAXONOMIES, Rulebook
+from skilltide.rules import TAXONOMIES, Rulebook, SkillDictionary
+from skilltide.sources.constants import constant_rows
 from skilltide.sources.scratch import staged
-from skilltide.sources.tables import REMOVED, KeyedTable, Table, Versions, replace_all
+from skilltide.sources.tables import REMOVED, KeyedTable, Versions, replace_all
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +37,16 @@ class Silver:
     """The Silver tables under one folder.
 
     Besides the three published tables it keeps a narrow ledger, with what a merge must know of a
-    posting's past without going back to Bronze, and a feed of the changes made by each revision.
-    A revision counts once its entry in that feed is written, which is done last; so a merge or
-    backfill that breaks off is invisible to readers, and running it again finishes it.
+    posting's past without going back to Bronze, and for each revision its changes and its rules.
+    A revision counts once those are written, which is done last; so a merge or backfill that
+    breaks off is invisible to readers, and running it again finishes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._postings = KeyedTable(spark, f"{folder}/cleaned_postings", KEY)
         self._facts = KeyedTable(spark, f"{folder}/posting_skills", KEY)
-        self._dictionary = Table(spark, f"{folder}/skill_dictionary")
+        self._dictionary = KeyedTable(spark, f"{folder}/skill_dictionary", ["skill"])
         self._ledger = KeyedTable(spark, f"{folder}/ledger", KEY)
         self._changes = Versions(spark, f"{folder}/changes")
         self._rebuilds_begun = Versions(spark, f"{folder}/rebuilds")
@@ -59,6 +62,11 @@ class Silver:
         begun = self._rebuilds_begun.latest()
         return begun is not None and begun <= self.revision
 
+    @property
+    def rules(self) -> Rulebook:
+        """The rules of the last finished revision."""
+        return Rulebook.from_json(self._changes.note(self.revision))
+
     def cleaned_postings(self) -> DataFrame:
         """One row per posting: first-seen content, clean description, recurrence and labels."""
         return self._postings.read(self.revision)
@@ -69,7 +77,13 @@ class Silver:
 
     def skill_dictionary(self) -> DataFrame:
         """Each tracked skill with its category."""
-        return self._dictionary.read()
+        return self._dictionary.read(self.revision)
+
+    def postings_with_skills(self) -> DataFrame:
+        """The postings, each with its list of ``skills``: the form that the reports take."""
+        in_order = F.array_intersect(constant(self.rules.skills.names, "array<string>"), "skills")
+        skills = self._ledger.read(self.revision).select(*KEY, in_order.alias("skills"))
+        return self.cleaned_postings().drop(PROCESSED_AT).join(skills, list(KEY))
 
     def changes_since(self, revision: int) -> DataFrame | None:
         """What later revisions did to each posting: ``change``, ``before`` and ``after``.
@@ -86,27 +100,32 @@ class Silver:
         number = self.revision + 1
         postings = enrich(_flattened(collapse(sightings)), rules.skills, rules.taxonomies)
         with staged(postings.drop("matching_text"), "silver") as enriched:
-            rows = self._rows_by_table(enriched)
-            rows[self._facts] = rows[self._facts].where(~F.col(REMOVED)).drop(REMOVED)
-            rows[self._dictionary] = rules.skills.to_table(self.spark)
             self._rebuilds_begun.mark(number)
-            counts = replace_all(rows)
-        self._changes.mark(number)
+            counts = replace_all(
+                {
+                    self._postings: _published(enriched),
+                    self._facts: skill_facts(enriched),
+                    self._dictionary: rules.skills.to_table(self.spark),
+                    self._ledger: enriched.select(*_LEDGER_COLUMNS),
+                }
+            )
+        self._changes.mark(number, note=rules.to_json())
         del counts[self._ledger.name]
         log.info("silver rebuilt: %s", counts)
         return counts
 
-    def merge(self, sightings: DataFrame, rules: Rulebook) -> DataFrame:
+    def merge(self, sightings: DataFrame) -> DataFrame:
         """Upsert more sightings, with the result of a rebuild, and return the changes made.
 
         Sightings may be late, or merged before. Only new and replaced content is searched.
         """
-        revision = self._revision_to_amend()
+        self._require_built()
+        rules = self.rules
         with staged(collapse(sightings), "increment") as arrived:
-            stored = self._stored_state(revision, only=key_filter(arrived, KEY))
+            stored = self._stored_state(only=key_filter(arrived, KEY))
             merged = _merged(arrived.join(stored, list(KEY), "left"), rules)
             with staged(merged, "merge") as changed:
-                return self._commit(revision + 1, self._rows_by_table(changed), changed)
+                return self._commit(changed, rewritten=changed, rules=rules)
 
     def backfill(self, rules: Rulebook) -> DataFrame:
         """Apply new rules to every stored posting, without Bronze, and return the changes made.
@@ -114,7 +133,8 @@ class Silver:
         Texts are searched where they lie; only keys and findings are shuffled, and only postings
         whose labels move are written again.
         """
-        revision = self._revision_to_amend()
+        self._require_built()
+        revision = self.revision
         postings = enrich(self._postings.read(revision), rules.skills, rules.taxonomies)
         known = self._ledger.read(revision).withColumn("before", _findings()).drop(*_FINDINGS)
         paired = postings.select(*KEY, *_FINDINGS).join(known, list(KEY))
@@ -124,26 +144,14 @@ class Silver:
             labels = changed.where(moved).select(*KEY, *TAXONOMIES)
             affected = self._postings.read(revision, only=key_filter(labels, KEY))
             relabelled = affected.drop(*TAXONOMIES).join(labels, list(KEY))
-            self._dictionary.replace(rules.skills.to_table(self.spark))
-            return self._commit(revision + 1, self._rows_by_table(changed, relabelled), changed)
+            return self._commit(changed, rewritten=relabelled, rules=rules)
 
-    def _revision_to_amend(self) -> int:
+    def _require_built(self) -> None:
         if not self.is_built:
             raise RuntimeError("Silver cannot be amended before a rebuild has finished")
-        return self.revision
-
-    def _rows_by_table(
-        self, postings: DataFrame, published: DataFrame | None = None
-    ) -> dict[Table, DataFrame]:
-        published = postings if published is None else published
-        facts = postings.select(*KEY, F.explode_outer("skills").alias("skill"))
-        return {
-            self._postings: published.select(*POSTING_COLUMNS, F.now().alias(PROCESSED_AT)),
-            self._facts: facts.withColumn(REMOVED, F.isnull("skill")),
-            self._ledger: postings.select(*_LEDGER_COLUMNS),
-        }
 
-    def _stored_state(self, revision: int, only: KeyFilter) -> DataFrame:
+    def _stored_state(self, only: KeyFilter) -> DataFrame:
+        revision = self.revision
         postings = self._postings.read(revision, only).drop(*TAXONOMIES)
         first_seen = (F.col(FIRST_DAY).alias(DAY), F.col("first_ingested_at").alias(INGESTED_AT))
         return postings.join(self._ledger.read(revision, only), list(KEY)).select(
@@ -154,14 +162,32 @@ class Silver:
             _findings().alias("before"),
         )
 
-    def _commit(
-        self, number: int, amendments: dict[KeyedTable, DataFrame], changed: DataFrame
-    ) -> DataFrame:
-        concurrently(
-            self.spark, [partial(table.amend, number, rows) for table, rows in amendments.items()]
-        )
-        feed = changed.select(*KEY, "change", "before", _findings().alias("after"))
-        return self._changes.write(number, feed)
+    def _commit(self, changed: DataFrame, rewritten: DataFrame, rules: Rulebook) -> DataFrame:
+        """Make a revision of the ``changed`` postings' findings and the ``rewritten`` rows."""
+        number = self.revision + 1
+        facts = changed.select(*KEY, F.explode_outer("skills").alias("skill"))
+        writes = [
+            partial(self._postings.amend, number, _published(rewritten)),
+            partial(self._facts.amend, number, facts.withColumn(REMOVED, F.isnull("skill"))),
+            partial(self._ledger.amend, number, changed.select(*_LEDGER_COLUMNS)),
+            partial(self._dictionary.amend, number, self._dictionary_edits(rules.skills)),
+        ]
+        concurrently(self.spark, writes)
+        changes = changed.select(*KEY, "change", "before", _findings().alias("after"))
+        return self._changes.write(number, changes, note=rules.to_json())
+
+    def _dictionary_edits(self, revised: SkillDictionary) -> DataFrame:
+        old, new = self.rules.skills.categories, revised.categories
+        edits = [
+            {"skill": skill, "category": new.get(skill), REMOVED: skill not in new}
+            for skill in old | new
+            if old.get(skill) != new.get(skill)
+        ]
+        return constant_rows(self.spark, edits, f"skill string, category string, {REMOVED} boolean")
+
+
+def _published(postings: DataFrame) -> DataFrame:
+    return postings.select(*POSTING_COLUMNS, F.now().alias(PROCESSED_AT))
 
 
 def _findings() -> Column:

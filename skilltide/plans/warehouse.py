@@ -68,13 +68,15 @@ class Warehouse:
     def update(self, landing: LandingZone, rules: Rulebook) -> dict[str, int]:
         """The tables of :meth:`refresh`, at the cost of the new files instead of the history.
 
-        Returns the row counts of Bronze and Gold. The rules must be those that Silver was built or
-        last backfilled with. Without a finished Silver layer to update, this is a full refresh.
+        Returns the row counts of Bronze and Gold. Rules that have changed are first applied to the
+        stored postings. Without a finished Silver layer to update, this is a full refresh.
         """
         if not self.silver.is_built:
             return self.refresh(landing, rules)
         counts = self.ingest(landing)
-        self.silver.merge(across_feeds(self._sightings_not_in_silver), rules)
+        if rules != self.silver.rules:
+            self.silver.backfill(rules)
+        self.silver.merge(across_feeds(self._sightings_not_in_silver))
         self._note_silver_is_current()
         return counts | self.gold.update(self.silver)
 

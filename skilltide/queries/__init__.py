@@ -1,7 +1,8 @@
-"""Ready-made queries. Each takes a session and a folder of input tables, and gives a DataFrame.
+"""Ready-made queries. Each takes a session and a folder, and gives a DataFrame.
 
-Those that store tables do so in a fresh folder under ``spark.checkpoint.dir`` and return what they
-read back from it. To keep a warehouse of your own, use the classes that they are made of.
+The folder holds plain input tables, or a warehouse whose stored results are then reused; see
+:mod:`skilltide.dataset`. Queries that store tables do so in a fresh folder under
+``spark.checkpoint.dir`` and return what they read back from it.
 """
 
 from __future__ import annotations

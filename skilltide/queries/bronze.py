@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.analytics import feed_audit
+from skilltide.dataset import Dataset, open_dataset
 from skilltide.feeds import ARBEITNOW, FEEDS, REMOTEOK, feed_named
 from skilltide.operators.normalize import DAY, across_feeds
 from skilltide.plans.warehouse import Warehouse
 from skilltide.sources.bronze import CORRUPT, PROVENANCE, SOURCE_FILE
-from skilltide.sources.dataset import Dataset
 from skilltide.sources.landing import LandingZone, file_name
 from skilltide.sources.scratch import new_folder, temporary_folder
 from skilltide.streaming.ingest import ingest
@@ -22,12 +22,12 @@ from skilltide.streaming.replay import break_off_ingest, restore_in_waves
 
 def bronze_ingest_remoteok(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed remoteok files into an empty Bronze table, and return its rows."""
-    return _ingested(Dataset(spark, data_dir), REMOTEOK.name)
+    return _ingested(open_dataset(spark, data_dir), REMOTEOK.name)
 
 
 def bronze_ingest_arbeitnow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed arbeitnow files into an empty Bronze table, and return its rows."""
-    return _ingested(Dataset(spark, data_dir), ARBEITNOW.name)
+    return _ingested(open_dataset(spark, data_dir), ARBEITNOW.name)
 
 
 def bronze_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def bronze_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     with _empty_landing(spark) as landing:
         broken_off = False
-        for _ in restore_in_waves(Dataset(spark, data_dir).table("landing_lines"), landing):
+        for _ in restore_in_waves(open_dataset(spark, data_dir).table("landing_lines"), landing):
             for feed in FEEDS:
                 broken_off = broken_off or break_off_ingest(landing, warehouse.bronze(feed))
             warehouse.ingest(landing)
@@ -49,7 +49,7 @@ def bronze_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed files in two runs, and show since when and how well each field is set."""
-    archive = Dataset(spark, data_dir).table("landing_lines")
+    archive = open_dataset(spark, data_dir).table("landing_lines")
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     with _empty_landing(spark) as landing:
         for _ in restore_in_waves(archive, landing, waves=2):
@@ -59,12 +59,12 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, the Bronze rows that Silver drops, and the values it cannot read."""
-    return feed_audit.quality_profile(_inspected(Dataset(spark, data_dir)))
+    return feed_audit.quality_profile(_inspected(open_dataset(spark, data_dir)))
 
 
 def feed_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feed and day, whether its rows are missing from Bronze, came late, or are fine."""
-    return feed_audit.delivery_calendar(_inspected(Dataset(spark, data_dir)))
+    return feed_audit.delivery_calendar(_inspected(open_dataset(spark, data_dir)))
 
 
 @contextmanager

@@ -7,153 +7,153 @@ from pyspark.sql import functions as F
 
 from skilltide.analytics import dashboard, market
 from skilltide.builtin_rules import seniority_levels
+from skilltide.dataset import Dataset, open_dataset
 from skilltide.operators.classify import classify
 from skilltide.operators.demand import LABEL, attach_category, label_counts, label_sizes
 from skilltide.operators.ranking import ranked
 from skilltide.plans.gold import demand_table, summary_table
 from skilltide.rules import BROAD_FIELD, DOMAIN
-from skilltide.sources.dataset import Dataset
 
 
 def top_five_skills_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five skills that each technical domain asks for most; ties go by name."""
-    return _top_skills(Dataset(spark, data_dir), DOMAIN, 5)
+    return _top_skills(open_dataset(spark, data_dir), DOMAIN, 5)
 
 
 def top_skills_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten skills charted for each technical domain, most requested first."""
-    return _top_skills(Dataset(spark, data_dir), DOMAIN, dashboard.SKILLS_PER_PANEL)
+    return _top_skills(open_dataset(spark, data_dir), DOMAIN, dashboard.SKILLS_PER_PANEL)
 
 
 def top_skills_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten skills charted for each broad field, most requested first."""
-    return _top_skills(Dataset(spark, data_dir), BROAD_FIELD, dashboard.SKILLS_PER_PANEL)
+    return _top_skills(open_dataset(spark, data_dir), BROAD_FIELD, dashboard.SKILLS_PER_PANEL)
 
 
 def domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per domain, the fallback included."""
-    return summary_table(_sizes(Dataset(spark, data_dir), DOMAIN), DOMAIN)
+    return summary_table(_sizes(open_dataset(spark, data_dir), DOMAIN), DOMAIN)
 
 
 def broad_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per broad field, technical ones and the fallback included."""
-    return summary_table(_sizes(Dataset(spark, data_dir), BROAD_FIELD), BROAD_FIELD)
+    return summary_table(_sizes(open_dataset(spark, data_dir), BROAD_FIELD), BROAD_FIELD)
 
 
 def skill_demand_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per domain and skill, with the skill's category."""
-    return demand_table(_categorized(Dataset(spark, data_dir), DOMAIN), DOMAIN)
+    return demand_table(_categorized(open_dataset(spark, data_dir), DOMAIN), DOMAIN)
 
 
 def skill_demand_by_broad_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per broad field and skill, with the skill's category."""
-    return demand_table(_categorized(Dataset(spark, data_dir), BROAD_FIELD), BROAD_FIELD)
+    return demand_table(_categorized(open_dataset(spark, data_dir), BROAD_FIELD), BROAD_FIELD)
 
 
 def serve_domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per domain as the dashboard shows them: without the fallback."""
-    sizes = _sizes(Dataset(spark, data_dir), DOMAIN)
+    sizes = _sizes(open_dataset(spark, data_dir), DOMAIN)
     return summary_table(dashboard.displayed(sizes), DOMAIN)
 
 
 def serve_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per broad field as the dashboard shows them: without the fallback."""
-    sizes = _sizes(Dataset(spark, data_dir), BROAD_FIELD)
+    sizes = _sizes(open_dataset(spark, data_dir), BROAD_FIELD)
     return summary_table(dashboard.displayed(sizes), BROAD_FIELD)
 
 
 def serve_domain_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per displayed domain and skill."""
-    return _displayed_skills(Dataset(spark, data_dir), DOMAIN)
+    return _displayed_skills(open_dataset(spark, data_dir), DOMAIN)
 
 
 def serve_field_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per displayed broad field and skill."""
-    return _displayed_skills(Dataset(spark, data_dir), BROAD_FIELD)
+    return _displayed_skills(open_dataset(spark, data_dir), BROAD_FIELD)
 
 
 def serve_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full skill ranking of every displayed label, with each skill's share of its postings."""
-    return dashboard.ranked_skill_demand(_counts(Dataset(spark, data_dir)))
+    return dashboard.ranked_skill_demand(_counts(open_dataset(spark, data_dir)))
 
 
 def domain_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains that have postings, in the dashboard's fixed order."""
-    return _named(dashboard.display_order(_sizes(Dataset(spark, data_dir), DOMAIN)), DOMAIN)
+    return _named(dashboard.display_order(_sizes(open_dataset(spark, data_dir), DOMAIN)), DOMAIN)
 
 
 def field_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broad fields that have postings, largest first, as the dashboard lists them."""
-    sizes = _sizes(Dataset(spark, data_dir), BROAD_FIELD)
+    sizes = _sizes(open_dataset(spark, data_dir), BROAD_FIELD)
     return _named(dashboard.display_order(sizes), BROAD_FIELD)
 
 
 def gold_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Gold row's place in its table: summaries by size, demand by label and then by size."""
-    return dashboard.reading_order(_counts(Dataset(spark, data_dir)))
+    return dashboard.reading_order(_counts(open_dataset(spark, data_dir)))
 
 
 def panel_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of every chart, one per row, in drawing order: the shortest first."""
-    bars = dashboard.top_skills(_counts(Dataset(spark, data_dir)))
+    bars = dashboard.top_skills(_counts(open_dataset(spark, data_dir)))
     return ranked(bars, LABEL, ["mention_count", "skill"])
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one row of totals at the top of the dashboard."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return dashboard.headline(_sizes(dataset, BROAD_FIELD), len(dataset.skills))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per label of both taxonomies, largest first, as a check on a Silver run."""
-    return dashboard.label_ranking(label_sizes(Dataset(spark, data_dir).labelled_postings()))
+    return dashboard.label_ranking(label_sizes(open_dataset(spark, data_dir).labelled_postings()))
 
 
 def residual_field_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the postings without a technical domain are, by broad field."""
-    return market.fields_without_domain(Dataset(spark, data_dir).labelled_postings())
+    return market.fields_without_domain(open_dataset(spark, data_dir).labelled_postings())
 
 
 def fallback_rate_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each feed stays unlabelled; a gap between feeds hints at missing rules."""
-    return market.fallback_rates(Dataset(spark, data_dir).labelled_postings())
+    return market.fallback_rates(open_dataset(spark, data_dir).labelled_postings())
 
 
 def category_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per domain and skill category, with ``(all)`` subtotals along both."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return market.category_rollup(dataset.labelled_postings(DOMAIN), dataset.skills)
 
 
 def distinctive_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten skills that most set each label apart from the market as a whole."""
-    return market.distinctive_skills(Dataset(spark, data_dir).labelled_postings())
+    return market.distinctive_skills(open_dataset(spark, data_dir).labelled_postings())
 
 
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which two skills each domain asks for together, and whether more often than by chance."""
-    return market.skill_pairs(Dataset(spark, data_dir).labelled_postings(DOMAIN))
+    return market.skill_pairs(open_dataset(spark, data_dir).labelled_postings(DOMAIN))
 
 
 def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacks of skills that at least one in twenty of a technical domain's postings ask for."""
-    return market.frequent_skill_sets(Dataset(spark, data_dir).labelled_postings(DOMAIN))
+    return market.frequent_skill_sets(open_dataset(spark, data_dir).labelled_postings(DOMAIN))
 
 
 def location_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most requested skills of each place, and how the place compares with the market."""
-    return market.skills_by_place(Dataset(spark, data_dir).tagged_postings())
+    return market.skills_by_place(open_dataset(spark, data_dir).tagged_postings())
 
 
 def remote_share_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each skill comes with remote work; per feed, as one board lists nothing else."""
-    return market.remote_shares(Dataset(spark, data_dir).tagged_postings())
+    return market.remote_shares(open_dataset(spark, data_dir).tagged_postings())
 
 
 def skill_demand_by_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
     """What students, juniors, seniors and leads are asked for, compared with all postings."""
-    dataset, levels = Dataset(spark, data_dir), seniority_levels()
+    dataset, levels = open_dataset(spark, data_dir), seniority_levels()
     return market.skill_shares(classify(dataset.tagged_postings(), [levels]), levels.name)
 
 

@@ -5,47 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.analytics import centrality, duplicates, employers
+from skilltide.dataset import open_dataset
 from skilltide.rules import DOMAIN
-from skilltide.sources.dataset import Dataset
 
 
 def employer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per employer on how much, when and for what it hires."""
-    return employers.profiles(Dataset(spark, data_dir).labelled_postings())
+    return employers.profiles(open_dataset(spark, data_dir).labelled_postings())
 
 
 def employer_weighted_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand in which every employer counts the same, however much it posts."""
-    return employers.weighted_demand(Dataset(spark, data_dir).labelled_postings(DOMAIN))
+    return employers.weighted_demand(open_dataset(spark, data_dir).labelled_postings(DOMAIN))
 
 
 def agency_template_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptions that an employer reuses five times or more, and the skills they inflate."""
-    return employers.reused_descriptions(Dataset(spark, data_dir).tagged_postings())
+    return employers.reused_descriptions(open_dataset(spark, data_dir).tagged_postings())
 
 
 def employer_skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of every employer and skill in the network of who asks for what."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return centrality.employer_skill_rank(dataset.tagged_postings(), dataset.skills)
 
 
 def cross_feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remoteok postings that arbeitnow also listed within two weeks, with the nearest match."""
-    return duplicates.cross_feed_matches(Dataset(spark, data_dir).postings(through="company"))
+    return duplicates.cross_feed_matches(open_dataset(spark, data_dir).postings(through="company"))
 
 
 def repost_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that repeat, under a new key, one that ended up to thirty days before."""
-    return duplicates.reposts(Dataset(spark, data_dir).postings(through="location"))
+    return duplicates.reposts(open_dataset(spark, data_dir).postings(through="location"))
 
 
 def vacancy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every posting, the real vacancy it belongs to, across reposts and boards."""
-    return duplicates.vacancies(Dataset(spark, data_dir).postings(through="url"))
+    return duplicates.vacancies(open_dataset(spark, data_dir).postings(through="url"))
 
 
 def vacancy_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand counted in real vacancies, and how far reposts and cross-posts inflate it."""
-    tagged = Dataset(spark, data_dir).tagged_postings()
+    tagged = open_dataset(spark, data_dir).tagged_postings()
     return duplicates.demand_per_vacancy(tagged, vacancy_groups(spark, data_dir))

@@ -5,34 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.analytics import estimates
-from skilltide.sources.dataset import Dataset
+from skilltide.dataset import open_dataset
 from skilltide.sources.scratch import new_folder
 from skilltide.sources.tables import Table
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per week, month and in all, estimated from a stored sketch per feed and day."""
-    sketches = estimates.daily_posting_sketches(Dataset(spark, data_dir).sightings())
+    sketches = estimates.daily_posting_sketches(open_dataset(spark, data_dir).sightings())
     stored = Table(spark, new_folder(spark, "posting-sketches")).replace(sketches)
     return estimates.distinct_postings(stored)
 
 
 def approx_employers_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different employers ask for each skill in each month."""
-    return estimates.employers_per_skill(Dataset(spark, data_dir).tagged_postings())
+    return estimates.employers_per_skill(open_dataset(spark, data_dir).tagged_postings())
 
 
 def approx_pickup_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of the time a posting takes to reach Bronze."""
-    return estimates.pickup_delays(Dataset(spark, data_dir).sightings())
+    return estimates.pickup_delays(open_dataset(spark, data_dir).sightings())
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's commonest tags: all with one percent of its tag uses, none under half that."""
-    return estimates.frequent_tags(Dataset(spark, data_dir).postings(through="tags"))
+    return estimates.frequent_tags(open_dataset(spark, data_dir).postings(through="tags"))
 
 
 def sampled_skill_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skill's share of postings, from a sample of one posting in ten."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return estimates.sampled_skill_shares(dataset.sightings(), dataset.skills)

@@ -6,29 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.analytics import feed_audit
+from skilltide.dataset import Dataset, open_dataset
 from skilltide.feeds import ARBEITNOW, REMOTEOK, Feed
 from skilltide.functions.dates import iso_seconds, minute_stamp, utc_day
 from skilltide.operators.normalize import DAY, across_feeds, with_fields
 from skilltide.operators.unpack import RESPONSE_KEY, record_with_provenance, unpack_records
 from skilltide.plans.quarantine import quarantine_lines
-from skilltide.sources.dataset import Dataset
 from skilltide.sources.landing import LandingZone
 from skilltide.sources.scratch import new_folder
 
 
 def unpack_array_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the array feed's responses, without the legal notice that opens each."""
-    return _records(Dataset(spark, data_dir), REMOTEOK)
+    return _records(open_dataset(spark, data_dir), REMOTEOK)
 
 
 def unpack_paged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the paged feed's responses, up to each pull's first gap or the page limit."""
-    return _records(Dataset(spark, data_dir), ARBEITNOW)
+    return _records(open_dataset(spark, data_dir), ARBEITNOW)
 
 
 def tag_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed and pull time that each record carries once it is ready to land."""
-    responses = Dataset(spark, data_dir).table("feed_responses")
+    responses = open_dataset(spark, data_dir).table("feed_responses")
     records = across_feeds(lambda feed: unpack_records(responses, feed))
     lines = records.withColumn("line", record_with_provenance())
     stamps = with_fields(lines, "line", {"_source": "_source", "_ingested_at": "_ingested_at"})
@@ -38,7 +38,7 @@ def tag_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's start in the three forms in use: partition day, record stamp and report stamp."""
     started = F.min("pulled_at")
-    pulls = Dataset(spark, data_dir).table("feed_responses").groupBy("pull_id")
+    pulls = open_dataset(spark, data_dir).table("feed_responses").groupBy("pull_id")
     return pulls.agg(
         utc_day(started).alias(DAY),
         iso_seconds(started).alias("ingested_at"),
@@ -49,7 +49,7 @@ def run_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_feed_responses(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land all saved responses as JSON Lines in ``folder``, and read the lines back."""
     landing = LandingZone(spark, folder or new_folder(spark, "landing"))
-    landing.land(Dataset(spark, data_dir).table("feed_responses"))
+    landing.land(open_dataset(spark, data_dir).table("feed_responses"))
 
     def landed(feed: Feed) -> DataFrame:
         fields = {"job_id": feed.key, "_ingested_at": "_ingested_at"}
@@ -60,30 +60,30 @@ def land_feed_responses(spark: SparkSession, data_dir: str, folder: str | None =
 
 def landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records and shards each pull gave, per feed and in total."""
-    return feed_audit.pull_counts(Dataset(spark, data_dir).table("feed_responses"))
+    return feed_audit.pull_counts(open_dataset(spark, data_dir).table("feed_responses"))
 
 
 def pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pull got all there was, and if not, why it stopped and what it left."""
-    return feed_audit.pull_completeness(Dataset(spark, data_dir).table("feed_responses"))
+    return feed_audit.pull_completeness(open_dataset(spark, data_dir).table("feed_responses"))
 
 
 def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived landing files and read them straight into the common schema."""
     landing = LandingZone(spark, new_folder(spark, "landing"))
-    landing.restore(Dataset(spark, data_dir).table("landing_lines"))
+    landing.restore(open_dataset(spark, data_dir).table("landing_lines"))
     return landing.sightings()
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that cannot become a posting, each with the reason."""
-    lines = Dataset(spark, data_dir).table("landing_lines")
+    lines = open_dataset(spark, data_dir).table("landing_lines")
     return quarantine_lines(lines, new_folder(spark, "quarantine"))
 
 
 def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the files not yet ingested hold, per feed and day: postings, new and backdated ones."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     lines = dataset.table("landing_lines")
 
     def keys_of(feed: Feed) -> DataFrame:

@@ -5,32 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.analytics import lifecycle, trends
+from skilltide.dataset import open_dataset
 from skilltide.rules import DOMAIN
-from skilltide.sources.dataset import Dataset
 from skilltide.sources.scratch import new_folder
 from skilltide.sources.tables import Table
 
 
 def skill_demand_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's new postings per domain and skill, next to the week before."""
-    return trends.weekly_demand(Dataset(spark, data_dir).labelled_postings(DOMAIN))
+    return trends.weekly_demand(open_dataset(spark, data_dir).labelled_postings(DOMAIN))
 
 
 def active_skill_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the postings still listed per domain and skill, with a weekly average."""
-    return trends.active_demand(Dataset(spark, data_dir).labelled_postings(DOMAIN))
+    return trends.active_demand(open_dataset(spark, data_dir).labelled_postings(DOMAIN))
 
 
 def rising_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills ranked by the share of new postings they gained over the previous four weeks."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     _, last_day = trends.observed_period(dataset.sightings())
     return trends.rising_skills(dataset.tagged_postings(), last_day)
 
 
 def forecast_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next four weeks' demand per domain and skill, along its linear trend."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     period = trends.observed_period(dataset.sightings())
     return trends.forecast_demand(dataset.labelled_postings(DOMAIN), *period)
 
@@ -39,38 +39,38 @@ def gold_history_backfill(
     spark: SparkSession, data_dir: str, table: str | None = None
 ) -> DataFrame:
     """Replace ``table`` with skill demand by domain as it stood at the end of each past week."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     snapshots = trends.demand_as_of_each_week(dataset.sightings(), dataset.rules)
     return Table(spark, table or new_folder(spark, "demand-history")).replace(snapshots)
 
 
 def posting_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, the postings that were seen, new, ending and active."""
-    return lifecycle.daily_flow(Dataset(spark, data_dir).sightings())
+    return lifecycle.daily_flow(open_dataset(spark, data_dir).sightings())
 
 
 def posting_lifetime_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long postings stay listed in each domain and field."""
-    return lifecycle.lifetimes_by_label(Dataset(spark, data_dir).labelled_postings())
+    return lifecycle.lifetimes_by_label(open_dataset(spark, data_dir).labelled_postings())
 
 
 def posting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per domain, the chance that a posting stays listed longer than a number of days."""
-    return lifecycle.survival(Dataset(spark, data_dir).labelled_postings(DOMAIN))
+    return lifecycle.survival(open_dataset(spark, data_dir).labels(DOMAIN))
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's unbroken spells on its board, with the gaps between them."""
-    return lifecycle.listing_spells(Dataset(spark, data_dir).sightings())
+    return lifecycle.listing_spells(open_dataset(spark, data_dir).sightings())
 
 
 def posting_versions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Replace ``table`` with every version of each posting, which first-seen content leaves out."""
-    versions = lifecycle.content_versions(Dataset(spark, data_dir).sightings())
+    versions = lifecycle.content_versions(open_dataset(spark, data_dir).sightings())
     return Table(spark, table or new_folder(spark, "posting-versions")).replace(versions)
 
 
 def edit_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that would get other skills or labels if their last edit were used."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return lifecycle.edit_drift(dataset.sightings(), dataset.rules)

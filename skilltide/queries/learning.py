@@ -4,32 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skilltide.dataset import open_dataset
 from skilltide.learning import classifiers, clusters, discovery
 from skilltide.operators.enrich import flag_unclassified
-from skilltide.sources.dataset import Dataset
 
 
 def learn_domain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting's domain as predicted by a model trained on human reviews, not on the rules."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     postings = dataset.postings(through="tags")
     return classifiers.learn_domains(postings, dataset.table("posting_reviews"))
 
 
 def suggest_broad_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely broad field for each posting without any label, learned from the labelled ones."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return classifiers.suggest_fields(dataset.labelled_postings(), dataset.table("posting_reviews"))
 
 
 def cluster_unclassified_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of postings without any label, each described as a candidate for a new field."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     members = clusters.cluster_unclassified(flag_unclassified(dataset.postings(), dataset.rules))
     return clusters.describe_clusters(members)
 
 
 def discover_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words outside the dictionary that stand where skills stand: new tools and spellings."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return discovery.discover_terms(dataset.tagged_postings(), dataset.skills)

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.analytics import offers
+from skilltide.dataset import open_dataset
 from skilltide.feeds import ARBEITNOW, REMOTEOK
 from skilltide.operators.dedup import deduplicate
 from skilltide.operators.enrich import enrich, label
 from skilltide.operators.normalize import KEY
 from skilltide.rules import DOMAIN
-from skilltide.sources.dataset import Dataset
 
 
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each skill pays: quartiles of the yearly salaries that remoteok postings state."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     sightings = dataset.sightings_of(REMOTEOK, *offers.SALARY_FIELDS)
     paying = deduplicate(sightings).join(offers.stated_salaries(sightings), list(KEY))
     return offers.salaries_by_skill(enrich(paying, dataset.skills))
@@ -23,7 +23,7 @@ def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_types_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each domain's arbeitnow postings that are full time, internships and so on."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     sightings = dataset.sightings_of(ARBEITNOW, offers.JOB_TYPES_FIELD)
     postings = label(deduplicate(sightings), dataset.rules.skills, dataset.rules.domain)
     typed = postings.join(offers.stated_job_types(sightings), list(KEY), "left")

@@ -7,106 +7,106 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skilltide.dataset import Dataset, open_dataset
 from skilltide.feeds import ARBEITNOW, REMOTEOK, Feed
 from skilltide.functions import markup, text
 from skilltide.operators.classify import labels_by_skill
 from skilltide.operators.dedup import RECURRENCE
 from skilltide.operators.demand import attach_category, skill_facts
-from skilltide.operators.enrich import with_clean_description, with_matching_text
+from skilltide.operators.enrich import label, with_clean_description, with_matching_text
 from skilltide.operators.normalize import CONTENT, DAY, KEY, across_feeds, normalize
 from skilltide.operators.tagging import guard_outcomes
 from skilltide.rules import BROAD_FIELD, DOMAIN, TAXONOMIES
-from skilltide.sources.dataset import Dataset
 
 
 def normalize_remoteok(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remoteok Bronze rows as sightings in the common schema."""
-    return Dataset(spark, data_dir).sightings_of(REMOTEOK)
+    return open_dataset(spark, data_dir).sightings_of(REMOTEOK)
 
 
 def normalize_arbeitnow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arbeitnow Bronze rows as sightings in the common schema."""
-    return Dataset(spark, data_dir).sightings_of(ARBEITNOW)
+    return open_dataset(spark, data_dir).sightings_of(ARBEITNOW)
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sighting for every Bronze row of every feed, repeats and missing keys included."""
-    return Dataset(spark, data_dir).sightings()
+    return open_dataset(spark, data_dir).sightings()
 
 
 def parse_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting's ``raw`` tag text next to the list read from it, null if it is no array."""
-    return _conversion(Dataset(spark, data_dir), "tags", lambda feed: feed.tags)
+    return _conversion(open_dataset(spark, data_dir), "tags", lambda feed: feed.tags)
 
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting's ``raw`` posting time next to the instant read from it."""
-    return _conversion(Dataset(spark, data_dir), "posted_at", lambda feed: feed.posted_at)
+    return _conversion(open_dataset(spark, data_dir), "posted_at", lambda feed: feed.posted_at)
 
 
 def preferred_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting's ``raw`` link of first choice next to the link that was taken."""
-    return _conversion(Dataset(spark, data_dir), "url", lambda feed: feed.urls[0])
+    return _conversion(open_dataset(spark, data_dir), "url", lambda feed: feed.urls[0])
 
 
 def remote_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting's ``raw`` remote field, if its feed has one, next to the flag derived."""
-    return _conversion(Dataset(spark, data_dir), "remote", lambda feed: feed.remote)
+    return _conversion(open_dataset(spark, data_dir), "remote", lambda feed: feed.remote)
 
 
 def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per posting: its first-seen content, its first and last day, and days seen."""
-    return Dataset(spark, data_dir).postings()
+    return open_dataset(spark, data_dir).postings()
 
 
 def first_seen_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of each posting's earliest sighting; later edits are ignored."""
-    return Dataset(spark, data_dir).postings().select(*KEY, *CONTENT)
+    return open_dataset(spark, data_dir).postings().select(*KEY, *CONTENT)
 
 
 def posting_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's first day, last day and number of days seen. No content is read."""
-    return Dataset(spark, data_dir).postings().select(*KEY, *RECURRENCE)
+    return open_dataset(spark, data_dir).postings().select(*KEY, *RECURRENCE)
 
 
 def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's description without its markup, entities still encoded."""
     stripped = markup.strip_html(F.col("description")).alias("stripped")
-    return Dataset(spark, data_dir).postings(through="description").select(*KEY, stripped)
+    return open_dataset(spark, data_dir).postings(through="description").select(*KEY, stripped)
 
 
 def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's description without its markup and with its entities decoded."""
-    postings = Dataset(spark, data_dir).postings(through="description")
+    postings = open_dataset(spark, data_dir).postings(through="description")
     return with_clean_description(postings).select(*KEY, "description_clean")
 
 
 def strip_invisible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's title as stored, and as the rules see it: without invisible characters."""
     visible = text.strip_invisible(F.col("title")).alias("visible_title")
-    return Dataset(spark, data_dir).postings(through="title").select(*KEY, "title", visible)
+    return open_dataset(spark, data_dir).postings(through="title").select(*KEY, "title", visible)
 
 
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's clean description, and the whole text in which its skills are sought."""
-    postings = with_matching_text(Dataset(spark, data_dir).postings())
+    postings = with_matching_text(open_dataset(spark, data_dir).postings())
     return postings.select(*KEY, "description_clean", "matching_text")
 
 
 def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary skills that each posting mentions, in dictionary order."""
-    return Dataset(spark, data_dir).tagged_postings().select(*KEY, "skills")
+    return open_dataset(spark, data_dir).tagged_postings().select(*KEY, "skills")
 
 
 def guarded_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting and ambiguous name in it, such as R, and whether an occurrence is ``clean``."""
-    outcomes = _guard_outcomes(Dataset(spark, data_dir))
+    outcomes = _guard_outcomes(open_dataset(spark, data_dir))
     return outcomes.where("bare").select(*KEY, "skill", "clean")
 
 
 def cooccurrence_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting with a name that needs company, such as Go, and whether it was ``accepted``."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     dependent = F.col("skill").isin([rule.skill for rule in dataset.skills if rule.needs_any])
     outcomes = _guard_outcomes(dataset).where(dependent & F.col("clean"))
     return outcomes.select(*KEY, "skill", "accepted")
@@ -114,39 +114,44 @@ def cooccurrence_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label that a posting's skills point to, whether or not that label wins."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     pointed_to = labels_by_skill(dataset.tagged_postings(), dataset.rules.taxonomies)
     return pointed_to.select(*KEY, "taxonomy", "label")
 
 
 def classify_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's technical domain, and whether title, skills or tags decided it."""
-    return Dataset(spark, data_dir).labels(DOMAIN).select(*KEY, DOMAIN, "decided_by")
+    return _decisions(open_dataset(spark, data_dir), DOMAIN)
 
 
 def classify_broad_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's occupational field, and whether title, skills or tags decided it."""
-    return Dataset(spark, data_dir).labels(BROAD_FIELD).select(*KEY, BROAD_FIELD, "decided_by")
+    return _decisions(open_dataset(spark, data_dir), BROAD_FIELD)
 
 
 def postings_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's key and both labels."""
-    return Dataset(spark, data_dir).labelled_postings().select(*KEY, *TAXONOMIES)
+    return open_dataset(spark, data_dir).labelled_postings().select(*KEY, *TAXONOMIES)
 
 
 def posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per posting and skill found in it."""
-    return skill_facts(Dataset(spark, data_dir).tagged_postings())
+    return skill_facts(open_dataset(spark, data_dir).tagged_postings())
 
 
 def labelled_skill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per posting and skill, with the skill's category and the posting's labels."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     facts = skill_facts(dataset.labelled_postings(), keep=(*KEY, *TAXONOMIES))
     categorized = attach_category(facts, dataset.skills.to_table(spark))
     return categorized.select(*KEY, "skill", "category", *TAXONOMIES)
 
 
+def _decisions(dataset: Dataset, taxonomy: str) -> DataFrame:
+    labelled = label(dataset.postings(), dataset.rules.skills, dataset.rules.taxonomy(taxonomy))
+    return labelled.select(*KEY, taxonomy, "decided_by")
+
+
 def _conversion(dataset: Dataset, column: str, field: Callable[[Feed], str | None]) -> DataFrame:
     def of_feed(feed: Feed) -> DataFrame:
         raw = F.col(field(feed)) if field(feed) else F.lit(None).cast("string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.sources.dataset import Dataset
+from skilltide.dataset import open_dataset
 from skilltide.sources.scratch import new_folder
 from skilltide.streaming.demand import DemandTracker
 from skilltide.streaming.monitors import OverlapMonitor, VolumeMonitor
@@ -16,13 +16,13 @@ from skilltide.streaming.replay import replay_bronze
 def stream_posting_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per posting, kept up while late and repeated sightings stream in."""
     tracker = PostingTracker(spark, new_folder(spark, "posting-state"))
-    replay_bronze(Dataset(spark, data_dir), tracker.catch_up)
+    replay_bronze(open_dataset(spark, data_dir), tracker.catch_up)
     return tracker.read()
 
 
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand per domain, published after every batch, with each posting counted once."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     tracker = DemandTracker(spark, new_folder(spark, "skill-demand"), dataset.rules)
     replay_bronze(dataset, tracker.catch_up)
     return tracker.read()
@@ -31,27 +31,27 @@ def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_posting_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that their feed has not shown for more than three days."""
     tracker = ExpiryTracker(spark, new_folder(spark, "posting-expiry"))
-    replay_bronze(Dataset(spark, data_dir), tracker.catch_up, lambda feed: [feed.key])
+    replay_bronze(open_dataset(spark, data_dir), tracker.catch_up, lambda feed: [feed.key])
     return tracker.read()
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's sightings and distinct postings in every window of seven days."""
     monitor = VolumeMonitor(spark, new_folder(spark, "feed-volume"))
-    replay_bronze(Dataset(spark, data_dir), monitor.catch_up, lambda feed: [feed.key])
+    replay_bronze(open_dataset(spark, data_dir), monitor.catch_up, lambda feed: [feed.key])
     return monitor.read()
 
 
 def stream_cross_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs that both boards showed on the same day, whichever arrived first."""
     monitor = OverlapMonitor(spark, new_folder(spark, "feed-overlap"))
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     replay_bronze(dataset, monitor.catch_up, lambda feed: [feed.key, feed.title, feed.company])
     return monitor.read()
 
 
 def stream_enrich_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills and labels for each landed record as it arrives, without waiting for the rebuild."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     folder = new_folder(spark, "enriched-records")
     return enrich_landed_lines(dataset.stream("landing_lines"), folder, dataset.rules)

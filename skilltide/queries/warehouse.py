@@ -7,6 +7,7 @@ from datetime import UTC, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skilltide.dataset import Dataset, open_dataset
 from skilltide.feeds import FEEDS
 from skilltide.functions.dates import utc_day
 from skilltide.operators.dedup import RECURRENCE
@@ -16,7 +17,6 @@ from skilltide.plans.report import Report
 from skilltide.plans.silver import POSTING_COLUMNS
 from skilltide.plans.warehouse import Warehouse
 from skilltide.rules import TAXONOMIES
-from skilltide.sources.dataset import Dataset
 from skilltide.sources.landing import LandingZone
 from skilltide.sources.scratch import materialize, new_folder
 
@@ -25,34 +25,34 @@ INCREMENT_DAYS = 7
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver from all of Bronze, and return its postings."""
-    warehouse = _with_silver(Dataset(spark, data_dir))
+    warehouse = _with_silver(open_dataset(spark, data_dir))
     return warehouse.silver.cleaned_postings().select(*POSTING_COLUMNS)
 
 
 def skills_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's stored skill facts joined to the stored labels of their postings."""
-    silver = _with_silver(Dataset(spark, data_dir)).silver
+    silver = _with_silver(open_dataset(spark, data_dir)).silver
     return attach_labels(silver.posting_skills(), silver.cleaned_postings())
 
 
 def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four Gold tables from stored Silver, and return them stacked."""
-    return _with_gold(Dataset(spark, data_dir)).gold.read().drop("taxonomy")
+    return _with_gold(open_dataset(spark, data_dir)).gold.read().drop("taxonomy")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in all nine tables after a run, with the totals by which Gold adds up to Silver."""
-    return _with_gold(Dataset(spark, data_dir)).row_counts()
+    return _with_gold(open_dataset(spark, data_dir)).row_counts()
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's charts, from stored Gold: each displayed label with its ten top skills."""
-    return Report.of(_with_gold(Dataset(spark, data_dir))).panels()
+    return Report.of(_with_gold(open_dataset(spark, data_dir))).panels()
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the daily job in ``folder`` on the Bronze history and the landed files; return Gold."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     warehouse = _with_history(dataset, folder)
     landing = LandingZone(spark, f"{warehouse.folder}/landing")
     landing.restore(dataset.table("landing_lines"))
@@ -62,7 +62,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a built warehouse up to date from the newly landed files alone, and return Gold."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     warehouse = _with_gold(dataset)
     landing = LandingZone(spark, f"{warehouse.folder}/landing")
     landing.restore(dataset.table("landing_lines"))
@@ -72,7 +72,7 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeds_to_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Take saved responses through landing and all three layers to the dashboard's charts."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     warehouse = _with_history(dataset, folder)
     landing = LandingZone(spark, f"{warehouse.folder}/landing")
     landing.land(dataset.table("feed_responses"))
@@ -82,11 +82,11 @@ def feeds_to_report(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last week's ingests into Silver built without them, and say what each changed."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     base, increment = _split_off_increment(dataset.sightings())
     silver = Warehouse(spark, new_folder(spark, "warehouse")).silver
     silver.rebuild(base, dataset.rules)
-    changes = silver.merge(increment, dataset.rules).select(*KEY, "change")
+    changes = silver.merge(increment).select(*KEY, "change")
     skills = silver.posting_skills().groupBy(*KEY).agg(F.collect_list("skill").alias("skills"))
     merged = silver.cleaned_postings().join(skills, list(KEY), "left")
     return merged.join(changes, list(KEY), "left").selectExpr(
@@ -101,13 +101,13 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update Gold from the last week's ingests alone, and show each count before and after."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     base, increment = _split_off_increment(dataset.sightings())
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     warehouse.silver.rebuild(base, dataset.rules)
     warehouse.gold.rebuild(warehouse.silver)
     before = materialize(warehouse.gold.read().withColumnRenamed("n", "old_n"), "gold")
-    warehouse.silver.merge(increment, dataset.rules)
+    warehouse.silver.merge(increment)
     warehouse.gold.update(warehouse.silver)
     both = before.unionByName(warehouse.gold.read(), allowMissingColumns=True).fillna(0)
     return both.groupBy("gold_table", "label", "skill").agg(
@@ -117,7 +117,7 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adopt the drafted dictionary in stored Silver, and list the facts added and removed."""
-    dataset = Dataset(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     silver = _with_silver(dataset).silver
     changes = silver.backfill(dataset.rules.revised_by(dataset.skill_drafts)).selectExpr(
         *KEY,

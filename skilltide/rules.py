@@ -6,8 +6,10 @@ expressions, so every group or broadcast that is "one row per skill or label" ha
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -42,6 +44,12 @@ class SkillRule:
     not_before: tuple[str, ...] = ()
     needs_any: tuple[str, ...] = ()
 
+    @classmethod
+    def from_fields(cls, fields: Mapping[str, Any]) -> SkillRule:
+        """Make a rule from a table row or a JSON object."""
+        lists = ("terms", "not_after", "not_before", "needs_any")
+        return cls(**{**fields, **{name: _entries(fields[name]) for name in lists}})
+
 
 @dataclass(frozen=True)
 class SkillDictionary:
@@ -60,19 +68,8 @@ class SkillDictionary:
     @classmethod
     def from_table(cls, table: DataFrame) -> SkillDictionary:
         """Load a table whose columns are the fields of :class:`SkillRule`."""
-        return cls.of(
-            SkillRule(
-                skill=row.skill,
-                category=row.category,
-                skill_order=row.skill_order,
-                terms=_entries(row.terms),
-                guarded_term=row.guarded_term,
-                not_after=_entries(row.not_after),
-                not_before=_entries(row.not_before),
-                needs_any=_entries(row.needs_any),
-            )
-            for row in _load(table, MAX_SKILLS, "skill dictionary")
-        )
+        rows = _load(table, MAX_SKILLS, "skill dictionary")
+        return cls.of(SkillRule.from_fields(row.asDict()) for row in rows)
 
     def __iter__(self) -> Iterator[SkillRule]:
         return iter(self.rules)
@@ -82,8 +79,14 @@ class SkillDictionary:
 
     @property
     def names(self) -> list[str]:
+        """The skills, in order."""
         return [rule.skill for rule in self.rules]
 
+    @property
+    def categories(self) -> dict[str, str]:
+        """The category of each skill."""
+        return {rule.skill: rule.category for rule in self.rules}
+
     @property
     def guarded(self) -> list[SkillRule]:
         """The rules that have an ambiguous term."""
@@ -126,10 +129,12 @@ class Taxonomy:
 
     @property
     def text_rules(self) -> list[LabelRule]:
+        """The rules that look at title and tags."""
         return [rule for rule in self.rules if rule.kind == "text"]
 
     @property
     def skill_rules(self) -> list[LabelRule]:
+        """The rules that look at a posting's skills."""
         return [rule for rule in self.rules if rule.kind == "skill"]
 
 
@@ -141,8 +146,22 @@ class Rulebook:
     domain: Taxonomy
     broad_field: Taxonomy
 
+    @classmethod
+    def from_json(cls, text: str) -> Rulebook:
+        """The inverse of :meth:`to_json`."""
+        parts = {name: part["rules"] for name, part in json.loads(text).items()}
+        return cls(
+            SkillDictionary.of(map(SkillRule.from_fields, parts["skills"])),
+            *(Taxonomy.of(name, (LabelRule(**r) for r in parts[name])) for name in TAXONOMIES),
+        )
+
+    def to_json(self) -> str:
+        """All rules as one text, to be kept with the results that they gave."""
+        return json.dumps(asdict(self))
+
     @property
     def taxonomies(self) -> tuple[Taxonomy, Taxonomy]:
+        """Both taxonomies, the domain first."""
         return (self.domain, self.broad_field)
 
     def taxonomy(self, name: str) -> Taxonomy:

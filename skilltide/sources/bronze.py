@@ -57,6 +57,7 @@ class BronzeTable:
 
     @property
     def name(self) -> str:
+        """What the table is called in reports and views."""
         return f"bronze_{self.feed.name}"
 
     @property
@@ -111,14 +112,17 @@ class BronzeTable:
         adopted = self.spark.read.option("mergeSchema", True).parquet(history)
         return rows.unionByName(adopted, allowMissingColumns=True)
 
+    def read_mapped(self, *more_fields: str) -> DataFrame:
+        """All rows, in just the columns of :func:`mapped_schema`; no schema has to be inferred."""
+        schema = mapped_schema(self.feed, *more_fields)
+        parts = [self._read_batches(self._batches.numbers(), *more_fields).select(*schema.names)]
+        if history := self._adopted_path():
+            parts.append(self.spark.read.schema(schema).parquet(history))
+        return stack(parts)
+
     def sightings(self) -> DataFrame:
         """All rows in the common schema."""
-        ingested = self.sightings_after(None)
-        history = self._adopted_path()
-        if history is None:
-            return ingested
-        adopted = self.spark.read.schema(mapped_schema(self.feed)).parquet(history)
-        return stack([normalize(adopted, self.feed), ingested])
+        return normalize(self.read_mapped(), self.feed)
 
     def sightings_after(self, batch_id: int | None) -> DataFrame:
         """The sightings of the batches after a given one, or of all. Adopted rows are in none."""
@@ -137,12 +141,12 @@ class BronzeTable:
 
     def last_ingested_at(self) -> datetime | None:
         """The greatest ingest time among the rows, if there are any."""
-        micros = self.sightings().agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
+        micros = self.read_mapped().agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
         epoch = datetime.fromtimestamp(0, UTC)
         return None if micros is None else epoch + timedelta(microseconds=micros)
 
-    def _read_batches(self, batches: list[int]) -> DataFrame:
-        rows = no_rows(self.spark, mapped_schema(self.feed).toDDL())
+    def _read_batches(self, batches: list[int], *more_fields: str) -> DataFrame:
+        rows = no_rows(self.spark, mapped_schema(self.feed, *more_fields).toDDL())
         if not batches:
             return rows
         return rows.unionByName(self._batches.read(*batches), allowMissingColumns=True)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,15 +15,23 @@ class Files:
     """The few Hadoop file system calls that tables need besides Spark's own reads and writes."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._context = spark.sparkContext
+        self._root = root
+
+    @cached_property
+    def _path(self) -> JavaClass:
+        return getattr(self._context._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._path(self._root).getFileSystem(self._context._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
         """The absolute URI of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
         return self._system.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
@@ -31,9 +41,11 @@ class Files:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
     def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
+        """Rename a file or folder."""
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
@@ -48,6 +60,7 @@ class Files:
             self._system.delete(self._path(folder), True)
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -24,23 +25,21 @@ MAX_OPEN_AMENDMENTS = 32
 
 
 class Versions:
-    """A series of numbered Parquet folders. One counts once its schema file has been written."""
+    """A series of numbered Parquet folders. One counts once its manifest has been written."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
 
-    def write(self, number: int, rows: DataFrame) -> DataFrame:
+    def write(self, number: int, rows: DataFrame, note: str = "") -> DataFrame:
         """Store ``rows`` under a number, in place of any earlier attempt, and read them back."""
-        rows.write.mode("overwrite").parquet(self._folder(number))
-        self._files.create_text(self._schema_file(number), rows.schema.json())
-        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder(number))
+        return _store(self._files, self._folder(number), rows, note)
 
-    def mark(self, number: int) -> None:
-        """Use up a number without storing rows; its schema has no columns."""
+    def mark(self, number: int, note: str = "") -> None:
+        """Use up a number, unless that is done, without storing rows; its schema has no columns."""
         if not self._is_finished(number):
-            self._files.create_text(self._schema_file(number), StructType().json())
+            _Manifest(StructType(), note).write(self._files, self._folder(number))
 
     def numbers(self, after: int = -1, through: int | None = None) -> list[int]:
         """The finished versions in a range, in ascending order."""
@@ -52,7 +51,11 @@ class Versions:
 
     def schema(self, number: int) -> StructType:
         """The schema of a finished version, without opening its data."""
-        return StructType.fromJson(json.loads(self._files.read_text(self._schema_file(number))))
+        return _Manifest.read(self._files, self._folder(number)).schema
+
+    def note(self, number: int) -> str:
+        """The text that a finished version was stored with."""
+        return _Manifest.read(self._files, self._folder(number)).note
 
     def read(self, *numbers: int) -> DataFrame:
         """The rows of these versions, in the schema of the newest."""
@@ -75,14 +78,11 @@ class Versions:
         return sorted(number for number in found if through is None or number <= through)
 
     def _is_finished(self, number: int) -> bool:
-        return self._files.exists(self._schema_file(number))
+        return _Manifest.exists(self._files, self._folder(number))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/_version={number}"
 
-    def _schema_file(self, number: int) -> str:
-        return f"{self._folder(number)}/_schema.json"
-
 
 class Table:
     """An ordinary Parquet folder that each run replaces."""
@@ -91,10 +91,10 @@ class Table:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self._schema_file = f"{path}/_schema.json"
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.path.rsplit("/", 1)[-1]
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -105,18 +105,16 @@ class Table:
         names = self._files.names_in(self.path)
         if foreign := [name for name in names if not name.startswith(("part-", "_", "."))]:
             raise FileExistsError(f"{self.path} is not a table: it holds {foreign[0]}")
-        rows.write.mode("overwrite").parquet(self.path)
-        self._files.create_text(self._schema_file, rows.schema.json())
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        return _store(self._files, self.path, rows)
 
     def read(self) -> DataFrame:
         """The stored rows. A table that is missing or half written is an error."""
         return self._required(self._replaced_rows())
 
     def _replaced_rows(self) -> DataFrame | None:
-        if not self._files.exists(self._schema_file):
+        if not _Manifest.exists(self._files, self.path):
             return None
-        schema = StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
+        schema = _Manifest.read(self._files, self.path).schema
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _required(self, rows: DataFrame | None) -> DataFrame:
@@ -198,3 +196,32 @@ def replace_all(contents: Mapping[Table, DataFrame]) -> dict[str, int]:
 
     spark = next(iter(contents)).spark
     return dict(concurrently(spark, [partial(store, table) for table in contents]))
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The file that is written last into a folder of rows, and so shows that they are whole."""
+
+    schema: StructType
+    note: str
+
+    NAME = "_manifest.json"
+
+    @classmethod
+    def exists(cls, files: Files, folder: str) -> bool:
+        return files.exists(f"{folder}/{cls.NAME}")
+
+    @classmethod
+    def read(cls, files: Files, folder: str) -> _Manifest:
+        stored = json.loads(files.read_text(f"{folder}/{cls.NAME}"))
+        return cls(StructType.fromJson(stored["schema"]), stored["note"])
+
+    def write(self, files: Files, folder: str) -> None:
+        stored = {"schema": self.schema.jsonValue(), "note": self.note}
+        files.create_text(f"{folder}/{self.NAME}", json.dumps(stored))
+
+
+def _store(files: Files, folder: str, rows: DataFrame, note: str = "") -> DataFrame:
+    rows.write.mode("overwrite").parquet(folder)
+    _Manifest(rows.schema, note).write(files, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

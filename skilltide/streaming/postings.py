@@ -37,6 +37,7 @@ class PostingTracker:
         drain_stateful(deduplicate(sightings), self._checkpoint, self._store)
 
     def read(self) -> DataFrame:
+        """One row per posting seen so far."""
         return or_no_rows(self.spark, self._postings.read_if_written(), self.SCHEMA)
 
     def _store(self, touched: DataFrame, batch_id: int) -> None:
@@ -66,6 +67,7 @@ class ExpiryTracker:
         drain_stateful(keyed(sightings).groupBy(*KEY).agg(*span), self._checkpoint, self._store)
 
     def read(self) -> DataFrame:
+        """The postings that are expired at present."""
         return or_no_rows(self.spark, self._flags.read_if_written(), self.SCHEMA)
 
     def _store(self, touched: DataFrame, batch_id: int) -> None:

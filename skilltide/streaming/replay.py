@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.concurrency import concurrently
+from skilltide.dataset import Dataset
 from skilltide.feeds import FEEDS, Feed
 from skilltide.operators.normalize import DAY, INGESTED_AT, across_feeds, normalize
 from skilltide.sources.bronze import BronzeTable, mapped_schema
-from skilltide.sources.dataset import Dataset
 from skilltide.sources.files import Files
 from skilltide.sources.landing import LandingZone
 from skilltide.sources.scratch import staged, temporary_folder

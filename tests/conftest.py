@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,6 +11,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from skilltide.builtin_rules import default_rules
+from skilltide.dataset import Dataset
+from skilltide.feeds import FEEDS
+from skilltide.plans.warehouse import Warehouse
 from skilltide.rules import Rulebook
 from skilltide.session import build_session
 from tests.support.awkward import awkward_tables
@@ -58,3 +62,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The rules, and not a single posting."""
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def warehouse_dir(spark, rules, awkward_dir, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward history as a warehouse, half rebuilt and half merged, with reviews and drafts."""
+    dataset = Dataset(spark, awkward_dir)
+    warehouse = Warehouse(spark, tmp_path_factory.mktemp("warehouse"))
+    for feed in FEEDS:
+        warehouse.bronze(feed).adopt(dataset.bronze_path(feed))
+    warehouse.silver.rebuild(dataset.sightings().where("day(ingestion_date) > 15"), rules)
+    warehouse.silver.merge(dataset.sightings())
+    for name in ("posting_reviews", "skill_drafts"):
+        shutil.copy(dataset.path(name), warehouse.folder)
+    return warehouse.folder

@@ -1 +1,5 @@
 """Builders of small data sets, plain versions of the rules, and ways to compare results."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

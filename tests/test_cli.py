@@ -52,6 +52,16 @@ def test_from_saved_responses_to_the_dashboards_files(run, awkward_dir, tmp_path
     assert f" {refreshed['posting_skills']}|" in total
 
 
+def test_a_tracker_follows_an_adopted_history(spark, run, awkward_dir, tmp_path):
+    warehouse = "--warehouse", tmp_path / "warehouse"
+
+    run("adopt", "--history", awkward_dir, *warehouse)
+    run("track", "demand", *warehouse, "--output", tmp_path / "demand")
+
+    written = spark.read.parquet(str(tmp_path / "demand"))
+    assert_same_result(written, stated_result("stream_skill_demand", awkward_dir))
+
+
 def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):
     run("query", "listing_spells", "--data", awkward_dir, "--output", tmp_path / "spells")
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from skilltide.dataset import Dataset
 from skilltide.feeds import ARBEITNOW, REMOTEOK
 from skilltide.operators.dedup import deduplicate
 from skilltide.operators.normalize import CONTENT
-from skilltide.sources.dataset import Dataset
 from tests.support.compare import rows_of
 from tests.support.tables import day, instant, sighting, write_dataset
 

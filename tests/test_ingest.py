@@ -8,10 +8,10 @@ from datetime import UTC, datetime
 
 import pytest
 
+from skilltide.dataset import Dataset
 from skilltide.feeds import ARBEITNOW, REMOTEOK, feed_named
 from skilltide.queries import bronze
 from skilltide.sources.bronze import MAX_FIELDS, BronzeTable
-from skilltide.sources.dataset import Dataset
 from skilltide.sources.landing import LandingZone
 from skilltide.streaming.ingest import ingest
 from skilltide.streaming.replay import break_off_ingest, restore_in_waves

@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from skilltide.dataset import Dataset
 from skilltide.feeds import ARBEITNOW, REMOTEOK
 from skilltide.plans.quarantine import LINE_KEY, quarantine_lines
 from skilltide.queries import feeds
 from skilltide.sources.bronze import SOURCE_FILE
-from skilltide.sources.dataset import Dataset
 from skilltide.sources.landing import LandingZone, file_name
 from tests.support.compare import in_order, rows_of
 from tests.support.plain import as_text, parsed

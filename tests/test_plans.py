@@ -64,6 +64,12 @@ def test_reports_on_days_read_only_keys_and_days(spark, awkward_dir, plan_of, qu
     assert "IsNotNull(slug)" in plan
 
 
+def test_a_report_on_a_warehouse_reads_no_text(spark, warehouse_dir, plan_of):
+    plan = plan_of(history.skill_demand_weekly(spark, warehouse_dir))
+
+    assert not re.search(r"ReadSchema: .*(title|description)", plan)
+
+
 def test_top_skills_are_cut_before_they_are_shuffled(spark, awkward_dir, plan_of):
     assert "WindowGroupLimit" in plan_of(demand.top_five_skills_per_domain(spark, awkward_dir))
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from skilltide.dataset import SCHEMAS, Dataset
 from skilltide.rules import MAX_SKILLS, SkillDictionary, SkillRule, load_taxonomies
-from skilltide.sources.dataset import SCHEMAS, Dataset
 
 
 def test_built_in_rules_are_those_of_the_sample_tables(spark, sample_dir, rules):

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from skilltide.dataset import SCHEMAS, Dataset
 from skilltide.feeds import ARBEITNOW, FEEDS, REMOTEOK
 from skilltide.plans.warehouse import Warehouse
-from skilltide.sources.dataset import SCHEMAS, Dataset
 from skilltide.sources.landing import LandingZone
 from skilltide.streaming.demand import DemandTracker
 from skilltide.streaming.monitors import OverlapMonitor, VolumeMonitor

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from skilltide.dataset import Dataset
 from skilltide.feeds import FEEDS
 from skilltide.plans.gold import Gold
 from skilltide.plans.silver import PROCESSED_AT, Silver
 from skilltide.plans.warehouse import Warehouse
+from skilltide.rules import SkillDictionary
 from skilltide.sources.bronze import BronzeTable
-from skilltide.sources.dataset import Dataset
 from skilltide.sources.files import Files
 from skilltide.sources.landing import LandingZone
 from skilltide.sources.tables import Table
@@ -90,7 +92,7 @@ def test_a_failed_stage_stops_the_later_ones_until_it_is_run_again(
     with pytest.raises(FileNotFoundError):
         warehouse.gold.read()
     with pytest.raises(RuntimeError, match="before a rebuild has finished"):
-        warehouse.silver.merge(dataset.sightings(), dataset.rules)
+        warehouse.silver.merge(dataset.sightings())
 
     counts = warehouse.update(landing, dataset.rules)
 
@@ -125,10 +127,10 @@ def test_merges_in_any_order_and_repeated_equal_a_rebuild(warehouse, dataset):
     silver.rebuild(sightings.where(part == 0), dataset.rules)
     warehouse.gold.rebuild(silver)
 
-    silver.merge(sightings.where(part == 2), dataset.rules)
-    changes = silver.merge(sightings.where(part == 1), dataset.rules)
+    silver.merge(sightings.where(part == 2))
+    changes = silver.merge(sightings.where(part == 1))
     assert {"inserted", "replaced", "extended"} <= {row.change for row in changes.collect()}
-    assert silver.merge(sightings, dataset.rules).isEmpty()
+    assert silver.merge(sightings).isEmpty()
 
     postings = silver.cleaned_postings().drop(PROCESSED_AT)
     assert_same_result(postings, stated_result("silver_transform", dataset.folder))
@@ -154,6 +156,21 @@ def test_a_backfill_equals_a_rebuild_with_the_new_rules(spark, warehouse, datase
     assert rows_of(warehouse.gold.read()) == rows_of(rebuilt.gold.read())
 
 
+def test_an_update_with_changed_rules_equals_a_refresh(warehouse, landing, dataset):
+    kept = [rule for rule in dataset.skills if rule.skill != "Kafka"]
+    revised = replace(dataset.rules, skills=SkillDictionary.of([*kept, *dataset.skill_drafts]))
+    warehouse.rebuild_silver(dataset.rules)
+    warehouse.gold.rebuild(warehouse.silver)
+    assert warehouse.silver.rules == dataset.rules
+
+    warehouse.update(landing, revised)
+
+    assert warehouse.silver.rules == revised
+    updated = contents(warehouse.silver), rows_of(warehouse.gold.read())
+    warehouse.refresh(landing, revised)
+    assert updated == (contents(warehouse.silver), rows_of(warehouse.gold.read()))
+
+
 def test_gold_keeps_a_skill_that_the_dictionary_lacks(spark, warehouse, dataset):
     warehouse.rebuild_silver(dataset.rules)
     dictionary = dataset.skills.to_table(spark).where("skill != 'Python'")
