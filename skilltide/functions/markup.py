@@ -58,13 +58,17 @@ def _characters_of(name: Column) -> Column:
     """What an entity name stands for, or null.
 
     A map of two thousand names would be slow to ship and to search, so the names that share an
-    initial are one text, such as `` amp;=& apos;='``.
+    initial are one text, such as `` apos;=' amp;=&``. It is searched from the end, and that is
+    where the legacy names go, which are by far the most used.
     """
     by_initial: dict[str, str] = defaultdict(str)
-    for known, characters in html5.items():
-        by_initial[known[0]] += f" {known}={characters}"
+    for known in sorted(html5, key=lambda known: known.removesuffix(";") in html5):
+        if known.endswith(";"):
+            by_initial[known[0]] += f" {known}={html5[known]}"
     entries = F.try_element_at(constant(by_initial, "map<string, string>"), name.substr(1, 1))
-    from_value = F.split_part(entries, F.concat(F.lit(" "), name, F.lit("=")), F.lit(2))
+    entry = F.concat(F.lit(" "), name, F.lit("="))
+    # For an unknown name nothing is cut off, and the leading space leaves an empty value.
+    from_value = F.call_function("substring_index", entries, entry, F.lit(-1))
     return let(F.substring_index(from_value, " ", 1), lambda value: F.when(value != "", value))
 
 

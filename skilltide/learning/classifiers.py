@@ -18,7 +18,7 @@ from skilltide.operators.classify import is_unclassified
 from skilltide.operators.dedup import FIRST_DAY
 from skilltide.operators.enrich import with_clean_description
 from skilltide.operators.normalize import KEY
-from skilltide.operators.ranking import in_leading_share
+from skilltide.operators.ranking import in_leading_shares
 from skilltide.rules import BROAD_FIELD, DOMAIN, NO_FIELD
 from skilltide.sources.scratch import materialize
 
@@ -43,7 +43,8 @@ def learn_domains(
     described = with_clean_description(judged).select(*KEY, FIRST_DAY, "verdict", terms)
     rows = materialize(described, "terms")
 
-    is_older = in_leading_share(rows.where("verdict IS NOT NULL"), (FIRST_DAY, *KEY), train_share)
+    reviewed = rows.where("verdict IS NOT NULL")
+    (is_older,) = in_leading_shares(reviewed, (FIRST_DAY, *KEY), train_share)
     split = F.when(F.isnull("verdict"), "unreviewed").when(is_older, "train").otherwise("test")
     rows = rows.withColumn("split", split)
     learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=40, tol=1e-4)

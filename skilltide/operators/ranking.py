@@ -51,19 +51,24 @@ def percentile(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("_so_far") * 100 >= F.col("_total") * percent, F.col(value)))
 
 
-def in_leading_share(rows: DataFrame, by: Sequence[str], share: Fraction) -> Column:
-    """A condition that holds for exactly the first ``share`` of rows, rounded down, in ``by``.
+def in_leading_shares(rows: DataFrame, by: Sequence[str], *shares: Fraction) -> list[Column]:
+    """For each share, a condition that holds for that share of the rows: the least in ``by``.
 
-    The columns must be non-null and unique together. Rows are sorted across the cluster, and the
-    size of each sorted range tells where the boundary lies; no task ever sees all of them.
+    Shares are exact, with fractions of a row left out. The columns must be non-null and unique
+    together. Rows are sorted across the cluster, and the size of each sorted range tells where a
+    boundary lies; no task ever sees all of them.
     """
     numbered = rows.select(*by).orderBy(*by).withColumn("_id", F.monotonically_increasing_id())
     with staged(numbered, "order") as in_order:
         ranges = sorted(in_order.groupBy(F.shiftright("_id", _ROW_BITS)).count().collect())
-        to_skip = int(share * sum(size for _, size in ranges))
-        for number, size in ranges:
-            if to_skip < size:
-                boundary = in_order.where(F.col("_id") == (number << _ROW_BITS) + to_skip).first()
-                return F.struct(*by) < F.struct(*(F.lit(boundary[name]).alias(name) for name in by))
-            to_skip -= size
-    return F.lit(True)
+
+        def among_the_first(count: int) -> Column:
+            for number, size in ranges:
+                if count < size:
+                    boundary = in_order.where(F.col("_id") == (number << _ROW_BITS) + count).first()
+                    return F.struct(*by) < F.struct(*(F.lit(boundary[c]).alias(c) for c in by))
+                count -= size
+            return F.lit(True)
+
+        total = sum(size for _, size in ranges)
+        return [among_the_first(int(share * total)) for share in shares]

@@ -21,12 +21,18 @@ from skilltide.streaming.replay import break_off_ingest, restore_in_waves
 
 
 def bronze_ingest_remoteok(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed remoteok files into an empty Bronze table, and return its rows."""
+    """Stream the landed remoteok files into an empty Bronze table, and return its rows.
+
+    Fields are kept as text. A line that is no JSON object is kept in ``_corrupt_record``.
+    """
     return _ingested(open_dataset(spark, data_dir), REMOTEOK.name)
 
 
 def bronze_ingest_arbeitnow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed arbeitnow files into an empty Bronze table, and return its rows."""
+    """Stream the landed arbeitnow files into an empty Bronze table, and return its rows.
+
+    Fields are kept as text. A line that is no JSON object is kept in ``_corrupt_record``.
+    """
     return _ingested(open_dataset(spark, data_dir), ARBEITNOW.name)
 
 

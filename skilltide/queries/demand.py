@@ -121,13 +121,20 @@ def fallback_rate_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand per domain and skill category, with ``(all)`` subtotals along both."""
+    """Demand per domain and skill category, with ``(all)`` subtotals along both.
+
+    A posting with three languages makes three ``mentions`` but counts once in ``postings``.
+    """
     dataset = open_dataset(spark, data_dir)
     return market.category_rollup(dataset.labelled_postings(DOMAIN), dataset.skills)
 
 
 def distinctive_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten skills that most set each label apart from the market as a whole."""
+    """The ten skills that most set each label apart from the market as a whole.
+
+    ``lift`` is the skill's share within the label over its share of all postings. A skill needs
+    five postings to qualify.
+    """
     return market.distinctive_skills(open_dataset(spark, data_dir).labelled_postings())
 
 
@@ -137,12 +144,18 @@ def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stacks of skills that at least one in twenty of a technical domain's postings ask for."""
+    """The stacks of skills that at least one in twenty of a technical domain's postings ask for.
+
+    A stack has two or more skills, and needs at least three postings.
+    """
     return market.frequent_skill_sets(open_dataset(spark, data_dir).labelled_postings(DOMAIN))
 
 
 def location_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most requested skills of each place, and how the place compares with the market."""
+    """The five most requested skills of each place, and how the place compares with the market.
+
+    ``location_quotient`` is the skill's share in the place over its share in all places.
+    """
     return market.skills_by_place(open_dataset(spark, data_dir).tagged_postings())
 
 

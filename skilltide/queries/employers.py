@@ -15,7 +15,11 @@ def employer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employer_weighted_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skill demand in which every employer counts the same, however much it posts."""
+    """Skill demand in which every employer counts the same, however much it posts.
+
+    ``weighted_share`` is the mean, over a domain's employers, of the share of their postings with
+    the skill.
+    """
     return employers.weighted_demand(open_dataset(spark, data_dir).labelled_postings(DOMAIN))
 
 
@@ -25,23 +29,36 @@ def agency_template_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employer_skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The PageRank of every employer and skill in the network of who asks for what."""
+    """The PageRank of every employer and skill in the network of who asks for what.
+
+    An edge weighs as many as the employer's postings with the skill. Scores sum to 1.
+    """
     dataset = open_dataset(spark, data_dir)
     return centrality.employer_skill_rank(dataset.tagged_postings(), dataset.skills)
 
 
 def cross_feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The remoteok postings that arbeitnow also listed within two weeks, with the nearest match."""
+    """The remoteok postings that arbeitnow also listed within two weeks, with the nearest match.
+
+    A match has the same employer and folded title. The demand counts take such a job twice.
+    """
     return duplicates.cross_feed_matches(open_dataset(spark, data_dir).postings(through="company"))
 
 
 def repost_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings that repeat, under a new key, one that ended up to thirty days before."""
+    """The postings that repeat, under a new key, one that ended up to thirty days before.
+
+    Both have the same feed, employer, folded title and place.
+    """
     return duplicates.reposts(open_dataset(spark, data_dir).postings(through="location"))
 
 
 def vacancy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every posting, the real vacancy it belongs to, across reposts and boards."""
+    """For every posting, the real vacancy it belongs to, across reposts and boards.
+
+    Postings are linked by an equal URL, or by equal employer, folded title and place, through
+    chains of any length.
+    """
     return duplicates.vacancies(open_dataset(spark, data_dir).postings(through="url"))
 
 

@@ -11,7 +11,10 @@ from skilltide.sources.tables import Table
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings per week, month and in all, estimated from a stored sketch per feed and day."""
+    """Postings per week, month and in all, estimated from a stored sketch per feed and day.
+
+    The standard error is below one percent, and no period needs the sightings again.
+    """
     sketches = estimates.daily_posting_sketches(open_dataset(spark, data_dir).sightings())
     stored = Table(spark, new_folder(spark, "posting-sketches")).replace(sketches)
     return estimates.distinct_postings(stored)
@@ -33,6 +36,9 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_skill_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every skill's share of postings, from a sample of one posting in ten."""
+    """Every skill's share of postings, from a sample of one posting in ten.
+
+    The same input gives the same sample, and only sampled texts are searched.
+    """
     dataset = open_dataset(spark, data_dir)
     return estimates.sampled_skill_shares(dataset.sightings(), dataset.skills)

@@ -17,12 +17,18 @@ from skilltide.sources.scratch import new_folder
 
 
 def unpack_array_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records in the array feed's responses, without the legal notice that opens each."""
+    """The records in the array feed's responses, without the legal notice that opens each.
+
+    A record is an object with an ``id`` key, even a null one. A response saved twice counts once.
+    """
     return _records(open_dataset(spark, data_dir), REMOTEOK)
 
 
 def unpack_paged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records in the paged feed's responses, up to each pull's first gap or the page limit."""
+    """The records in the paged feed's responses, up to each pull's first gap or the page limit.
+
+    A gap is a page that is absent, unreadable or empty; filled pages after it are ignored.
+    """
     return _records(open_dataset(spark, data_dir), ARBEITNOW)
 
 
@@ -47,7 +53,11 @@ def run_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_feed_responses(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Land all saved responses as JSON Lines in ``folder``, and read the lines back."""
+    """Land all saved responses as JSON Lines in ``folder``, and read the lines back.
+
+    Records land unchanged but for ``_source`` and ``_ingested_at``, so that every later step can be
+    redone from them.
+    """
     landing = LandingZone(spark, folder or new_folder(spark, "landing"))
     landing.land(open_dataset(spark, data_dir).table("feed_responses"))
 
@@ -59,7 +69,10 @@ def land_feed_responses(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records and shards each pull gave, per feed and in total."""
+    """How many records and shards each pull gave, per feed and in total.
+
+    A shard is a response whose records were taken.
+    """
     return feed_audit.pull_counts(open_dataset(spark, data_dir).table("feed_responses"))
 
 
@@ -76,13 +89,20 @@ def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed lines that cannot become a posting, each with the reason."""
+    """The landed lines that cannot become a posting, each with the reason.
+
+    The reasons, first one first, are an unknown feed, a blank line, malformed JSON and a missing
+    key. The other lines are stored unchanged beside them.
+    """
     lines = open_dataset(spark, data_dir).table("landing_lines")
     return quarantine_lines(lines, new_folder(spark, "quarantine"))
 
 
 def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the files not yet ingested hold, per feed and day: postings, new and backdated ones."""
+    """What the files not yet ingested hold, per feed and day: postings, new and backdated ones.
+
+    A posting is backdated by a day before its first stored one, which will replace its content.
+    """
     dataset = open_dataset(spark, data_dir)
     lines = dataset.table("landing_lines")
 

@@ -12,24 +12,37 @@ from skilltide.sources.tables import Table
 
 
 def skill_demand_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's new postings per domain and skill, next to the week before."""
+    """Each week's new postings per domain and skill, next to the week before.
+
+    A posting belongs to the week in which it was first seen.
+    """
     return trends.weekly_demand(open_dataset(spark, data_dir).labelled_postings(DOMAIN))
 
 
 def active_skill_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the postings still listed per domain and skill, with a weekly average."""
+    """For every day, the postings still listed per domain and skill, with a weekly average.
+
+    A posting counts as listed from its first to its last day seen, gaps included.
+    """
     return trends.active_demand(open_dataset(spark, data_dir).labelled_postings(DOMAIN))
 
 
 def rising_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skills ranked by the share of new postings they gained over the previous four weeks."""
+    """Skills ranked by the share of new postings they gained over the previous four weeks.
+
+    Periods of 28 days are counted back from the last day seen. Shares keep a growing board from
+    looking like growing demand.
+    """
     dataset = open_dataset(spark, data_dir)
     _, last_day = trends.observed_period(dataset.sightings())
     return trends.rising_skills(dataset.tagged_postings(), last_day)
 
 
 def forecast_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next four weeks' demand per domain and skill, along its linear trend."""
+    """The next four weeks' demand per domain and skill, along its linear trend.
+
+    The line is fitted to all whole weeks; with fewer than two there is no forecast.
+    """
     dataset = open_dataset(spark, data_dir)
     period = trends.observed_period(dataset.sightings())
     return trends.forecast_demand(dataset.labelled_postings(DOMAIN), *period)
@@ -38,7 +51,10 @@ def forecast_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_history_backfill(
     spark: SparkSession, data_dir: str, table: str | None = None
 ) -> DataFrame:
-    """Replace ``table`` with skill demand by domain as it stood at the end of each past week."""
+    """Replace ``table`` with skill demand by domain as it stood at the end of each past week.
+
+    Gold keeps no history, so this is rebuilt from when each row was ingested.
+    """
     dataset = open_dataset(spark, data_dir)
     snapshots = trends.demand_as_of_each_week(dataset.sightings(), dataset.rules)
     return Table(spark, table or new_folder(spark, "demand-history")).replace(snapshots)
@@ -55,12 +71,19 @@ def posting_lifetime_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per domain, the chance that a posting stays listed longer than a number of days."""
+    """Per domain, the chance that a posting stays listed longer than a number of days.
+
+    This is the Kaplan-Meier estimate: a posting seen within three days of its feed's last day is
+    still open, and does not count as ended.
+    """
     return lifecycle.survival(open_dataset(spark, data_dir).labels(DOMAIN))
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posting's unbroken spells on its board, with the gaps between them."""
+    """Each posting's unbroken spells on its board, with the gaps between them.
+
+    A spell ends when the next sighting is more than three days later.
+    """
     return lifecycle.listing_spells(open_dataset(spark, data_dir).sightings())
 
 

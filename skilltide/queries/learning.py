@@ -10,14 +10,20 @@ from skilltide.operators.enrich import flag_unclassified
 
 
 def learn_domain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every posting's domain as predicted by a model trained on human reviews, not on the rules."""
+    """Every posting's domain as predicted by a model trained on human reviews, not on the rules.
+
+    The older four fifths of the reviewed postings train it, and the rest test it.
+    """
     dataset = open_dataset(spark, data_dir)
     postings = dataset.postings(through="tags")
     return classifiers.learn_domains(postings, dataset.table("posting_reviews"))
 
 
 def suggest_broad_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A likely broad field for each posting without any label, learned from the labelled ones."""
+    """A likely broad field for each posting without any label, learned from the labelled ones.
+
+    The reviewed ``verdict`` is shown for comparison, and has no part in the suggestion.
+    """
     dataset = open_dataset(spark, data_dir)
     return classifiers.suggest_fields(dataset.labelled_postings(), dataset.table("posting_reviews"))
 

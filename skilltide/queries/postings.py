@@ -55,7 +55,11 @@ def remote_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per posting: its first-seen content, its first and last day, and days seen."""
+    """One row per posting: its first-seen content, its first and last day, and days seen.
+
+    A board lists a posting again on every day that it is open, so counting sightings would favour
+    long-lived ones.
+    """
     return open_dataset(spark, data_dir).postings()
 
 
@@ -94,7 +98,11 @@ def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary skills that each posting mentions, in dictionary order."""
+    """The dictionary skills that each posting mentions, in dictionary order.
+
+    Title, description and tags are searched. Ambiguous names such as R, C and Go must pass their
+    guards.
+    """
     return open_dataset(spark, data_dir).tagged_postings().select(*KEY, "skills")
 
 

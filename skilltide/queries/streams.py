@@ -29,7 +29,10 @@ def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_posting_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings that their feed has not shown for more than three days."""
+    """The postings that their feed has not shown for more than three days.
+
+    A flag is withdrawn if the posting returns. The feed's latest day is the clock, not wall time.
+    """
     tracker = ExpiryTracker(spark, new_folder(spark, "posting-expiry"))
     replay_bronze(open_dataset(spark, data_dir), tracker.catch_up, lambda feed: [feed.key])
     return tracker.read()

@@ -24,7 +24,10 @@ INCREMENT_DAYS = 7
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Silver from all of Bronze, and return its postings."""
+    """Rebuild Silver from all of Bronze, and return its postings.
+
+    The skill facts and the dictionary are written beside them.
+    """
     warehouse = _with_silver(open_dataset(spark, data_dir))
     return warehouse.silver.cleaned_postings().select(*POSTING_COLUMNS)
 
@@ -36,7 +39,10 @@ def skills_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the four Gold tables from stored Silver, and return them stacked."""
+    """Rebuild the four Gold tables from stored Silver, and return them stacked.
+
+    ``n`` counts postings; in the two summaries ``skill`` and ``category`` are null.
+    """
     return _with_gold(open_dataset(spark, data_dir)).gold.read().drop("taxonomy")
 
 
@@ -46,7 +52,11 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's charts, from stored Gold: each displayed label with its ten top skills."""
+    """The dashboard's charts, from stored Gold: each displayed label with its ten top skills.
+
+    All six domains appear, in a fixed order, then the fields by size. Bars run from shortest to
+    longest.
+    """
     return Report.of(_with_gold(open_dataset(spark, data_dir))).panels()
 
 
@@ -81,7 +91,11 @@ def feeds_to_report(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the last week's ingests into Silver built without them, and say what each changed."""
+    """Merge the last week's ingests into Silver built without them, and say what each changed.
+
+    A posting is inserted, replaced by a late sighting of an earlier day, extended by a new day, or
+    unchanged.
+    """
     dataset = open_dataset(spark, data_dir)
     base, increment = _split_off_increment(dataset.sightings())
     silver = Warehouse(spark, new_folder(spark, "warehouse")).silver
@@ -100,7 +114,10 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update Gold from the last week's ingests alone, and show each count before and after."""
+    """Update Gold from the last week's ingests alone, and show each count before and after.
+
+    A posting whose content was replaced is taken back from its old labels and skills.
+    """
     dataset = open_dataset(spark, data_dir)
     base, increment = _split_off_increment(dataset.sightings())
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))

@@ -72,6 +72,7 @@ class BronzeTable:
 
     def adopt(self, history: str) -> None:
         """Start a new table with the rows of an existing one, which are read in place."""
+        history = Files(self.spark, history).absolute(history)
         adopted = self._adopted_path()
         if adopted is None:
             self._files.create_text(self._adopted_file, history)
@@ -130,7 +131,12 @@ class BronzeTable:
         return normalize(self._read_batches(batches), self.feed)
 
     def stream_sightings(self) -> DataFrame:
-        """All sightings as a stream. Start it after an ingest has ended, not while one runs."""
+        """All sightings as a stream, to be run between ingests.
+
+        An unfinished batch will be written again, and a stream that took it would see it twice.
+        """
+        if self._batches.has_unfinished():
+            raise RuntimeError(f"the last ingest into {self.name} has not finished")
         schema = mapped_schema(self.feed)
         self._files.make_folder(self._batches.path)
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)

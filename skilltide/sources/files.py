@@ -10,6 +10,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# A file stream skips files that are a week older than the newest it has seen, unless told not to.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 class Files:
     """The few Hadoop file system calls that tables need besides Spark's own reads and writes."""
@@ -26,9 +29,13 @@ class Files:
     def _system(self) -> JavaObject:
         return self._path(self._root).getFileSystem(self._context._jsc.hadoopConfiguration())
 
-    def qualified(self, path: str) -> str:
-        """The absolute URI of a path, with its scheme."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+    def absolute(self, path: str) -> str:
+        """A path in the form that means the same from any working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        """A path as a percent-encoded URI, for libraries other than Spark."""
+        return self._path(self.absolute(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at a path."""

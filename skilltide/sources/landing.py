@@ -19,14 +19,12 @@ from skilltide.operators.normalize import DAY, across_feeds, normalize_lines
 from skilltide.operators.unpack import record_with_provenance, unpack_records
 from skilltide.sources.bronze import SOURCE_FILE
 from skilltide.sources.constants import no_rows
-from skilltide.sources.files import Files
+from skilltide.sources.files import FILES_OF_ANY_AGE, Files
 
 log = logging.getLogger(__name__)
 
 _LINES = f"source string, {DAY} date, {SOURCE_FILE} string, line string"
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# A file stream skips files that are a week older than the newest it has seen, unless told not to.
-_ANY_AGE = "365000d"
 
 
 class LandingZone:
@@ -67,7 +65,7 @@ class LandingZone:
             .sortWithinPartitions("path", "line_no")
             .select("path", F.unix_seconds("modified_at").alias("modified"), "line")
         )
-        writer = _file_writer(self._files.qualified(self.folder))
+        writer = _file_writer(self._files.uri(self.folder))
         return in_file_order.mapInArrow(writer, "path string").count()
 
     def lines(self, feed: Feed) -> DataFrame:
@@ -79,7 +77,7 @@ class LandingZone:
 
     def stream_lines(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
         """Like :meth:`lines`, as a stream that takes each file once, however old it is."""
-        reader = self.spark.readStream.options(**_READ_OPTIONS, maxFileAge=_ANY_AGE)
+        reader = self.spark.readStream.options(**_READ_OPTIONS, **FILES_OF_ANY_AGE)
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return _with_origin(reader.text(self._days(feed)), feed)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from skilltide.concurrency import concurrently
 from skilltide.operators.joins import KeyFilter
-from skilltide.sources.files import Files
+from skilltide.sources.files import FILES_OF_ANY_AGE, Files
 
 REMOVED = "_removed"
 MAX_OPEN_AMENDMENTS = 32
@@ -49,6 +49,10 @@ class Versions:
         """The greatest finished version, if there is one."""
         return next(filter(self._is_finished, reversed(self._started(through))), None)
 
+    def has_unfinished(self) -> bool:
+        """Whether the newest version is still being written, or was broken off."""
+        return not all(map(self._is_finished, self._started(None)[-1:]))
+
     def schema(self, number: int) -> StructType:
         """The schema of a finished version, without opening its data."""
         return _Manifest.read(self._files, self._folder(number)).schema
@@ -183,7 +187,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) ->
     """A Parquet file or folder as a stream of its files."""
     # A file stream refuses the path of a single file, but takes a glob that matches one.
     folder, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{folder}{slash}{{{name}}}")
+    reader = spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE)
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def replace_all(contents: Mapping[Table, DataFrame]) -> dict[str, int]:

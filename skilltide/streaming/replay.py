@@ -7,7 +7,9 @@ stop after each wave and resumes from its checkpoint for the next. Every row is
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from skilltide.concurrency import concurrently
 from skilltide.dataset import Dataset
 from skilltide.feeds import FEEDS, Feed
 from skilltide.operators.normalize import DAY, INGESTED_AT, across_feeds, normalize
+from skilltide.operators.ranking import in_leading_shares
 from skilltide.sources.bronze import BronzeTable, mapped_schema
 from skilltide.sources.files import Files
 from skilltide.sources.landing import LandingZone
@@ -66,15 +69,18 @@ def replay_bronze(
 
 
 def restore_in_waves(archive: DataFrame, landing: LandingZone, waves: int = WAVES) -> Iterator[int]:
-    """Restore archived files in order of arrival, pausing after each wave to yield its number.
+    """Restore archived files in order of arrival, and yield their number after each wave.
 
     No wave is empty, so there are fewer only if the files run out.
     """
-    arrival = F.struct(F.unix_micros(F.min("arrived_at")).alias("arrived"), *_FILE_KEY)
-    with staged(archive.groupBy(*_FILE_KEY).agg(arrival.alias("arrival")), "arrivals") as files:
-        for number, in_wave in enumerate(_file_waves(files, waves)):
-            landing.restore(archive.join(files.where(in_wave), _FILE_KEY, "left_semi"))
-            yield number
+    arrivals = archive.groupBy(*_FILE_KEY).agg(F.unix_micros(F.min("arrived_at")).alias("arrived"))
+    with staged(arrivals, "arrivals") as files:
+        shares = (Fraction(number, waves) for number in range(1, waves + 1))
+        due = [F.lit(False), *in_leading_shares(files, ["arrived", *_FILE_KEY], *shares)]
+        for due_before, due_now in pairwise(due):
+            wave = files.where(due_now & ~due_before)
+            if written := landing.restore(archive.join(wave, _FILE_KEY, "left_semi")):
+                yield written
 
 
 def break_off_ingest(landing: LandingZone, table: BronzeTable) -> bool:
@@ -100,21 +106,3 @@ def _equal_spans(rows: DataFrame, instant: Column, spans: int) -> Column:
     seconds = F.unix_seconds(instant)
     first, last = rows.agg(F.min(seconds), F.max(seconds) + 1).first()
     return F.width_bucket(seconds, F.lit(first), F.lit(last), spans) - 1
-
-
-def _file_waves(files: DataFrame, waves: int) -> Iterator[Column]:
-    """Conditions that cut files into consecutive waves of about equal size by ``arrival``."""
-    arrival = F.col("arrival")
-    waiting = F.lit(True)
-    for waves_left in range(waves, 1, -1):
-        rest = files.where(waiting)
-        # The wave ends at a share of the arrival times, but leaves a file for each later wave.
-        latest = rest.select("arrival.*").orderBy(arrival.desc()).take(waves_left)
-        if len(latest) < 2:
-            break
-        share = rest.agg(F.percentile_approx("arrival.arrived", 1 / waves_left)).first()[0]
-        limit = F.struct(*(F.lit(value).alias(name) for name, value in latest[-1].asDict().items()))
-        due = (arrival["arrived"] <= share) & (arrival <= limit)
-        yield waiting & due
-        waiting &= ~due
-    yield waiting

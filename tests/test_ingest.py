@@ -132,6 +132,8 @@ def test_a_half_written_batch_is_invisible_and_then_replaced(landing, table, del
         patch.setattr("skilltide.sources.files.Files.create_text", lose_connection)
         ingest(landing, table)
     assert keys(table) == []
+    with pytest.raises(RuntimeError, match="has not finished"):
+        table.stream_sightings()
 
     ingest(landing, table)
 

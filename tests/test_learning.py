@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from skilltide.feeds import ARBEITNOW
-from skilltide.operators.ranking import in_leading_share
+from skilltide.operators.ranking import in_leading_shares
 from skilltide.queries import learning
 from skilltide.rules import NO_DOMAIN, NO_FIELD
 from tests.support.compare import stated_rows
@@ -104,7 +104,7 @@ def test_a_leading_share_is_exact_across_many_sorted_ranges(spark, size):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(size).selectExpr("id DIV 100 AS coarse", "id").repartition(5)
 
-    leading = rows.where(in_leading_share(rows, ["coarse", "id"], Fraction(4, 5)))
+    leading = rows.where(*in_leading_shares(rows, ["coarse", "id"], Fraction(4, 5)))
 
     assert sorted(row.id for row in leading.collect()) == list(range(size * 4 // 5))
 
