@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from skilltide.concurrency import concurrently
 from skilltide.functions.columns import constant
-from skilltide.operators.dedup import FIRST_DAY, RECURRENCE, collapse, posting_columns
+from skilltide.operators.dedup import RECURRENCE, collapse, posting_columns
 from skilltide.operators.demand import skill_facts
 from skilltide.operators.enrich import enrich
-from skilltide.operators.joins import KeyFilter, key_filter
+from skilltide.operators.joins import key_filter
 from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, KEY
 from skilltide.rules import TAXONOMIES, Rulebook, SkillDictionary
 from skilltide.sources.constants import constant_rows
@@ -30,16 +30,19 @@ PROCESSED_AT = "_silver_processed_at"
 POSTING_COLUMNS = (*KEY, *CONTENT, "description_clean", *RECURRENCE, *TAXONOMIES)
 
 _FINDINGS = (*TAXONOMIES, "skills")
-_LEDGER_COLUMNS = (*KEY, "first_ingested_at", "days", *_FINDINGS)
+_LEDGER_COLUMNS = (*KEY, "since", "days", *_FINDINGS)
+_NEW_TEXT = ("inserted", "replaced")
 
 
 class Silver:
     """The Silver tables under one folder.
 
-    Besides the three published tables it keeps a narrow ledger, with what a merge must know of a
-    posting's past without going back to Bronze, and for each revision its changes and its rules.
-    A revision counts once those are written, which is done last; so a merge or backfill that
-    breaks off is invisible to readers, and running it again finishes it.
+    Besides the three published tables it keeps a narrow ledger of each posting's days, skills and
+    labels. Most sightings only add a day to a known posting; a merge notes that in the ledger, and
+    neither reads nor rewrites the posting's text.
+
+    A revision counts once its changes and rules are written, which is done last. A merge or
+    backfill that breaks off is therefore invisible to readers, and running it again finishes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -69,7 +72,10 @@ class Silver:
 
     def cleaned_postings(self) -> DataFrame:
         """One row per posting: first-seen content, clean description, recurrence and labels."""
-        return self._postings.read(self.revision)
+        revision = self.revision
+        if revision == self._rebuilds_begun.latest():
+            return self._postings.read(revision)
+        return self._joined_to_ledger(revision).select(*POSTING_COLUMNS, PROCESSED_AT)
 
     def posting_skills(self) -> DataFrame:
         """One row per posting and skill found in it."""
@@ -82,8 +88,8 @@ class Silver:
     def postings_with_skills(self) -> DataFrame:
         """The postings, each with its list of ``skills``: the form that the reports take."""
         in_order = F.array_intersect(constant(self.rules.skills.names, "array<string>"), "skills")
-        skills = self._ledger.read(self.revision).select(*KEY, in_order.alias("skills"))
-        return self.cleaned_postings().drop(PROCESSED_AT).join(skills, list(KEY))
+        postings = self._joined_to_ledger(self.revision)
+        return postings.select(*POSTING_COLUMNS, in_order.alias("skills"))
 
     def changes_since(self, revision: int) -> DataFrame | None:
         """What later revisions did to each posting: ``change``, ``before`` and ``after``.
@@ -98,7 +104,8 @@ class Silver:
     def rebuild(self, sightings: DataFrame, rules: Rulebook) -> dict[str, int]:
         """Replace the tables from the whole history of sightings; returns their row counts."""
         number = self.revision + 1
-        postings = enrich(_flattened(collapse(sightings)), rules.skills, rules.taxonomies)
+        collapsed = collapse(sightings).withColumn("since", _time_of("earliest"))
+        postings = enrich(_flattened(collapsed), rules.skills, rules.taxonomies)
         with staged(postings.drop("matching_text"), "silver") as enriched:
             self._rebuilds_begun.mark(number)
             counts = replace_all(
@@ -122,10 +129,10 @@ class Silver:
         self._require_built()
         rules = self.rules
         with staged(collapse(sightings), "increment") as arrived:
-            stored = self._stored_state(only=key_filter(arrived, KEY))
-            merged = _merged(arrived.join(stored, list(KEY), "left"), rules)
+            merged = _merged(self._with_stored_state(arrived), rules)
             with staged(merged, "merge") as changed:
-                return self._commit(changed, rewritten=changed, rules=rules)
+                rewritten = changed.where(F.col("change").isin(*_NEW_TEXT))
+                return self._commit(changed, rewritten, rules)
 
     def backfill(self, rules: Rulebook) -> DataFrame:
         """Apply new rules to every stored posting, without Bronze, and return the changes made.
@@ -144,23 +151,30 @@ class Silver:
             labels = changed.where(moved).select(*KEY, *TAXONOMIES)
             affected = self._postings.read(revision, only=key_filter(labels, KEY))
             relabelled = affected.drop(*TAXONOMIES).join(labels, list(KEY))
-            return self._commit(changed, rewritten=relabelled, rules=rules)
+            return self._commit(changed, relabelled, rules)
 
     def _require_built(self) -> None:
         if not self.is_built:
             raise RuntimeError("Silver cannot be amended before a rebuild has finished")
 
-    def _stored_state(self, only: KeyFilter) -> DataFrame:
+    def _joined_to_ledger(self, revision: int) -> DataFrame:
+        ledger = self._ledger.read(revision).select(*KEY, *posting_columns(content=()), "skills")
+        return self._postings.read(revision).drop(*RECURRENCE).join(ledger, list(KEY))
+
+    def _with_stored_state(self, arrived: DataFrame) -> DataFrame:
+        """Join arrived postings to their ledger rows, and to their content if they may oust it."""
         revision = self.revision
-        postings = self._postings.read(revision, only).drop(*TAXONOMIES)
-        first_seen = (F.col(FIRST_DAY).alias(DAY), F.col("first_ingested_at").alias(INGESTED_AT))
-        return postings.join(self._ledger.read(revision, only), list(KEY)).select(
+        known = self._ledger.read(revision, only=key_filter(arrived, KEY)).select(
             *KEY,
-            F.struct(*first_seen, *CONTENT).alias("stored_earliest"),
+            F.col("since").alias("stored_since"),
             F.col("days").alias("stored_days"),
-            F.col("description_clean").alias("stored_clean"),
             _findings().alias("before"),
         )
+        paired = arrived.join(known, list(KEY), "left")
+        contesting = paired.where(_time_of("earliest") <= F.col("stored_since"))
+        contested = self._postings.read(revision, only=key_filter(contesting, KEY))
+        contents = contested.select(*KEY, F.struct(*CONTENT).alias("stored_content"))
+        return paired.join(contents, list(KEY), "left")
 
     def _commit(self, changed: DataFrame, rewritten: DataFrame, rules: Rulebook) -> DataFrame:
         """Make a revision of the ``changed`` postings' findings and the ``rewritten`` rows."""
@@ -194,41 +208,35 @@ def _findings() -> Column:
     return F.struct(*TAXONOMIES, F.sort_array("skills").alias("skills"))
 
 
-def _flattened(collapsed: DataFrame, *more: Column | str) -> DataFrame:
-    first_ingested_at = F.col(f"earliest.{INGESTED_AT}").alias("first_ingested_at")
-    return collapsed.select(*KEY, *posting_columns(), first_ingested_at, "days", *more)
+def _time_of(sighting: str) -> Column:
+    return F.struct(f"{sighting}.{DAY}", f"{sighting}.{INGESTED_AT}")
 
 
-def _merged(paired: DataFrame, rules: Rulebook) -> DataFrame:
-    """Combine each arrived posting with its stored state, and keep those that it alters."""
+def _flattened(collapsed: DataFrame, *more: str) -> DataFrame:
+    return collapsed.select(*KEY, *posting_columns(), "since", "days", *more)
 
-    def content(sighting: str) -> Column:
-        return F.col(sighting).dropFields(DAY, INGESTED_AT)
 
-    combined = paired.withColumns(
-        {
-            "earliest": F.least("earliest", "stored_earliest"),
-            "days": F.coalesce(F.array_union("stored_days", "days"), "days"),
-        }
-    )
+def _merged(paired: DataFrame, rules: Rulebook) -> DataFrame:
+    """The arrived postings that alter their stored state; content only for those with new text."""
+    since, content = _time_of("earliest"), F.col("earliest").dropFields(DAY, INGESTED_AT)
+    stored_since, stored_content = F.col("stored_since"), F.col("stored_content")
+    is_earlier = (since < stored_since) | ((since == stored_since) & (content < stored_content))
+    days = F.coalesce(F.array_union("stored_days", "days"), "days")
     change = (
-        F.when(F.isnull("stored_earliest"), "inserted")
-        .when(content("earliest") != content("stored_earliest"), "replaced")
-        .when(F.size("days") != F.size("stored_days"), "extended")
+        F.when(stored_since.isNull(), "inserted")
+        .when(is_earlier & (content != stored_content), "replaced")
+        .when(F.size(days) != F.size("stored_days"), "extended")
         # The same content, ingested earlier on the same day: only the ledger has to know.
-        .when(F.col("earliest") != F.col("stored_earliest"), "unchanged")
+        .when(is_earlier, "unchanged")
     )
-    altered = combined.withColumn("change", change).where("change IS NOT NULL")
-
-    is_new_text = F.col("change").isin("inserted", "replaced")
-    to_search = {
-        name: F.when(is_new_text, F.col(f"earliest.{name}"))
-        for name in ("title", "description", "tags")
+    state = {"change": change, "days": days, "since": F.least(since, stored_since)}
+    altered = paired.withColumns(state).where("change IS NOT NULL")
+
+    is_new_text = F.col("change").isin(*_NEW_TEXT)
+    texts = altered.withColumn("earliest", F.when(is_new_text, F.col("earliest")))
+    searched = enrich(_flattened(texts, "change", "before"), rules.skills, rules.taxonomies)
+    findings = {
+        name: F.when(is_new_text, F.col(name)).otherwise(F.col(f"before.{name}"))
+        for name in _FINDINGS
     }
-    searched = enrich(altered.withColumns(to_search), rules.skills, rules.taxonomies)
-    stored = {"description_clean": "stored_clean", **{name: f"before.{name}" for name in _FINDINGS}}
-    results = (
-        F.when(is_new_text, F.col(name)).otherwise(F.col(old)).alias(name)
-        for name, old in stored.items()
-    )
-    return _flattened(searched, *results, "change", "before")
+    return searched.withColumns(findings).drop("matching_text")

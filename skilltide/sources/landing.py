@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 _LINES = f"source string, {DAY} date, {SOURCE_FILE} string, line string"
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# Names that would leave their folder, or that Spark would skip, misread or try to decompress.
+_UNFIT_FOR_A_FILE = r"(?i)[/:]|%\p{XDigit}|\A[._]|\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)\z"
 
 
 class LandingZone:
@@ -58,6 +60,7 @@ class LandingZone:
         ``archive`` has ``source, ingestion_date, file_name, line_no, modified_at, line``. Spark's
         writer chooses its own file names, so the executors write these files, line by line. A very
         long file continues under the same name in ``piece-<n>`` subfolders, each written by a task.
+        A name that Spark could not read back is percent-encoded.
         """
         in_file_order = (
             archive.withColumn("path", _archived_path(lines_per_piece))
@@ -91,9 +94,8 @@ class LandingZone:
 
 
 def file_name(source_file: Column) -> Column:
-    """The last segment of a ``_source_file`` URI, with its percent escapes undone."""
-    segment = F.substring_index(source_file, "/", -1)
-    return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
+    """The last segment of a ``_source_file``, without the escapes of its URI or of restoring it."""
+    return _unescaped(_unescaped(F.substring_index(source_file, "/", -1)))
 
 
 def _with_origin(text: DataFrame, feed: Feed) -> DataFrame:
@@ -110,11 +112,19 @@ def _with_origin(text: DataFrame, feed: Feed) -> DataFrame:
 def _archived_path(lines_per_piece: int) -> Column:
     piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
     subfolder = F.when(piece > 0, F.format_string("piece-%d/", piece)).otherwise("")
-    folder = F.concat(F.lit("source="), "source", F.lit(f"/{DAY}="), F.col(DAY).cast("string"))
-    return F.when(
-        F.col("source").contains("/") | F.col("file_name").contains("/"),
-        F.raise_error("an archived source or file name holds a '/' and would leave its folder"),
-    ).otherwise(F.concat(folder, F.lit("/"), subfolder, "file_name"))
+    source, name = _escaped(F.col("source")), _escaped(F.col("file_name"))
+    return F.format_string(
+        f"source=%s/{DAY}=%s/%s%s", source, F.col(DAY).cast("string"), subfolder, name
+    )
+
+
+def _escaped(name: Column) -> Column:
+    every_byte = F.regexp_replace(F.hex(name), "..", "%$0")
+    return F.when(name.rlike(_UNFIT_FOR_A_FILE), every_byte).otherwise(name)
+
+
+def _unescaped(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 def _file_writer(root: str):

@@ -131,13 +131,17 @@ def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path):
     assert sorted(read.collect()) == [(line, day(1), "long.jsonl") for line in "abcde"]
 
 
-def test_an_archived_name_cannot_leave_the_landing_zone(spark, tmp_path):
-    lines = landed_file("remoteok", 1, "../../../escaped", ["x"])
+def test_any_archived_name_stays_in_the_landing_zone_and_is_read_back(spark, tmp_path):
+    names = ["../../../out", "_x", ".x", "12:00", "plain.gz", "%41", "5%", "a b+c", "[a]*{b}?", "ü"]
+    lines = [line for name in names for line in landed_file("remoteok", 1, name, [name])]
     archive = Dataset(spark, write_dataset(tmp_path, landing_lines=lines)).table("landing_lines")
+    landing = LandingZone(spark, tmp_path / "landing")
+
+    landing.restore(archive)
 
-    with pytest.raises(Exception, match="would leave its folder"):
-        LandingZone(spark, tmp_path / "landing").restore(archive)
-    assert not (tmp_path / "escaped").exists()
+    read = landing.lines(REMOTEOK).select("line", file_name(F.col(SOURCE_FILE)))
+    assert sorted(read.collect()) == [(name, name) for name in sorted(names)]
+    assert not (tmp_path / "out").exists()
 
 
 def test_quarantine_and_accepted_lines_together_are_the_input(spark, awkward_dir, tmp_path):

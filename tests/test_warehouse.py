@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from skilltide.sources.files import Files
 from skilltide.sources.landing import LandingZone
 from skilltide.sources.tables import Table
 from tests.support.compare import assert_same_result, rows_of, stated_result
+from tests.support.tables import day
 
 
 @pytest.fixture(scope="module")
@@ -140,6 +143,19 @@ def test_merges_in_any_order_and_repeated_equal_a_rebuild(warehouse, dataset):
         assert_gold_is(warehouse.gold, "gold_aggregate", dataset)
 
 
+def test_postings_that_are_only_seen_again_are_not_written_again(spark, warehouse, dataset):
+    warehouse.rebuild_silver(dataset.rules)
+    a_year_on = dataset.sightings().withColumn("ingestion_date", F.lit(day(365)))
+
+    changes = warehouse.silver.merge(a_year_on)
+
+    assert {row.change for row in changes.collect()} == {"extended"}
+    postings = warehouse.silver.cleaned_postings().collect()
+    assert {row.last_seen_ingestion_date for row in postings} == {day(365)}
+    files = Path(warehouse.folder, "silver/cleaned_postings").rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in files) == len(postings)
+
+
 def test_a_backfill_equals_a_rebuild_with_the_new_rules(spark, warehouse, dataset, tmp_path):
     revised = dataset.rules.revised_by(dataset.skill_drafts)
     rebuilt = Warehouse(spark, tmp_path / "rebuilt")
