@@ -26,6 +26,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions) if conditions else F.lit(False)
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True if every condition is; true for none at all."""
+    conditions = list(conditions)
+    return reduce(operator.and_, conditions) if conditions else F.lit(True)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)

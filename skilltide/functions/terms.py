@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import product
 
 from skilltide.functions.text import WHITE_SPACE, WORD_CHARACTERS
 
@@ -20,6 +21,7 @@ from skilltide.functions.text import WHITE_SPACE, WORD_CHARACTERS
 _WORD_START = f"(?<![\U00010000{WORD_CHARACTERS}])"
 _WORD_END = f"(?![{WORD_CHARACTERS}])"
 _WILDCARDS = {"~": f"{WHITE_SPACE}?", "%": f"{WHITE_SPACE}+", "@": r"\p{Nd}"}
+_WHOLE_WORD = re.compile(r"(?<=[^\w@])[A-Za-z0-9_]+(?=[^\w@])")
 _LONGEST_STRING = 2**30
 
 
@@ -47,20 +49,23 @@ class Term:
 
     @property
     def is_plain_word(self) -> bool:
-        """Whether finding :attr:`anchor_word` among a text's words already proves the term."""
-        return not self.exact_case and self.anchor_word == self.body.lower()
+        """Whether finding the body among a text's lower-cased words already proves the term."""
+        return not self.exact_case and self.needed_words == [(self.body.lower(),)]
 
     @property
-    def anchor_word(self) -> str | None:
-        """A lower-case ASCII word that every text with this term has as a whole word."""
-        padded = f"{' ' * self.starts_word}{self.body}{' ' * self.ends_word}"
-        whole_words = re.findall(r"(?<=[^\w~@])[A-Za-z0-9_]+(?=[^\w~@])", padded)
-        return max(whole_words, key=len).lower() if whole_words else None
+    def needed_words(self) -> list[tuple[str, ...]]:
+        """Sets of lower-case ASCII words; a text with this term has all of one as whole words.
+
+        There is a set for each way of filling the term's optional spaces. A set may be empty.
+        """
+        first, *rest = f"{' ' * self.starts_word}{self.body}{' ' * self.ends_word}".split("~")
+        spellings = ("".join(parts) for parts in product([first], *([p, f" {p}"] for p in rest)))
+        return [tuple(word.lower() for word in _WHOLE_WORD.findall(s)) for s in spellings]
 
     @property
     def needle(self) -> str:
-        """Lower-case ASCII text, possibly empty, that every text with this term contains."""
-        return max(re.split(r"[~%@]|[^\x00-\x7f]", self.body), key=len).lower()
+        """The longest stretch of plain ASCII in the body, which may be empty."""
+        return max(re.split(r"[~%@]|[^\x00-\x7f]", self.body), key=len)
 
     def atoms(self) -> list[str]:
         """The pieces of the pattern, one for each character or word boundary."""

@@ -40,17 +40,18 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(rf"\A{WHITE_SPACE}*+\z")
 
 
-def caseless(text: Column) -> Column:
-    """Lower-case text in which ASCII compares as it does in a case-insensitive pattern.
+def plain_letters(text: Column) -> Column:
+    """Replace dotted capital I, dotless i and long s, which patterns take for ASCII letters.
 
-    Patterns take dotted capital I, dotless i and long s for plain letters; ``lower`` does not.
+    After this, lower-casing compares ASCII just as a case-insensitive pattern does.
     """
-    return F.lower(_translate_rare(text, "İıſ", "iis"))
+    return _translate_rare(text, "İıſ", "iis")
 
 
 def words(text: Column) -> Column:
     """The maximal runs of letters, numbers and underscores, in order."""
-    return F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+    # Naming a-z first spares most characters the slower look-up of their Unicode category.
+    return F.regexp_extract_all(text, F.lit(f"[a-z[{WORD_CHARACTERS}]]+"), 0)
 
 
 def word_pairs(in_order: Column) -> Column:

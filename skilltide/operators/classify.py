@@ -11,24 +11,35 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.columns import built_once, constant, let, with_costly_column
 from skilltide.functions.terms import Term, any_term_pattern
-from skilltide.functions.text import caseless, matching_text, tag_text
+from skilltide.functions.text import matching_text, plain_letters, tag_text
 from skilltide.operators.tagging import has_any_skill
 from skilltide.rules import BROAD_FIELD, DOMAIN, NO_DOMAIN, NO_FIELD, LabelRule, Taxonomy
 
+SEARCHED_TITLE, SEARCHED_TAGS = "_title_text", "_tag_text"
+
 _HIT = "struct<stage string, rule_id bigint, label string>"
 
 
 def classify(postings: DataFrame, taxonomies: Iterable[Taxonomy]) -> DataFrame:
     """Add one label column per taxonomy to rows that have ``title``, ``skills`` and ``tags``."""
+    rows = with_searched_texts(postings)
     for taxonomy in taxonomies:
         label = F.coalesce(*label_by_stage(taxonomy).values())
-        postings = with_costly_column(postings, taxonomy.name, label)
-    return postings
+        rows = with_costly_column(rows, taxonomy.name, label)
+    return rows.drop(SEARCHED_TITLE, SEARCHED_TAGS)
+
+
+def with_searched_texts(postings: DataFrame) -> DataFrame:
+    """Add title and tags as the rules see them. The tags are one text, so a phrase may span two."""
+    return postings.withColumns(_searched_texts())
 
 
 @built_once
 def label_by_stage(taxonomy: Taxonomy) -> dict[str, Column]:
-    """The label that each stage would give, null without a hit, in the order they are asked."""
+    """The label that each stage would give, null without a hit, in the order they are asked.
+
+    The expressions need ``skills`` and the columns of :func:`with_searched_texts`.
+    """
 
     def first(tests: Iterable[tuple[str, Column]]) -> Column:
         no_label = F.lit(None).cast("string")
@@ -42,31 +53,22 @@ def label_by_stage(taxonomy: Taxonomy) -> dict[str, Column]:
     skills = F.col("skills")
     signals = _label_runs(taxonomy.skill_rules)
     return {
-        "title": let(searched_title(), by_text),
+        "title": by_text(F.col(SEARCHED_TITLE)),
         "skill": first((label, has_any_skill(skills, names)) for label, names in signals),
-        "tags": let(searched_tags(), by_text),
+        "tags": by_text(F.col(SEARCHED_TAGS)),
         "fallback": F.lit(taxonomy.fallback),
     }
 
 
 def holds_any_term(text: Column, taxonomies: Iterable[Taxonomy]) -> Column:
-    """Whether any text rule of the taxonomies hits a text."""
+    """Whether any text rule of the taxonomies hits a text.
+
+    Keep this out of lambdas: there Spark would decode the long pattern anew for every row.
+    """
     terms = (rule.term for taxonomy in taxonomies for rule in taxonomy.text_rules)
     return text.rlike(any_term_pattern(terms))
 
 
-@built_once
-def searched_title() -> Column:
-    """``title`` as the rules see it."""
-    return matching_text(F.col("title"))
-
-
-@built_once
-def searched_tags() -> Column:
-    """``tags`` as the rules see them: one text, so that a phrase may span two tags."""
-    return matching_text(tag_text(F.col("tags")))
-
-
 def is_unclassified() -> Column:
     """Whether both taxonomies left a posting to their fallback."""
     return (F.col(DOMAIN) == NO_DOMAIN) & (F.col(BROAD_FIELD) == NO_FIELD)
@@ -82,7 +84,7 @@ def rule_hits(postings: DataFrame, taxonomies: Iterable[Taxonomy]) -> DataFrame:
         F.struct(F.lit(taxonomy.name).alias("taxonomy"), _hits(taxonomy).alias("hits"))
         for taxonomy in taxonomies
     )
-    return postings.select("*", F.inline(F.array(*per_taxonomy)))
+    return with_searched_texts(postings).select(*postings.columns, F.inline(F.array(*per_taxonomy)))
 
 
 def labels_by_skill(postings: DataFrame, taxonomies: Iterable[Taxonomy]) -> DataFrame:
@@ -99,6 +101,14 @@ def labels_by_skill(postings: DataFrame, taxonomies: Iterable[Taxonomy]) -> Data
     return postings.select("*", F.inline(signalled)).drop("of")
 
 
+@built_once
+def _searched_texts() -> dict[str, Column]:
+    return {
+        SEARCHED_TITLE: matching_text(F.col("title")),
+        SEARCHED_TAGS: matching_text(tag_text(F.col("tags"))),
+    }
+
+
 def _label_runs(rules: list[LabelRule]) -> list[tuple[str, list[str]]]:
     """Neighbouring rules for one label need only one test between them."""
     runs = groupby(rules, key=lambda rule: rule.label)
@@ -114,14 +124,14 @@ def _hits(taxonomy: Taxonomy) -> Column:
                 lambda rule: lowered.contains(rule["needle"]) & F.rlike(text, rule["pattern"]),
             )
 
-        has_hits = holds_any_term(text, [taxonomy])
-        return F.when(has_hits, let(caseless(text), hitting)).otherwise(_rule_array([], stage))
+        rules = let(F.lower(plain_letters(text)), hitting)
+        return F.when(holds_any_term(text, [taxonomy]), rules).otherwise(_rule_array([], stage))
 
     skill_rules = _rule_array(taxonomy.skill_rules, "skill")
     rules = F.concat(
-        let(searched_title(), lambda title: in_text(title, "title")),
+        in_text(F.col(SEARCHED_TITLE), "title"),
         F.filter(skill_rules, lambda rule: F.array_contains("skills", rule["term"])),
-        let(searched_tags(), lambda tags: in_text(tags, "tags")),
+        in_text(F.col(SEARCHED_TAGS), "tags"),
     )
     return F.transform(rules, lambda rule: rule["hit"])
 
@@ -131,7 +141,7 @@ def _rule_array(rules: list[LabelRule], stage: str) -> Column:
         {
             "hit": {"stage": stage, "rule_id": rule.rule_id, "label": rule.label},
             "term": rule.term,
-            "needle": Term.parse(rule.term).needle,
+            "needle": Term.parse(rule.term).needle.lower(),
             "pattern": Term.parse(rule.term).pattern,
         }
         for rule in rules

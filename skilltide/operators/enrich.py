@@ -16,11 +16,12 @@ from skilltide.functions.columns import built_once, with_costly_column
 from skilltide.functions.markup import decode_entities, strip_html
 from skilltide.functions.text import matching_text, tag_text
 from skilltide.operators.classify import (
+    SEARCHED_TAGS,
+    SEARCHED_TITLE,
     classify,
     holds_any_term,
     label_by_stage,
-    searched_tags,
-    searched_title,
+    with_searched_texts,
 )
 from skilltide.operators.tagging import has_any_skill, tag_skills
 from skilltide.rules import Rulebook, SkillDictionary, Taxonomy
@@ -48,7 +49,7 @@ def enrich(
 def label(postings: DataFrame, dictionary: SkillDictionary, taxonomy: Taxonomy) -> DataFrame:
     """Add one taxonomy's label and ``decided_by``: the stage that gave it, or ``fallback``."""
     stages = label_by_stage(taxonomy)
-    titled = with_costly_column(postings, "_by_title", stages["title"])
+    titled = with_costly_column(with_searched_texts(postings), "_by_title", stages["title"])
     tagged = _with_skills_where(F.isnull("_by_title"), titled, dictionary)
     candidates = F.array(*{**stages, "title": F.col("_by_title")}.values())
     answers = {stage: F.get("_labels", place) for place, stage in enumerate(stages)}
@@ -62,9 +63,9 @@ def label(postings: DataFrame, dictionary: SkillDictionary, taxonomy: Taxonomy)
 
 def flag_unclassified(postings: DataFrame, rules: Rulebook) -> DataFrame:
     """Add ``unclassified``: whether no rule of either taxonomy responds to a posting."""
-    in_title = holds_any_term(searched_title(), rules.taxonomies)
-    in_tags = holds_any_term(searched_tags(), rules.taxonomies)
-    rows = with_costly_column(postings, "_undecided", ~in_title & ~in_tags)
+    in_title = holds_any_term(F.col(SEARCHED_TITLE), rules.taxonomies)
+    in_tags = holds_any_term(F.col(SEARCHED_TAGS), rules.taxonomies)
+    rows = with_costly_column(with_searched_texts(postings), "_undecided", ~in_title & ~in_tags)
     tagged = _with_skills_where(F.col("_undecided"), rows, rules.skills)
     signals = (rule.term for taxonomy in rules.taxonomies for rule in taxonomy.skill_rules)
     unclassified = F.col("_undecided") & ~has_any_skill(F.col("skills"), signals)

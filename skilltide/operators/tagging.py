@@ -2,7 +2,7 @@
 
 Trying every pattern on every description would scan each text once per term. Instead a text is
 split into words once. Most terms are plain words and are settled by that alone; a pattern runs
-only on the few texts that hold the word and the fragment which its term cannot do without.
+only on the few texts that hold the words which its term cannot do without.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.functions.columns import built_once, constant, with_costly_column
+from skilltide.functions.columns import all_of, any_of, built_once, constant, with_costly_column
 from skilltide.functions.terms import Term, guarded_pattern
-from skilltide.functions.text import caseless, words
+from skilltide.functions.text import plain_letters, words
 from skilltide.rules import SkillDictionary, SkillRule
 
 GUARD_OUTCOME = "skill string, bare boolean, clean boolean, accepted boolean, found boolean"
 
-_LOWERED, _ANCHORS, _FOUND = "_lowered", "_anchors", "_found"
+_WORDS, _FOUND = "_words", "_found"
 
 
 def tag_skills(
@@ -32,7 +32,7 @@ def tag_skills(
     """Add the skills found in a non-null ``text`` column, once each and in dictionary order."""
     searched = _searched(rows, dictionary, text)
     tagged = with_costly_column(searched, output, _all_skills(dictionary, text))
-    return tagged.drop(_LOWERED, _ANCHORS, _FOUND)
+    return tagged.drop(_WORDS, _FOUND)
 
 
 def guard_outcomes(
@@ -71,25 +71,19 @@ def clean_occurrence_pattern(rule: SkillRule) -> str:
 
 
 def _searched(rows: DataFrame, dictionary: SkillDictionary, text: str) -> DataFrame:
-    return (
-        rows.withColumn(_LOWERED, _lowered(text))
-        .withColumn(_ANCHORS, _anchor_words(dictionary))
-        .withColumn(_FOUND, _independent_skills(dictionary, text))
-    )
+    with_words = rows.withColumn(_WORDS, _words_that_matter(dictionary, text))
+    return with_words.withColumn(_FOUND, _independent_skills(dictionary, text))
 
 
 @built_once
-def _lowered(text: str) -> Column:
-    return caseless(F.col(text))
-
-
-@built_once
-def _anchor_words(dictionary: SkillDictionary) -> Column:
-    """The words of the text that matter to some term."""
+def _words_that_matter(dictionary: SkillDictionary, text: str) -> Column:
+    """The words of the text that some term needs, in lower case."""
     notations = [notation for rule in dictionary for notation in rule.terms]
     notations += [rule.guarded_term for rule in dictionary.guarded]
-    anchors = sorted({Term.parse(notation).anchor_word for notation in notations} - {None})
-    return F.filter(words(F.col(_LOWERED)), lambda word: word.isin(anchors))
+    word_sets = (each for notation in notations for each in Term.parse(notation).needed_words)
+    needed = sorted(set().union(*word_sets))
+    found = F.filter(words(plain_letters(F.col(text))), lambda word: F.lower(word).isin(needed))
+    return F.transform(found, lambda word: F.lower(word))
 
 
 @built_once
@@ -101,7 +95,7 @@ def _independent_skills(dictionary: SkillDictionary, text: str) -> Column:
         for notation in rule.terms:
             term = Term.parse(notation)
             if term.is_plain_word:
-                skills_of_word[term.anchor_word].append(rule.skill)
+                skills_of_word[term.body.lower()].append(rule.skill)
             else:
                 found = _occurs(text, term, guarded_pattern(notation))
                 by_pattern.append(F.when(found, rule.skill))
@@ -109,7 +103,7 @@ def _independent_skills(dictionary: SkillDictionary, text: str) -> Column:
             by_pattern.append(F.when(_occurs_cleanly(text, rule), rule.skill))
 
     lookup = constant(skills_of_word, "map<string, array<string>>")
-    by_word = F.transform(_ANCHORS, lambda word: F.try_element_at(lookup, word))
+    by_word = F.transform(_WORDS, lambda word: F.try_element_at(lookup, word))
     return F.concat(F.flatten(F.array_compact(by_word)), F.array(*by_pattern))
 
 
@@ -131,5 +125,10 @@ def _occurs_cleanly(text: str, rule: SkillRule) -> Column:
 
 
 def _occurs(text: str, term: Term, pattern: str) -> Column:
-    found = F.col(_LOWERED).contains(term.needle) & F.col(text).rlike(pattern)
-    return F.array_contains(_ANCHORS, term.anchor_word) & found if term.anchor_word else found
+    """Whether the pattern for a term matches, asked only if the cheaper checks leave it open."""
+    possible = any_of(
+        all_of(F.array_contains(_WORDS, word) for word in needed) for needed in term.needed_words
+    )
+    if term.exact_case:
+        possible &= F.col(text).contains(term.needle)
+    return possible & F.col(text).rlike(pattern)

@@ -15,6 +15,7 @@ REPORTS = [
     for name, query in catalogue().items()
     if query.__module__.endswith(("demand", "postings", "rule_audit", "offers"))
 ]
+SPLITS_INTO_WORDS = "AS _words#"
 # These search each posting twice by purpose, for two texts or under two dictionaries.
 SEARCHED_TWICE = {"tag_skill_agreement", "dictionary_change_impact"}
 
@@ -38,7 +39,7 @@ def test_reports_stay_in_the_jvm_and_search_each_text_once(spark, awkward_dir, p
     plan = plan_of(catalogue()[name](spark, awkward_dir))
 
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", " ".join(operators(plan)))
-    assert plan.count("regexp_extract_all(_lowered") <= 1 + (name in SEARCHED_TWICE)
+    assert plan.count(SPLITS_INTO_WORDS) <= 1 + (name in SEARCHED_TWICE)
     assert plan.count("regexp_replace(description") <= 1
 
 
@@ -48,7 +49,18 @@ def test_a_labelled_posting_costs_one_shuffle_of_reduced_rows(spark, awkward_dir
     assert operators(plan).count("Exchange") == 1
     assert "partial_min" in plan
     assert "Window" not in operators(plan)
-    assert plan.count("regexp_extract_all(_lowered") == 1
+    assert plan.count(SPLITS_INTO_WORDS) == 1
+
+
+@pytest.mark.parametrize("query", [postings.postings_dim, postings.classify_broad_field])
+def test_the_long_label_patterns_run_in_generated_code(spark, awkward_dir, plan_of, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    steps = plan_of(query(session, awkward_dir)).split("\n\n")
+
+    matching = [step for step in steps if "RLIKE(_title_text" in step]
+    assert matching and all("[codegen id" in step for step in matching)
 
 
 @pytest.mark.parametrize(
