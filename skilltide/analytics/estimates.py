@@ -11,7 +11,7 @@ from skilltide.analytics.employers import with_employer
 from skilltide.functions.columns import constant
 from skilltide.functions.dates import week_start
 from skilltide.functions.text import fold
-from skilltide.operators.dedup import FIRST_DAY, deduplicate, keyed, sighting_order
+from skilltide.operators.dedup import FIRST_DAY, deduplicate, keyed
 from skilltide.operators.demand import count_skills, skill_facts
 from skilltide.operators.enrich import enrich
 from skilltide.operators.normalize import DAY, INGESTED_AT, KEY
@@ -55,9 +55,8 @@ def employers_per_skill(tagged: DataFrame) -> DataFrame:
 
 def pickup_delays(sightings: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per feed, percentiles of the seconds from a job being posted to its first reaching Bronze."""
-    posted_at = F.min(sighting_order())["posted_at"]
-    delay = F.unix_seconds(F.min(INGESTED_AT)) - F.unix_seconds(posted_at)
-    delays = keyed(sightings).groupBy("job_id", "source").agg(delay.alias("delay"))
+    postings = deduplicate(sightings, picked_up=F.min(INGESTED_AT))
+    delays = postings.withColumn("delay", F.unix_seconds("picked_up") - F.unix_seconds("posted_at"))
     shares = [percentile / 100 for percentile in percentiles]
     per_feed = (
         delays.where("delay IS NOT NULL")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.functions.columns import let
 from skilltide.functions.json_text import json_array
 from skilltide.functions.text import fold
-from skilltide.operators.dedup import keyed
 from skilltide.operators.demand import count_skills, mentions, skill_facts
 from skilltide.operators.normalize import DAY, INGESTED_AT
 from skilltide.operators.ranking import percentile, with_running_count
@@ -24,8 +24,8 @@ _SALARY_BAND = 1_000
 _HIGHEST_CREDIBLE_SALARY = 10_000_000
 
 
-def stated_salaries(sightings: DataFrame) -> DataFrame:
-    """Per posting that names a credible yearly range, its middle as ``salary``, in whole thousands.
+def stated_salary() -> Column:
+    """Aggregates sightings to the middle of their first credible yearly range, in whole thousands.
 
     The board sends zeros for a posting without one.
     """
@@ -34,7 +34,7 @@ def stated_salaries(sightings: DataFrame) -> DataFrame:
     )
     is_credible = (low > 0) & (low <= high) & (high <= _HIGHEST_CREDIBLE_SALARY)
     middle = F.floor((low + high) / 2 / _SALARY_BAND) * _SALARY_BAND
-    return _first_stated(sightings, F.when(is_credible, middle), "salary")
+    return _first_stated(F.when(is_credible, middle))
 
 
 def salaries_by_skill(tagged: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def salaries_by_skill(tagged: DataFrame) -> DataFrame:
     )
 
 
-def stated_job_types(sightings: DataFrame) -> DataFrame:
-    """Per posting that names any, its folded ``job_types``, such as full time or internship."""
+def stated_job_types() -> Column:
+    """Aggregates sightings to their first list of folded job types, such as full time."""
     listed = F.transform(json_array(F.col(JOB_TYPES_FIELD)), fold)
-    rows = sightings.withColumn("listed", F.sort_array(F.array_distinct(F.array_compact(listed))))
-    return _first_stated(rows, F.when(F.size("listed") > 0, F.col("listed")), "job_types")
+    tidied = F.sort_array(F.array_distinct(F.array_compact(listed)))
+    return _first_stated(let(tidied, lambda types: F.when(F.size(types) > 0, types)))
 
 
 def job_type_shares(postings: DataFrame, group: str) -> DataFrame:
@@ -71,7 +71,8 @@ def job_type_shares(postings: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _first_stated(sightings: DataFrame, value: Column, name: str) -> DataFrame:
-    statement = F.when(F.isnotnull(name), F.struct(DAY, INGESTED_AT, name))
-    postings = keyed(sightings).withColumn(name, value).groupBy("job_id", "source")
-    return postings.agg(F.min(statement)[name].alias(name)).where(F.isnotnull(name))
+def _first_stated(value: Column) -> Column:
+    def dated(stated: Column) -> Column:
+        return F.when(stated.isNotNull(), F.struct(DAY, INGESTED_AT, stated.alias("value")))
+
+    return F.min(let(value, dated))["value"]

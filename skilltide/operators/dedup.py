@@ -21,18 +21,16 @@ def sighting_order(content: tuple[str, ...] = CONTENT) -> Column:
     return F.struct(DAY, INGESTED_AT, *content)
 
 
-def collapse(sightings: DataFrame, content: tuple[str, ...] = CONTENT) -> DataFrame:
+def collapse(sightings: DataFrame, content: tuple[str, ...] = CONTENT, **more: Column) -> DataFrame:
     """Per posting, its ``earliest`` sighting and the set of ``days`` on which it was seen.
 
     Both merge without the sightings behind them, which incremental and streaming jobs build on.
     The set is bounded by the calendar. Sightings without a key belong to no posting.
     """
+    aggregates = {"earliest": F.min(sighting_order(content)), "days": F.collect_set(DAY), **more}
     # The aggregation sorts, and sorts faster when its first column tells most rows apart.
-    return (
-        keyed(sightings)
-        .groupBy("job_id", "source")
-        .agg(F.min(sighting_order(content)).alias("earliest"), F.collect_set(DAY).alias("days"))
-    )
+    postings = keyed(sightings).groupBy("job_id", "source")
+    return postings.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
 
 def posting_columns(content: tuple[str, ...] = CONTENT) -> list[Column]:
@@ -45,14 +43,15 @@ def posting_columns(content: tuple[str, ...] = CONTENT) -> list[Column]:
     ]
 
 
-def deduplicate(sightings: DataFrame, through: str = CONTENT[-1]) -> DataFrame:
+def deduplicate(sightings: DataFrame, through: str = CONTENT[-1], **more: Column) -> DataFrame:
     """One row per posting, with the content columns up to and including ``through``.
 
     Later columns only settle ties between equal earlier ones, so leaving them out changes no
-    value; a report on titles or employers then never reads a description.
+    value; a report on titles or employers then never reads a description. ``more`` names further
+    aggregates over a posting's sightings, which come without another shuffle.
     """
     content = content_through(through)
-    return collapse(sightings, content).select(*KEY, *posting_columns(content))
+    return collapse(sightings, content, **more).select(*KEY, *posting_columns(content), *more)
 
 
 def content_through(last: str) -> tuple[str, ...]:

@@ -179,7 +179,8 @@ class Silver:
     def _commit(self, changed: DataFrame, rewritten: DataFrame, rules: Rulebook) -> DataFrame:
         """Make a revision of the ``changed`` postings' findings and the ``rewritten`` rows."""
         number = self.revision + 1
-        facts = changed.select(*KEY, F.explode_outer("skills").alias("skill"))
+        retagged = changed.where(~F.col("before.skills").eqNullSafe(F.sort_array("skills")))
+        facts = retagged.select(*KEY, F.explode_outer("skills").alias("skill"))
         writes = [
             partial(self._postings.amend, number, _published(rewritten)),
             partial(self._facts.amend, number, facts.withColumn(REMOVED, F.isnull("skill"))),

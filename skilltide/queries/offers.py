@@ -9,7 +9,6 @@ from skilltide.dataset import open_dataset
 from skilltide.feeds import ARBEITNOW, REMOTEOK
 from skilltide.operators.dedup import deduplicate
 from skilltide.operators.enrich import enrich, label
-from skilltide.operators.normalize import KEY
 from skilltide.rules import DOMAIN
 
 
@@ -20,7 +19,7 @@ def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset = open_dataset(spark, data_dir)
     sightings = dataset.sightings_of(REMOTEOK, *offers.SALARY_FIELDS)
-    paying = deduplicate(sightings).join(offers.stated_salaries(sightings), list(KEY))
+    paying = deduplicate(sightings, salary=offers.stated_salary()).where("salary IS NOT NULL")
     return offers.salaries_by_skill(enrich(paying, dataset.skills))
 
 
@@ -28,6 +27,6 @@ def job_types_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each domain's arbeitnow postings that are full time, internships and so on."""
     dataset = open_dataset(spark, data_dir)
     sightings = dataset.sightings_of(ARBEITNOW, offers.JOB_TYPES_FIELD)
-    postings = label(deduplicate(sightings), dataset.rules.skills, dataset.rules.domain)
-    typed = postings.join(offers.stated_job_types(sightings), list(KEY), "left")
-    return offers.job_type_shares(typed, DOMAIN)
+    postings = deduplicate(sightings, job_types=offers.stated_job_types())
+    labelled = label(postings, dataset.rules.skills, dataset.rules.domain)
+    return offers.job_type_shares(labelled, DOMAIN)
