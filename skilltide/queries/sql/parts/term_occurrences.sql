@@ -1,9 +1,9 @@
 -- Given texts(text) and terms(term), none opening with a wildcard: where each occurrence starts,
 -- with the text before and after it.
 WITH candidates AS (
-    SELECT *, string_split(lower(text), opening)[:-2] AS gaps
+    SELECT *, string_split(if(exact_case, text, lowered), opening)[:-2] AS gaps
     FROM (SELECT DISTINCT text, lower(text) AS lowered FROM texts)
-    JOIN (${parts/term_patterns}) ON contains(lowered, opening)
+    JOIN (${parts/term_patterns}) ON contains(if(exact_case, text, lowered), opening)
 ),
 places AS (
     SELECT text, term, pattern, starts_word, ends_word,
