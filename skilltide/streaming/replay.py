@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
@@ -44,14 +44,14 @@ def replay_bronze(
     Only the raw ``fields`` that the job needs are copied; the others are read as null.
     """
     spark = dataset.spark
-    wave = _equal_spans(dataset.sightings(), F.col(INGESTED_AT), waves)
+    spans = _ingest_time_spans(dataset.sightings(), waves)
     with temporary_folder(spark, "replay") as folder:
         files = Files(spark, folder)
 
-        def split(feed: Feed) -> None:
-            rows = dataset.bronze(feed).select(*fields(feed), DAY, INGESTED_AT, wave.alias("wave"))
+        def set_aside(feed: Feed, number: int) -> None:
+            rows = dataset.bronze(feed).where(spans[number]).select(*fields(feed), DAY, INGESTED_AT)
             writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.partitionBy("wave").parquet(f"{folder}/waiting/{feed.name}")
+            writer.parquet(f"{folder}/waiting/{feed.name}/{number}")
             files.make_folder(f"{folder}/delivered/{feed.name}")
 
         def delivered(feed: Feed) -> DataFrame:
@@ -59,12 +59,11 @@ def replay_bronze(
             rows = reader.parquet(f"{folder}/delivered/{feed.name}", recursiveFileLookup=True)
             return normalize(rows, feed)
 
-        concurrently(spark, [partial(split, feed) for feed in FEEDS])
+        concurrently(spark, [partial(set_aside, *part) for part in product(FEEDS, range(waves))])
         sightings = across_feeds(delivered)
         for number in range(waves):
-            for part in (f"{feed.name}/wave={number}" for feed in FEEDS):
-                if files.exists(f"{folder}/waiting/{part}"):
-                    files.move(f"{folder}/waiting/{part}", f"{folder}/delivered/{part}")
+            for part in (f"{feed.name}/{number}" for feed in FEEDS):
+                files.move(f"{folder}/waiting/{part}", f"{folder}/delivered/{part}")
             job(sightings)
 
 
@@ -101,8 +100,11 @@ def break_off_ingest(landing: LandingZone, table: BronzeTable) -> bool:
     return False
 
 
-def _equal_spans(rows: DataFrame, instant: Column, spans: int) -> Column:
-    """For each row, which of ``spans`` equal parts of the rows' period it falls into, from 0."""
-    seconds = F.unix_seconds(instant)
-    first, last = rows.agg(F.min(seconds), F.max(seconds) + 1).first()
-    return F.width_bucket(seconds, F.lit(first), F.lit(last), spans) - 1
+def _ingest_time_spans(rows: DataFrame, count: int) -> list[Column]:
+    """Conditions that cut the rows' period of ingest into equal parts, which a scan can skip to."""
+    micros = F.unix_micros(INGESTED_AT)
+    first, last = rows.agg(F.min(micros), F.max(micros)).fillna(0).first()
+    cuts = (first + (last + 1 - first) * part // count for part in range(count + 1))
+    instants = [F.timestamp_micros(F.lit(cut)) for cut in cuts]
+    ingested_at = F.col(INGESTED_AT)
+    return [(ingested_at >= start) & (ingested_at < stop) for start, stop in pairwise(instants)]
