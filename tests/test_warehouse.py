@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skilltide.dataset import Dataset
-from skilltide.feeds import FEEDS
+from skilltide.feeds import FEEDS, REMOTEOK
 from skilltide.plans.gold import Gold
 from skilltide.plans.silver import PROCESSED_AT, Silver
 from skilltide.plans.warehouse import Warehouse
@@ -21,7 +21,7 @@ from skilltide.sources.files import Files
 from skilltide.sources.landing import LandingZone
 from skilltide.sources.tables import Table
 from tests.support.compare import assert_same_result, rows_of, stated_result
-from tests.support.tables import day
+from tests.support.tables import day, sighting, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +143,19 @@ def test_merges_in_any_order_and_repeated_equal_a_rebuild(warehouse, dataset):
         assert_gold_is(warehouse.gold, "gold_aggregate", dataset)
 
 
+def test_a_merged_sighting_that_ties_in_time_wins_by_its_content(spark, rules, tmp_path):
+    def sightings(name, **titles):
+        rows = [sighting(REMOTEOK, key, 0, title=title) for key, title in titles.items()]
+        return Dataset(spark, write_dataset(tmp_path / name, bronze_remoteok=rows)).sightings()
+
+    silver = Silver(spark, str(tmp_path / "silver"))
+    silver.rebuild(sightings("base", kept="Java", ousted="Java", emptied="Java"), rules)
+
+    silver.merge(sightings("more", kept="Rust", ousted="Git", emptied=None))
+
+    assert rows_of(silver.posting_skills().drop("source")) == [("kept", "Java"), ("ousted", "Git")]
+
+
 def test_postings_that_are_only_seen_again_are_not_written_again(spark, warehouse, dataset):
     warehouse.rebuild_silver(dataset.rules)
     a_year_on = dataset.sightings().withColumn("ingestion_date", F.lit(day(365)))
