@@ -46,8 +46,11 @@ def _german(fronts: str, role: str) -> tuple[str, ...]:
 # The tracked skills by category, in the order in which a posting lists them. Go comes last, as it
 # can only be judged once the other languages are known.
 _SKILLS = (
-    ("language", "Python, Java, JavaScript, TypeScript, SQL, Rust, C++, C#, PHP, Ruby, Scala"),
-    ("language", "Kotlin, Swift, R, C"),
+    (
+        "language",
+        "Python, Java, JavaScript, TypeScript, SQL, Rust, C++, C#, PHP, Ruby, Scala, Kotlin, "
+        "Swift, R, C",
+    ),
     ("cloud", "AWS, Azure, GCP"),
     ("data_tool", "Spark, Hadoop, Kafka, Airflow, dbt, Snowflake, Databricks, Redshift, BigQuery"),
     ("database", "PostgreSQL, MySQL, MongoDB, Cassandra, Redis"),

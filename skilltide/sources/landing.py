@@ -3,13 +3,7 @@
 from __future__ import annotations
 
 import logging
-import os
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +11,7 @@ from skilltide.feeds import FEEDS, Feed
 from skilltide.functions.dates import utc_day
 from skilltide.operators.normalize import DAY, across_feeds, normalize_lines
 from skilltide.operators.unpack import record_with_provenance, unpack_records
+from skilltide.sources.archive import restore_files
 from skilltide.sources.bronze import SOURCE_FILE
 from skilltide.sources.constants import no_rows
 from skilltide.sources.files import FILES_OF_ANY_AGE, Files
@@ -25,8 +20,6 @@ log = logging.getLogger(__name__)
 
 _LINES = f"source string, {DAY} date, {SOURCE_FILE} string, line string"
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# Names that would leave their folder, or that Spark would skip, misread or try to decompress.
-_UNFIT_FOR_A_FILE = r"(?i)[/:]|%\p{XDigit}|\A[._]|\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)\z"
 
 
 class LandingZone:
@@ -54,22 +47,9 @@ class LandingZone:
         log.info("records landed: %s", landed.get)
         return landed.get
 
-    def restore(self, archive: DataFrame, lines_per_piece: int = 100_000) -> int:
-        """Write archived lines back as the files they came from, and return the number of files.
-
-        ``archive`` has ``source, ingestion_date, file_name, line_no, modified_at, line``. Spark's
-        writer chooses its own file names, so the executors write these files, line by line. A very
-        long file continues under the same name in ``piece-<n>`` subfolders, each written by a task.
-        A name that Spark could not read back is percent-encoded.
-        """
-        in_file_order = (
-            archive.withColumn("path", _archived_path(lines_per_piece))
-            .repartition("path")
-            .sortWithinPartitions("path", "line_no")
-            .select("path", F.unix_seconds("modified_at").alias("modified"), "line")
-        )
-        writer = _file_writer(self._files.uri(self.folder))
-        return in_file_order.mapInArrow(writer, "path string").count()
+    def restore(self, archive: DataFrame) -> int:
+        """Write archived lines back as the files they came from, and return the number of files."""
+        return restore_files(archive, self.folder)
 
     def lines(self, feed: Feed) -> DataFrame:
         """A feed's lines, as ``source, ingestion_date, _source_file, line``."""
@@ -109,49 +89,5 @@ def _with_origin(text: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _archived_path(lines_per_piece: int) -> Column:
-    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    subfolder = F.when(piece > 0, F.format_string("piece-%d/", piece)).otherwise("")
-    source, name = _escaped(F.col("source")), _escaped(F.col("file_name"))
-    return F.format_string(
-        f"source=%s/{DAY}=%s/%s%s", source, F.col(DAY).cast("string"), subfolder, name
-    )
-
-
-def _escaped(name: Column) -> Column:
-    every_byte = F.regexp_replace(F.hex(name), "..", "%$0")
-    return F.when(name.rlike(_UNFIT_FOR_A_FILE), every_byte).otherwise(name)
-
-
 def _unescaped(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-
-def _file_writer(root: str):
-    """A task function that writes sorted ``(path, modified, line)`` rows as files under ``root``.
-
-    It is nested so that it travels by value and executors do not need this package installed.
-    """
-
-    def write_file(system: FileSystem, target: str, rows: Iterable[dict]) -> None:
-        # A hidden name until the file is whole: a lost or repeated task leaves nothing to ingest.
-        folder = target.rpartition("/")[0]
-        draft = f"{folder}/.{uuid4().hex}"
-        system.create_dir(folder)
-        modified = float("inf")
-        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-            for row in rows:
-                stream.write(f"{row['line']}\n".encode())
-                modified = min(modified, row["modified"])
-        if isinstance(system, LocalFileSystem):
-            os.utime(draft, (modified, modified))
-        system.move(draft, target)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for path, lines in groupby(rows, key=lambda row: row["path"]):
-            write_file(system, f"{base}/{path}", lines)
-            yield pa.record_batch({"path": [path]})
-
-    return write_files

@@ -38,6 +38,9 @@ class DemandTracker:
 
     def catch_up(self, sightings: DataFrame) -> None:
         """Take in what is new on a stream of sightings, publishing counts after each batch."""
+        last_batch = self._counts.latest()
+        if last_batch is not None and self._counts.note(last_batch) != self.rules.to_json():
+            raise ValueError("these counts follow other rules; track new rules in a new folder")
         earliest = keyed(sightings).groupBy(*KEY).agg(F.min(sighting_order()).alias("earliest"))
         texts = earliest.select(*KEY, "earliest.title", "earliest.description", "earliest.tags")
         fingerprint = F.sha2(F.to_json(F.struct("title", "description", "tags")), 256)
@@ -57,4 +60,5 @@ class DemandTracker:
             *KEY, "fingerprint", "before", F.struct(DOMAIN, "skills").alias("after")
         )
         changes = self._counted.amend(batch_id, changes)
-        self._counts.write(batch_id, apply_changes(self._counts.read_latest(batch_id - 1), changes))
+        counts = apply_changes(self._counts.read_latest(batch_id - 1), changes)
+        self._counts.write(batch_id, counts, note=self.rules.to_json())

@@ -13,6 +13,7 @@ from skilltide.dataset import Dataset
 from skilltide.feeds import ARBEITNOW, REMOTEOK
 from skilltide.plans.quarantine import LINE_KEY, quarantine_lines
 from skilltide.queries import feeds
+from skilltide.sources.archive import restore_files
 from skilltide.sources.bronze import SOURCE_FILE
 from skilltide.sources.landing import LandingZone, file_name
 from tests.support.compare import in_order, rows_of
@@ -105,8 +106,13 @@ def test_landing_again_replaces_its_own_days_only(spark, tmp_path):
     ]
 
 
-def test_restored_files_have_their_lines_and_their_time(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("by_arrow", [True, False], ids=["by Arrow", "by Hadoop"])
+def test_restored_files_have_their_lines_and_their_time(
+    spark, awkward_dir, tmp_path, monkeypatch, by_arrow
+):
+    monkeypatch.setattr("skilltide.sources.archive._arrow_can_reach", lambda root: by_arrow)
     archive = Dataset(spark, awkward_dir).table("landing_lines")
+    LandingZone(spark, tmp_path).restore(archive.where("source = 'remoteok'"))
 
     written = LandingZone(spark, tmp_path).restore(archive)
 
@@ -115,7 +121,7 @@ def test_restored_files_have_their_lines_and_their_time(spark, awkward_dir, tmp_
         path = Path("source={source}/ingestion_date={ingestion_date}/{file_name}".format(**row))
         files[path] = files.get(path, "") + row["line"] + "\n"
         assert (tmp_path / path).stat().st_mtime == row["modified_at"].timestamp()
-    on_disk = [path for path in tmp_path.rglob("*") if path.is_file()]
+    on_disk = [path for path in tmp_path.rglob("*") if path.is_file() and path.suffix != ".crc"]
     assert {path.relative_to(tmp_path): path.read_text("utf-8") for path in on_disk} == files
     assert written == len(files)
 
@@ -125,7 +131,7 @@ def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path):
     archive = Dataset(spark, write_dataset(tmp_path, landing_lines=lines)).table("landing_lines")
     landing = LandingZone(spark, tmp_path / "landing")
 
-    assert landing.restore(archive, lines_per_piece=2) == 3
+    assert restore_files(archive, landing.folder, lines_per_piece=2) == 3
 
     read = landing.lines(REMOTEOK).select("line", "ingestion_date", file_name(F.col(SOURCE_FILE)))
     assert sorted(read.collect()) == [(line, day(1), "long.jsonl") for line in "abcde"]

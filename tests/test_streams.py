@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from skilltide.dataset import SCHEMAS, Dataset
 from skilltide.feeds import ARBEITNOW, FEEDS, REMOTEOK
 from skilltide.plans.warehouse import Warehouse
+from skilltide.rules import SkillDictionary
 from skilltide.sources.landing import LandingZone
 from skilltide.streaming.demand import DemandTracker
 from skilltide.streaming.monitors import OverlapMonitor, VolumeMonitor
 from skilltide.streaming.postings import ExpiryTracker, PostingTracker
 from skilltide.streaming.records import enrich_landed_lines
+from tests.support.awkward import DRAFTS
 from tests.support.compare import assert_same_result, rows_of, stated_result, stated_rows
 from tests.support.tables import day, sighting, write_dataset
 
@@ -90,6 +92,15 @@ def test_demand_is_taken_back_when_an_earlier_sighting_arrives(
     assert after(4, "Data Analyst", "SQL") == [("data analyst", "SQL", "language", 1)]
 
 
+def test_demand_is_not_continued_under_other_rules(spark, rules, tmp_path, arrive, sightings):
+    stream = arrive(sightings(bronze_remoteok=[sighting(REMOTEOK, "1", 0)]))
+    DemandTracker(spark, str(tmp_path / "job"), rules).catch_up(stream)
+    revised = rules.revised_by(SkillDictionary.of(DRAFTS))
+
+    with pytest.raises(ValueError, match="other rules"):
+        DemandTracker(spark, str(tmp_path / "job"), revised).catch_up(stream)
+
+
 def test_expiry_follows_the_feeds_own_clock_and_is_withdrawn(spark, tmp_path, arrive, sightings):
     def after(feed, **days):
         rows = [sighting(feed, key, on) for key, on in days.items()]
