@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from skilltide.feeds import Feed
-from skilltide.functions.columns import with_costly_column
+from skilltide.functions.columns import constant, with_costly_column
 from skilltide.functions.json_text import json_fields, json_keys
 from skilltide.functions.text import is_blank
 from skilltide.operators.normalize import DAY, INGESTED_AT, normalize, stack
@@ -18,7 +19,10 @@ from skilltide.sources.constants import no_rows
 from skilltide.sources.files import Files
 from skilltide.sources.tables import Versions, stream_parquet
 
+log = logging.getLogger(__name__)
+
 CORRUPT = "_corrupt_record"
+OVERFLOW = "_overflow_record"
 SOURCE_FILE = "_source_file"
 PROVENANCE = ("_source", "_ingested_at")
 MAX_FIELDS = 5_000
@@ -31,7 +35,7 @@ _LINEAGE = StructType(
         StructField(SOURCE_FILE, StringType()),
     ]
 )
-_RESERVED = (*_LINEAGE.names, "_version", "_metadata")
+_RESERVED = (*_LINEAGE.names, OVERFLOW, "_version", "_metadata")
 
 
 def mapped_schema(feed: Feed, *more_fields: str) -> StructType:
@@ -45,6 +49,9 @@ class BronzeTable:
 
     The table widens as the feed adds fields. Each batch is written with all columns known so far,
     so the newest batch's schema is the table's, and older rows read as null in later columns.
+
+    A batch that would push the table beyond ``MAX_FIELDS`` adds no unmapped columns. Its lines with
+    such fields are kept whole in ``_overflow_record``, so that ingest goes on and nothing is lost.
     """
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
@@ -60,16 +67,21 @@ class BronzeTable:
         """What the table is called in reports and views."""
         return f"bronze_{self.feed.name}"
 
-    @property
-    def checkpoint(self) -> str:
-        """Where the ingest stream remembers which files it has taken."""
-        return f"{self.path}/checkpoint"
-
     @property
     def last_batch(self) -> int | None:
         """The id of the newest stored batch."""
         return self._batches.latest()
 
+    def checkpoint(self) -> str:
+        """Where the ingest stream remembers which files it has taken.
+
+        Without it a stream would number its batches anew, and they would pass for stored ones.
+        """
+        folder = f"{self.path}/checkpoint"
+        if self.last_batch is not None and not self._files.exists(folder):
+            raise FileNotFoundError(f"{self.name} has rows, but its checkpoint {folder} is missing")
+        return folder
+
     def adopt(self, history: str) -> None:
         """Start a new table with the rows of an existing one, which are read in place."""
         history = Files(self.spark, history).absolute(history)
@@ -84,7 +96,12 @@ class BronzeTable:
         if self._batches.latest(through=batch_id) == batch_id:
             return
         lines = lines.where(~is_blank(F.col("line")))
-        columns = self._widened(self.field_columns(batch_id - 1), _field_names(lines))
+        known, sent = self.field_columns(batch_id - 1), _field_names(lines)
+        overflows = len({*known, *sent}) > MAX_FIELDS
+        if overflows:
+            log.warning("batch %d of %s has too many fields; see %s", batch_id, self.name, OVERFLOW)
+        columns = self._widened(known, (*self.feed.fields, *PROVENANCE) if overflows else sent)
+        left_out = _has_field_beyond(columns) if overflows else F.lit(False)
         values = json_fields(F.col("line"), list(columns))
         rows = with_costly_column(lines, "values", values).select(
             *(
@@ -92,6 +109,7 @@ class BronzeTable:
                 for place, (field, column) in enumerate(columns.items())
             ),
             F.when(F.isnull("values"), F.col("line")).alias(CORRUPT),
+            F.when(left_out, F.col("line")).alias(OVERFLOW),
             DAY,
             F.lit(ingested_at).alias(INGESTED_AT),
             SOURCE_FILE,
@@ -175,8 +193,6 @@ class BronzeTable:
                 column += "_"
             taken.add(column.lower())
             widened[field] = column
-        if len(widened) > MAX_FIELDS:
-            raise ValueError(f"{self.name} would grow beyond {MAX_FIELDS} columns")
         return widened
 
 
@@ -185,5 +201,10 @@ def _field_names(lines: DataFrame) -> list[str]:
     return [row.name for row in names.take(MAX_FIELDS + 1)]
 
 
+def _has_field_beyond(fields: Iterable[str]) -> Column:
+    others = F.array_except(json_keys(F.col("line")), constant(list(fields), "array<string>"))
+    return F.size(others) > 0
+
+
 def _is_field(column: StructField) -> bool:
     return "field" in column.metadata

@@ -106,7 +106,8 @@ class Table:
 
         A folder that holds anything but a table is refused, so a mistyped path costs no data.
         """
-        names = self._files.names_in(self.path)
+        is_table = _Manifest.exists(self._files, self.path)
+        names = [] if is_table else self._files.names_in(self.path)
         if foreign := [name for name in names if not name.startswith(("part-", "_", "."))]:
             raise FileExistsError(f"{self.path} is not a table: it holds {foreign[0]}")
         return _store(self._files, self.path, rows)

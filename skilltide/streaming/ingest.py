@@ -35,7 +35,7 @@ def ingest(
         if after_batch is not None:
             after_batch(batch_id)
 
-    drain(landing.stream_lines(table.feed, max_files_per_batch), table.checkpoint, store)
+    drain(landing.stream_lines(table.feed, max_files_per_batch), table.checkpoint(), store)
     row_count = table.read_mapped().count()
     log.info("%s holds %d rows", table.name, row_count)
     return row_count

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -95,7 +96,8 @@ def test_new_fields_become_columns_that_older_rows_lack(landing, table, deliver)
 
 
 def test_no_field_is_lost_to_its_name(landing, table, deliver):
-    names = ["id", "ID", "a.b", "a b", "a`b", "", "line", "values", "ingestion_date", "_version"]
+    names = ["id", "ID", "a.b", "a b", "a`b", "", "line", "values", "broken", "ingestion_date"]
+    names += ["_version", "_corrupt_record"]
     deliver(1, {name: f"value of {name}" for name in names})
 
     ingest(landing, table)
@@ -105,12 +107,18 @@ def test_no_field_is_lost_to_its_name(landing, table, deliver):
     assert (row.id, row.ingestion_date) == ("value of id", day(1))
 
 
-def test_a_flood_of_field_names_stops_the_ingest_before_it_stores(landing, table, deliver):
-    deliver(1, {f"field {number}": 1 for number in range(MAX_FIELDS + 1)})
+def test_a_flood_of_field_names_is_kept_without_widening_the_table(landing, table, deliver):
+    flood = {"id": "flood"} | {f"field {number}": 1 for number in range(MAX_FIELDS)}
+    deliver(1, flood, {"id": "plain"}, "no object")
 
-    with pytest.raises(Exception, match="would grow beyond"):
-        ingest(landing, table)
-    assert table.last_batch is None
+    ingest(landing, table)
+
+    assert dict(table.read().select("id", "_overflow_record").collect()) == {
+        "flood": json.dumps(flood),
+        "plain": None,
+        None: None,
+    }
+    assert set(table.field_columns()) == {*REMOTEOK.fields, "_source", "_ingested_at"}
 
 
 def test_a_run_broken_off_after_storing_stores_nothing_twice(landing, table, deliver):
@@ -140,6 +148,15 @@ def test_a_half_written_batch_is_invisible_and_then_replaced(landing, table, del
     assert keys(table) == ["a"]
 
 
+def test_a_table_copied_without_its_checkpoint_is_refused(spark, landing, table, deliver, tmp_path):
+    deliver(1, {"id": "a"})
+    ingest(landing, table)
+    shutil.copytree(table.path, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        ingest(landing, BronzeTable(spark, str(tmp_path / "copy"), REMOTEOK))
+
+
 def test_a_run_has_one_ingest_time_that_follows_all_earlier_ones(landing, table, deliver):
     ahead_of_the_clock = datetime(2999, 1, 1, tzinfo=UTC)
     deliver(1, {"id": "a"})
