@@ -17,6 +17,7 @@ from skilltide.operators.demand import (
 from skilltide.operators.normalize import stack
 from skilltide.plans.silver import Silver
 from skilltide.rules import TAXONOMIES
+from skilltide.sources.files import Files
 from skilltide.sources.tables import Table, Versions, replace_all
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ class Gold:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self._summaries = {name: Table(spark, f"{folder}/{name}_summary") for name in TAXONOMIES}
         self._demand = {
             name: Table(spark, f"{folder}/skill_demand_by_{name}") for name in TAXONOMIES
@@ -88,6 +90,19 @@ class Gold:
             return self.rebuild(silver)
         return self._publish(self._keep(apply_changes(self._counts.read(counted), changes), silver))
 
+    def register(self, database: str) -> None:
+        """Enter the four tables in a database of the session's catalog, for SQL clients and BI.
+
+        They stay where they are, so dropping them from the catalog deletes nothing.
+        """
+        for table in self.tables:
+            name = f"{database}.{table.name}"
+            if self.spark.catalog.tableExists(name):
+                self.spark.catalog.refreshTable(name)
+            else:
+                path = Files(self.spark, table.path).absolute(table.path)
+                self.spark.catalog.createTable(name, path, "parquet", table.read().schema)
+
     def _keep(self, counts: DataFrame, silver: Silver) -> DataFrame:
         categorized = attach_category(counts, silver.skill_dictionary())
         return self._counts.write(silver.revision, categorized)

@@ -211,6 +211,18 @@ def test_gold_keeps_a_skill_that_the_dictionary_lacks(spark, warehouse, dataset)
     assert {row.skill for row in uncategorized.collect()} == {"Python"}
 
 
+def test_registered_gold_tables_follow_later_runs(spark, warehouse, landing, dataset):
+    def postings_served():
+        warehouse.gold.register("default")
+        return spark.sql("SELECT sum(posting_count) FROM default.domain_summary").first()[0]
+
+    before = warehouse.rebuild_silver(dataset.rules) | warehouse.gold.rebuild(warehouse.silver)
+    assert postings_served() == before["cleaned_postings"]
+
+    after = warehouse.refresh(landing, dataset.rules)
+    assert postings_served() == after["cleaned_postings"] > before["cleaned_postings"]
+
+
 def test_a_table_cannot_adopt_a_second_history(spark, tmp_path):
     table = BronzeTable(spark, str(tmp_path), FEEDS[0])
     table.adopt("somewhere")
