@@ -76,8 +76,11 @@ class Warehouse:
         counts = self.ingest(landing)
         if rules != self.silver.rules:
             self.silver.backfill(rules)
-        self.silver.merge(across_feeds(self._sightings_not_in_silver))
-        self._note_silver_is_current()
+        merged = {feed: self._batches_in_silver(feed).latest() for feed in FEEDS}
+        if any(self.bronze(feed).last_batch != merged[feed] for feed in FEEDS):
+            new = across_feeds(lambda feed: self.bronze(feed).sightings_after(merged[feed]))
+            self.silver.merge(new)
+            self._note_silver_is_current()
         return counts | self.gold.update(self.silver)
 
     def tables(self) -> dict[tuple[str, str], DataFrame]:
@@ -100,9 +103,6 @@ class Warehouse:
         """``table_name, layer, row_count`` of each table, and Gold's summed ``count_total``."""
         return stack(_row_count(*place, rows) for place, rows in self.tables().items())
 
-    def _sightings_not_in_silver(self, feed: Feed) -> DataFrame:
-        return self.bronze(feed).sightings_after(self._batches_in_silver(feed).latest())
-
     def _note_silver_is_current(self) -> None:
         # Noted after the fact: should the note be lost, merging those batches again is harmless.
         for feed in FEEDS:

@@ -80,6 +80,8 @@ def test_refresh_reports_what_it_stored_and_can_be_repeated(warehouse, landing,
     assert len(counts) == 9
     assert warehouse.silver.cleaned_postings().where(F.isnull(PROCESSED_AT)).isEmpty()
     assert warehouse.refresh(landing, dataset.rules) == counts
+    assert warehouse.update(landing, dataset.rules).items() <= counts.items()
+    assert warehouse.silver.revision == 2, "an update without new files leaves Silver alone"
     assert_gold_is(warehouse.gold, "daily_refresh", dataset)
 
 
