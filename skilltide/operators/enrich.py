@@ -51,13 +51,13 @@ def label(postings: DataFrame, dictionary: SkillDictionary, taxonomy: Taxonomy)
     stages = label_by_stage(taxonomy)
     titled = with_costly_column(with_searched_texts(postings), "_by_title", stages["title"])
     tagged = _with_skills_where(F.isnull("_by_title"), titled, dictionary)
-    candidates = F.array(*{**stages, "title": F.col("_by_title")}.values())
-    answers = {stage: F.get("_labels", place) for place, stage in enumerate(stages)}
-    deciding = (F.when(answer.isNotNull(), stage) for stage, answer in answers.items())
-    return with_costly_column(tagged, "_labels", candidates).select(
+    answers = {**stages, "title": F.col("_by_title")}
+    # Prefixing keeps a null a null, so each stage is asked once, and only if none before it hit.
+    first_hit = F.coalesce(*(F.concat(F.lit(f"{stage}:"), hit) for stage, hit in answers.items()))
+    return with_costly_column(tagged, "_decision", F.split(first_hit, ":", 2)).select(
         *postings.columns,
-        F.coalesce(*answers.values()).alias(taxonomy.name),
-        F.coalesce(*deciding).alias("decided_by"),
+        F.get("_decision", 1).alias(taxonomy.name),
+        F.get("_decision", 0).alias("decided_by"),
     )
 
 

@@ -91,7 +91,7 @@ def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that cannot become a posting, each with the reason.
 
-    The reasons, first one first, are an unknown feed, a blank line, malformed JSON and a missing
+    The reasons, in order, are an unknown feed, a blank line, malformed JSON and a missing
     key. The other lines are stored unchanged beside them.
     """
     lines = open_dataset(spark, data_dir).table("landing_lines")

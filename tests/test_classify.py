@@ -75,7 +75,7 @@ def test_interleaved_priorities_equal_a_plain_cascade(spark, rules):
     evidence = [("text", f"|{a} {b}|") for a in words for b in words[:2]]
     evidence += [("skill", skill) for skill in skills[:2]]
     label_rules = [
-        LabelRule(rule_id, kind, random.randrange(3), f"label {rule_id % 3}", term)
+        LabelRule(rule_id, kind, random.randrange(3), f"label: {rule_id % 3}", term)
         for rule_id, (kind, term) in zip(random.sample(range(100), len(evidence)), evidence)
     ]
     taxonomy = Taxonomy.of("colour", label_rules, fallback="none")
