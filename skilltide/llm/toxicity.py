@@ -37,7 +37,8 @@ _FEATURE_BITS = 24
 _STEM_BYTES = range(4, 9)
 _MIN_CONFIRMED_USES = 3
 _MIN_SURPRISE = 6.0
-_LENGTH_SMOOTHING = 50
+_LENGTH_SMOOTHING = 200
+_SURE_CUE_WEIGHT = 4.0
 _STEPS, _LEARNING_RATE, _PULL = 120, 0.05, 1e-5
 _VECTORS = "doc_id long, cues array<int>, values array<float>"
 
@@ -177,8 +178,9 @@ def _select_cues(
         & (surprise >= _MIN_SURPRISE)
         & (prior * hits >= (prior + (1 - prior) / 3) * uses * chance)
     )
-    cues = selected.select("feature", precision.alias("precision")).toArrow().sort_by("feature")
-    return cues["feature"].to_numpy(), np.append(cues["precision"].to_numpy(), log(prior / 2))
+    weighted = selected.select("feature", (precision * _SURE_CUE_WEIGHT).alias("weight"))
+    cues = weighted.toArrow().sort_by("feature")
+    return cues["feature"].to_numpy(), np.append(cues["weight"].to_numpy(), log(prior / 2))
 
 
 def _cue_vectors(
