@@ -6,7 +6,7 @@ import logging
 from fractions import Fraction
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, ProbabilisticClassifier
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,9 @@ from skilltide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A model has one weight per term and label. It knows this many of the commonest of each, which
-# bounds what is sent to the executors.
-VOCABULARY_SIZE = 20_000
-MAX_LABELS = 200
+# Every term is hashed to a feature, and a model has a weight per feature and label. With more
+# labels, terms share fewer features, which bounds what is sent to the executors.
+_MAX_FEATURES, _MIN_FEATURES, _MAX_WEIGHTS = 1 << 15, 1 << 8, 1 << 20
 
 
 def learn_domains(
@@ -81,14 +80,16 @@ def _predict(
     learner: ProbabilisticClassifier, training: DataFrame, target: str, rows: DataFrame
 ) -> DataFrame:
     """Fit ``target`` to the training ``terms``, and add ``predicted`` and ``confidence``."""
-    sizes = training.groupBy(target).count().orderBy(F.desc("count"), target).take(MAX_LABELS)
+    most_labels = _MAX_WEIGHTS // _MIN_FEATURES
+    sizes = training.groupBy(target).count().orderBy(F.desc("count"), target).take(most_labels + 1)
+    if len(sizes) > most_labels:
+        raise ValueError(f"{target} has more than {most_labels} values, so it is no label column")
     if not sizes:
         return _answering(rows, F.lit(None), F.lit(None))
 
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True
-    ).fit(training)
-    if len(sizes) == 1 or vectorizer.transform(training).first()["features"].size == 0:
+    width = min(_MAX_FEATURES, _MAX_WEIGHTS // len(sizes))
+    vectorizer = HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)
+    if len(sizes) == 1 or training.where("size(terms) > 0").isEmpty():
         # Nothing tells the labels apart, so the commonest is the best answer.
         label, size = sizes[0]
         return _answering(rows, F.lit(label), F.lit(size / sum(n for _, n in sizes)))
@@ -98,7 +99,7 @@ def _predict(
     # observed any metrics. So at least three classes are declared, even if one stays empty.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(sizes), 3)}}
     label = (F.array_position(labels, F.col(target)) - 1.0).alias("label", metadata=classes)
-    model = learner.fit(vectorizer.transform(training.select("terms", label).where("label >= 0")))
+    model = learner.fit(vectorizer.transform(training.select("terms", label)))
     return _answering(
         model.transform(vectorizer.transform(rows)),
         labels[F.col("prediction").cast("int")],

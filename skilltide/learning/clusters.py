@@ -4,84 +4,117 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.columns import constant
-from skilltide.functions.text import fold
+from skilltide.functions.text import fold, tag_text
 from skilltide.learning.features import lower_words
+from skilltide.operators.enrich import with_clean_description
 from skilltide.operators.normalize import KEY
 from skilltide.operators.ranking import top_per_group
 from skilltide.sources.scratch import materialize
 
 UNCLUSTERED = 0
-VOCABULARY_SIZE = 2_000
+
+_FEATURES = 1 << 14
+# A title names the occupation, while a description is mostly about the employer.
+_PART_WEIGHTS = {"title_words": 1.0, "tag_words": 0.3, "description_words": 0.1}
+_LEAST_WEIGHT = 0.05
+_SAME_TOPIC = 0.9
 
 
 def cluster_unclassified(flagged: DataFrame, clusters: int = 32, seed: int = 7) -> DataFrame:
-    """The ``unclassified`` postings, each with its telling ``terms`` and a ``cluster`` from 1.
+    """All postings with their ``terms``; the ``unclassified`` ones also get a ``cluster`` from 1.
 
-    k-means runs on the words of the title. Words such as "senior" are as common among the
-    classified postings and would only sort by rank or language, so a word counts only if it is
-    markedly more common among the unclassified. Postings without such a word get cluster 0.
-    A cluster's ``cohesion`` is 1 if all its titles share their terms, and near 0 for leftovers.
+    k-means runs on every word of the title, tags and description, hashed. Words such as "senior"
+    are as common among the classified postings and would only sort by rank or language, so a word
+    weighs the more, the rarer it is there. Only postings without any word get cluster 0.
+    A cluster's ``cohesion`` is 1 if its postings share their words, and near 0 for leftovers.
     """
-    terms = F.array_distinct(lower_words(F.col("title")))
-    described = flagged.select(*KEY, "title", "company", terms.alias("terms"), "unclassified")
-    rows = materialize(described, "terms")
-    vocabulary = _telling_words(rows)
-    telling = F.array_intersect("terms", constant(vocabulary, "array<string>"))
-    postings = rows.where("unclassified").drop("unclassified").withColumn("terms", telling)
-    if len(vocabulary) < 2:
-        return _with_cohesion(postings.withColumn("cluster", F.size("terms")), [1.0])
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts", binary=True)
-    counted = counter.transform(postings.where("size(terms) > 0"))
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    model = KMeans(k=clusters, seed=seed, maxIter=15).fit(vectors)
-    assigned = model.transform(vectors).select(*postings.columns, F.col("prediction") + 1)
-    wordless = postings.where("size(terms) = 0").withColumn("cluster", F.lit(UNCLUSTERED))
-    # The mean of unit vectors is as long as their mean cosine to it.
-    cohesion = np.linalg.norm(model.clusterCenters(), axis=1).round(6).tolist()
-    return _with_cohesion(wordless.union(assigned), cohesion)
-
-
-def describe_clusters(members: DataFrame, shown: int = 5) -> DataFrame:
-    """Per cluster: its postings, employers and cohesion, and its commonest terms and titles."""
-    members = materialize(members, "clusters")
+    texts = F.col("title"), tag_text(F.col("tags")), F.col("description_clean")
+    parts = (lower_words(text).alias(part) for text, part in zip(texts, _PART_WEIGHTS))
+    cleaned = with_clean_description(flagged)
+    rows = materialize(cleaned.select(*KEY, "title", "company", "unclassified", *parts), "terms")
+    rows = rows.withColumn("terms", F.array_distinct(F.concat(*_PART_WEIGHTS)))
+    is_clustered = F.col("unclassified") & (F.size("terms") > 0)
+    others = rows.where(~is_clustered).withColumn("cluster", F.when(rows.unclassified, UNCLUSTERED))
+    if rows.where(is_clustered).isEmpty():
+        return others.withColumn("cohesion", F.lit(None).cast("double"))
+
+    vectors = _vectors(rows).where(is_clustered)
+    # The block solver fails if there are fewer distinct postings than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=15, solver="row").fit(vectors)
+    topics = _topics(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes))
+    topic = F.get(constant(topics, "array<struct<cluster: int, cohesion: double>>"), "prediction")
+    assigned = model.transform(vectors).select(*rows.columns, F.inline(F.array(topic)))
+    return assigned.unionByName(others, allowMissingColumns=True)
+
+
+def describe_clusters(postings: DataFrame, shown: int = 5) -> DataFrame:
+    """Per cluster: its postings, employers and cohesion, and its commonest terms and titles.
+
+    The terms shown are those at least three times as frequent among the unclassified postings.
+    """
+    postings = materialize(postings.drop(*_PART_WEIGHTS), "clusters")
+    members = postings.where("unclassified")
 
-    def commonest(value: Column, name: str) -> DataFrame:
+    def counts_of(value: Column) -> DataFrame:
         values = members.select("cluster", value.alias("value")).dropna()
-        counts = values.groupBy("cluster", "value").count()
-        leaders = top_per_group(counts, ["cluster"], [F.desc("count"), "value"], shown)
-        in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-        return leaders.groupBy("cluster").agg(in_order.alias(name))
+        return values.groupBy("cluster", "value").count()
 
     sizes = members.groupBy("cluster").agg(
         F.count("*").alias("postings"),
         F.count_distinct(fold(F.col("company"))).alias("employers"),
         F.max("cohesion").alias("cohesion"),
     )
-    lists = {"top_terms": F.explode("terms"), "top_titles": fold(F.col("title"))}
-    for name, value in lists.items():
-        sizes = sizes.join(commonest(value, name), "cluster", "left")
+    lists = {
+        "top_terms": counts_of(F.explode("terms")).join(_telling(postings), "value", "left_semi"),
+        "top_titles": counts_of(fold(F.col("title"))),
+    }
+    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
+    for name, counts in lists.items():
+        leaders = top_per_group(counts, ["cluster"], [F.desc("count"), "value"], shown)
+        sizes = sizes.join(leaders.groupBy("cluster").agg(in_order.alias(name)), "cluster", "left")
     return sizes.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
-def _with_cohesion(members: DataFrame, per_cluster: list[float]) -> DataFrame:
-    cohesion = constant([None, *per_cluster], "array<double>")
-    return members.withColumn("cohesion", F.get(cohesion, "cluster"))
+def _vectors(rows: DataFrame) -> DataFrame:
+    """Add unit-length ``features``, weighted by how much lower their IDF is if unclassified."""
+    for part in _PART_WEIGHTS:
+        hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol=part, outputCol=f"_{part}")
+        rows = hashing.transform(rows)
+    hashed = [f"_{part}" for part in _PART_WEIGHTS]
+    rows = VectorAssembler(inputCols=hashed, outputCol="present").transform(rows)
+    sums = rows.groupBy("unclassified").agg(Summarizer.sum(F.col("present")), F.count("*"))
+    holders, total = np.zeros((2, len(hashed) * _FEATURES)), np.ones(2)
+    for unclassified, summed, count in sums.collect():
+        holders[int(unclassified)], total[int(unclassified)] = summed.toArray(), count
+    elsewhere, unclassified = holders / total[:, None] + 1 / total.sum()
+    telling = np.maximum(np.log(unclassified / elsewhere), _LEAST_WEIGHT)
+    weights = Vectors.dense(telling * np.repeat(list(_PART_WEIGHTS.values()), _FEATURES))
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="weighted")
+    return Normalizer(inputCol="weighted", outputCol="features").transform(weighing.transform(rows))
+
+
+def _topics(centers: np.ndarray, sizes: np.ndarray) -> list[dict[str, float]]:
+    """Each center's ``cluster`` and ``cohesion``. Centers that point the same way are one topic."""
+    directions = centers / np.linalg.norm(centers, axis=1, keepdims=True)
+    _, topic = np.unique((directions @ directions.T >= _SAME_TOPIC).argmax(1), return_inverse=True)
+    shares = (topic[:, None] == topic) * np.maximum(sizes[: len(centers)], 1)
+    # The mean of unit vectors is as long as their mean cosine to it.
+    cohesion = np.linalg.norm(shares @ centers, axis=1) / shares.sum(axis=1)
+    return [{"cluster": int(n) + 1, "cohesion": round(c, 6)} for n, c in zip(topic, cohesion)]
 
 
-def _telling_words(rows: DataFrame, min_postings: int = 3, min_ratio: float = 3.0) -> list[str]:
-    """The commonest words that are several times as frequent among unclassified postings."""
+def _telling(postings: DataFrame, min_postings: int = 3, min_ratio: float = 3.0) -> DataFrame:
+    """The terms, as ``value``, that are several times as frequent among unclassified postings."""
     flag = F.col("unclassified")
     tally = F.count_if(flag).alias("inside"), F.count_if(~flag).alias("outside")
-    inside, outside = rows.agg(*tally).first()
-    counts = rows.select(flag, F.explode("terms").alias("term")).groupBy("term").agg(*tally)
-    telling = counts.where(
-        (F.col("inside") >= min_postings)
-        & (F.col("inside") / max(inside, 1) >= min_ratio * F.col("outside") / max(outside, 1))
-    )
-    return [row.term for row in telling.orderBy(F.desc("inside"), "term").take(VOCABULARY_SIZE)]
+    inside, outside = (max(count, 1) for count in postings.agg(*tally).first())
+    counts = postings.select(flag, F.explode("terms").alias("value")).groupBy("value").agg(*tally)
+    is_commoner = F.col("inside") / inside >= min_ratio * F.col("outside") / outside
+    return counts.where(is_commoner & (F.col("inside") >= min_postings))

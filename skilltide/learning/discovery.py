@@ -18,7 +18,7 @@ from skilltide.functions.terms import Term
 from skilltide.functions.text import WORD_CHARACTERS
 from skilltide.operators.demand import count_skills
 from skilltide.operators.joins import with_group_totals
-from skilltide.operators.ranking import top_overall
+from skilltide.operators.ranking import ranked
 from skilltide.rules import SkillDictionary
 from skilltide.sources.scratch import materialize
 
@@ -28,13 +28,9 @@ _ANY_SKILL = "<skill>"
 
 
 def discover_terms(
-    tagged: DataFrame,
-    dictionary: SkillDictionary,
-    count: int = 50,
-    min_slots: int = 3,
-    min_score: float = 0.2,
+    tagged: DataFrame, dictionary: SkillDictionary, min_slots: int = 3, min_score: float = 0.2
 ) -> DataFrame:
-    """The ``count`` most skill-like unlisted words of tagged postings, best first.
+    """Every unlisted word of tagged postings that passes both thresholds, best first.
 
     ``score``, from 0 to 1, is the mean share of known skills in the slots that the word fills, and
     ``slots`` counts those mostly filled by skills: a town after "based in" has one, a tool many.
@@ -48,9 +44,8 @@ def discover_terms(
         & (F.col("score") >= min_score)
         & ~F.col("term").isin(list(spellings))
     )
-    leaders = materialize(top_overall(likely, [-F.col("score"), F.col("term")], count), "terms")
-    company = _company_kept(texts, [row.term for row in leaders.take(count)])
-    return leaders.join(company, "term").select(
+    terms = materialize(ranked(likely, [], [F.desc("score"), "term"]), "terms")
+    return terms.join(_company_kept(texts, terms), "term").select(
         "term",
         "score",
         "slots",
@@ -113,10 +108,10 @@ def _skill_likeness(texts: DataFrame) -> DataFrame:
     )
 
 
-def _company_kept(texts: DataFrame, terms: list[str], shown: int = 3) -> DataFrame:
-    """For each of a few terms, its ``postings`` and the skills it is most ``seen_with``."""
-    used = F.array_distinct(F.filter("tokens", lambda token: token.isin(terms)))
-    counts = count_skills(texts.select("skills", F.explode(used).alias("term")), "term")
+def _company_kept(texts: DataFrame, terms: DataFrame, shown: int = 3) -> DataFrame:
+    """For each of the terms, its ``postings`` and the skills it is most ``seen_with``."""
+    used = texts.select("skills", F.explode(F.array_distinct("tokens")).alias("term"))
+    counts = count_skills(used.join(terms, "term", "left_semi"), "term")
     skills = F.collect_list(F.when(F.isnotnull("skill"), F.struct(-F.col("n"), "skill")))
     return counts.groupBy("term").agg(
         F.max("n").alias("postings"),

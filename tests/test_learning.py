@@ -137,12 +137,42 @@ def test_clusters_keep_unknown_occupations_apart(spark, tmp_path):
 
     rows = learning.cluster_unclassified_postings(spark, folder).collect()
 
-    assert {tuple(row.top_terms): row.postings for row in rows} == {
-        ("biologist", "marine"): 6,
-        ("editor", "video"): 6,
-        ("piano", "tuner"): 6,
-        (): 2,
-    }
+    assert sorted((row.top_terms, row.top_titles[:1], row.postings) for row in rows) == [
+        ([], [], 1),
+        ([], ["senior"], 1),
+        (["biologist", "marine"], ["marine biologist"], 6),
+        (["editor", "video"], ["senior video editor"], 6),
+        (["piano", "tuner"], ["piano tuner"], 6),
+    ]
+
+
+def test_every_posting_with_a_word_is_clustered_however_many_words_there_are(spark, tmp_path):
+    titled = [(f"craft{number // 2}", None) for number in range(6_000)]
+    folder = dataset_of(tmp_path, [*titled, (None, "<p>tunes pianos</p>"), (None, None)])
+
+    rows = learning.cluster_unclassified_postings(spark, folder).collect()
+
+    assert [row.postings for row in rows if row.cluster == 0] == [1]
+    assert sum(row.postings for row in rows) == 6_002
+
+
+def test_the_rarest_of_many_labels_is_still_learned(spark, tmp_path):
+    numbers = [200, *range(200), *range(200), *range(101)]
+    folder = dataset_of(tmp_path, [(f"craft{n} trade{n}", "") for n in numbers], map(str, numbers))
+
+    rows = learning.learn_domain_classifier(spark, folder).collect()
+
+    assert len({row.predicted for row in rows if row.predicted == row.verdict}) == 201
+
+
+def test_every_word_that_passes_the_thresholds_is_proposed(spark, tmp_path):
+    unlisted = [f"tool{number}" for number in range(51)]
+    wording = "<li>Practice in {0} helps</li><li>You use {0} daily</li><li>We teach {0} too</li>"
+    folder = dataset_of(tmp_path, [("", wording.format(tool)) for tool in unlisted + ["Git"] * 60])
+
+    rows = learning.discover_skill_terms(spark, folder).collect()
+
+    assert sorted((row.position, row.term) for row in rows) == list(enumerate(sorted(unlisted), 1))
 
 
 def test_clusters_cover_every_unclassified_posting(spark, awkward_dir):
