@@ -19,22 +19,16 @@ from skilltide.operators.ranking import percentile, with_running_count
 SALARY_FIELDS = ("salary_min", "salary_max")
 JOB_TYPES_FIELD = "job_types"
 
-# Salaries are counted in bands, so a skill's histogram has at most ten thousand rows.
-_SALARY_BAND = 1_000
-_HIGHEST_CREDIBLE_SALARY = 10_000_000
-
 
 def stated_salary() -> Column:
-    """Aggregates sightings to the middle of their first credible yearly range, in whole thousands.
+    """Aggregates sightings to the exact middle of the first yearly range that they state.
 
-    The board sends zeros for a posting without one.
+    The board sends zeros for a posting without one. A reversed or unreadable range is none either.
     """
     low, high = (
         F.regexp_extract(name, r"\A[0-9]+\z", 0).try_cast("bigint") for name in SALARY_FIELDS
     )
-    is_credible = (low > 0) & (low <= high) & (high <= _HIGHEST_CREDIBLE_SALARY)
-    middle = F.floor((low + high) / 2 / _SALARY_BAND) * _SALARY_BAND
-    return _first_stated(F.when(is_credible, middle))
+    return _first_stated(F.when((low > 0) & (low <= high), low / 2 + high / 2))
 
 
 def salaries_by_skill(tagged: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from skilltide.rules import DOMAIN
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each skill pays: quartiles of the yearly salaries that remoteok postings state.
 
-    A posting's salary is the middle of the first credible range it names, in whole thousands.
+    A posting's salary is the exact middle of the first range that it names.
     """
     dataset = open_dataset(spark, data_dir)
     sightings = dataset.sightings_of(REMOTEOK, *offers.SALARY_FIELDS)

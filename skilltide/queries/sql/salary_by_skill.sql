@@ -5,9 +5,9 @@ WITH ranges AS (
     FROM bronze_remoteok
 ),
 salaries AS (
-    SELECT source, job_id, (low + high) // 2000 * 1000 AS salary
+    SELECT source, job_id, (low::HUGEINT + high) / 2 AS salary
     FROM ranges
-    WHERE low BETWEEN 1 AND high AND high <= 10000000
+    WHERE low BETWEEN 1 AND high
     QUALIFY row_number() OVER (
         PARTITION BY job_id ORDER BY ingestion_date, _bronze_ingested_at, salary
     ) = 1
