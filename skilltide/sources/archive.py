@@ -31,24 +31,28 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
 
     A file appears whole or not at all. A very long one continues under the same name in
     ``piece-<n>`` subfolders, so that no task has to write all of it. A name that Spark could not
-    read back is percent-encoded.
+    read back is percent-encoded. On storage that only Hadoop can reach, Spark's own writer makes
+    one folder per file, named after it, and modification times are not kept.
     """
     files = Files(archive.sparkSession, folder)
-    lines = archive.select(
-        _relative_path(lines_per_piece).alias("path"),
-        "line_no",
-        F.unix_seconds("modified_at").alias("modified"),
-        "line",
-    )
+    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
     root = files.uri(folder).replace("s3a://", "s3://", 1)
     if not _arrow_can_reach(root):
-        return _write_and_rename(lines, files, folder)
+        files.make_folder(folder)
+        return _write_folders(archive.withColumn("piece", piece), folder)
+    modified = F.unix_seconds("modified_at").alias("modified")
+    lines = archive.select(_relative_path(piece).alias("path"), "line_no", modified, "line")
     in_file_order = lines.repartition("path").sortWithinPartitions("path", "line_no")
     return in_file_order.mapInArrow(_file_writer(root), "path string").count()
 
 
-def _relative_path(lines_per_piece: int) -> Column:
-    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
+def name_in_folder(path: Column) -> Column:
+    """The archived name of a file that was restored as a folder; null for any other path."""
+    encoded = F.regexp_substr(path, F.lit(r"(?<=/name=x)\p{XDigit}+(?=/piece=-?\d+/[^/]+\z)"))
+    return F.unhex(encoded).cast("string")
+
+
+def _relative_path(piece: Column) -> Column:
     subfolder = F.when(piece > 0, F.format_string("piece-%d/", piece)).otherwise("")
     source, name = _escaped(F.col("source")), _escaped(F.col("file_name"))
     return F.format_string(
@@ -100,19 +104,16 @@ def _file_writer(root: str) -> Callable[[Batches], Batches]:
     return write_files
 
 
-def _write_and_rename(lines: DataFrame, files: Files, folder: str) -> int:
-    """The slower way, for storage that only Hadoop can reach: one rename for each new file."""
-    numbered = lines.withColumn("id", F.sha2("path", 256))
-    listing = numbered.groupBy("id", "path").agg(F.min("modified").alias("modified"))
-    with files.temporary_folder(f"{folder}/.restore") as drafts:
-        in_file_order = numbered.repartition("id").sortWithinPartitions("id", "line_no")
-        writer = in_file_order.select("id", "line").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("id").text(f"{drafts}/files", compression="none")
-        for file in listing.toLocalIterator():
-            draft, target = f"{drafts}/files/id={file.id}", f"{folder}/{file.path}"
-            if not files.exists(target):
-                (part,) = (name for name in files.names_in(draft) if name.startswith("part-"))
-                files.set_modified(f"{draft}/{part}", file.modified)
-                files.make_folder(target.rpartition("/")[0])
-                files.move(f"{draft}/{part}", target)
-    return listing.count()
+def _write_folders(archive: DataFrame, folder: str) -> int:
+    """Let Spark write a folder for each file that is not there yet."""
+    levels = ("source", DAY, "name", "piece")
+    lines = archive.withColumn("name", F.concat(F.lit("x"), F.hex("file_name")))
+    place = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
+    reader = archive.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
+    parents = F.slice(F.split("path", "/"), -len(levels) - 1, len(levels))
+    present = reader.load(folder).select(F.array_join(parents, "/").alias("place"))
+    missing = lines.withColumn("place", place).join(present, "place", "left_anti")
+    in_file_order = missing.repartition("place").sortWithinPartitions(*levels, "line_no")
+    writer = in_file_order.select(*levels, "line").write.option("maxRecordsPerFile", 0)
+    writer.mode("append").partitionBy(*levels).text(folder, compression="none")
+    return lines.select(*levels).distinct().count()

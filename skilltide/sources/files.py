@@ -56,10 +56,6 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def set_modified(self, path: str, unix_seconds: int) -> None:
-        """Set a file's modification time, on storage that allows it."""
-        self._system.setTimes(self._path(path), unix_seconds * 1000, -1)
-
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
         """Make a uniquely named folder, and remove that same folder when the block ends."""

@@ -11,7 +11,7 @@ from skilltide.feeds import FEEDS, Feed
 from skilltide.functions.dates import utc_day
 from skilltide.operators.normalize import DAY, across_feeds, normalize_lines
 from skilltide.operators.unpack import record_with_provenance, unpack_records
-from skilltide.sources.archive import restore_files
+from skilltide.sources.archive import name_in_folder, restore_files
 from skilltide.sources.bronze import SOURCE_FILE
 from skilltide.sources.constants import no_rows
 from skilltide.sources.files import FILES_OF_ANY_AGE, Files
@@ -74,8 +74,9 @@ class LandingZone:
 
 
 def file_name(source_file: Column) -> Column:
-    """The last segment of a ``_source_file``, without the escapes of its URI or of restoring it."""
-    return _unescaped(_unescaped(F.substring_index(source_file, "/", -1)))
+    """The name under which a ``_source_file`` landed, without the escapes of URIs or restoring."""
+    last_segment = _unescaped(_unescaped(F.substring_index(source_file, "/", -1)))
+    return F.coalesce(name_in_folder(source_file), last_segment)
 
 
 def _with_origin(text: DataFrame, feed: Feed) -> DataFrame:

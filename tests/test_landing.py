@@ -106,11 +106,24 @@ def test_landing_again_replaces_its_own_days_only(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("by_arrow", [True, False], ids=["by Arrow", "by Hadoop"])
-def test_restored_files_have_their_lines_and_their_time(
-    spark, awkward_dir, tmp_path, monkeypatch, by_arrow
-):
-    monkeypatch.setattr("skilltide.sources.archive._arrow_can_reach", lambda root: by_arrow)
+@pytest.fixture(params=[True, False], ids=["by Arrow", "by Hadoop"])
+def either_storage(request, monkeypatch):
+    monkeypatch.setattr("skilltide.sources.archive._arrow_can_reach", lambda root: request.param)
+
+
+def test_restoring_twice_gives_every_line_once(spark, awkward_dir, tmp_path, either_storage):
+    archive = Dataset(spark, awkward_dir).table("landing_lines")
+    landing = LandingZone(spark, tmp_path)
+    landing.restore(archive.where("file_name = 'x'"))
+
+    landing.restore(archive)
+
+    read = landing.lines(REMOTEOK).select("ingestion_date", file_name(F.col(SOURCE_FILE)), "line")
+    own = archive.where("source = 'remoteok'").select("ingestion_date", "file_name", "line")
+    assert rows_of(read) == rows_of(own)
+
+
+def test_restored_files_have_their_lines_and_their_time(spark, awkward_dir, tmp_path):
     archive = Dataset(spark, awkward_dir).table("landing_lines")
     LandingZone(spark, tmp_path).restore(archive.where("source = 'remoteok'"))
 
@@ -126,7 +139,7 @@ def test_restored_files_have_their_lines_and_their_time(
     assert written == len(files)
 
 
-def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path):
+def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path, either_storage):
     lines = landed_file("remoteok", 1, "long.jsonl", list("abcde"))
     archive = Dataset(spark, write_dataset(tmp_path, landing_lines=lines)).table("landing_lines")
     landing = LandingZone(spark, tmp_path / "landing")
@@ -137,7 +150,7 @@ def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path):
     assert sorted(read.collect()) == [(line, day(1), "long.jsonl") for line in "abcde"]
 
 
-def test_any_archived_name_stays_in_the_landing_zone_and_is_read_back(spark, tmp_path):
+def test_any_name_stays_in_the_landing_zone_and_is_read_back(spark, tmp_path, either_storage):
     names = ["../../../out", "_x", ".x", "12:00", "plain.gz", "%41", "5%", "a b+c", "[a]*{b}?", "ü"]
     lines = [line for name in names for line in landed_file("remoteok", 1, name, [name])]
     archive = Dataset(spark, write_dataset(tmp_path, landing_lines=lines)).table("landing_lines")
