@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.feeds import ARBEITNOW, FEEDS, REMOTEOK, Feed
+from skilltide.functions.columns import constant, quoted
 from skilltide.functions.dates import utc_day
 from skilltide.functions.text import is_blank
 from skilltide.operators.dedup import days_seen, keyed
@@ -99,17 +100,17 @@ def rows_per_file(table: BronzeTable) -> DataFrame:
 
 def field_fill(table: BronzeTable) -> DataFrame:
     """For each field that a feed has sent: the rows with and without it, and its first day."""
-    rows = table.read()
-
-    def fill(field: str, column: str) -> Column:
-        filled = rows[f"`{column.replace('`', '``')}`"].isNotNull()
-        first_day = F.min(F.when(filled, F.col(DAY)))
-        return F.struct(F.lit(field), F.count_if(filled), F.count_if(~filled), first_day)
-
-    fields = F.array(*(fill(*names) for names in table.field_columns().items()))
-    shape = "array<struct<field string, filled_rows bigint, null_rows bigint, first_day date>>"
-    summary = rows.agg(fields.cast(shape).alias("fields"))
-    return summary.select(F.lit(table.feed.name).alias("source"), F.inline("fields"))
+    columns = table.field_columns()
+    values = F.expr(f"array({', '.join(map(quoted, columns.values()))})")
+    cells = table.read().select(DAY, F.posexplode(values).alias("place", "value"))
+    filled = F.isnotnull("value")
+    counts = cells.groupBy("place").agg(
+        F.count_if(filled).alias("filled_rows"),
+        F.count_if(~filled).alias("null_rows"),
+        F.min(F.when(filled, F.col(DAY))).alias("first_day"),
+    )
+    field = F.get(constant(list(columns), "array<string>"), "place").alias("field")
+    return counts.select(F.lit(table.feed.name).alias("source"), field, *counts.columns[1:])
 
 
 def inspect_rows(bronze: DataFrame, feed: Feed) -> DataFrame:

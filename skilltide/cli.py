@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.builtin_rules import default_rules
 from skilltide.dataset import SCHEMAS, Dataset
-from skilltide.feeds import FEEDS, feed_named
+from skilltide.feeds import FEEDS, Feed, feed_named
 from skilltide.plans.report import Report
 from skilltide.plans.warehouse import Warehouse
 from skilltide.queries import catalogue
@@ -64,19 +64,24 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> Counts:
     """Append the newly landed files to Bronze."""
-    feeds = FEEDS if options.feed is None else [feed_named(options.feed)]
-    return Warehouse(spark, options.warehouse).ingest(LandingZone(spark, options.landing), feeds)
+    warehouse = Warehouse(spark, options.warehouse)
+    try:
+        feeds = None if options.feed is None else [feed_named(options.feed, warehouse.feeds)]
+    except ValueError as unknown:
+        raise SystemExit(str(unknown)) from unknown
+    return _published(warehouse, warehouse.ingest(LandingZone(spark, options.landing), feeds))
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> Counts:
     """Rebuild Silver from all of Bronze."""
-    return Warehouse(spark, options.warehouse).rebuild_silver(_rules(spark, options))
+    warehouse = Warehouse(spark, options.warehouse)
+    return _published(warehouse, warehouse.rebuild_silver(_rules(spark, options)))
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> Counts:
     """Rebuild Gold from Silver."""
     warehouse = Warehouse(spark, options.warehouse)
-    return warehouse.gold.rebuild(warehouse.silver)
+    return _published(warehouse, warehouse.gold.rebuild(warehouse.silver))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Counts:
@@ -95,7 +100,25 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> Counts:
     """Apply changed rules to stored Silver, and bring Gold up to date."""
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.silver.backfill(_rules(spark, options))
-    return warehouse.gold.update(warehouse.silver)
+    return warehouse.update_gold()
+
+
+def _onboard(spark: SparkSession, options: argparse.Namespace) -> Counts:
+    """Add a job board by its field mapping, and take its landed files through all layers."""
+    landing = LandingZone(spark, options.landing)
+    return Warehouse(spark, options.warehouse).onboard(options.mapping, landing)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> Counts:
+    """Move the rows of faulty files to the quarantine, and repair Silver and Gold."""
+    files = spark.read.csv(options.files, "source string, _source_file string")
+    changes = Warehouse(spark, options.warehouse).withdraw(files)
+    return dict(changes.groupBy("change").count().collect())
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Enter all tables in the catalog, where later jobs keep them current."""
+    Warehouse(spark, options.warehouse).publish(options.prefix)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,6 +147,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(catalogue()[options.name](spark, options.data), options)
 
 
+def _published(warehouse: Warehouse, counts: Counts) -> Counts:
+    warehouse.republish()
+    return counts
+
+
 def _rules(spark: SparkSession, options: argparse.Namespace) -> Rulebook:
     if options.rules is not None:
         return Dataset(spark, options.rules).rules
@@ -148,7 +176,10 @@ def _parser() -> argparse.ArgumentParser:
         "--history": {"required": True, "help": "folder of a table bronze_<feed>.parquet per feed"},
         "--landing": {"required": True, "help": "folder of the landing zone"},
         "--warehouse": {"required": True, "help": "folder of the Bronze, Silver and Gold layers"},
-        "--feed": {"choices": [feed.name for feed in FEEDS], "help": "default: every feed"},
+        "--feed": {"help": "name of one feed; default: every feed"},
+        "--mapping": {"required": True, "type": Feed.from_json, "help": "a Feed as a JSON object"},
+        "--files": {"required": True, "help": "CSV file with a feed and a _source_file per line"},
+        "--prefix": {"default": "", "help": "put before the namespaces bronze, silver and gold"},
         "--rules": {"help": "folder of rule tables; default: the last used, or the built-in"},
         "--site": {"required": True, "help": "folder that the dashboard loads its data from"},
         "--data": {"required": True, "help": "a warehouse, or a folder of input tables"},
@@ -166,6 +197,9 @@ def _parser() -> argparse.ArgumentParser:
         "refresh": (_refresh, ["--landing", "--warehouse", "--rules"]),
         "update": (_update, ["--landing", "--warehouse", "--rules"]),
         "backfill": (_backfill, ["--warehouse", "--rules"]),
+        "onboard": (_onboard, ["--mapping", "--landing", "--warehouse"]),
+        "withdraw": (_withdraw, ["--files", "--warehouse"]),
+        "publish": (_publish, ["--warehouse", "--prefix"]),
         "report": (_report, ["--warehouse", "--site"]),
         "track": (_track, ["tracker", "--warehouse", "--rules", "--output"]),
         "sql": (_sql, ["statement", "--warehouse", "--output"]),

@@ -5,15 +5,18 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skilltide.concurrency import concurrently
 from skilltide.feeds import FEEDS, Feed
 from skilltide.operators.dedup import RECURRENCE, content_through, deduplicate
+from skilltide.operators.demand import attach_category, label_counts, label_sizes
 from skilltide.operators.enrich import enrich, label, with_matching_text
 from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, KEY, across_feeds, normalize
 from skilltide.plans.warehouse import Warehouse
 from skilltide.rules import TAXONOMIES, Rulebook, SkillDictionary, load_taxonomies
 from skilltide.sources.bronze import mapped_schema
+from skilltide.sources.scratch import new_folder
 from skilltide.sources.tables import stream_parquet
 
 _SKILL_RULES = (
@@ -96,6 +99,10 @@ class Dataset:
         )
         return Rulebook(skills, **taxonomies)
 
+    def skill_categories(self) -> DataFrame:
+        """``(skill, category)`` of every rule of the dictionary."""
+        return self.table("skill_rules").select("skill", "category")
+
     def sightings(self) -> DataFrame:
         """Every Bronze row of every feed, in the common schema."""
         return across_feeds(self.sightings_of)
@@ -122,19 +129,50 @@ class Dataset:
         labelled = label(self.postings(), self.rules.skills, self.rules.taxonomy(taxonomy))
         return labelled.drop("decided_by")
 
+    def label_counts(self, *taxonomies: str) -> DataFrame:
+        """``taxonomy, label, skill, n`` for the named taxonomies; a null skill counts postings."""
+        return label_counts(self.labelled_postings(*taxonomies))
+
+    def categorized_counts(self, *taxonomies: str) -> DataFrame:
+        """:meth:`label_counts` with each skill's ``category``."""
+        counts = label_counts(self.labelled_postings(*taxonomies))
+        return attach_category(counts, self.skills.to_table(self.spark))
+
+    def label_sizes(self, taxonomy: str) -> DataFrame:
+        """The rows of :meth:`label_counts` that count postings."""
+        return label_sizes(self.labels(taxonomy))
+
 
 class WarehouseDataset(Dataset):
-    """A warehouse as input: postings, skills, labels and rules are read from Silver, not derived.
+    """A warehouse as input: postings and rules are read from Silver, and counts from Gold.
 
-    Tables that a warehouse does not keep, such as reviews, are looked for beside its layers.
+    Only if Gold lags behind are the counts taken from Silver. Tables that a warehouse does not
+    keep, such as reviews, are looked for beside its layers.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, warehouse.folder)
-        self._warehouse = warehouse
+        self.warehouse = warehouse
+
+    @cached_property
+    def has_gold(self) -> bool:
+        """Whether Gold is as current as Silver."""
+        return self.warehouse.gold.reflects(self.warehouse.silver)
+
+    def bronze_path(self, feed: Feed) -> str:
+        """A copy in scratch space, so that a job can be tried without touching the warehouse."""
+        path = new_folder(self.spark, "bronze")
+        self.warehouse.bronze(feed).read().write.parquet(path)
+        return path
+
+    def skill_categories(self) -> DataFrame:
+        return self.warehouse.silver.skill_dictionary()
+
+    def sightings(self) -> DataFrame:
+        return self.warehouse.sightings()
 
     def bronze(self, feed: Feed, *more_fields: str) -> DataFrame:
-        return self._warehouse.bronze(feed).read_mapped(*more_fields)
+        return self.warehouse.bronze(feed).read_mapped(*more_fields)
 
     @cached_property
     def skills(self) -> SkillDictionary:
@@ -142,10 +180,10 @@ class WarehouseDataset(Dataset):
 
     @cached_property
     def rules(self) -> Rulebook:
-        return self._warehouse.silver.rules
+        return self.warehouse.silver.rules
 
     def postings(self, through: str = CONTENT[-1]) -> DataFrame:
-        stored = self._warehouse.silver.cleaned_postings()
+        stored = self.warehouse.silver.cleaned_postings()
         return stored.select(*KEY, *content_through(through), *RECURRENCE)
 
     def tagged_postings(self) -> DataFrame:
@@ -153,8 +191,22 @@ class WarehouseDataset(Dataset):
 
     def labelled_postings(self, *taxonomies: str) -> DataFrame:
         unwanted = set(TAXONOMIES) - set(taxonomies or TAXONOMIES)
-        return with_matching_text(self._warehouse.silver.postings_with_skills()).drop(*unwanted)
+        return with_matching_text(self.warehouse.silver.postings_with_skills()).drop(*unwanted)
 
     def labels(self, taxonomy: str) -> DataFrame:
-        stored = self._warehouse.silver.cleaned_postings()
+        stored = self.warehouse.silver.cleaned_postings()
         return stored.select(*KEY, *CONTENT, *RECURRENCE, taxonomy)
+
+    def label_counts(self, *taxonomies: str) -> DataFrame:
+        return self.categorized_counts(*taxonomies).drop("category")
+
+    def categorized_counts(self, *taxonomies: str) -> DataFrame:
+        if not self.has_gold:
+            return super().categorized_counts(*taxonomies)
+        stored = self.warehouse.gold.read().drop("gold_table")
+        return stored.where(F.col("taxonomy").isin(*(taxonomies or TAXONOMIES)))
+
+    def label_sizes(self, taxonomy: str) -> DataFrame:
+        if not self.has_gold:
+            return super().label_sizes(taxonomy)
+        return self.label_counts(taxonomy).where("skill IS NULL")

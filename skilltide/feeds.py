@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import re
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 
 @dataclass(frozen=True)
@@ -17,22 +20,39 @@ class Paging:
 class Feed:
     """A job board, described by the record field that holds each part of a posting.
 
-    ``urls`` is in order of preference. ``remote`` is ``None`` for a board that lists only remote
-    work, and ``paging`` is ``None`` for one that answers with a single array.
+    A part without a field is null. ``urls`` is in order of preference. ``always_remote`` marks a
+    board that lists only remote work, and ``paging`` is ``None`` for one that answers with a
+    single array.
     """
 
     name: str
     key: str
-    title: str
-    company: str
-    urls: tuple[str, ...]
-    posted_at: str
+    title: str | None = None
+    company: str | None = None
+    location: str | None = None
+    urls: tuple[str, ...] = ()
+    description: str | None = None
+    tags: str | None = None
     remote: str | None = None
-    location: str = "location"
-    description: str = "description"
-    tags: str = "tags"
+    posted_at: str | None = None
+    always_remote: bool = False
     paging: Paging | None = None
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch("[a-z][a-z0-9_]*", self.name):
+            raise ValueError(f"{self.name!r} is not fit to name a feed's folders and tables")
+
+    def to_json(self) -> str:
+        """The name and mapping as a JSON object."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Feed:
+        """The inverse of :meth:`to_json`; parts without a field may be left out."""
+        parts = json.loads(text)
+        paging = parts.get("paging") and Paging(**parts["paging"])
+        return cls(**parts | {"urls": tuple(parts.get("urls", ())), "paging": paging})
+
     @property
     def fields(self) -> tuple[str, ...]:
         """Every record field that the common schema is built from."""
@@ -46,26 +66,33 @@ REMOTEOK = Feed(
     key="id",
     title="position",
     company="company",
+    location="location",
     urls=("apply_url", "url"),
+    description="description",
+    tags="tags",
     posted_at="epoch",
+    always_remote=True,
 )
 ARBEITNOW = Feed(
     name="arbeitnow",
     key="slug",
     title="title",
     company="company_name",
+    location="location",
     urls=("url",),
-    posted_at="created_at",
+    description="description",
+    tags="tags",
     remote="remote",
+    posted_at="created_at",
     paging=Paging(records_field="data", max_pages=50),
 )
 FEEDS = (REMOTEOK, ARBEITNOW)
 
 
-def feed_named(name: str) -> Feed:
+def feed_named(name: str, feeds: Sequence[Feed] = FEEDS) -> Feed:
     """Look a feed up by its exact name; an unknown name is an error."""
-    for feed in FEEDS:
+    for feed in feeds:
         if feed.name == name:
             return feed
-    known = ", ".join(feed.name for feed in FEEDS)
+    known = ", ".join(feed.name for feed in feeds)
     raise ValueError(f"unknown feed {name!r}; known feeds are {known}")

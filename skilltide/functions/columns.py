@@ -20,6 +20,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
+def quoted(name: str) -> str:
+    """Any name as a SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if any condition is; false for none at all."""
     conditions = list(conditions)

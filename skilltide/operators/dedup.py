@@ -21,6 +21,21 @@ def sighting_order(content: tuple[str, ...] = CONTENT) -> Column:
     return F.struct(DAY, INGESTED_AT, *content)
 
 
+def time_of(sighting: str) -> Column:
+    """The day and ingest time of a column that :func:`sighting_order` made."""
+    return F.struct(f"{sighting}.{DAY}", f"{sighting}.{INGESTED_AT}")
+
+
+def content_of(sighting: str) -> Column:
+    """The content of a column that :func:`sighting_order` made."""
+    return F.col(sighting).dropFields(DAY, INGESTED_AT)
+
+
+def content_digest(content: Column) -> Column:
+    """The SHA-256 of a struct of content columns, which stands in for it in narrow rows."""
+    return F.unhex(F.sha2(F.to_json(content, {"timeZone": "UTC"}), 256))
+
+
 def collapse(sightings: DataFrame, content: tuple[str, ...] = CONTENT, **more: Column) -> DataFrame:
     """Per posting, its ``earliest`` sighting and the set of ``days`` on which it was seen.
 

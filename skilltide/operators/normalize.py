@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.feeds import FEEDS, Feed
-from skilltide.functions.columns import built_once, with_costly_column
+from skilltide.functions.columns import built_once, quoted, with_costly_column
 from skilltide.functions.dates import epoch_to_timestamp
 from skilltide.functions.json_text import json_array, json_fields
 
@@ -23,17 +23,21 @@ IS_OBJECT = "_is_object"
 @built_once
 def common_columns(feed: Feed) -> list[Column]:
     """The key and content columns, as expressions over a feed's raw text fields."""
+
+    def field(name: str | None) -> Column:
+        return F.lit(None).cast("string") if name is None else F.col(quoted(name))
+
     columns = {
         "source": F.lit(feed.name),
-        "job_id": F.col(feed.key),
-        "title": F.col(feed.title),
-        "company": F.col(feed.company),
-        "location": F.col(feed.location),
-        "url": F.coalesce(*feed.urls),
-        "description": F.col(feed.description),
-        "tags": json_array(F.col(feed.tags)),
-        "remote": F.lit(True) if feed.remote is None else F.col(feed.remote) == "true",
-        "posted_at": epoch_to_timestamp(F.col(feed.posted_at)),
+        "job_id": field(feed.key),
+        "title": field(feed.title),
+        "company": field(feed.company),
+        "location": field(feed.location),
+        "url": F.coalesce(*map(field, feed.urls or [None])),
+        "description": field(feed.description),
+        "tags": json_array(field(feed.tags)),
+        "remote": F.lit(True) if feed.always_remote else field(feed.remote) == "true",
+        "posted_at": epoch_to_timestamp(field(feed.posted_at)),
     }
     return [column.alias(name) for name, column in columns.items()]
 

@@ -17,7 +17,6 @@ from skilltide.operators.demand import (
 from skilltide.operators.normalize import stack
 from skilltide.plans.silver import Silver
 from skilltide.rules import TAXONOMIES
-from skilltide.sources.files import Files
 from skilltide.sources.tables import Table, Versions, replace_all
 
 log = logging.getLogger(__name__)
@@ -50,12 +49,17 @@ class Gold:
             name: Table(spark, f"{folder}/skill_demand_by_{name}") for name in TAXONOMIES
         }
         self._counts = Versions(spark, f"{folder}/counts")
+        self._published = Versions(spark, f"{folder}/published")
 
     @property
     def tables(self) -> list[Table]:
         """The four published tables; in each, the count is the last column."""
         return [*self._summaries.values(), *self._demand.values()]
 
+    def reflects(self, silver: Silver) -> bool:
+        """Whether the tables were written to their end from Silver as it stands."""
+        return self._published.latest() == silver.revision and all(t.exists for t in self.tables)
+
     def read(self) -> DataFrame:
         """The stored tables, stacked as ``gold_table, taxonomy, label, skill, category, n``."""
         no_skill = "CAST(NULL AS string) AS skill", "CAST(NULL AS string) AS category"
@@ -90,19 +94,6 @@ class Gold:
             return self.rebuild(silver)
         return self._publish(self._keep(apply_changes(self._counts.read(counted), changes), silver))
 
-    def register(self, database: str) -> None:
-        """Enter the four tables in a database of the session's catalog, for SQL clients and BI.
-
-        They stay where they are, so dropping them from the catalog deletes nothing.
-        """
-        for table in self.tables:
-            name = f"{database}.{table.name}"
-            if self.spark.catalog.tableExists(name):
-                self.spark.catalog.refreshTable(name)
-            else:
-                path = Files(self.spark, table.path).absolute(table.path)
-                self.spark.catalog.createTable(name, path, "parquet", table.read().schema)
-
     def _keep(self, counts: DataFrame, silver: Silver) -> DataFrame:
         categorized = attach_category(counts, silver.skill_dictionary())
         return self._counts.write(silver.revision, categorized)
@@ -111,5 +102,6 @@ class Gold:
         rows = {table: summary_table(counts, name) for name, table in self._summaries.items()}
         rows |= {table: demand_table(counts, name) for name, table in self._demand.items()}
         row_counts = replace_all(rows)
+        self._published.mark(self._counts.latest())
         log.info("gold published: %s", row_counts)
         return row_counts

@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.analytics import dashboard
 from skilltide.plans.warehouse import Warehouse
+from skilltide.rules import DOMAIN
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,21 @@ class Report:
         skill_count = self.warehouse.silver.skill_dictionary().count()
         return dashboard.headline(self.warehouse.gold.read(), skill_count)
 
+    def answers(self) -> DataFrame:
+        """All that the dashboard asks, stacked as ``result_set, label, skill, n``.
+
+        Labels and skills come from the four Gold tables alone, and two row counts from Silver.
+        """
+        gold, silver = self.warehouse.gold.read(), self.warehouse.silver
+        top_five = dashboard.top_skills(gold.where(F.col("taxonomy") == DOMAIN), 5)
+        parts = [
+            dashboard.displayed(gold).selectExpr("gold_table AS result_set", "label", "skill", "n"),
+            top_five.selectExpr("'top_five'", "label", "skill", "mention_count"),
+            silver.cleaned_postings().selectExpr("'total_postings'", "NULL", "NULL", "count(*)"),
+            silver.skill_dictionary().selectExpr("'skill_count'", "NULL", "NULL", "count(*)"),
+        ]
+        return reduce(DataFrame.union, parts)
+
     def publish(self, folder: str) -> None:
         """Replace ``panels`` and ``headline`` under ``folder``, each with one JSON Lines file.
 

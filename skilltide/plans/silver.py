@@ -1,12 +1,15 @@
 """Silver: one cleaned and labelled row per posting, its skill facts, and the dictionary.
 
-The layer can be rebuilt from all of Bronze, or kept up to date at the cost of what changed: by
-merging new sightings, or by adopting new rules. Each of these makes a numbered revision.
+The tables are plain Parquet, partitioned by the week in which a posting was first seen. The layer
+can be rebuilt from all of Bronze, or kept up to date by merging new sightings, restating postings
+or adopting new rules. Each of these makes a numbered revision and rewrites only the weeks in which
+a posting changed.
 """
 
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,23 +17,25 @@ from pyspark.sql import functions as F
 
 from skilltide.concurrency import concurrently
 from skilltide.functions.columns import constant
-from skilltide.operators.dedup import RECURRENCE, collapse, posting_columns
+from skilltide.functions.dates import week_start
+from skilltide.operators.dedup import RECURRENCE, collapse, content_of, posting_columns, time_of
 from skilltide.operators.demand import skill_facts
 from skilltide.operators.enrich import enrich
 from skilltide.operators.joins import key_filter
-from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, KEY
-from skilltide.rules import TAXONOMIES, Rulebook, SkillDictionary
-from skilltide.sources.constants import constant_rows
-from skilltide.sources.scratch import staged
-from skilltide.sources.tables import REMOVED, KeyedTable, Versions, replace_all
+from skilltide.operators.normalize import CONTENT, DAY, KEY
+from skilltide.rules import TAXONOMIES, Rulebook
+from skilltide.sources.scratch import cached, staged
+from skilltide.sources.tables import Table, Versions, replace_all
 
 log = logging.getLogger(__name__)
 
 PROCESSED_AT = "_silver_processed_at"
+WEEK = "first_seen_week"
 POSTING_COLUMNS = (*KEY, *CONTENT, "description_clean", *RECURRENCE, *TAXONOMIES)
 
+_POSTINGS, _FACTS, _LEDGER = _WEEKLY = "cleaned_postings", "posting_skills", "ledger"
 _FINDINGS = (*TAXONOMIES, "skills")
-_LEDGER_COLUMNS = (*KEY, "since", "days", *_FINDINGS)
+_LEDGER_COLUMNS = (*KEY, "since", "days", *_FINDINGS, WEEK)
 _NEW_TEXT = ("inserted", "replaced")
 
 
@@ -38,25 +43,25 @@ class Silver:
     """The Silver tables under one folder.
 
     Besides the three published tables it keeps a narrow ledger of each posting's days, skills and
-    labels. Most sightings only add a day to a known posting; a merge notes that in the ledger, and
-    neither reads nor rewrites the posting's text.
+    labels, which tells a merge what has changed without a look at any text.
 
-    A revision counts once its changes and rules are written, which is done last. A merge or
-    backfill that breaks off is therefore invisible to readers, and running it again finishes it.
+    A revision first writes its weeks under ``pending``, then its changes and rules, which makes it
+    count, and only then overwrites those weeks in the tables. One that breaks off is therefore
+    either invisible, or whole to this class and copied to its end by the next job.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._postings = KeyedTable(spark, f"{folder}/cleaned_postings", KEY)
-        self._facts = KeyedTable(spark, f"{folder}/posting_skills", KEY)
-        self._dictionary = KeyedTable(spark, f"{folder}/skill_dictionary", ["skill"])
-        self._ledger = KeyedTable(spark, f"{folder}/ledger", KEY)
+        self._tables = {name: Table(spark, f"{folder}/{name}", WEEK) for name in _WEEKLY}
+        self._pending = {name: Table(spark, f"{folder}/pending/{name}", WEEK) for name in _WEEKLY}
+        self._dictionary = Table(spark, f"{folder}/skill_dictionary")
         self._changes = Versions(spark, f"{folder}/changes")
+        self._published = Versions(spark, f"{folder}/published")
         self._rebuilds_begun = Versions(spark, f"{folder}/rebuilds")
 
     @property
     def revision(self) -> int:
-        """The number of the last finished rebuild, merge or backfill; 0 before the first."""
+        """The number of the last revision that counts; 0 before the first."""
         return self._changes.latest() or 0
 
     @property
@@ -67,28 +72,36 @@ class Silver:
 
     @property
     def rules(self) -> Rulebook:
-        """The rules of the last finished revision."""
+        """The rules of the last revision."""
         return Rulebook.from_json(self._changes.note(self.revision))
 
+    @property
+    def tables(self) -> list[Table]:
+        """The three published tables."""
+        return [self._tables[_POSTINGS], self._tables[_FACTS], self._dictionary]
+
     def cleaned_postings(self) -> DataFrame:
         """One row per posting: first-seen content, clean description, recurrence and labels."""
-        revision = self.revision
-        if revision == self._rebuilds_begun.latest():
-            return self._postings.read(revision)
-        return self._joined_to_ledger(revision).select(*POSTING_COLUMNS, PROCESSED_AT)
+        return self._read(_POSTINGS).drop(WEEK)
 
     def posting_skills(self) -> DataFrame:
         """One row per posting and skill found in it."""
-        return self._facts.read(self.revision)
+        return self._read(_FACTS).drop(WEEK)
 
     def skill_dictionary(self) -> DataFrame:
         """Each tracked skill with its category."""
-        return self._dictionary.read(self.revision)
+        if self._is_pending():
+            return self.rules.skills.to_table(self.spark)
+        return self._dictionary.read()
+
+    def findings(self) -> DataFrame:
+        """Each posting's key, labels and ``skills``, without its text."""
+        return self._read(_LEDGER).select(*KEY, *_FINDINGS)
 
     def postings_with_skills(self) -> DataFrame:
         """The postings, each with its list of ``skills``: the form that the reports take."""
         in_order = F.array_intersect(constant(self.rules.skills.names, "array<string>"), "skills")
-        postings = self._joined_to_ledger(self.revision)
+        postings = self.cleaned_postings().join(self.findings().drop(*TAXONOMIES), list(KEY))
         return postings.select(*POSTING_COLUMNS, in_order.alias("skills"))
 
     def changes_since(self, revision: int) -> DataFrame | None:
@@ -104,122 +117,163 @@ class Silver:
     def rebuild(self, sightings: DataFrame, rules: Rulebook) -> dict[str, int]:
         """Replace the tables from the whole history of sightings; returns their row counts."""
         number = self.revision + 1
-        collapsed = collapse(sightings).withColumn("since", _time_of("earliest"))
-        postings = enrich(_flattened(collapsed), rules.skills, rules.taxonomies)
-        with staged(postings.drop("matching_text"), "silver") as enriched:
+        collapsed = _flattened(collapse(sightings).withColumn("since", time_of("earliest")))
+        postings = enrich(_by_week(collapsed), rules.skills, rules.taxonomies)
+        with cached(postings.drop("matching_text")) as enriched:
             self._rebuilds_begun.mark(number)
-            counts = replace_all(
+            counts = replace_all({self._tables[_POSTINGS]: _stamped(enriched)})
+            counts |= replace_all(
                 {
-                    self._postings: _published(enriched),
-                    self._facts: skill_facts(enriched),
+                    self._tables[_FACTS]: skill_facts(enriched, keep=(*KEY, WEEK)),
                     self._dictionary: rules.skills.to_table(self.spark),
-                    self._ledger: enriched.select(*_LEDGER_COLUMNS),
+                    self._tables[_LEDGER]: enriched.select(*_LEDGER_COLUMNS),
                 }
             )
         self._changes.mark(number, note=rules.to_json())
-        del counts[self._ledger.name]
+        del counts[_LEDGER]
         log.info("silver rebuilt: %s", counts)
         return counts
 
     def merge(self, sightings: DataFrame) -> DataFrame:
         """Upsert more sightings, with the result of a rebuild, and return the changes made.
 
-        Sightings may be late, or merged before. Only new and replaced content is searched.
+        Sightings may be late, or merged before. Only new and replaced content is searched, and
+        stored text is read only from the weeks of the postings concerned.
         """
-        self._require_built()
-        rules = self.rules
+        self.finish()
         with staged(collapse(sightings), "increment") as arrived:
-            merged = _merged(self._with_stored_state(arrived), rules)
-            with staged(merged, "merge") as changed:
-                rewritten = changed.where(F.col("change").isin(*_NEW_TEXT))
-                return self._commit(changed, rewritten, rules)
+            with staged(self._stored_state(arrived), "stored-state") as known:
+                contested = known.where("arrived_since <= stored_since")
+                return self._apply(_merged(self._paired(arrived, known, contested)))
+
+    def restate(self, keys: DataFrame, history: DataFrame) -> DataFrame:
+        """Make some postings what a rebuild from ``history`` would, and return the changes made.
+
+        ``keys`` is a stored table with one row per posting. One without a sighting is deleted.
+        """
+        self.finish()
+        remaining = keys.join(collapse(key_filter(keys, KEY)(history)), list(KEY), "left")
+        with staged(remaining, "restated") as arrived:
+            with staged(self._stored_state(arrived), "stored-state") as known:
+                return self._apply(_restated(self._paired(arrived, known, known)))
 
     def backfill(self, rules: Rulebook) -> DataFrame:
         """Apply new rules to every stored posting, without Bronze, and return the changes made.
 
-        Texts are searched where they lie; only keys and findings are shuffled, and only postings
-        whose labels move are written again.
+        Texts are searched where they lie; only keys and findings are shuffled to find the changes.
         """
-        self._require_built()
-        revision = self.revision
-        postings = enrich(self._postings.read(revision), rules.skills, rules.taxonomies)
-        known = self._ledger.read(revision).withColumn("before", _findings()).drop(*_FINDINGS)
-        paired = postings.select(*KEY, *_FINDINGS).join(known, list(KEY))
+        self.finish()
+        postings = enrich(self.cleaned_postings(), rules.skills, rules.taxonomies)
+        known = self._read(_LEDGER).withColumns({"before": _findings(), "stored_week": F.col(WEEK)})
+        paired = postings.select(*KEY, *_FINDINGS).join(known.drop(*_FINDINGS), list(KEY))
         differing = paired.where(_findings() != F.col("before"))
         with staged(differing.withColumn("change", F.lit("retagged")), "backfill") as changed:
-            moved = F.struct(*TAXONOMIES) != F.col("before").dropFields("skills")
-            labels = changed.where(moved).select(*KEY, *TAXONOMIES)
-            affected = self._postings.read(revision, only=key_filter(labels, KEY))
-            relabelled = affected.drop(*TAXONOMIES).join(labels, list(KEY))
-            return self._commit(changed, relabelled, rules)
+            return self._commit(changed, self._read(_POSTINGS).limit(0), rules)
 
-    def _require_built(self) -> None:
+    def finish(self) -> None:
+        """Copy the last revision's weeks into the tables, unless that has been done."""
         if not self.is_built:
             raise RuntimeError("Silver cannot be amended before a rebuild has finished")
+        if not self._is_pending():
+            return
+        weeks = self._pending_weeks()
+        writes = [
+            partial(self._tables[name].replace_partitions, self._pending[name].read(), weeks)
+            for name in _WEEKLY
+        ]
+        writes.append(partial(self._dictionary.replace, self.skill_dictionary()))
+        concurrently(self.spark, writes)
+        self._published.mark(self.revision)
+
+    def _is_pending(self) -> bool:
+        in_tables = (marks.latest() or 0 for marks in (self._published, self._rebuilds_begun))
+        return self.revision > max(in_tables)
+
+    def _pending_weeks(self) -> list[date]:
+        return _distinct(self._changes.read(self.revision), F.explode("weeks"))
 
-    def _joined_to_ledger(self, revision: int) -> DataFrame:
-        ledger = self._ledger.read(revision).select(*KEY, *posting_columns(content=()), "skills")
-        return self._postings.read(revision).drop(*RECURRENCE).join(ledger, list(KEY))
+    def _read(self, name: str) -> DataFrame:
+        rows = self._tables[name].read()
+        if not self._is_pending():
+            return rows
+        settled = rows.where(~F.col(WEEK).isin(self._pending_weeks()))
+        return settled.unionByName(self._pending[name].read())
 
-    def _with_stored_state(self, arrived: DataFrame) -> DataFrame:
-        """Join arrived postings to their ledger rows, and to their content if they may oust it."""
-        revision = self.revision
-        known = self._ledger.read(revision, only=key_filter(arrived, KEY)).select(
+    def _stored_state(self, arrived: DataFrame) -> DataFrame:
+        """What the ledger has on those of the arrived postings that it knows."""
+        known = key_filter(arrived, KEY)(self._read(_LEDGER)).select(
             *KEY,
-            F.col("since").alias("stored_since"),
-            F.col("days").alias("stored_days"),
+            *(F.col(name).alias(f"stored_{name}") for name in ("since", "days")),
+            F.col(WEEK).alias("stored_week"),
             _findings().alias("before"),
         )
-        paired = arrived.join(known, list(KEY), "left")
-        contesting = paired.where(_time_of("earliest") <= F.col("stored_since"))
-        contested = self._postings.read(revision, only=key_filter(contesting, KEY))
-        contents = contested.select(*KEY, F.struct(*CONTENT).alias("stored_content"))
-        return paired.join(contents, list(KEY), "left")
-
-    def _commit(self, changed: DataFrame, rewritten: DataFrame, rules: Rulebook) -> DataFrame:
-        """Make a revision of the ``changed`` postings' findings and the ``rewritten`` rows."""
-        number = self.revision + 1
-        retagged = changed.where(~F.col("before.skills").eqNullSafe(F.sort_array("skills")))
-        facts = retagged.select(*KEY, F.explode_outer("skills").alias("skill"))
-        writes = [
-            partial(self._postings.amend, number, _published(rewritten)),
-            partial(self._facts.amend, number, facts.withColumn(REMOVED, F.isnull("skill"))),
-            partial(self._ledger.amend, number, changed.select(*_LEDGER_COLUMNS)),
-            partial(self._dictionary.amend, number, self._dictionary_edits(rules.skills)),
-        ]
-        concurrently(self.spark, writes)
-        changes = changed.select(*KEY, "change", "before", _findings().alias("after"))
-        return self._changes.write(number, changes, note=rules.to_json())
-
-    def _dictionary_edits(self, revised: SkillDictionary) -> DataFrame:
-        old, new = self.rules.skills.categories, revised.categories
-        edits = [
-            {"skill": skill, "category": new.get(skill), REMOVED: skill not in new}
-            for skill in old | new
-            if old.get(skill) != new.get(skill)
-        ]
-        return constant_rows(self.spark, edits, f"skill string, category string, {REMOVED} boolean")
+        return known.join(arrived.select(*KEY, time_of("earliest").alias("arrived_since")), [*KEY])
 
+    def _paired(self, arrived: DataFrame, known: DataFrame, contested: DataFrame) -> DataFrame:
+        """Arrived postings with their stored state and, if contested, their stored content."""
+        in_their_weeks = F.col(WEEK).isin(_distinct(contested, F.col("stored_week")))
+        stored = key_filter(contested, KEY)(self._read(_POSTINGS).where(in_their_weeks))
+        contents = stored.select(*KEY, F.struct(*CONTENT).alias("stored_content"))
+        return arrived.join(known, list(KEY), "left").join(contents, list(KEY), "left")
 
-def _published(postings: DataFrame) -> DataFrame:
-    return postings.select(*POSTING_COLUMNS, F.now().alias(PROCESSED_AT))
+    def _apply(self, judged: DataFrame) -> DataFrame:
+        rules = self.rules
+        with staged(_searched(judged.where("change IS NOT NULL"), rules), "changed") as changed:
+            return self._commit(changed, _stamped(changed.where(_has_new_text())), rules)
+
+    def _commit(self, changed: DataFrame, new_texts: DataFrame, rules: Rulebook) -> DataFrame:
+        """Make a revision of the ``changed`` postings; ``new_texts`` has the new whole rows."""
+        own_weeks = F.array_distinct(F.array_compact(F.array("stored_week", WEEK))).alias("weeks")
+        is_touched = F.col(WEEK).isin(_distinct(changed.select(own_weeks), F.explode("weeks")))
+        survives = F.col("change") != "deleted"
+
+        others = self._read(_LEDGER).where(is_touched).join(changed, list(KEY), "left_anti")
+        ledger = _by_week(others.unionByName(changed.where(survives).select(*_LEDGER_COLUMNS)))
+        postings = _edited(self._read(_POSTINGS).where(is_touched), changed).unionByName(new_texts)
+
+        def store_findings() -> None:
+            stored = self._pending[_LEDGER].replace(ledger)
+            self._pending[_FACTS].replace(skill_facts(stored, keep=(*KEY, WEEK)))
+
+        store_postings = partial(self._pending[_POSTINGS].replace, _by_week(postings))
+        concurrently(self.spark, [store_postings, store_findings])
+        after = F.when(survives, _findings()).alias("after")
+        changes = changed.select(*KEY, "change", "before", after, own_weeks)
+        changes = self._changes.write(self.revision + 1, changes, note=rules.to_json())
+        self.finish()
+        return changes
+
+
+def _distinct(rows: DataFrame, week: Column) -> list[date]:
+    """The weeks that some rows name; the calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(week).distinct().collect())
+
+
+def _by_week(rows: DataFrame) -> DataFrame:
+    """Gather each week's rows, so that it gets a few large files; Spark splits a large week."""
+    return rows.hint("rebalance", WEEK)
+
+
+def _stamped(postings: DataFrame) -> DataFrame:
+    return postings.select(*POSTING_COLUMNS, F.now().alias(PROCESSED_AT), WEEK)
 
 
 def _findings() -> Column:
     return F.struct(*TAXONOMIES, F.sort_array("skills").alias("skills"))
 
 
-def _time_of(sighting: str) -> Column:
-    return F.struct(f"{sighting}.{DAY}", f"{sighting}.{INGESTED_AT}")
+def _has_new_text() -> Column:
+    return F.col("change").isin(*_NEW_TEXT)
 
 
 def _flattened(collapsed: DataFrame, *more: str) -> DataFrame:
-    return collapsed.select(*KEY, *posting_columns(), "since", "days", *more)
+    week = week_start(F.col(f"since.{DAY}")).alias(WEEK)
+    return collapsed.select(*KEY, *posting_columns(), "since", "days", week, *more)
 
 
-def _merged(paired: DataFrame, rules: Rulebook) -> DataFrame:
-    """The arrived postings that alter their stored state; content only for those with new text."""
-    since, content = _time_of("earliest"), F.col("earliest").dropFields(DAY, INGESTED_AT)
+def _merged(paired: DataFrame) -> DataFrame:
+    """The state and ``change`` of postings whose arrived sightings add to the stored ones."""
+    since, content = time_of("earliest"), content_of("earliest")
     stored_since, stored_content = F.col("stored_since"), F.col("stored_content")
     is_earlier = (since < stored_since) | ((since == stored_since) & (content < stored_content))
     days = F.coalesce(F.array_union("stored_days", "days"), "days")
@@ -231,13 +285,39 @@ def _merged(paired: DataFrame, rules: Rulebook) -> DataFrame:
         .when(is_earlier, "unchanged")
     )
     state = {"change": change, "days": days, "since": F.least(since, stored_since)}
-    altered = paired.withColumns(state).where("change IS NOT NULL")
+    return paired.withColumns(state)
+
+
+def _restated(paired: DataFrame) -> DataFrame:
+    """The state of postings whose arrived sightings are all there are, and their ``change``."""
+    since, is_stored = time_of("earliest"), F.isnotnull("stored_since")
+    other_days = F.sort_array("days") != F.sort_array("stored_days")
+    change = (
+        F.when(F.isnull("earliest"), F.when(is_stored, "deleted"))
+        .when(~is_stored, "inserted")
+        .when(content_of("earliest") != F.col("stored_content"), "replaced")
+        .when(F.size("days") < F.size("stored_days"), "shortened")
+        .when(other_days, "extended")
+        .when(since != F.col("stored_since"), "unchanged")
+    )
+    return paired.withColumns({"change": change, "since": since})
+
 
-    is_new_text = F.col("change").isin(*_NEW_TEXT)
-    texts = altered.withColumn("earliest", F.when(is_new_text, F.col("earliest")))
-    searched = enrich(_flattened(texts, "change", "before"), rules.skills, rules.taxonomies)
+def _searched(altered: DataFrame, rules: Rulebook) -> DataFrame:
+    """Give altered postings their findings. Content stays only with those that have new text."""
+    texts = altered.withColumn("earliest", F.when(_has_new_text(), F.col("earliest")))
+    flat = _flattened(texts, "change", "before", "stored_week")
     findings = {
-        name: F.when(is_new_text, F.col(name)).otherwise(F.col(f"before.{name}"))
+        name: F.when(_has_new_text(), F.col(name)).otherwise(F.col(f"before.{name}"))
         for name in _FINDINGS
     }
-    return searched.withColumns(findings).drop("matching_text")
+    return enrich(flat, rules.skills, rules.taxonomies).withColumns(findings).drop("matching_text")
+
+
+def _edited(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored postings that keep their text, with their recurrence and labels made current."""
+    values = F.struct(*posting_columns(content=()), *TAXONOMIES, F.now().alias(PROCESSED_AT), WEEK)
+    paired = stored.join(changed.select(*KEY, "change", values.alias("new")), list(KEY), "left")
+    kept = paired.where(F.isnull("change") | ~F.col("change").isin(*_NEW_TEXT, "deleted"))
+    edits = {name: F.coalesce(f"new.{name}", name) for name in paired.select("new.*").columns}
+    return kept.withColumns(edits).select(*stored.columns)

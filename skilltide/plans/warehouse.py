@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from skilltide.concurrency import concurrently
 from skilltide.feeds import FEEDS, Feed
-from skilltide.operators.normalize import across_feeds, stack
+from skilltide.operators.dedup import keyed
+from skilltide.operators.normalize import KEY, normalize, stack
+from skilltide.plans.catalog import Namespace
 from skilltide.plans.gold import Gold
 from skilltide.plans.silver import Silver
 from skilltide.rules import Rulebook
 from skilltide.sources.bronze import BronzeTable
 from skilltide.sources.landing import LandingZone
+from skilltide.sources.scratch import materialize
 from skilltide.sources.tables import Versions
 from skilltide.streaming.ingest import ingest, next_ingest_time
 
@@ -28,6 +31,14 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
         self.silver = Silver(spark, f"{self.folder}/silver")
         self.gold = Gold(spark, f"{self.folder}/gold")
+        self._onboarded = Versions(spark, f"{self.folder}/feeds")
+        self._catalog_prefixes = Versions(spark, f"{self.folder}/catalog/prefixes")
+
+    @property
+    def feeds(self) -> list[Feed]:
+        """The built-in feeds, and those that were onboarded."""
+        notes = map(self._onboarded.note, self._onboarded.numbers())
+        return [*FEEDS, *map(Feed.from_json, notes)]
 
     def bronze(self, feed: Feed) -> BronzeTable:
         """A feed's Bronze table."""
@@ -35,23 +46,25 @@ class Warehouse:
 
     def sightings(self) -> DataFrame:
         """The whole history of every feed, in the common schema."""
-        return across_feeds(lambda feed: self.bronze(feed).sightings())
+        return stack(self.bronze(feed).sightings() for feed in self.feeds)
 
     def stream_sightings(self) -> DataFrame:
         """The sightings of every feed as a stream, for jobs that run after each ingest."""
-        return across_feeds(lambda feed: self.bronze(feed).stream_sightings())
+        return stack(self.bronze(feed).stream_sightings() for feed in self.feeds)
 
-    def ingest(self, landing: LandingZone, feeds: Sequence[Feed] = FEEDS) -> dict[str, int]:
+    def ingest(self, landing: LandingZone, feeds: Sequence[Feed] | None = None) -> dict[str, int]:
         """Append the feeds' new files under one ingest time; returns the tables' row counts."""
-        tables = [self.bronze(feed) for feed in feeds]
+        tables = [self.bronze(feed) for feed in feeds or self.feeds]
         now = next_ingest_time(tables)
         runs = [partial(ingest, landing, table, now) for table in tables]
         return {table.name: rows for table, rows in zip(tables, concurrently(self.spark, runs))}
 
     def rebuild_silver(self, rules: Rulebook) -> dict[str, int]:
         """Replace Silver from all of Bronze; returns the three row counts."""
+        for feed in self.feeds:
+            self.bronze(feed).repair()
         counts = self.silver.rebuild(self.sightings(), rules)
-        self._note_silver_is_current()
+        self._note_silver_is_current(self.feeds)
         return counts
 
     def refresh(self, landing: LandingZone, rules: Rulebook) -> dict[str, int]:
@@ -63,6 +76,7 @@ class Warehouse:
         counts = self.ingest(landing)
         counts |= self.rebuild_silver(rules)
         counts |= self.gold.rebuild(self.silver)
+        self.republish()
         return counts
 
     def update(self, landing: LandingZone, rules: Rulebook) -> dict[str, int]:
@@ -76,16 +90,77 @@ class Warehouse:
         counts = self.ingest(landing)
         if rules != self.silver.rules:
             self.silver.backfill(rules)
-        merged = {feed: self._batches_in_silver(feed).latest() for feed in FEEDS}
-        if any(self.bronze(feed).last_batch != merged[feed] for feed in FEEDS):
-            new = across_feeds(lambda feed: self.bronze(feed).sightings_after(merged[feed]))
-            self.silver.merge(new)
-            self._note_silver_is_current()
-        return counts | self.gold.update(self.silver)
+        self._merge_new_batches(self.feeds)
+        return counts | self.update_gold()
+
+    def update_gold(self) -> dict[str, int]:
+        """Carry Silver's changes into Gold and the catalog; returns Gold's row counts."""
+        self.silver.finish()
+        counts = self.gold.update(self.silver)
+        self.republish()
+        return counts
+
+    def onboard(self, feed: Feed, landing: LandingZone) -> dict[str, int]:
+        """Add a job board, and take its landed files through all layers; others' files wait.
+
+        The warehouse remembers the mapping, so every later job includes the feed. Returns the row
+        counts of its Bronze table and of Gold. Running this again adds only new files.
+        """
+        known = {other.name: other for other in self.feeds}
+        if known.get(feed.name, feed) != feed:
+            raise ValueError(f"the feed {feed.name} is already known with another mapping")
+        if feed.name not in known:
+            self._onboarded.mark(len(known), feed.to_json())
+        counts = self.ingest(landing, [feed])
+        self._merge_new_batches([feed])
+        return counts | self.update_gold()
+
+    def withdraw(self, files: DataFrame) -> DataFrame:
+        """Undo the ingest of the files that ``(source, _source_file)`` rows name.
+
+        Their rows go to each feed's quarantine, and Silver and Gold become what they would be
+        without them. Returns the key and ``change`` of every posting that the files showed. After a
+        failure, run it again with the same files.
+        """
+        files = materialize(files.distinct(), "withdrawn-files")
+        withdrawn = stack(
+            normalize(self.bronze(feed).withdraw(files.where(files.source == feed.name)), feed)
+            for feed in self.feeds
+        )
+        keys = materialize(keyed(withdrawn).select(*KEY).distinct(), "affected")
+        changes = self.silver.restate(keys, self.sightings()).select(*KEY, "change")
+        self.update_gold()
+        return keys.join(changes, list(KEY), "left").fillna("unchanged", ["change"])
+
+    def publish(self, prefix: str = "") -> None:
+        """Enter all tables in the catalog, under ``<prefix>bronze``, ``silver`` and ``gold``.
+
+        From then on, every job that changes the warehouse keeps these entries current.
+        """
+        latest = self._catalog_prefixes.latest()
+        if latest is None or self._catalog_prefixes.note(latest) != prefix:
+            self._catalog_prefixes.mark((latest or 0) + 1, prefix)
+        self.republish()
+
+    def republish(self) -> None:
+        """Bring the catalog's entries up to date, if the warehouse has been published."""
+        latest = self._catalog_prefixes.latest()
+        if latest is None:
+            return
+        self.silver.finish()
+        prefix = self._catalog_prefixes.note(latest)
+        bronze, silver, gold = (
+            Namespace(self.spark, prefix + layer, f"{self.folder}/catalog/{layer}")
+            for layer in ("bronze", "silver", "gold")
+        )
+        entries = [partial(bronze.enter_bronze, self.bronze(feed)) for feed in self.feeds]
+        entries += [partial(silver.enter, table) for table in self.silver.tables]
+        entries += [partial(gold.enter, table) for table in self.gold.tables]
+        concurrently(self.spark, entries)
 
     def tables(self) -> dict[tuple[str, str], DataFrame]:
-        """The nine tables as they stand, by layer and name."""
-        bronze = [self.bronze(feed) for feed in FEEDS]
+        """The tables as they stand, by layer and name."""
+        bronze = [self.bronze(feed) for feed in self.feeds]
         return {
             **{("bronze", table.name): table.read() for table in bronze},
             ("silver", "cleaned_postings"): self.silver.cleaned_postings(),
@@ -103,9 +178,15 @@ class Warehouse:
         """``table_name, layer, row_count`` of each table, and Gold's summed ``count_total``."""
         return stack(_row_count(*place, rows) for place, rows in self.tables().items())
 
-    def _note_silver_is_current(self) -> None:
+    def _merge_new_batches(self, feeds: Sequence[Feed]) -> None:
+        merged = {feed: self._batches_in_silver(feed).latest() for feed in feeds}
+        if behind := [feed for feed in feeds if self.bronze(feed).last_batch != merged[feed]]:
+            self.silver.merge(stack(self.bronze(f).sightings_after(merged[f]) for f in behind))
+            self._note_silver_is_current(behind)
+
+    def _note_silver_is_current(self, feeds: Sequence[Feed]) -> None:
         # Noted after the fact: should the note be lost, merging those batches again is harmless.
-        for feed in FEEDS:
+        for feed in feeds:
             last_batch = self.bronze(feed).last_batch
             if last_batch is not None:
                 self._batches_in_silver(feed).mark(last_batch)

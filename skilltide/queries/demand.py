@@ -9,7 +9,7 @@ from skilltide.analytics import dashboard, market
 from skilltide.builtin_rules import seniority_levels
 from skilltide.dataset import Dataset, open_dataset
 from skilltide.operators.classify import classify
-from skilltide.operators.demand import LABEL, attach_category, label_counts, label_sizes
+from skilltide.operators.demand import LABEL
 from skilltide.operators.ranking import ranked
 from skilltide.plans.gold import demand_table, summary_table
 from skilltide.rules import BROAD_FIELD, DOMAIN
@@ -32,33 +32,33 @@ def top_skills_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per domain, the fallback included."""
-    return summary_table(_sizes(open_dataset(spark, data_dir), DOMAIN), DOMAIN)
+    return summary_table(open_dataset(spark, data_dir).label_sizes(DOMAIN), DOMAIN)
 
 
 def broad_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per broad field, technical ones and the fallback included."""
-    return summary_table(_sizes(open_dataset(spark, data_dir), BROAD_FIELD), BROAD_FIELD)
+    return summary_table(open_dataset(spark, data_dir).label_sizes(BROAD_FIELD), BROAD_FIELD)
 
 
 def skill_demand_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per domain and skill, with the skill's category."""
-    return demand_table(_categorized(open_dataset(spark, data_dir), DOMAIN), DOMAIN)
+    return demand_table(open_dataset(spark, data_dir).categorized_counts(DOMAIN), DOMAIN)
 
 
 def skill_demand_by_broad_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per broad field and skill, with the skill's category."""
-    return demand_table(_categorized(open_dataset(spark, data_dir), BROAD_FIELD), BROAD_FIELD)
+    return demand_table(open_dataset(spark, data_dir).categorized_counts(BROAD_FIELD), BROAD_FIELD)
 
 
 def serve_domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per domain as the dashboard shows them: without the fallback."""
-    sizes = _sizes(open_dataset(spark, data_dir), DOMAIN)
+    sizes = open_dataset(spark, data_dir).label_sizes(DOMAIN)
     return summary_table(dashboard.displayed(sizes), DOMAIN)
 
 
 def serve_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per broad field as the dashboard shows them: without the fallback."""
-    sizes = _sizes(open_dataset(spark, data_dir), BROAD_FIELD)
+    sizes = open_dataset(spark, data_dir).label_sizes(BROAD_FIELD)
     return summary_table(dashboard.displayed(sizes), BROAD_FIELD)
 
 
@@ -74,40 +74,41 @@ def serve_field_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full skill ranking of every displayed label, with each skill's share of its postings."""
-    return dashboard.ranked_skill_demand(_counts(open_dataset(spark, data_dir)))
+    return dashboard.ranked_skill_demand(open_dataset(spark, data_dir).label_counts())
 
 
 def domain_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains that have postings, in the dashboard's fixed order."""
-    return _named(dashboard.display_order(_sizes(open_dataset(spark, data_dir), DOMAIN)), DOMAIN)
+    sizes = open_dataset(spark, data_dir).label_sizes(DOMAIN)
+    return _named(dashboard.display_order(sizes), DOMAIN)
 
 
 def field_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broad fields that have postings, largest first, as the dashboard lists them."""
-    sizes = _sizes(open_dataset(spark, data_dir), BROAD_FIELD)
+    sizes = open_dataset(spark, data_dir).label_sizes(BROAD_FIELD)
     return _named(dashboard.display_order(sizes), BROAD_FIELD)
 
 
 def gold_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Gold row's place in its table: summaries by size, demand by label and then by size."""
-    return dashboard.reading_order(_counts(open_dataset(spark, data_dir)))
+    return dashboard.reading_order(open_dataset(spark, data_dir).label_counts())
 
 
 def panel_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of every chart, one per row, in drawing order: the shortest first."""
-    bars = dashboard.top_skills(_counts(open_dataset(spark, data_dir)))
+    bars = dashboard.top_skills(open_dataset(spark, data_dir).label_counts())
     return ranked(bars, LABEL, ["mention_count", "skill"])
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one row of totals at the top of the dashboard."""
     dataset = open_dataset(spark, data_dir)
-    return dashboard.headline(_sizes(dataset, BROAD_FIELD), len(dataset.skills))
+    return dashboard.headline(dataset.label_sizes(BROAD_FIELD), len(dataset.skills))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per label of both taxonomies, largest first, as a check on a Silver run."""
-    return dashboard.label_ranking(label_sizes(open_dataset(spark, data_dir).labelled_postings()))
+    return dashboard.label_ranking(open_dataset(spark, data_dir).label_counts())
 
 
 def residual_field_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,25 +171,13 @@ def skill_demand_by_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.skill_shares(classify(dataset.tagged_postings(), [levels]), levels.name)
 
 
-def _sizes(dataset: Dataset, taxonomy: str) -> DataFrame:
-    return label_sizes(dataset.labels(taxonomy))
-
-
-def _counts(dataset: Dataset, *taxonomies: str) -> DataFrame:
-    return label_counts(dataset.labelled_postings(*taxonomies))
-
-
-def _categorized(dataset: Dataset, taxonomy: str) -> DataFrame:
-    return attach_category(_counts(dataset, taxonomy), dataset.skills.to_table(dataset.spark))
-
-
 def _displayed_skills(dataset: Dataset, taxonomy: str) -> DataFrame:
-    demand = dashboard.displayed(_counts(dataset, taxonomy)).where(F.isnotnull("skill"))
+    demand = dashboard.displayed(dataset.label_counts(taxonomy)).where(F.isnotnull("skill"))
     return _named(demand, taxonomy).withColumnRenamed("n", "mention_count")
 
 
 def _top_skills(dataset: Dataset, taxonomy: str, count: int) -> DataFrame:
-    return _named(dashboard.top_skills(_counts(dataset, taxonomy), count), taxonomy)
+    return _named(dashboard.top_skills(dataset.label_counts(taxonomy), count), taxonomy)
 
 
 def _named(rows: DataFrame, taxonomy: str) -> DataFrame:

@@ -1,26 +1,38 @@
-"""Jobs that build or update the stored layers. Each returns what it reads back from them."""
+"""Jobs that build or update the stored layers. Each returns what it reads back from them.
+
+Given a warehouse, those that only build read its layers as they stand. Those that change layers
+work on a copy, so that no query alters its input.
+"""
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime, time, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilltide.dataset import Dataset, open_dataset
-from skilltide.feeds import FEEDS
+from skilltide.dataset import Dataset, WarehouseDataset, open_dataset
+from skilltide.feeds import FEEDS, Feed
+from skilltide.functions.columns import quoted
 from skilltide.functions.dates import utc_day
 from skilltide.operators.dedup import RECURRENCE
-from skilltide.operators.demand import attach_labels
-from skilltide.operators.normalize import INGESTED_AT, KEY
+from skilltide.operators.demand import LABEL, attach_labels, label_counts
+from skilltide.operators.normalize import INGESTED_AT, KEY, across_feeds, stack
 from skilltide.plans.report import Report
-from skilltide.plans.silver import POSTING_COLUMNS
+from skilltide.plans.silver import POSTING_COLUMNS, WEEK, Silver
 from skilltide.plans.warehouse import Warehouse
 from skilltide.rules import TAXONOMIES
+from skilltide.sources.bronze import CORRUPT, SOURCE_FILE
 from skilltide.sources.landing import LandingZone
 from skilltide.sources.scratch import materialize, new_folder
+from skilltide.sources.tables import Table, replace_all
+
+log = logging.getLogger(__name__)
 
 INCREMENT_DAYS = 7
+TRIALBOARD = Feed(name="trialboard", key="ref", title="headline")
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +40,20 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The skill facts and the dictionary are written beside them.
     """
-    warehouse = _with_silver(open_dataset(spark, data_dir))
-    return warehouse.silver.cleaned_postings().select(*POSTING_COLUMNS)
+    return _silver_of(open_dataset(spark, data_dir)).cleaned_postings().select(*POSTING_COLUMNS)
+
+
+def skill_dictionary(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replace ``table`` with every maintained skill and its category, mentioned or not."""
+    published = Table(spark, table or f"{new_folder(spark, 'silver')}/skill_dictionary")
+    rows = open_dataset(spark, data_dir).skill_categories()
+    log.info("dictionary published: %s", replace_all({published: rows}))
+    return published.read()
 
 
 def skills_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's stored skill facts joined to the stored labels of their postings."""
-    silver = _with_silver(open_dataset(spark, data_dir)).silver
+    silver = _silver_of(open_dataset(spark, data_dir))
     return attach_labels(silver.posting_skills(), silver.cleaned_postings())
 
 
@@ -43,12 +62,12 @@ def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``n`` counts postings; in the two summaries ``skill`` and ``category`` are null.
     """
-    return _with_gold(open_dataset(spark, data_dir)).gold.read().drop("taxonomy")
+    return _built(open_dataset(spark, data_dir)).gold.read().drop("taxonomy")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in all nine tables after a run, with the totals by which Gold adds up to Silver."""
-    return _with_gold(open_dataset(spark, data_dir)).row_counts()
+    return _built(open_dataset(spark, data_dir)).row_counts()
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,16 +76,25 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     All six domains appear, in a fixed order, then the fields by size. Bars run from shortest to
     longest.
     """
-    return Report.of(_with_gold(open_dataset(spark, data_dir))).panels()
+    return Report.of(_built(open_dataset(spark, data_dir))).panels()
+
+
+def serve_stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's six results and the top five skills, from a reader that rebuilds nothing.
+
+    The reader is given only the warehouse's location; it needs neither Bronze nor the rules.
+    """
+    location = data_dir
+    if not Warehouse(spark, location).silver.is_built:
+        location = _with_gold(Dataset(spark, data_dir)).folder
+    return Report.of(Warehouse(spark, location)).answers()
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the daily job in ``folder`` on the Bronze history and the landed files; return Gold."""
     dataset = open_dataset(spark, data_dir)
     warehouse = _with_history(dataset, folder)
-    landing = LandingZone(spark, f"{warehouse.folder}/landing")
-    landing.restore(dataset.table("landing_lines"))
-    warehouse.refresh(landing, dataset.rules)
+    warehouse.refresh(_landed(warehouse, dataset.table("landing_lines")), dataset.rules)
     return warehouse.gold.read().drop("taxonomy")
 
 
@@ -74,9 +102,7 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a built warehouse up to date from the newly landed files alone, and return Gold."""
     dataset = open_dataset(spark, data_dir)
     warehouse = _with_gold(dataset)
-    landing = LandingZone(spark, f"{warehouse.folder}/landing")
-    landing.restore(dataset.table("landing_lines"))
-    warehouse.update(landing, dataset.rules)
+    warehouse.update(_landed(warehouse, dataset.table("landing_lines")), dataset.rules)
     return warehouse.gold.read().drop("taxonomy")
 
 
@@ -101,16 +127,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = Warehouse(spark, new_folder(spark, "warehouse")).silver
     silver.rebuild(base, dataset.rules)
     changes = silver.merge(increment).select(*KEY, "change")
-    skills = silver.posting_skills().groupBy(*KEY).agg(F.collect_list("skill").alias("skills"))
-    merged = silver.cleaned_postings().join(skills, list(KEY), "left")
-    return merged.join(changes, list(KEY), "left").selectExpr(
-        *KEY,
-        "title",
-        *RECURRENCE,
-        *TAXONOMIES,
-        "coalesce(sort_array(skills), array()) AS skills",
-        "coalesce(change, 'unchanged') AS change",
-    )
+    merged = _outline(silver).join(changes, list(KEY), "left")
+    return merged.fillna("unchanged", ["change"])
 
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +163,94 @@ def skill_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_labels(facts, silver.cleaned_postings())
 
 
+def publish_catalog(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
+    """Publish all nine tables by name, run a day's update, and profile them from a new session.
+
+    The layers go to the namespaces ``<prefix>bronze``, ``silver`` and ``gold``. Without a prefix,
+    a fresh one keeps the run apart from any other.
+    """
+    dataset = open_dataset(spark, data_dir)
+    prefix = f"run_{uuid4().hex}_" if prefix is None else prefix
+    warehouse = _with_gold(dataset)
+    warehouse.publish(prefix)
+    warehouse.update(_landed(warehouse, dataset.table("landing_lines")), dataset.rules)
+    names = {
+        "bronze": [f"{feed.name}_postings" for feed in warehouse.feeds],
+        "silver": [table.name for table in warehouse.silver.tables],
+        "gold": [table.name for table in warehouse.gold.tables],
+    }
+    reader = spark.newSession()
+    return stack(
+        _column_fill(reader.table(f"{prefix}{layer}.{name}"), layer, name)
+        for layer in names
+        for name in names[layer]
+    )
+
+
+def onboard_feed(spark: SparkSession, data_dir: str, feed: Feed = TRIALBOARD) -> DataFrame:
+    """Add a job board to a built warehouse by its mapping alone, and return Gold.
+
+    ``feed_n`` is the new feed's part of each count.
+    """
+    dataset = open_dataset(spark, data_dir)
+    is_own = F.col("source") == feed.name
+    warehouse = _with_gold(dataset)
+    warehouse.onboard(feed, _landed(warehouse, dataset.table("landing_lines")))
+    own = label_counts(warehouse.silver.findings().where(is_own)).withColumnRenamed("n", "feed_n")
+    gold = warehouse.gold.read()
+    same_row = [gold[name].eqNullSafe(own[name]) for name in (*LABEL, "skill")]
+    columns = (gold[name] for name in gold.drop("taxonomy").columns)
+    return gold.join(own, same_row, "left").select(*columns, "feed_n").fillna(0, ["feed_n"])
+
+
+def withdraw_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw every file that has an unreadable line, and show what became of its postings.
+
+    A posting is deleted, replaced by a later sighting, shortened by a day or more, or unchanged.
+    """
+    dataset = open_dataset(spark, data_dir)
+    warehouse = _with_gold(dataset)
+
+    def faulty_files(feed: Feed) -> DataFrame:
+        unreadable = dataset.bronze(feed).where(F.isnotnull(CORRUPT))
+        return unreadable.select(F.lit(feed.name).alias("source"), SOURCE_FILE)
+
+    changes = warehouse.withdraw(across_feeds(faulty_files))
+    return changes.join(_outline(warehouse.silver), list(KEY), "left")
+
+
+def _outline(silver: Silver) -> DataFrame:
+    """Each stored posting's title, recurrence and labels, and its stored facts as ``skills``."""
+    skills = silver.posting_skills().groupBy(*KEY).agg(F.collect_list("skill").alias("skills"))
+    postings = silver.cleaned_postings().join(skills, list(KEY), "left")
+    listed = "coalesce(sort_array(skills), array()) AS skills"
+    return postings.selectExpr(*KEY, "title", *RECURRENCE, *TAXONOMIES, listed)
+
+
+def _column_fill(rows: DataFrame, layer: str, name: str) -> DataFrame:
+    columns = [column for column in rows.columns if (layer, column) != ("silver", WEEK)]
+    fill = (F.struct(F.lit(column), F.count("*"), F.count(quoted(column))) for column in columns)
+    shape = "array<struct<column_name string, row_count bigint, filled_rows bigint>>"
+    summary = rows.agg(F.array(*fill).cast(shape).alias("columns"))
+    return summary.selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "inline(columns)")
+
+
+def _landed(warehouse: Warehouse, archive: DataFrame) -> LandingZone:
+    landing = LandingZone(warehouse.spark, f"{warehouse.folder}/landing")
+    landing.restore(archive)
+    return landing
+
+
+def _silver_of(dataset: Dataset) -> Silver:
+    is_stored = isinstance(dataset, WarehouseDataset)
+    return (dataset.warehouse if is_stored else _with_silver(dataset)).silver
+
+
+def _built(dataset: Dataset) -> Warehouse:
+    is_stored = isinstance(dataset, WarehouseDataset) and dataset.has_gold
+    return dataset.warehouse if is_stored else _with_gold(dataset)
+
+
 def _with_history(dataset: Dataset, folder: str | None = None) -> Warehouse:
     warehouse = Warehouse(dataset.spark, folder or new_folder(dataset.spark, "warehouse"))
     for feed in FEEDS:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from skilltide.feeds import Feed
-from skilltide.functions.columns import constant, with_costly_column
+from skilltide.functions.columns import quoted, with_costly_column
 from skilltide.functions.json_text import json_fields, json_keys
 from skilltide.functions.text import is_blank
 from skilltide.operators.normalize import DAY, INGESTED_AT, normalize, stack
@@ -19,14 +20,13 @@ from skilltide.sources.constants import no_rows
 from skilltide.sources.files import Files
 from skilltide.sources.tables import Versions, stream_parquet
 
-log = logging.getLogger(__name__)
-
 CORRUPT = "_corrupt_record"
-OVERFLOW = "_overflow_record"
 SOURCE_FILE = "_source_file"
 PROVENANCE = ("_source", "_ingested_at")
-MAX_FIELDS = 5_000
+MAX_FIELDS = 100_000
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+_MICROSECOND = timedelta(microseconds=1)
 _LINEAGE = StructType(
     [
         StructField(CORRUPT, StringType()),
@@ -35,7 +35,7 @@ _LINEAGE = StructType(
         StructField(SOURCE_FILE, StringType()),
     ]
 )
-_RESERVED = (*_LINEAGE.names, OVERFLOW, "_version", "_metadata")
+_RESERVED = (*_LINEAGE.names, "_version", "_metadata")
 
 
 def mapped_schema(feed: Feed, *more_fields: str) -> StructType:
@@ -44,14 +44,23 @@ def mapped_schema(feed: Feed, *more_fields: str) -> StructType:
     return StructType([*fields, *_LINEAGE])
 
 
+class _Summary(NamedTuple):
+    """What each batch notes of the table up to it, so that no run has to scan earlier rows."""
+
+    rows: int
+    last_ingest: int | None
+    columns: dict[str, str]
+
+    def plus(self, later: _Summary) -> _Summary:
+        times = (part.last_ingest for part in (self, later) if part.rows)
+        return _Summary(self.rows + later.rows, max(times, default=None), later.columns)
+
+
 class BronzeTable:
     """A feed's raw history, stored as one folder per ingested batch.
 
     The table widens as the feed adds fields. Each batch is written with all columns known so far,
     so the newest batch's schema is the table's, and older rows read as null in later columns.
-
-    A batch that would push the table beyond ``MAX_FIELDS`` adds no unmapped columns. Its lines with
-    such fields are kept whole in ``_overflow_record``, so that ingest goes on and nothing is lost.
     """
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
@@ -59,8 +68,13 @@ class BronzeTable:
         self.path = path
         self.feed = feed
         self._files = Files(spark, path)
-        self._batches = Versions(spark, f"{path}/batches")
+        self.batches_path = f"{path}/batches"
+        self._batches = Versions(spark, self.batches_path)
         self._adopted_file = f"{path}/adopted_history"
+        self._adopted_summary = Versions(spark, f"{path}/adopted_summary")
+        self._quarantine = Versions(spark, f"{path}/quarantine")
+        self._withdrawn = Versions(spark, f"{path}/withdrawn_files")
+        self._purged_batch = Versions(spark, f"{path}/purged_batch")
 
     @property
     def name(self) -> str:
@@ -72,6 +86,18 @@ class BronzeTable:
         """The id of the newest stored batch."""
         return self._batches.latest()
 
+    @property
+    def adopted_path(self) -> str | None:
+        """Where the adopted history lies, if there is one."""
+        exists = self._files.exists(self._adopted_file)
+        return self._files.read_text(self._adopted_file) if exists else None
+
+    @property
+    def withdrawn_path(self) -> str | None:
+        """Where the list of all withdrawn files lies, if any have been."""
+        latest = self._withdrawn.latest()
+        return None if latest is None else self._withdrawn.folder(latest)
+
     def checkpoint(self) -> str:
         """Where the ingest stream remembers which files it has taken.
 
@@ -85,7 +111,7 @@ class BronzeTable:
     def adopt(self, history: str) -> None:
         """Start a new table with the rows of an existing one, which are read in place."""
         history = Files(self.spark, history).absolute(history)
-        adopted = self._adopted_path()
+        adopted = self.adopted_path
         if adopted is None:
             self._files.create_text(self._adopted_file, history)
         elif adopted != history:
@@ -96,47 +122,72 @@ class BronzeTable:
         if self._batches.latest(through=batch_id) == batch_id:
             return
         lines = lines.where(~is_blank(F.col("line")))
-        known, sent = self.field_columns(batch_id - 1), _field_names(lines)
-        overflows = len({*known, *sent}) > MAX_FIELDS
-        if overflows:
-            log.warning("batch %d of %s has too many fields; see %s", batch_id, self.name, OVERFLOW)
-        columns = self._widened(known, (*self.feed.fields, *PROVENANCE) if overflows else sent)
-        left_out = _has_field_beyond(columns) if overflows else F.lit(False)
+        earlier, (count, sent) = _summary_of(self._batches, batch_id - 1), _census(lines)
+        columns = self._widened(earlier.columns, sent)
+        if len(columns) > MAX_FIELDS:
+            raise ValueError(f"batch {batch_id} would give {self.name} over {MAX_FIELDS} columns")
         values = json_fields(F.col("line"), list(columns))
-        rows = with_costly_column(lines, "values", values).select(
-            *(
-                F.get("values", place).alias(column, metadata={"field": field})
-                for place, (field, column) in enumerate(columns.items())
-            ),
-            F.when(F.isnull("values"), F.col("line")).alias(CORRUPT),
-            F.when(left_out, F.col("line")).alias(OVERFLOW),
+        stamped = lines.withColumn(INGESTED_AT, F.lit(ingested_at))
+        rows = with_costly_column(stamped, "parsed", values).selectExpr(
+            *(f"get(parsed, {at}) AS {quoted(name)}" for at, name in enumerate(columns.values())),
+            f"if(parsed IS NULL, line, NULL) AS {CORRUPT}",
             DAY,
-            F.lit(ingested_at).alias(INGESTED_AT),
+            INGESTED_AT,
             SOURCE_FILE,
         )
-        self._batches.write(batch_id, rows)
+        added = _Summary(count, (ingested_at - _EPOCH) // _MICROSECOND, columns)
+        self._batches.write(batch_id, rows, json.dumps(earlier.plus(added)))
+
+    def withdraw(self, files: DataFrame) -> DataFrame:
+        """Move all rows of the files named in ``_source_file`` to the quarantine, and return them.
 
-    def field_columns(self, through: int | None = None) -> dict[str, str]:
+        The batches that held any are rewritten. An adopted history is not this table's to change,
+        so its withdrawn rows are left out whenever it is read. After a failure, call this again.
+        """
+        self.repair()
+        leaving = _matching(self.read(), files, "left_semi")
+        if not leaving.isEmpty():
+            number = (self._withdrawn.latest() or 0) + 1
+            self._quarantine.write(number, leaving)
+            every_row = self._quarantine.read(*range(1, number + 1))
+            self._withdrawn.write(number, every_row.groupBy(SOURCE_FILE).count())
+        if batches := self._batches.numbers():
+            holding = _matching(self._batches.read_numbered(*batches), files, "left_semi")
+            for (batch_id,) in holding.select("_version").distinct().collect():
+                self._purge(batch_id)
+        return _matching(self.quarantined(), files, "left_semi")
+
+    def repair(self) -> None:
+        """Finish rewriting the batch at which a withdrawal broke off, if there is one."""
+        if self._purged_batch.is_finished(0):
+            batch_id, note = json.loads(self._purged_batch.note(0))
+            if not self._batches.is_finished(batch_id):
+                self._batches.write(batch_id, self._purged_batch.read(0), note)
+
+    def quarantined(self) -> DataFrame:
+        """The withdrawn rows, as they were."""
+        return self._read(self._quarantine, self._withdrawn.numbers())
+
+    def field_columns(self) -> dict[str, str]:
         """For each record field ingested so far, the column that holds it."""
-        newest = self._batches.latest(through)
-        schema = StructType() if newest is None else self._batches.schema(newest)
-        return {column.metadata["field"]: column.name for column in schema if _is_field(column)}
+        return _summary_of(self._batches).columns
 
     def read(self) -> DataFrame:
         """All rows. The columns that Silver needs are there even before any record has them."""
         rows = self._read_batches(self._batches.numbers())
-        history = self._adopted_path()
+        history = self.adopted_path
         if history is None:
             return rows
         adopted = self.spark.read.option("mergeSchema", True).parquet(history)
-        return rows.unionByName(adopted, allowMissingColumns=True)
+        return rows.unionByName(self._in_force(adopted), allowMissingColumns=True)
 
     def read_mapped(self, *more_fields: str) -> DataFrame:
         """All rows, in just the columns of :func:`mapped_schema`; no schema has to be inferred."""
         schema = mapped_schema(self.feed, *more_fields)
-        parts = [self._read_batches(self._batches.numbers(), *more_fields).select(*schema.names)]
-        if history := self._adopted_path():
-            parts.append(self.spark.read.schema(schema).parquet(history))
+        batches = self._read_batches(self._batches.numbers(), *more_fields)
+        parts = [batches.select(*map(quoted, schema.names))]
+        if history := self.adopted_path:
+            parts.append(self._in_force(self.spark.read.schema(schema).parquet(history)))
         return stack(parts)
 
     def sightings(self) -> DataFrame:
@@ -159,25 +210,50 @@ class BronzeTable:
         self._files.make_folder(self._batches.path)
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         parts = [reader.parquet(self._batches.path)]
-        if history := self._adopted_path():
+        if history := self.adopted_path:
             parts.append(stream_parquet(self.spark, history, schema))
-        return normalize(stack(parts), self.feed)
+        return normalize(self._in_force(stack(parts)), self.feed)
+
+    def row_count(self) -> int:
+        """The number of rows, from the totals that each batch carries forward."""
+        withdrawn = self._withdrawn.read_latest()
+        gone = 0 if withdrawn is None else withdrawn.agg(F.sum("count")).first()[0]
+        return self._summary().rows - gone
 
     def last_ingested_at(self) -> datetime | None:
-        """The greatest ingest time among the rows, if there are any."""
-        micros = self.read_mapped().agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
-        epoch = datetime.fromtimestamp(0, UTC)
-        return None if micros is None else epoch + timedelta(microseconds=micros)
+        """The greatest ingest time of any row so far, if there was one."""
+        micros = self._summary().last_ingest
+        return None if micros is None else _EPOCH + micros * _MICROSECOND
 
     def _read_batches(self, batches: list[int], *more_fields: str) -> DataFrame:
-        rows = no_rows(self.spark, mapped_schema(self.feed, *more_fields).toDDL())
-        if not batches:
-            return rows
-        return rows.unionByName(self._batches.read(*batches), allowMissingColumns=True)
-
-    def _adopted_path(self) -> str | None:
-        exists = self._files.exists(self._adopted_file)
-        return self._files.read_text(self._adopted_file) if exists else None
+        return self._in_force(self._read(self._batches, batches, *more_fields))
+
+    def _read(self, stored: Versions, numbers: list[int], *more_fields: str) -> DataFrame:
+        mapped = mapped_schema(self.feed, *more_fields)
+        if not numbers:
+            return no_rows(self.spark, mapped.toDDL())
+        rows = stored.read(*numbers)
+        absent = [name for name in mapped.names if name not in rows.columns]
+        return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        """The rows that have not been withdrawn."""
+        withdrawn = self._withdrawn.read_latest()
+        return rows if withdrawn is None else _matching(rows, withdrawn, "left_anti")
+
+    def _purge(self, batch_id: int) -> None:
+        """Rewrite a batch without withdrawn rows, by way of a copy that outlasts a failure."""
+        note = json.dumps([batch_id, self._batches.note(batch_id)])
+        kept = self._purged_batch.write(0, self._in_force(self._batches.read(batch_id)), note)
+        self._batches.write(batch_id, kept, json.loads(note)[1])
+
+    def _summary(self) -> _Summary:
+        """Of everything ever taken in. The adopted history is counted the first time."""
+        if self.adopted_path is not None and self._adopted_summary.latest() is None:
+            history = self.spark.read.schema(_LINEAGE).parquet(self.adopted_path)
+            counted = history.agg(F.count("*"), F.unix_micros(F.max(INGESTED_AT))).first()
+            self._adopted_summary.mark(0, json.dumps(_Summary(*counted, {})))
+        return _summary_of(self._adopted_summary).plus(_summary_of(self._batches))
 
     def _widened(self, columns: dict[str, str], fields: Iterable[str]) -> dict[str, str]:
         """Give each new field a column: its own name, lengthened while that is taken.
@@ -196,15 +272,19 @@ class BronzeTable:
         return widened
 
 
-def _field_names(lines: DataFrame) -> list[str]:
-    names = lines.select(F.explode(json_keys(F.col("line"))).alias("name")).distinct()
-    return [row.name for row in names.take(MAX_FIELDS + 1)]
+def _census(lines: DataFrame) -> tuple[int, list[str]]:
+    """The number of lines and the names of their fields, in one pass."""
+    line_itself = F.array(F.lit(None).cast("string"))
+    names = F.explode(F.coalesce(F.concat(line_itself, json_keys(F.col("line"))), line_itself))
+    uses = dict(lines.select(names.alias("name")).groupBy("name").count().take(MAX_FIELDS + 2))
+    return uses.pop(None, 0), list(uses)
 
 
-def _has_field_beyond(fields: Iterable[str]) -> Column:
-    others = F.array_except(json_keys(F.col("line")), constant(list(fields), "array<string>"))
-    return F.size(others) > 0
+def _summary_of(stored: Versions, through: int | None = None) -> _Summary:
+    latest = stored.latest(through)
+    return _Summary(0, None, {}) if latest is None else _Summary(*json.loads(stored.note(latest)))
 
 
-def _is_field(column: StructField) -> bool:
-    return "field" in column.metadata
+def _matching(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the source file that leaves the columns as they are."""
+    return rows.join(files.select(SOURCE_FILE), SOURCE_FILE, how).select(*map(quoted, rows.columns))

@@ -1,8 +1,7 @@
-"""Parquet tables that can be replaced or amended by jobs which may fail and run again.
+"""Parquet tables for jobs that may fail and run again. Each table has one writer at a time.
 
-Plain Parquet has no upsert. Jobs that need one write their changed rows to a numbered folder:
-the cost follows the change instead of the table, and a second attempt under the same number
-simply replaces the first. Each table has one writer at a time.
+A batch job replaces a table or some of its partitions. A stream writes each batch's rows to a
+numbered folder, so that a second attempt under the same number simply replaces the first.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -34,32 +34,41 @@ class Versions:
 
     def write(self, number: int, rows: DataFrame, note: str = "") -> DataFrame:
         """Store ``rows`` under a number, in place of any earlier attempt, and read them back."""
-        return _store(self._files, self._folder(number), rows, note)
+        return _store(self._files, self.folder(number), rows, note)
 
     def mark(self, number: int, note: str = "") -> None:
         """Use up a number, unless that is done, without storing rows; its schema has no columns."""
-        if not self._is_finished(number):
-            _Manifest(StructType(), note).write(self._files, self._folder(number))
+        if not self.is_finished(number):
+            _Manifest(StructType(), note).write(self._files, self.folder(number))
 
     def numbers(self, after: int = -1, through: int | None = None) -> list[int]:
-        """The finished versions in a range, in ascending order."""
-        return [n for n in self._started(through) if n > after and self._is_finished(n)]
+        """The finished versions in a range, in ascending order. They are written in that order."""
+        latest = self.latest(through)
+        return [] if latest is None else [n for n in self._started(latest) if n > after]
 
     def latest(self, through: int | None = None) -> int | None:
         """The greatest finished version, if there is one."""
-        return next(filter(self._is_finished, reversed(self._started(through))), None)
+        return next(filter(self.is_finished, reversed(self._started(through))), None)
 
     def has_unfinished(self) -> bool:
         """Whether the newest version is still being written, or was broken off."""
-        return not all(map(self._is_finished, self._started(None)[-1:]))
+        return not all(map(self.is_finished, self._started(None)[-1:]))
+
+    def is_finished(self, number: int) -> bool:
+        """Whether a version is whole."""
+        return _Manifest.exists(self._files, self.folder(number))
+
+    def folder(self, number: int) -> str:
+        """Where a version lies."""
+        return f"{self.path}/_version={number}"
 
     def schema(self, number: int) -> StructType:
         """The schema of a finished version, without opening its data."""
-        return _Manifest.read(self._files, self._folder(number)).schema
+        return _Manifest.read(self._files, self.folder(number)).schema
 
     def note(self, number: int) -> str:
         """The text that a finished version was stored with."""
-        return _Manifest.read(self._files, self._folder(number)).note
+        return _Manifest.read(self._files, self.folder(number)).note
 
     def read(self, *numbers: int) -> DataFrame:
         """The rows of these versions, in the schema of the newest."""
@@ -69,7 +78,7 @@ class Versions:
         """Like :meth:`read`, with each row's number in ``_version``."""
         schema = self.schema(max(numbers)).add("_version", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers))
+        return reader.parquet(*map(self.folder, numbers))
 
     def read_latest(self, through: int | None = None) -> DataFrame | None:
         """The rows of the greatest finished version, if there is one."""
@@ -81,19 +90,14 @@ class Versions:
         found = (int(name.split("=")[1]) for name in names if name.startswith("_version="))
         return sorted(number for number in found if through is None or number <= through)
 
-    def _is_finished(self, number: int) -> bool:
-        return _Manifest.exists(self._files, self._folder(number))
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/_version={number}"
-
 
 class Table:
-    """An ordinary Parquet folder that each run replaces."""
+    """An ordinary Parquet folder, perhaps with one subfolder per value of ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.partition_by = partition_by
         self._files = Files(spark, path)
 
     @property
@@ -101,69 +105,79 @@ class Table:
         """The last part of the path."""
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def exists(self) -> bool:
+        """Whether the table has been written to its end, by this class or by any Spark job."""
+        return self._has_manifest() or self._files.exists(f"{self.path}/_SUCCESS")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and schema, and read it back.
 
         A folder that holds anything but a table is refused, so a mistyped path costs no data.
         """
-        is_table = _Manifest.exists(self._files, self.path)
-        names = [] if is_table else self._files.names_in(self.path)
-        if foreign := [name for name in names if not name.startswith(("part-", "_", "."))]:
+        own = ("part-", "_", ".", f"{self.partition_by}=")
+        names = [] if self._has_manifest() else self._files.names_in(self.path)
+        if foreign := [name for name in names if not name.startswith(own)]:
             raise FileExistsError(f"{self.path} is not a table: it holds {foreign[0]}")
-        return _store(self._files, self.path, rows)
+        return _store(self._files, self.path, rows, partition_by=self.partition_by)
+
+    def replace_partitions(self, rows: DataFrame, values: Sequence[date]) -> None:
+        """Replace the partitions of some days by ``rows``; one that gets no row is emptied."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy=self.partition_by)
+        filled = {path.split("/")[-2] for path in rows.inputFiles()}
+        nothing = rows.drop(self.partition_by).limit(0)
+        for partition in {f"{self.partition_by}={value}" for value in values} - filled:
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
 
     def read(self) -> DataFrame:
         """The stored rows. A table that is missing or half written is an error."""
-        return self._required(self._replaced_rows())
-
-    def _replaced_rows(self) -> DataFrame | None:
-        if not _Manifest.exists(self._files, self.path):
-            return None
+        if not self.exists:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        if not self._has_manifest():
+            return self.spark.read.parquet(self.path)
         schema = _Manifest.read(self._files, self.path).schema
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def _required(self, rows: DataFrame | None) -> DataFrame:
-        if rows is None:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return rows
+    def _has_manifest(self) -> bool:
+        return _Manifest.exists(self._files, self.path)
+
 
+class KeyedTable:
+    """A stream's table, made of amendments. Each replaces all rows of the keys that it names.
 
-class KeyedTable(Table):
-    """A table that can also be amended: an amendment replaces all rows of the keys it names."""
+    Now and then the amendments are folded into a snapshot. Two folders take turns in holding it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
         self.key = list(key)
-        self._amendments = Versions(spark, f"{path}/_history/amendments")
-        self._snapshots = Versions(spark, f"{path}/_history/snapshots")
+        self._amendments = Versions(spark, f"{path}/amendments")
+        self._snapshots = Versions(spark, f"{path}/snapshots")
 
     def amend(self, number: int, rows: DataFrame) -> DataFrame:
         """Upsert ``rows`` and read them back. A row with ``_removed`` true deletes its key.
 
         Numbers must not decrease; repeating the latest one replaces that amendment.
         """
-        earlier = self._open_amendments(number - 1)
+        folded, slot = self._snapshot(number - 1)
+        earlier = self._amendments.numbers(folded, number - 1)
         if len(earlier) >= MAX_OPEN_AMENDMENTS:
-            self._snapshots.write(earlier[-1], self.read(through=earlier[-1]))
+            snapshot = self.read_if_written(earlier[-1])
+            self._snapshots.write(1 if slot == 0 else 0, snapshot, note=str(earlier[-1]))
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         return self._amendments.write(number, rows)
 
-    def read(self, through: int | None = None, only: KeyFilter | None = None) -> DataFrame:
-        """The current rows, or those as they stood after amendment ``through``.
-
-        ``only`` narrows the table to some keys, and does so before any part of it is shuffled.
-        """
-        return self._required(self.read_if_written(through, only))
-
     def read_if_written(
         self, through: int | None = None, only: KeyFilter | None = None
     ) -> DataFrame | None:
-        """Like :meth:`read`, but ``None`` for a table that had not been written by then."""
-        base = self._snapshots.read_latest(through)
-        if base is None:
-            base = self._replaced_rows()
-        numbers = self._open_amendments(through)
+        """The current rows, or those after amendment ``through``; ``None`` before the first.
+
+        ``only`` narrows the table to some keys, and does so before any part of it is shuffled.
+        """
+        folded, slot = self._snapshot(through)
+        base = None if slot is None else self._snapshots.read(slot)
+        numbers = self._amendments.numbers(folded, through)
         changes = self._amendments.read_numbered(*numbers) if numbers else None
         if only is not None:
             base, changes = (None if part is None else only(part) for part in (base, changes))
@@ -178,10 +192,11 @@ class KeyedTable(Table):
             return current
         return base.join(changes, self.key, "left_anti").select(*base.columns).unionByName(current)
 
-    def _open_amendments(self, through: int | None) -> list[int]:
-        """The amendments that no snapshot has folded in yet."""
-        snapshot = self._snapshots.latest(through)
-        return self._amendments.numbers(-1 if snapshot is None else snapshot, through)
+    def _snapshot(self, through: int | None) -> tuple[int, int | None]:
+        """The last amendment in the newest snapshot that goes no further, and where that lies."""
+        slots = filter(self._snapshots.is_finished, (0, 1))
+        found = [(int(self._snapshots.note(slot)), slot) for slot in slots]
+        return max((s for s in found if through is None or s[0] <= through), default=(-1, None))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -227,7 +242,10 @@ class _Manifest:
         files.create_text(f"{folder}/{self.NAME}", json.dumps(stored))
 
 
-def _store(files: Files, folder: str, rows: DataFrame, note: str = "") -> DataFrame:
-    rows.write.mode("overwrite").parquet(folder)
+def _store(
+    files: Files, folder: str, rows: DataFrame, note: str = "", partition_by: str | None = None
+) -> DataFrame:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(folder, partitionBy=partition_by)
     _Manifest(rows.schema, note).write(files, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

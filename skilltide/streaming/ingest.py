@@ -28,6 +28,7 @@ def ingest(
     All rows of a run share ``ingested_at``. ``after_batch`` is called with the id of each batch
     once its rows are stored and before the stream records that progress.
     """
+    table.repair()
     ingested_at = ingested_at or next_ingest_time([table])
 
     def store(lines: DataFrame, batch_id: int) -> None:
@@ -36,7 +37,7 @@ def ingest(
             after_batch(batch_id)
 
     drain(landing.stream_lines(table.feed, max_files_per_batch), table.checkpoint(), store)
-    row_count = table.read_mapped().count()
+    row_count = table.row_count()
     log.info("%s holds %d rows", table.name, row_count)
     return row_count
 

@@ -167,7 +167,8 @@ def _record(feed: Feed, random: Random) -> Row:
 
 def _landing_lines(random: Random) -> list[Row]:
     broken = ["", "  \t", "plain text", '{"id": 1, "slug": "cut', '[{"id": 1}]', "{} {}", "7", "{}"]
-    rows = landed_file("trialboard", 70, "part-0.jsonl", [{"id": 1}, ""])
+    trial = [{"ref": key, "headline": title} for key in (7, "7", 8) for title in ("iOS", "Git")]
+    rows = landed_file("trialboard", 70, "part-0.jsonl", [{"id": 1}, "", *trial])
     rows += landed_file("Remoteok", 70, "part-0.jsonl", [{"id": 1}])
     rows += landed_file(REMOTEOK.name, 70, "blank.jsonl", ["", " "])
     files = [(70, "0.jsonl", 70), (70, "a b+%ü.jsonl", 71), (72, "x", 72), (0, "late.jsonl", 74)]

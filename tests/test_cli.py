@@ -62,6 +62,23 @@ def test_a_tracker_follows_an_adopted_history(spark, run, awkward_dir, tmp_path)
     assert_same_result(written, stated_result("stream_skill_demand", awkward_dir))
 
 
+def test_a_board_is_onboarded_published_and_withdrawn(spark, run, tmp_path):
+    places = "--landing", tmp_path / "landing", "--warehouse", tmp_path / "warehouse"
+    landed = tmp_path / "landing/source=third/ingestion_date=2025-01-06/x.jsonl"
+    landed.parent.mkdir(parents=True)
+    landed.write_text('{"no": 1}')
+    run("refresh", *places)
+    run("publish", *places[2:], "--prefix", "shell_")
+
+    run("onboard", *places, "--mapping", '{"name": "third", "key": "no"}')
+    (row,) = spark.table("shell_bronze.third_postings").collect()
+    (tmp_path / "files.csv").write_text(f"third,{row._source_file}")
+    changes = run("withdraw", *places[2:], "--files", tmp_path / "files.csv")
+
+    assert json.loads(changes) == {"deleted": 1}
+    assert spark.table("shell_silver.cleaned_postings").isEmpty()
+
+
 def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):
     run("query", "listing_spells", "--data", awkward_dir, "--output", tmp_path / "spells")
 

@@ -6,13 +6,14 @@ import json
 import os
 import shutil
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from skilltide.dataset import Dataset
 from skilltide.feeds import ARBEITNOW, REMOTEOK, feed_named
 from skilltide.queries import bronze
-from skilltide.sources.bronze import MAX_FIELDS, BronzeTable
+from skilltide.sources.bronze import BronzeTable
 from skilltide.sources.landing import LandingZone
 from skilltide.streaming.ingest import ingest
 from skilltide.streaming.replay import break_off_ingest, restore_in_waves
@@ -107,18 +108,36 @@ def test_no_field_is_lost_to_its_name(landing, table, deliver):
     assert (row.id, row.ingestion_date) == ("value of id", day(1))
 
 
-def test_a_flood_of_field_names_is_kept_without_widening_the_table(landing, table, deliver):
-    flood = {"id": "flood"} | {f"field {number}": 1 for number in range(MAX_FIELDS)}
-    deliver(1, flood, {"id": "plain"}, "no object")
+def test_a_very_wide_line_costs_no_other_line_its_new_field(spark, tmp_path):
+    wide = {f"field {number}": 1 for number in range(5_001)}
+    lines = landed_file("remoteok", 1, "x", [{"id": "a", "benefits": "fruit"}, wide, "no object"])
 
+    listed = bronze.bronze_schema_evolution(spark, write_dataset(tmp_path, landing_lines=lines))
+
+    assert sorted(listed.collect()) == [
+        ("remoteok", field, 1, 2, day(1)) for field in sorted(["id", "benefits", *wide])
+    ]
+
+
+def test_too_many_fields_stop_the_run_before_anything_is_stored(
+    landing, table, deliver, monkeypatch
+):
+    monkeypatch.setattr("skilltide.sources.bronze.MAX_FIELDS", 3)
+    deliver(1, dict.fromkeys("abcdef"))
+
+    with pytest.raises(Exception, match="over 3 columns"):
+        ingest(landing, table)
+    assert table.last_batch is None
+
+
+def test_an_ingest_does_not_read_the_rows_of_earlier_ones(landing, table, deliver):
+    deliver(1, {"id": "a"}, "no object")
     ingest(landing, table)
+    for stored in Path(table.path).rglob("*.parquet"):
+        stored.write_text("deliberately corrupted for the test")
+    deliver(2, {"id": "b"})
 
-    assert dict(table.read().select("id", "_overflow_record").collect()) == {
-        "flood": json.dumps(flood),
-        "plain": None,
-        None: None,
-    }
-    assert set(table.field_columns()) == {*REMOTEOK.fields, "_source", "_ingested_at"}
+    assert ingest(landing, table) == 3
 
 
 def test_a_run_broken_off_after_storing_stores_nothing_twice(landing, table, deliver):

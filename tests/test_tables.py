@@ -39,10 +39,10 @@ def test_amendments_equal_updates_to_a_dictionary(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_OPEN_AMENDMENTS", 3)
     random = Random(5)
     table = KeyedTable(spark, str(tmp_path / "table"), ["key"])
-    table.replace(spark.createDataFrame([(key, "base") for key in range(6)], ROW))
+    table.amend(0, spark.createDataFrame([(key, "base") for key in range(6)], ROW))
     states = [{key: ["base"] for key in range(6)}]
 
-    for number in range(1, 8):
+    for number in range(1, 11):
         choices = [[], [f"{number}a"], [f"{number}a", f"{number}b"]]
         change = {key: random.choice(choices) for key in random.sample(range(9), 3)}
         rows = [(key, value, False) for key, values in change.items() for value in values]
@@ -52,9 +52,10 @@ def test_amendments_equal_updates_to_a_dictionary(spark, tmp_path, monkeypatch):
 
     for number, state in enumerate(states):
         expected = sorted((key, value) for key, values in state.items() for value in values)
-        assert sorted(table.read(through=number).collect()) == expected
-    narrowed = table.read(only=lambda rows: rows.where("key < 4")).collect()
+        assert sorted(table.read_if_written(number).collect()) == expected
+    narrowed = table.read_if_written(only=lambda rows: rows.where("key < 4")).collect()
     assert sorted(narrowed) == [row for row in expected if row[0] < 4]
+    assert len(list((tmp_path / "table/snapshots").iterdir())) == 2, "snapshots must not pile up"
 
 
 def test_a_second_attempt_at_an_amendment_replaces_the_first(spark, tmp_path):
@@ -63,7 +64,7 @@ def test_a_second_attempt_at_an_amendment_replaces_the_first(spark, tmp_path):
 
     table.amend(0, spark.createDataFrame([(2, "second try")], ROW))
 
-    assert table.read().collect() == [(2, "second try")]
+    assert table.read_if_written().collect() == [(2, "second try")]
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):

@@ -6,22 +6,22 @@ from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from skilltide.dataset import Dataset
-from skilltide.feeds import FEEDS, REMOTEOK
+from skilltide.feeds import FEEDS, REMOTEOK, Feed
 from skilltide.plans.gold import Gold
-from skilltide.plans.silver import PROCESSED_AT, Silver
+from skilltide.plans.silver import PROCESSED_AT, WEEK, Silver
 from skilltide.plans.warehouse import Warehouse
+from skilltide.queries import warehouse as jobs
 from skilltide.rules import SkillDictionary
-from skilltide.sources.bronze import BronzeTable
+from skilltide.sources.bronze import SOURCE_FILE, BronzeTable
 from skilltide.sources.files import Files
 from skilltide.sources.landing import LandingZone
 from skilltide.sources.tables import Table
-from tests.support.compare import assert_same_result, rows_of, stated_result
-from tests.support.tables import day, sighting, write_dataset
+from tests.support.compare import assert_same_result, rows_of, stated_result, stated_rows
+from tests.support.tables import day, landed_file, read_rows, sighting, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,11 @@ def contents(silver: Silver):
     return rows_of(postings), rows_of(silver.posting_skills()), rows_of(silver.skill_dictionary())
 
 
+def as_plain_parquet(warehouse: Warehouse):
+    tables = (warehouse.spark.read.parquet(table.path) for table in warehouse.silver.tables)
+    return tuple(rows_of(rows.drop(PROCESSED_AT, WEEK)) for rows in tables)
+
+
 def assert_gold_is(gold: Gold, statement: str, dataset: Dataset):
     assert_same_result(gold.read().drop("taxonomy"), stated_result(statement, dataset.folder))
 
@@ -115,13 +120,15 @@ def test_an_update_survives_a_failure_at_every_step(warehouse, landing, dataset,
     with failing_to_finish("ledger"):
         warehouse.update(landing, dataset.rules)
     assert contents(warehouse.silver) == before
-    for step in ("progress", "counts", "domain_summary"):
+    later_steps = "changes", "skill_dictionary", "published", "progress", "counts", "domain_summary"
+    for step in later_steps:
         with failing_to_finish(step):
             warehouse.update(landing, dataset.rules)
     warehouse.update(landing, dataset.rules)
 
     assert_gold_is(warehouse.gold, "daily_refresh", dataset)
     updated = contents(warehouse.silver)
+    assert as_plain_parquet(warehouse) == updated
     warehouse.rebuild_silver(dataset.rules)
     assert updated == contents(warehouse.silver) != before
 
@@ -158,17 +165,48 @@ def test_a_merged_sighting_that_ties_in_time_wins_by_its_content(spark, rules, t
     assert rows_of(silver.posting_skills().drop("source")) == [("kept", "Java"), ("ousted", "Git")]
 
 
-def test_postings_that_are_only_seen_again_are_not_written_again(spark, warehouse, dataset):
+def test_a_late_merge_needs_no_text_but_that_of_its_postings_week(spark, rules, tmp_path):
+    def sightings(name, *rows):
+        rows = [sighting(REMOTEOK, key, on, title=title) for key, on, title in rows]
+        return Dataset(spark, write_dataset(tmp_path / name, bronze_remoteok=rows)).sightings()
+
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.silver.rebuild(sightings("base", ("a", 0, "Git"), ("b", 14, "SQL")), rules)
+    (elsewhere,) = Path(warehouse.folder).glob(f"silver/cleaned_postings/*{day(0)}/*.parquet")
+    intact = elsewhere.read_bytes()
+    elsewhere.write_text("deliberately corrupted for the test: reading this would fail")
+
+    warehouse.silver.merge(sightings("late", ("b", 7, "Rust")))
+
+    assert elsewhere.exists()
+    elsewhere.write_bytes(intact)
+    postings, facts, _ = as_plain_parquet(warehouse)
+    assert [(row[1], *row[11:14]) for row in postings] == [
+        ("a", day(0), day(0), 1),
+        ("b", day(7), day(14), 2),
+    ]
+    assert facts == [("remoteok", "a", "Git"), ("remoteok", "b", "Rust")]
+
+
+def test_a_merge_broken_off_while_copying_is_whole_and_then_finished(
+    warehouse, dataset, monkeypatch
+):
+    def lose_the_partitions(table, rows, weeks):
+        copy(table, rows.limit(0), weeks)
+        raise OSError("storage went away")
+
+    copy, silver = Table.replace_partitions, warehouse.silver
     warehouse.rebuild_silver(dataset.rules)
-    a_year_on = dataset.sightings().withColumn("ingestion_date", F.lit(day(365)))
+    rebuilt = contents(silver)
+    silver.rebuild(dataset.sightings().where("day(ingestion_date) > 15"), dataset.rules)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "replace_partitions", lose_the_partitions)
+        silver.merge(dataset.sightings())
+    assert contents(silver) == rebuilt != as_plain_parquet(warehouse)
 
-    changes = warehouse.silver.merge(a_year_on)
+    assert silver.merge(dataset.sightings()).isEmpty()
 
-    assert {row.change for row in changes.collect()} == {"extended"}
-    postings = warehouse.silver.cleaned_postings().collect()
-    assert {row.last_seen_ingestion_date for row in postings} == {day(365)}
-    files = Path(warehouse.folder, "silver/cleaned_postings").rglob("*.parquet")
-    assert sum(pq.read_metadata(path).num_rows for path in files) == len(postings)
+    assert as_plain_parquet(warehouse) == rebuilt
 
 
 def test_a_backfill_equals_a_rebuild_with_the_new_rules(spark, warehouse, dataset, tmp_path):
@@ -213,16 +251,103 @@ def test_gold_keeps_a_skill_that_the_dictionary_lacks(spark, warehouse, dataset)
     assert {row.skill for row in uncategorized.collect()} == {"Python"}
 
 
-def test_registered_gold_tables_follow_later_runs(spark, warehouse, landing, dataset):
-    def postings_served():
-        warehouse.gold.register("default")
-        return spark.sql("SELECT sum(posting_count) FROM default.domain_summary").first()[0]
+def test_a_withdrawal_survives_failures_and_equals_never_having_ingested(
+    spark, warehouse, landing, dataset, failing_to_finish, tmp_path
+):
+    warehouse.refresh(landing, dataset.rules)
+    warehouse.publish("withdrawal_")
+    table = warehouse.bronze(REMOTEOK)
+    is_bad = F.col(SOURCE_FILE).rlike(f"late.jsonl|{day(1)}|{day(8)}")
+    bad_rows, good_rows = (rows_of(table.read().where(kind)) for kind in (is_bad, ~is_bad))
+    files = table.read().where(is_bad).selectExpr("'remoteok' AS source", SOURCE_FILE).collect()
+    files = spark.createDataFrame(files)
+
+    for step in ("withdrawn_files", "batches", "changes"):
+        with failing_to_finish(step):
+            warehouse.withdraw(files)
+    assert {"deleted", "replaced"} <= {row.change for row in warehouse.withdraw(files).collect()}
+    assert {row.change for row in warehouse.withdraw(files).collect()} == {"unchanged"}
+
+    assert warehouse.update(landing, dataset.rules)[table.name] == len(good_rows)
+    assert rows_of(table.quarantined()) == bad_rows
+    assert rows_of(spark.newSession().table("withdrawal_bronze.remoteok_postings")) == good_rows
+    assert spark.read.parquet(table.batches_path).where(is_bad).isEmpty()
+    rebuilt = Warehouse(spark, tmp_path / "rebuilt")
+    rebuilt.silver.rebuild(warehouse.sightings(), dataset.rules)
+    rebuilt.update_gold()
+    assert as_plain_parquet(warehouse) == contents(rebuilt.silver)
+    assert rows_of(warehouse.gold.read()) == rows_of(rebuilt.gold.read())
+
+
+def test_an_onboarded_feed_takes_part_in_later_runs(spark, rules, tmp_path):
+    def land(name, *records):
+        lines = landed_file("third", 1, name, records)
+        lines += landed_file("remoteok", 1, "waiting", [{"id": 1}])
+        folder = write_dataset(tmp_path / name, landing_lines=lines)
+        landing.restore(Dataset(spark, folder).table("landing_lines"))
+
+    feed = Feed("third", key="job.no", title="Role", tags="labels")
+    warehouse, landing = Warehouse(spark, tmp_path / "house"), LandingZone(spark, tmp_path / "zone")
+    warehouse.refresh(landing, rules)
+    land("first", {"job.no": 1, "Role": "Backend", "labels": ["git"], "remote": True}, "broken")
+
+    for _ in range(2):
+        assert warehouse.onboard(feed, landing)["bronze_third"] == 2
+    postings = warehouse.silver.cleaned_postings().select("source", "job_id", "remote", "domain")
+    assert postings.collect() == [("third", "1", None, "backend")]
+
+    land("second", {"job.no": 2})
+    counts = Warehouse(spark, warehouse.folder).refresh(landing, rules)
+    assert counts.items() >= {"bronze_third": 3, "cleaned_postings": 3, "posting_skills": 1}.items()
+    with pytest.raises(ValueError, match="another mapping"):
+        warehouse.onboard(replace(feed, title="name"), landing)
+
+
+def test_published_tables_show_the_updated_rows_and_new_columns(spark, dataset):
+    profile = jobs.publish_catalog(spark, dataset.folder).collect()
+
+    fill = {(row.table_name, row.column_name): row[3:] for row in profile}
+    assert len({row[:2] for row in profile}) == 9
+    for feed in FEEDS:
+        history = read_rows(dataset.folder, f"bronze_{feed.name}")
+        landed = stated_rows("bronze_schema_evolution", dataset.folder)
+        landed = {row["field"]: row for row in landed if row["source"] == feed.name}
+        name = f"{feed.name}_postings"
+        assert {column for table, column in fill if table == name} == {*history[0], *landed}
+        for field, new in landed.items():
+            assert fill[name, field] == (
+                len(history) + new["filled_rows"] + new["null_rows"],
+                sum(row.get(field) is not None for row in history) + new["filled_rows"],
+            )
+    gold = stated_rows("daily_refresh", dataset.folder)
+    sizes = [row["n"] for row in gold if row["gold_table"] == "domain_summary"]
+    assert fill["domain_summary", "posting_count"] == (len(sizes),) * 2
+    assert fill["cleaned_postings", PROCESSED_AT] == (sum(sizes),) * 2
+    assert sum(row.layer == "silver" for row in profile) == 17 + 3 + 2
+
+
+def test_publishing_leaves_a_managed_table_of_the_same_name_alone(
+    spark, warehouse, landing, dataset, tmp_path
+):
+    spark.sql(f"CREATE DATABASE taken_gold LOCATION '{tmp_path}/taken'")
+    spark.range(3).write.saveAsTable("taken_gold.domain_summary")
+    warehouse.refresh(landing, dataset.rules)
+
+    with pytest.raises(ValueError, match="not a table that was published"):
+        warehouse.publish("taken_")
+    assert spark.table("taken_gold.domain_summary").count() == 3
+
+
+def test_a_count_changed_in_gold_is_served_as_changed(spark, dataset, tmp_path):
+    without_bronze = Warehouse(spark, tmp_path)
+    without_bronze.silver.rebuild(dataset.sightings(), dataset.rules)
+    without_bronze.update_gold()
+    edited = spark.sql("SELECT 'mobile' AS domain, 777L AS posting_count")
+    edited.write.mode("overwrite").parquet(f"{tmp_path}/gold/domain_summary")
 
-    before = warehouse.rebuild_silver(dataset.rules) | warehouse.gold.rebuild(warehouse.silver)
-    assert postings_served() == before["cleaned_postings"]
+    served = jobs.serve_stored_gold(spark, str(tmp_path)).where("result_set = 'domain_summary'")
 
-    after = warehouse.refresh(landing, dataset.rules)
-    assert postings_served() == after["cleaned_postings"] > before["cleaned_postings"]
+    assert served.collect() == [("domain_summary", "mobile", None, 777)]
 
 
 def test_a_table_cannot_adopt_a_second_history(spark, tmp_path):
