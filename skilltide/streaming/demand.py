@@ -5,34 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilltide.operators.dedup import keyed, sighting_order
 from skilltide.operators.demand import COUNTS_SCHEMA, apply_changes, attach_category
 from skilltide.operators.enrich import enrich
+from skilltide.operators.joins import key_filter
 from skilltide.operators.normalize import KEY
 from skilltide.plans.gold import demand_table
 from skilltide.rules import DOMAIN, Rulebook
 from skilltide.sources.constants import or_no_rows
 from skilltide.sources.tables import KeyedTable, Versions
-from skilltide.streaming.runner import drain_stateful
+from skilltide.streaming.first_sightings import FirstSightings
+from skilltide.streaming.runner import drain
 
-_COUNTED = (
-    "source string, job_id string, fingerprint string, "
-    "after struct<domain: string, skills: array<string>>"
-)
+_COUNTED = "source string, job_id string, after struct<domain: string, skills: array<string>>"
 
 
 class DemandTracker:
     """Counts each posting once, under the domain and skills of its earliest sighting so far.
 
-    The stream's state holds that sighting. A narrow table remembers what each posting was counted
-    as, so that one seen again costs no text work, and one whose content a late sighting replaces
-    is taken back before it is counted anew.
+    Only new and replaced content is searched. A narrow table remembers what each posting was
+    counted as, so that one whose content a late sighting replaces is taken back before it is
+    counted anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rulebook):
         self.spark = spark
         self.rules = rules
         self._checkpoint = f"{folder}/checkpoint"
+        self._postings = FirstSightings(spark, folder, count_days=False)
         self._counted = KeyedTable(spark, f"{folder}/counted", KEY)
         self._counts = Versions(spark, f"{folder}/counts")
 
@@ -41,24 +40,21 @@ class DemandTracker:
         last_batch = self._counts.latest()
         if last_batch is not None and self._counts.note(last_batch) != self.rules.to_json():
             raise ValueError("these counts follow other rules; track new rules in a new folder")
-        earliest = keyed(sightings).groupBy(*KEY).agg(F.min(sighting_order()).alias("earliest"))
-        texts = earliest.select(*KEY, "earliest.title", "earliest.description", "earliest.tags")
-        fingerprint = F.sha2(F.to_json(F.struct("title", "description", "tags")), 256)
-        drain_stateful(texts.withColumn("fingerprint", fingerprint), self._checkpoint, self._store)
+        drain(sightings, self._checkpoint, self._store)
 
     def read(self) -> DataFrame:
         """The last published ``domain, skill, category, mention_count``."""
         counts = or_no_rows(self.spark, self._counts.read_latest(), COUNTS_SCHEMA)
         return demand_table(attach_category(counts, self.rules.skills.to_table(self.spark)), DOMAIN)
 
-    def _store(self, touched: DataFrame, batch_id: int) -> None:
-        counted = or_no_rows(self.spark, self._counted.read_if_written(batch_id - 1), _COUNTED)
-        counted = counted.selectExpr(*KEY, "fingerprint AS counted_text", "after AS before")
-        paired = touched.join(counted, list(KEY), "left")
-        altered = paired.where("fingerprint IS DISTINCT FROM counted_text")
-        changes = enrich(altered, self.rules.skills, [self.rules.domain]).select(
-            *KEY, "fingerprint", "before", F.struct(DOMAIN, "skills").alias("after")
-        )
+    def _store(self, sightings: DataFrame, batch_id: int) -> None:
+        contents = self._postings.advance(sightings, batch_id)
+        found = enrich(contents, self.rules.skills, [self.rules.domain])
+        replaced = key_filter(contents.where("replaced"), KEY)
+        counted = self._counted.read_if_written(batch_id - 1, only=replaced)
+        before = or_no_rows(self.spark, counted, _COUNTED).selectExpr(*KEY, "after AS before")
+        after = found.select(*KEY, F.struct(DOMAIN, "skills").alias("after"))
+        changes = after.join(before, list(KEY), "left")
         changes = self._counted.amend(batch_id, changes)
         counts = apply_changes(self._counts.read_latest(batch_id - 1), changes)
         self._counts.write(batch_id, counts, note=self.rules.to_json())

@@ -7,41 +7,35 @@ from pyspark.sql import functions as F
 
 from skilltide.analytics.lifecycle import GRACE_DAYS
 from skilltide.functions.dates import days_spanned
-from skilltide.operators.dedup import deduplicate, keyed
-from skilltide.operators.normalize import DAY, KEY
+from skilltide.operators.dedup import keyed, posting_columns
+from skilltide.operators.normalize import CONTENT, DAY, KEY
 from skilltide.sources.constants import or_no_rows
 from skilltide.sources.tables import REMOVED, KeyedTable, Versions
-from skilltide.streaming.runner import drain_stateful
+from skilltide.streaming.first_sightings import FirstSightings
+from skilltide.streaming.runner import drain, drain_stateful
 
 
 class PostingTracker:
     """Keeps first-seen content and recurrence per posting, whatever order sightings come in.
 
-    The batch deduplication runs as a streaming aggregation; the postings that a batch touches are
-    upserted into a table.
+    A batch upserts a narrow row for each posting that it changes, and writes content only for
+    those that are new or replaced.
     """
 
-    SCHEMA = (
-        "source string, job_id string, title string, company string, location string, url string, "
-        "description string, tags array<string>, remote boolean, posted_at timestamp, "
-        "first_seen_ingestion_date date, last_seen_ingestion_date date, times_seen bigint"
-    )
-
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self._checkpoint = f"{folder}/checkpoint"
-        self._postings = KeyedTable(spark, f"{folder}/postings", KEY)
+        self._postings = FirstSightings(spark, folder, count_days=True)
 
     def catch_up(self, sightings: DataFrame) -> None:
         """Take in what is new on a stream of sightings, then stop."""
-        drain_stateful(deduplicate(sightings), self._checkpoint, self._store)
+        drain(sightings, self._checkpoint, self._store)
 
     def read(self) -> DataFrame:
         """One row per posting seen so far."""
-        return or_no_rows(self.spark, self._postings.read_if_written(), self.SCHEMA)
+        return self._postings.read().select(*KEY, *CONTENT, *posting_columns(content=()))
 
-    def _store(self, touched: DataFrame, batch_id: int) -> None:
-        self._postings.amend(batch_id, touched)
+    def _store(self, sightings: DataFrame, batch_id: int) -> None:
+        self._postings.advance(sightings, batch_id)
 
 
 class ExpiryTracker:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,23 @@ def test_demand_is_taken_back_when_an_earlier_sighting_arrives(
     assert after(4, "Data Analyst", "SQL") == [("data analyst", "SQL", "language", 1)]
 
 
+@pytest.mark.parametrize("name", ["stream_posting_state", "stream_skill_demand"])
+def test_a_description_is_stored_once_however_often_it_is_seen(
+    spark, rules, tmp_path, arrive, sightings, name
+):
+    job = JOBS[name](spark, str(tmp_path / "job"), rules)
+
+    for on, text in [(5, "Rust"), (6, "Rust"), (5, "Rust"), (4, "Rust"), (4, "SQL"), (4, "Git")]:
+        row = sighting(REMOTEOK, "1", on, description=text)
+        job.catch_up(arrive(sightings(bronze_remoteok=[row])))
+
+    files = (pq.ParquetFile(path) for path in (tmp_path / "job").rglob("*.parquet"))
+    stored = [row.get("description") for file in files for row in file.read().to_pylist()]
+    assert sorted(filter(None, stored)) == ["Git", "Rust"]
+    assert not (tmp_path / "job/checkpoint/state").exists()
+    assert "Git" in tuple(job.read().first())
+
+
 def test_demand_is_not_continued_under_other_rules(spark, rules, tmp_path, arrive, sightings):
     stream = arrive(sightings(bronze_remoteok=[sighting(REMOTEOK, "1", 0)]))
     DemandTracker(spark, str(tmp_path / "job"), rules).catch_up(stream)
