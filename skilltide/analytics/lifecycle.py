@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import days_spanned
+from skilltide.operators.contents import ContentHistory
 from skilltide.operators.dedup import FIRST_DAY, LAST_DAY, days_seen, keyed, sighting_order
 from skilltide.operators.demand import LABEL, by_taxonomy
 from skilltide.operators.enrich import enrich
-from skilltide.operators.normalize import CONTENT, DAY, INGESTED_AT, KEY
+from skilltide.operators.normalize import DAY, KEY
 from skilltide.operators.ranking import percentile, with_running_count
 from skilltide.rules import DOMAIN, TAXONOMIES, Rulebook
 
@@ -108,21 +109,18 @@ def listing_spells(sightings: DataFrame, grace_days: int = GRACE_DAYS) -> DataFr
 
 def content_versions(sightings: DataFrame) -> DataFrame:
     """One row per run of days with the same content, valid until the next one starts."""
-    daily = keyed(sightings).groupBy("job_id", "source", F.col(DAY).alias("valid_from"))
-    daily = daily.agg(F.min(sighting_order()).dropFields(DAY, INGESTED_AT).alias("content"))
+    history = ContentHistory(sightings)
     in_time = Window.partitionBy(*KEY).orderBy("valid_from")
-    edited = ~F.col("content").eqNullSafe(F.lag("content").over(in_time))
-    return (
-        daily.withColumn("edited", edited)
-        .where("edited")
-        .select(
-            *KEY,
-            F.row_number().over(in_time).alias("version_no"),
-            "valid_from",
-            F.lead("valid_from").over(in_time).alias("valid_to"),
-            *(f"content.{name}" for name in CONTENT),
-        )
+    edited = ~F.col("digest").eqNullSafe(F.lag("digest").over(in_time))
+    daily = history.earliest_per("valid_from", F.col(DAY)).withColumn("edited", edited)
+    versions = daily.where("edited").select(
+        *KEY,
+        F.row_number().over(in_time).alias("version_no"),
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        "digest",
     )
+    return history.with_content(versions)
 
 
 def edit_drift(sightings: DataFrame, rules: Rulebook) -> DataFrame:

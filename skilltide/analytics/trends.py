@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import utc_day, week_end, week_start
-from skilltide.operators.dedup import FIRST_DAY, LAST_DAY, keyed, sighting_order
+from skilltide.operators.contents import ContentHistory
+from skilltide.operators.dedup import FIRST_DAY, LAST_DAY, keyed
 from skilltide.operators.demand import count_skills, group_total, mentions, skill_facts
 from skilltide.operators.enrich import enrich
 from skilltide.operators.normalize import DAY, INGESTED_AT, KEY
@@ -123,19 +124,19 @@ def demand_as_of_each_week(sightings: DataFrame, rules: Rulebook) -> DataFrame:
     """
     sunday = week_end(utc_day(F.col(INGESTED_AT)))
     last_sunday = F.lit(sightings.agg(F.max(sunday)).first()[0]).cast("date")
-    weekly = keyed(sightings).groupBy(*KEY, sunday.alias("since"))
-    weekly = weekly.agg(F.min(sighting_order()).alias("earliest"))
+    shown = ContentHistory(sightings)
 
     in_time = Window.partitionBy(*KEY).orderBy("since")
-    day = F.col(f"earliest.{DAY}")
+    day = F.col(DAY)
     known_day = F.min(day).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     contents = (
-        weekly.withColumn("replaces", F.coalesce(day < known_day, F.lit(True)))
+        shown.earliest_per("since", sunday)
+        .withColumn("replaces", F.coalesce(day < known_day, F.lit(True)))
         .where("replaces")
         .withColumn("until", F.coalesce(F.lead("since").over(in_time), F.date_add(last_sunday, 7)))
-        .select("since", "until", "earliest.*")
+        .select(*KEY, "since", "until", "digest")
     )
-    labelled = enrich(contents, rules.skills, [rules.domain])
+    labelled = enrich(shown.with_content(contents), rules.skills, [rules.domain])
     facts = skill_facts(labelled, keep=(DOMAIN, "since", "until"))
     history = count_active(facts, (DOMAIN, "skill"), F.col("since"), F.col("until"), step_days=7)
     return history.withColumnsRenamed({"day": "snapshot_day", "active": "mention_count"})

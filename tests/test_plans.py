@@ -7,6 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skilltide.analytics.lifecycle import content_versions
+from skilltide.analytics.trends import demand_as_of_each_week
+from skilltide.dataset import Dataset
 from skilltide.operators.joins import key_filter, with_group_totals
 from skilltide.queries import catalogue, demand, history, postings
 
@@ -82,6 +85,40 @@ def test_a_report_on_a_warehouse_reads_no_text(spark, warehouse_dir, plan_of):
     assert not re.search(r"ReadSchema: .*(title|description)", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_five_skills_per_domain",
+        "top_skills_by_field",
+        "domain_summary",
+        "skill_demand_by_broad_field",
+        "serve_field_summary",
+        "serve_domain_skills",
+        "serve_skill_demand",
+        "domain_display_order",
+        "gold_order",
+        "panel_series",
+        "headline_metrics",
+        "label_distribution",
+        "gold_aggregate",
+        "dashboard_panels",
+    ],
+)
+def test_serving_from_a_warehouse_reads_gold_alone(spark, warehouse_dir, name):
+    files = catalogue()[name](spark, warehouse_dir).inputFiles()
+
+    assert files and all(f"{warehouse_dir}/gold/" in path for path in files)
+
+
+def test_windows_over_a_postings_history_shuffle_no_text(spark, awkward_dir, rules, plan_of):
+    sightings = Dataset(spark, awkward_dir).sightings()
+
+    for rows in (content_versions(sightings), demand_as_of_each_week(sightings, rules)):
+        by_posting = r"Exchange\n(.*)\nArguments: hashpartitioning\(source#\d+, job_id#\d+, \d+\)"
+        shuffled = re.findall(by_posting, plan_of(rows))
+        assert shuffled and not re.search("content|description", " ".join(shuffled))
+
+
 def test_top_skills_are_cut_before_they_are_shuffled(spark, awkward_dir, plan_of):
     assert "WindowGroupLimit" in plan_of(demand.top_five_skills_per_domain(spark, awkward_dir))
 
