@@ -18,7 +18,7 @@ from skilltide.functions.text import WHITE_SPACE, WORD_CHARACTERS
 
 # U+10000 is a letter anyway. Spelling it out makes Java look behind by whole code points, which
 # it does only in patterns that hold a character beyond the basic plane.
-_WORD_START = f"(?<![\U00010000{WORD_CHARACTERS}])"
+WORD_START = f"(?<![\U00010000{WORD_CHARACTERS}])"
 _WORD_END = f"(?![{WORD_CHARACTERS}])"
 _WILDCARDS = {"~": f"{WHITE_SPACE}?", "%": f"{WHITE_SPACE}+", "@": r"\p{Nd}"}
 _WHOLE_WORD = re.compile(r"(?<=[^\w@])[A-Za-z0-9_]+(?=[^\w@])")
@@ -70,7 +70,7 @@ class Term:
     def atoms(self) -> list[str]:
         """The pieces of the pattern, one for each character or word boundary."""
         return [
-            *[_WORD_START] * self.starts_word,
+            *[WORD_START] * self.starts_word,
             *(_WILDCARDS.get(character) or re.escape(character) for character in self.body),
             *[_WORD_END] * self.ends_word,
         ]
@@ -96,7 +96,7 @@ def guarded_pattern(
         return behind + term.pattern + ahead
     # Looking behind is slow, so it is put off until the term's first character has matched.
     first, *rest = replace(term, starts_word=False).atoms()
-    behind += _WORD_START * term.starts_word
+    behind += WORD_START * term.starts_word
     return f"{_case_flags(term.exact_case)}{first}(?<={behind}(?s:.)){''.join(rest)}{ahead}"
 
 

@@ -8,7 +8,7 @@ only on the few texts that hold the words which its term cannot do without.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,36 @@ def guard_outcomes(
     return searched.select(*rows.columns, F.inline("outcomes"))
 
 
+def inspect_occurrences(
+    rows: DataFrame,
+    dictionary: SkillDictionary,
+    inspect: Callable[[str], Column],
+    text: str = "matching_text",
+) -> DataFrame:
+    """Add ``skills``, and ``findings``: a ``(skill, found)`` for each term that gave its skill.
+
+    ``found`` is what ``inspect`` makes of the pattern for the term's occurrences that count.
+    """
+
+    def finding(skill: str, counts: Column, pattern: str) -> Column:
+        entry = F.struct(F.lit(skill).alias("skill"), inspect(pattern).alias("found"))
+        return F.when(counts, entry)
+
+    # An entry that never counts gives the list its type, even if the dictionary has no terms.
+    findings = [finding("", F.lit(False), "")]
+    for rule in dictionary:
+        for notation in rule.terms:
+            pattern = guarded_pattern(notation)
+            occurs = _occurs(text, Term.parse(notation), pattern)
+            findings.append(finding(rule.skill, occurs, pattern))
+        if rule.guarded_term is not None:
+            pattern = clean_occurrence_pattern(rule)
+            findings.append(finding(rule.skill, _is_accepted(text, rule), pattern))
+    tagged = _searched(rows, dictionary, text).withColumn("skills", _all_skills(dictionary, text))
+    inspected = with_costly_column(tagged, "findings", F.array_compact(F.array(*findings)))
+    return inspected.drop(_WORDS, _FOUND)
+
+
 def has_any_skill(skills: Column, wanted: Iterable[str]) -> Column:
     """Whether a list of skills holds one of ``wanted``; a null list holds none."""
     return F.arrays_overlap(skills, constant(list(wanted), "array<string>")).eqNullSafe(True)
