@@ -17,6 +17,7 @@ from skilltide.plans.warehouse import Warehouse
 from skilltide.rules import Rulebook
 from skilltide.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_same_result, rows_of, stated_result
 from tests.support.tables import write_dataset
 
 
@@ -42,14 +43,33 @@ def rules() -> Rulebook:
     return default_rules()
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """A query's rows on the given tables, once its SQL statement is seen to agree with it."""
+
+    def rows(query, **tables):
+        folder = write_dataset(tmp_path_factory.mktemp("rows"), **tables)
+        result = query(spark, folder).toArrow()
+        assert_same_result(result, stated_result(query.__name__, folder))
+        return rows_of(result)
+
+    return rows
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -66,13 +86,14 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def warehouse_dir(spark, rules, awkward_dir, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The awkward history as a warehouse, half rebuilt and half merged, with reviews and drafts."""
+    """The awkward history as a warehouse, half rebuilt and half merged, with further tables."""
     dataset = Dataset(spark, awkward_dir)
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("warehouse"))
     for feed in FEEDS:
         warehouse.bronze(feed).adopt(dataset.bronze_path(feed))
     warehouse.silver.rebuild(dataset.sightings().where("day(ingestion_date) > 15"), rules)
     warehouse.silver.merge(dataset.sightings())
-    for name in ("posting_reviews", "skill_drafts"):
+    warehouse.update_gold()
+    for name in ("posting_reviews", "skill_drafts", "landing_lines"):
         shutil.copy(dataset.path(name), warehouse.folder)
     return warehouse.folder

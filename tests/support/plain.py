@@ -48,26 +48,28 @@ def occurrences(term: str, text: str) -> set[tuple[int, int]]:
     }
 
 
-def skills_in(text: str, dictionary: SkillDictionary) -> list[str]:
-    def is_clean(rule: SkillRule) -> bool:
+def taken_occurrences(text: str, rules: Sequence[SkillRule]) -> dict[str, set[tuple[int, int]]]:
+    """Each skill found in a text, in the order of the rules, with the occurrences that count."""
+
+    def clean(rule: SkillRule) -> set[tuple[int, int]]:
         spans = occurrences(rule.guarded_term, text) if rule.guarded_term else ()
-        return any(
-            all(last != start for term in rule.not_after for _, last in occurrences(term, text))
-            and all(at != end for term in rule.not_before for at, _ in occurrences(term, text))
+        return {
+            (start, end)
             for start, end in spans
-        )
+            if all(last != start for term in rule.not_after for _, last in occurrences(term, text))
+            if all(at != end for term in rule.not_before for at, _ in occurrences(term, text))
+        }
 
-    sure = {
-        rule.skill
-        for rule in dictionary
-        if any(occurrences(term, text) for term in rule.terms)
-        or (not rule.needs_any and is_clean(rule))
-    }
-    return [
-        rule.skill
-        for rule in dictionary
-        if rule.skill in sure or (sure & set(rule.needs_any) and is_clean(rule))
-    ]
+    taken = {rule.skill: {at for t in rule.terms for at in occurrences(t, text)} for rule in rules}
+    sure = {rule.skill for rule in rules if taken[rule.skill] or not rule.needs_any and clean(rule)}
+    for rule in rules:
+        if not rule.needs_any or sure & set(rule.needs_any):
+            taken[rule.skill] |= clean(rule)
+    return {skill: spans for skill, spans in taken.items() if spans}
+
+
+def skills_in(text: str, dictionary: SkillDictionary) -> list[str]:
+    return list(taken_occurrences(text, dictionary.rules))
 
 
 def decision(title: str, skills: Sequence[str], tags: str, taxonomy: Taxonomy) -> tuple[str, str]:

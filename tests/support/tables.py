@@ -94,6 +94,16 @@ def sighting(feed: Feed, key: str | None, on: int, at: datetime | None = None, *
     }
 
 
+def seen(key: str | None, *days: int, feed: Feed = ARBEITNOW, **parts: Any) -> list[Row]:
+    """A posting's sightings on some days, all with the same content."""
+    return [sighting(feed, key, on, **parts) for on in days]
+
+
+def postings(*titles: str | None, **parts: Any) -> list[Row]:
+    """One posting of day 0 for each title, with the keys "0", "1" and so on."""
+    return [row for n, title in enumerate(titles) for row in seen(str(n), 0, title=title, **parts)]
+
+
 def landed_file(
     source: str, on: int, name: str, lines: Sequence[Row | str], arrives: int | None = None
 ) -> list[Row]:

@@ -2,30 +2,10 @@
 
 from __future__ import annotations
 
-import pytest
-
 from skilltide.feeds import ARBEITNOW, REMOTEOK
 from skilltide.queries import demand, employers, feeds, history, rule_audit, warehouse
 from skilltide.rules import NO_DOMAIN
-from tests.support.compare import assert_same_result, rows_of, stated_result
-from tests.support.tables import day, instant, landed_file, response, sighting, write_dataset
-
-
-@pytest.fixture
-def run(spark, tmp_path_factory):
-    """A query's rows on the given tables, once its SQL statement is seen to agree with it."""
-
-    def rows(query, **tables):
-        folder = write_dataset(tmp_path_factory.mktemp("rows"), **tables)
-        result = query(spark, folder).toArrow()
-        assert_same_result(result, stated_result(query.__name__, folder))
-        return rows_of(result)
-
-    return rows
-
-
-def seen(key, *days, feed=ARBEITNOW, **parts):
-    return [sighting(feed, key, on, **parts) for on in days]
+from tests.support.tables import day, instant, landed_file, response, seen, sighting
 
 
 def test_repost_detection_takes_gaps_of_one_to_thirty_days(run):

@@ -60,6 +60,16 @@ def test_numbers_are_decoded_in_every_range(spark):
     assert evaluate(spark, decode_entities, texts) == [html.unescape(text) for text in texts]
 
 
+def test_references_to_control_codes_and_noncharacters_are_deleted(spark):
+    deleted = [*range(1, 9), 11, *range(14, 32), 127, 0xFDD0, 0xFDEF, 0xFFFE, 0xFFFF, 0x10FFFF]
+    others = {0: "\ufffd", 9: "\t", 10: "\n", 12: "\f", 13: "\r", 128: "€", 129: "\x81", 150: "–"}
+    decoded = dict.fromkeys(deleted, "") | others
+
+    assert evaluate(spark, decode_entities, [f"a&#{code};b" for code in decoded]) == [
+        f"a{character}b" for character in decoded.values()
+    ]
+
+
 def test_decoding_equals_the_standard_library_on_broken_entities(spark):
     pieces = ["&", "&", "&#", "x", "38", "0", ";", "amp", "not", "in", "lt", " ", "=", "ü", "\n"]
     texts = jumbles(pieces, 5_000)
