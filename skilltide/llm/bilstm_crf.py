@@ -123,7 +123,7 @@ class BiLstmCrf(NamedTuple):
         return scores[:, 0] + scores[::-1, 1]
 
     def _sweeps(self, emissions: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
-        """The combined scores of all paths up to, and of all paths on from, each position and tag."""
+        """The combined scores of all paths up to, and on from, each position and tag."""
 
         def sweep(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
             reached = np.zeros_like(scores)

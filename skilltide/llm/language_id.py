@@ -62,7 +62,8 @@ class LanguageFilters:
         with staged(_gram_counts(rows, languages), "grams") as counts:
             typical = _typical_grams(counts, min_share, min_relative_share).groupBy("language")
             build = partial(_build_filter, slot_bits=slot_bits)
-            for language, packed in map_groups(typical, build, "language int, bits binary").collect():
+            filters = map_groups(typical, build, "language int, bits binary")
+            for language, packed in filters.collect():
                 bits = np.unpackbits(np.frombuffer(packed, np.uint8))
                 masks[language // 8] |= bits << (7 - language % 8)
                 fill[language] = bits.mean()

@@ -32,7 +32,16 @@ _SPANS = "spans array<struct<kind: string, start: long, end: long, learned: bool
 _LAYOUTS = {
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########"),
     "card": ("#### #### #### ####", "####-####-####-####"),
-    None: ("####-##-##", "##.##.####", "#,###.##", "#.#.##", "####", "##:##", "######", "####-####"),
+    None: (
+        "####-##-##",
+        "##.##.####",
+        "#,###.##",
+        "#.#.##",
+        "####",
+        "##:##",
+        "######",
+        "####-####",
+    ),
 }
 _DISGUISES = {
     "email": (("@", "[at]"), ("@", " [at] "), ("@", "(at)"), ("@", " (at) "), (".", "[dot]")),
@@ -61,7 +70,8 @@ class PiiTagger:
         network = BiLstmCrf.untrained(_OTHER + 1, len(KINDS) + 1, _EMBEDDING, hidden, start)
 
         def next_batch() -> tuple[np.ndarray, np.ndarray]:
-            drawn = random.choices(marked, k=_BATCH * 2 // 3) + random.choices(snippets, k=_BATCH // 3)
+            drawn = random.choices(marked, k=_BATCH * 2 // 3)
+            drawn += random.choices(snippets, k=_BATCH // 3)
             symbols, tags = zip(*(_example(snippet, random) for snippet in drawn))
             return np.stack(symbols, axis=1), np.stack(tags, axis=1)
 

@@ -45,7 +45,7 @@ def default_tokenizer() -> str:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's plainly spelled personal data by kind, and all spans with the learned ones."""
+    """Each document's plainly spelled personal data by kind, and all its spans, learned too."""
     docs = read_documents(spark, folder)
     base = F.filter("spans", lambda span: ~span["learned"])
 
@@ -90,7 +90,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity, learned from four fifths of the labels; the rest are ``held_out``."""
+    """Each document's toxicity, learned from the labels of those that are not ``held_out``."""
     docs, held_out = read_documents(spark, folder), _fold(5) == 0
     model = ToxicityModel.from_labels(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")

@@ -56,7 +56,8 @@ class Parts:
 
         dealt = shingles[ranges(boundaries(set_sizes)[self._set], size)]
         part = (dealt >> 33).view(np.int64) * np.repeat(self._counts, size) >> 31
-        self.sizes = np.bincount(part + np.repeat(self._edges[:-1], size), minlength=self._edges[-1])
+        part += np.repeat(self._edges[:-1], size)
+        self.sizes = np.bincount(part, minlength=self._edges[-1])
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(dealt)))
         identity = ranges(size_class << 40, self._counts).view(np.uint64)
         self.keys = mix(np.diff(sums[boundaries(self.sizes)]) + identity)

@@ -79,7 +79,8 @@ class SignatureTree:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Walk both sides down at once, and give the leaf pairs that no bound has ruled out."""
         firsts = np.arange(0, len(groups), _FANOUT**height)
-        low, high = (fold.reduceat(groups[self._leaves], firsts) for fold in (np.minimum, np.maximum))
+        in_order = groups[self._leaves]
+        low, high = (fold.reduceat(in_order, firsts) for fold in (np.minimum, np.maximum))
         apart = np.minimum(low[left], low[right]) < np.maximum(high[left], high[right])
         left, right = left[apart], right[apart]
         possible = _may_be_similar(self._levels[height], left, right, threshold)

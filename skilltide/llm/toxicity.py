@@ -98,9 +98,10 @@ class ToxicityModel:
         cues, start = _select_cues(texts, ids, total, prior)
         if not len(cues):
             return cls(cues, start)
-        with staged(map_partitions(texts, partial(_vectorize, cues=cues), _VECTORS), "cues") as rows:
-            positives = rows.join(at_most(max_confirmed, known), "doc_id").dropDuplicates(["doc_id"])
-            train = partial(_train, toxic=_Vectors.of(positives.toArrow()), prior=prior, start=start)
+        vectors = map_partitions(texts, partial(_vectorize, cues=cues), _VECTORS)
+        with staged(vectors, "cues") as rows:
+            toxic = rows.join(at_most(max_confirmed, known), "doc_id").dropDuplicates(["doc_id"])
+            train = partial(_train, toxic=_Vectors.of(toxic.toArrow()), prior=prior, start=start)
             bags = rows.withColumn("bag", F.pmod(F.xxhash64("doc_id"), ceil(total / bag_size)))
             trained = map_groups(bags.groupBy("bag"), train, "place int, weight double")
             averaged = trained.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow()

@@ -17,7 +17,8 @@ def test_spans_point_into_the_original_text(spark):
         3: "what is",
         4: "the café anon",
     }
-    found = find_contamination(frame(spark, texts).coalesce(1), benchmark, ("question", "answer"), 3)
+    docs = frame(spark, texts).coalesce(1)
+    found = find_contamination(docs, benchmark, ("question", "answer"), window=3)
     rows = by_id(found, "spans", "item_ids", "n_hit")
     quoted = {n: ([texts[n][s.start : s.end] for s in row[0]], *row[1:]) for n, row in rows.items()}
     assert quoted == {

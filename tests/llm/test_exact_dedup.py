@@ -12,7 +12,8 @@ from tests.llm.support import by_id, frame
 def test_texts_that_end_or_differ_at_the_edges_of_digits(spark):
     random = Random(1)
     edges = [length + step for length in (1, 33, 1057, 33_825) for step in (-1, 0, 1)]
-    texts = ["x" * random.choice(edges) + random.choice(["", "y", "é", "è", "\0"]) for _ in range(300)]
+    endings = ["", "y", "é", "è", "\0"]
+    texts = ["x" * random.choice(edges) + random.choice(endings) for _ in range(300)]
     groups = defaultdict(list)
     for doc_id, text in enumerate(texts):
         groups[text].append(doc_id)

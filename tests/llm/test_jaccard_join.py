@@ -60,7 +60,8 @@ def test_similar_sets_share_a_key_under_any_ranking(width, threshold):
 def test_the_tree_finds_every_similar_pair(monkeypatch, threshold, bits_per_token):
     monkeypatch.setattr(signature_tree, "_BITS_PER_TOKEN", bits_per_token)
     texts = _families(7)
-    pairs = _tree(list(texts.values()), 2).similar_pairs(Fraction(str(threshold)), np.array([*texts]))
+    tree = _tree(list(texts.values()), 2)
+    pairs = tree.similar_pairs(Fraction(str(threshold)), np.array([*texts]))
     assert sorted(tuple(sorted(pair)) for pair in pairs) == sorted(all_links(texts, 2, threshold))
 
 
@@ -70,7 +71,7 @@ def test_the_tree_rules_out_shared_boilerplate_without_comparing_sets(monkeypatc
     assert not list(tree.similar_pairs(Fraction(9, 10), np.arange(500)))
 
 
-@pytest.mark.parametrize(("width", "threshold", "slice_shingles"), [(3, 0.9, 400_000), (2, 0.8, 150)])
+@pytest.mark.parametrize("width, threshold, slice_shingles", [(3, 0.9, 400_000), (2, 0.8, 150)])
 def test_pairs_and_components_equal_all_pairs(spark, width, threshold, slice_shingles):
     texts = _families(11) | {-1: None, -2: "", -3: " \n"}
     links = all_links(texts, width, threshold)

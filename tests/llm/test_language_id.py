@@ -23,7 +23,8 @@ def test_accuracy_on_held_out_documents(spark, sample_dir):
 
 def test_more_languages_than_one_byte_of_mask_holds(spark):
     scripts = {f"l{n}": "".join(chr(0x4E00 + 4 * n + at) for at in range(4)) for n in range(19)}
-    filters = LanguageFilters.fit(_labelled(spark, [(k, prose(k, 300, v)) for k, v in scripts.items()]))
+    rows = [(language, prose(language, 300, letters)) for language, letters in scripts.items()]
+    filters = LanguageFilters.fit(_labelled(spark, rows))
     docs = frame(spark, enumerate(prose("new", 5, letters) for letters in scripts.values()))
     assert by_id(filters.identify(docs), "lang_pred") == dict(enumerate(scripts))
 
@@ -37,9 +38,11 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
 
 
 def test_texts_without_letters_or_evidence(spark):
-    labelled = _labelled(spark, [("b", "bob"), ("b", "bib"), ("a", "anna"), (None, "zoo"), ("c", None)])
+    rows = [("b", "bob"), ("b", "bib"), ("a", "anna"), (None, "zoo"), ("c", None)]
+    labelled = _labelled(spark, rows)
     docs = frame(spark, {1: None, 2: "", 3: "12 + 3 € \U0001f600", 4: "ж", 5: "ANNA!"})
-    assert by_id(LanguageFilters.fit(labelled).identify(docs), "lang_pred", F.round("score", 3)) == {
+    identified = LanguageFilters.fit(labelled).identify(docs)
+    assert by_id(identified, "lang_pred", F.round("score", 3)) == {
         1: ("und", 0),
         2: ("und", 0),
         3: ("und", 0),

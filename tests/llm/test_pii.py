@@ -28,7 +28,7 @@ def _plain_spans(text: str) -> list[tuple[str, int, int]]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, _: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, _: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and _luhn(digits)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 15 < len(digits) < 20 and _luhn(digits)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 8 <= len(digits) <= 15),
     }
     return [
@@ -48,7 +48,8 @@ def _random_network() -> BiLstmCrf:
 def _path_scores(network: BiLstmCrf, symbols: np.ndarray) -> dict[tuple[int, ...], float]:
     emissions = network.emissions(symbols)[:, :, 0]
     return {
-        path: emissions[range(len(path)), path].sum() + network.transitions[path[:-1], path[1:]].sum()
+        path: emissions[range(len(path)), path].sum()
+        + network.transitions[path[:-1], path[1:]].sum()
         for path in product(range(3), repeat=len(symbols))
     }
 

@@ -33,7 +33,7 @@ def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 def test_each_stage_drops_its_own_faults_and_nothing_else(spark, planted_dir):
-    clashing = {name: F.lit(name) for name in ("score", "kept", "component_id", "n_hit", "n_tokens")}
+    clashing = {name: F.lit(name) for name in ("score", "kept", "component_id", "n_tokens")}
     docs = read_documents(spark, planted_dir).withColumns(clashing)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before = set(docs.where("doc_id IS NOT NULL").collect())

@@ -32,7 +32,7 @@ def test_matching_statistics_equal_a_plain_search(seed):
     ]
 
 
-@pytest.mark.parametrize(("window", "shard_words"), [(35, 500_000), (35, 2000), (3, 500), (12, 900)])
+@pytest.mark.parametrize("window, shard_words", [(35, 500_000), (35, 2000), (3, 500), (12, 900)])
 def test_removal_equals_counting_every_window(spark, window, shard_words):
     random = Random(window)
     stock = [prose(n, length) for n, length in enumerate((window - 1, window, 10, 90))]
