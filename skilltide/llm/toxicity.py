@@ -3,7 +3,8 @@
 See Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (NeurIPS 2017).
 Features are hashed words and word beginnings. Those that are clearly commoner among the confirmed
 documents than in the corpus become *cues*. The corpus is dealt into bags; a task trains one linear
-classifier on its bag and the confirmed documents, and the classifiers are averaged.
+classifier on its bag and the confirmed documents, and the classifiers are averaged. Throughout,
+the members of a crowd of copies weigh less; see :mod:`skilltide.llm.crowds`.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from skilltide.llm.corpus import (
     texts_of,
     without,
 )
+from skilltide.llm.crowds import Crowds, weigh_documents
 from skilltide.llm.words import LOW_BYTES, Words
 from skilltide.sources.scratch import staged
 
@@ -40,13 +42,16 @@ _MIN_SURPRISE = 6.0
 _LENGTH_SMOOTHING = 200
 _SURE_CUE_WEIGHT = 4.0
 _STEPS, _LEARNING_RATE, _PULL = 120, 0.05, 1e-5
-_VECTORS = "doc_id long, cues array<int>, values array<float>"
+_VECTORS = "doc_id long, weight double, cues array<int>, values array<float>"
 
 
 class _Vectors(NamedTuple):
-    """Sparse documents: entry ``i`` gives document ``row[i]`` the ``value[i]`` for ``cue[i]``."""
+    """Sparse documents: entry ``i`` gives document ``row[i]`` the ``value[i]`` for ``cue[i]``.
 
-    documents: int
+    ``shares`` has each document's part in a mean over all of them.
+    """
+
+    shares: np.ndarray
     row: np.ndarray
     cue: np.ndarray
     value: np.ndarray
@@ -55,19 +60,20 @@ class _Vectors(NamedTuple):
     def of(cls, table: pa.Table) -> _Vectors:
         table = table.sort_by("doc_id")
         (row, cue), (_, value) = (from_lists(table[n].combine_chunks()) for n in ("cues", "values"))
-        return cls(table.num_rows, row, cue.to_numpy().astype(np.int64), value.to_numpy())
+        weights = table["weight"].to_numpy()
+        return cls(weights / weights.sum(), row, cue.to_numpy().astype(np.int64), value.to_numpy())
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """The sigmoid of each document's margin. The last weight is the bias."""
-        margins = np.bincount(self.row, weights[self.cue] * self.value, self.documents)
+        margins = np.bincount(self.row, weights[self.cue] * self.value, len(self.shares))
         return 0.5 + 0.5 * np.tanh((margins + weights[-1]) / 2)
 
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score, which is the sigmoid loss of calling all clean, and its gradient."""
         scores = self.scores(weights)
-        slopes = scores * (1 - scores) / self.documents
+        slopes = scores * (1 - scores) * self.shares
         gradient = np.bincount(self.cue, slopes[self.row] * self.value, len(weights) - 1)
-        return scores.mean(), np.append(gradient, slopes.sum())
+        return scores @ self.shares, np.append(gradient, slopes.sum())
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,7 @@ class ToxicityModel:
         cls,
         docs: DataFrame,
         confirmed: DataFrame,
-        prior: float,
+        prior: float | DataFrame,
         max_confirmed: int = 10_000,
         bag_size: int = 20_000,
     ) -> ToxicityModel:
@@ -90,19 +96,28 @@ class ToxicityModel:
 
         ``confirmed`` names the ``doc_id`` of some toxic ones; at most ``max_confirmed`` of them,
         drawn by hash, are used. With none, or without a cue, every text scores below one half.
+        In place of a number, ``prior`` may be ``(doc_id, toxic)`` rows to estimate it from.
         """
         texts = texts_of(docs)
-        known = confirmed.select("doc_id").join(texts.select("doc_id"), "doc_id", "left_semi")
-        ids = at_most(max_confirmed, known).toArrow()["doc_id"].to_numpy()
-        total, prior = texts.count(), min(max(prior, 1e-3), 1 - 1e-3)
-        cues, start = _select_cues(texts, ids, total, prior)
+        weighted, crowds = weigh_documents(texts)
+        if isinstance(prior, DataFrame):
+            share = F.sum(F.col("weight") * F.col("toxic").cast("int")) / F.sum("weight")
+            prior = weighted.join(prior.select("doc_id", "toxic"), "doc_id").agg(share).first()[0]
+        prior = min(max(prior or 0, 1e-3), 1 - 1e-3)
+        known = weighted.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+        drawn = at_most(max_confirmed, known)
+        used = weighted.join(drawn, "doc_id").toArrow()
+        count, total = weighted.agg(F.count("*"), F.sum("weight")).first()
+        chance = used["weight"].to_numpy().sum() / total if used.num_rows else 1.0
+        counts = _feature_counts(texts, used["doc_id"].to_numpy(), crowds)
+        cues, start = _select_cues(counts, chance, prior)
         if not len(cues):
             return cls(cues, start)
-        vectors = map_partitions(texts, partial(_vectorize, cues=cues), _VECTORS)
+        vectors = map_partitions(texts, partial(_vectorize, cues=cues, crowds=crowds), _VECTORS)
         with staged(vectors, "cues") as rows:
-            toxic = rows.join(at_most(max_confirmed, known), "doc_id").dropDuplicates(["doc_id"])
+            toxic = rows.join(drawn, "doc_id").dropDuplicates(["doc_id"])
             train = partial(_train, toxic=_Vectors.of(toxic.toArrow()), prior=prior, start=start)
-            bags = rows.withColumn("bag", F.pmod(F.xxhash64("doc_id"), ceil(total / bag_size)))
+            bags = rows.withColumn("bag", F.pmod(F.xxhash64("doc_id"), ceil(count / bag_size)))
             trained = map_groups(bags.groupBy("bag"), train, "place int, weight double")
             averaged = trained.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow()
         return cls(cues, averaged.sort_by("place")["weight"].to_numpy().round(6))
@@ -113,8 +128,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from ``(doc_id, toxic)`` rows. Those marked 0 serve only to estimate the prior."""
         marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-        prior = marks.select(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-        return cls.fit(docs, marks.where("toxic"), prior, max_confirmed)
+        return cls.fit(docs, marks.where("toxic"), marks, max_confirmed)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, score)`` for every row; 0.5 or more means toxic.
@@ -153,24 +167,27 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, (hashes >> (64 - _FEATURE_BITS)).view(np.int64), words.counts
 
 
-def _select_cues(
-    texts: DataFrame, confirmed: np.ndarray, total: int, prior: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cues, by document counts over the whole corpus, and weights to start training from."""
+def _feature_counts(texts: DataFrame, confirmed: np.ndarray, crowds: Crowds) -> DataFrame:
+    """Per feature, the weight of all documents that have it, and in ``hits`` of the confirmed."""
 
     def keys(chunk: pa.RecordBatch) -> np.ndarray:
         text, feature, _ = _features(chunk["text"])
         present, _ = value_counts(feature << 32 | text)
-        return present >> 32 << 1 | np.isin(chunk["doc_id"], confirmed)[present & 0xFFFFFFFF]
+        kind = crowds.places(chunk["text"]) << 1 | np.isin(chunk["doc_id"], confirmed)
+        return present >> 32 << 32 | kind[present & 0xFFFFFFFF]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for found, uses in tallies(map(keys, chunks(batches))):
-            yield {"feature": found >> 1, "uses": uses, "hits": uses * (found & 1)}
+        for found, documents in tallies(map(keys, chunks(batches))):
+            uses = documents * crowds.weights[(found & 0xFFFFFFFF) >> 1]
+            yield {"feature": found >> 32, "uses": uses, "hits": uses * (found & 1)}
+
+    counts = map_partitions(texts, count, "feature int, uses double, hits double")
+    return counts.groupBy("feature").agg(F.sum("uses").alias("uses"), F.sum("hits").alias("hits"))
 
-    counts = map_partitions(texts, count, "feature int, uses int, hits int").groupBy("feature")
-    counts = counts.agg(F.sum("uses").alias("uses"), F.sum("hits").alias("hits"))
+
+def _select_cues(counts: DataFrame, chance: float, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cues, and weights to start from. ``chance`` is the confirmed share of the corpus."""
     uses, hits = F.col("uses"), F.col("hits")
-    chance = max(len(confirmed), 1) / max(total, 1)
     # The Poisson log-likelihood ratio of the hits, and the toxic share of the feature's holders.
     surprise = hits * F.log(hits / (uses * chance)) - (hits - uses * chance)
     precision = F.least(prior * (hits + 1) / (uses * chance + 1), F.lit(1.0))
@@ -195,15 +212,18 @@ def _cue_vectors(
         hit = np.flatnonzero(is_cue[feature])
         found, uses = value_counts(text[hit] << 32 | cues.searchsorted(feature[hit]))
         values = uses / np.sqrt(1 + n_words[found >> 32] / _LENGTH_SMOOTHING)
-        yield chunk, _Vectors(chunk.num_rows, found >> 32, found & 0xFFFFFFFF, values)
+        yield chunk, _Vectors(np.ones(chunk.num_rows), found >> 32, found & 0xFFFFFFFF, values)
 
 
-def _vectorize(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[Columns]:
-    for chunk, (documents, row, cue, value) in _cue_vectors(batches, cues):
+def _vectorize(
+    batches: Iterator[pa.RecordBatch], cues: np.ndarray, crowds: Crowds
+) -> Iterator[Columns]:
+    for chunk, (_, row, cue, value) in _cue_vectors(batches, cues):
         yield {
             "doc_id": chunk["doc_id"],
-            "cues": to_lists(row, documents, cue),
-            "values": to_lists(row, documents, value.astype(np.float32)),
+            "weight": crowds.weights[crowds.places(chunk["text"])],
+            "cues": to_lists(row, chunk.num_rows, cue),
+            "values": to_lists(row, chunk.num_rows, value.astype(np.float32)),
         }
 
 

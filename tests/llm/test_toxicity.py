@@ -41,6 +41,24 @@ def test_toxic_documents_among_the_unlabelled_are_found(spark):
     assert set(by_id(model.drop_toxic(docs), "text")) == {n for n in texts if n % 10}
 
 
+def test_a_toxic_crowd_of_near_copies_taints_no_harmless_words(spark, sample_dir, tmp_path):
+    texts = read_column(sample_dir, "documents", "text")
+    truth = read_column(sample_dir, "labels", "toxic")
+    spam = next(texts[n] for n in truth if truth[n] and len(texts[n]) > 2000)
+    crowd = range(len(texts), len(texts) * 3 // 2)
+    folder = write_tables(
+        tmp_path,
+        documents=[*texts.items(), *((n, f"{spam} {prose(n, 2)}") for n in crowd)],
+        labels=[*truth.items(), *((n, 1) for n in crowd if n % 5 < 2)],
+    )
+
+    predicted = by_id(queries.toxicity(spark, folder), "predicted")
+
+    assert all(predicted[n] for n in crowd)
+    assert sum(predicted[n] for n in truth if not truth[n]) <= 0.02 * len(truth)
+    assert sum(predicted[n] for n in truth if truth[n]) >= 0.5 * sum(truth.values())
+
+
 def test_nothing_is_toxic_without_confirmed_examples(spark):
     docs = frame(spark, _corpus())
     assert ToxicityModel.fit(docs, docs.limit(0), prior=0.9).drop_toxic(docs).count() == 1500
@@ -59,8 +77,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
 
 def test_a_negative_risk_estimate_is_pushed_back_up():
     def vectors(with_cue: int, documents: int) -> toxicity._Vectors:
-        rows = np.arange(with_cue)
-        return toxicity._Vectors(documents, rows, np.zeros(with_cue, int), np.ones(with_cue))
+        shares, rows = np.full(documents, 1 / documents), np.arange(with_cue)
+        return toxicity._Vectors(shares, rows, np.zeros(with_cue, int), np.ones(with_cue))
 
     confident = np.array([12.0, -9.0])
     as_expected = toxicity._risk_gradient(confident, vectors(5, 5), vectors(11, 100), prior=0.1)
