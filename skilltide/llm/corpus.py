@@ -19,6 +19,7 @@ from skilltide.operators.joins import key_filter
 # Arrays derived from this much text still fit the processor's caches.
 CHUNK_BYTES = 1 << 19
 _ROW_BYTES = 64
+_MAX_BROADCAST_IDS = 1_000_000
 
 Columns = Mapping[str, Any]
 
@@ -33,7 +34,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``text`` to a stored table that names a small share of the documents."""
-    texts = key_filter(wanted, ["doc_id"])(texts_of(docs))
+    texts = key_filter(wanted, ["doc_id"], _MAX_BROADCAST_IDS)(texts_of(docs))
     return texts.join(wanted.hint("shuffle_hash"), "doc_id")
 
 

@@ -61,9 +61,8 @@ class JaccardJoin:
         self._described = _described(texts_of(docs), width, self._threshold)
         self._members = self._neighbourhoods()
         wanted = materialize(self._members.select("doc_id").distinct(), "neighbours")
-        sets = map_chunks(
-            with_texts(wanted, docs), partial(_packed_sets, width=width), "doc_id long, set binary"
-        )
+        texts = with_texts(wanted, docs).dropDuplicates(["doc_id"])
+        sets = map_chunks(texts, partial(_packed_sets, width=width), "doc_id long, set binary")
         self._sets = materialize(sets, "shingle-sets")
 
     def membership(self) -> DataFrame:
@@ -95,7 +94,7 @@ class JaccardJoin:
         offers = self._described.select("doc_id", F.explode("keys").alias("key"))
         led = with_key_totals(offers, "key", leader=F.min("doc_id")).where("doc_id != leader")
         members = led.select("leader", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
-        weights = self._described.select("doc_id", share.alias("weight"))
+        weights = self._described.groupBy("doc_id").agg(F.max(share).alias("weight"))
         members = materialize(members.distinct().join(weights, "doc_id"), "members")
         weighed = with_key_totals(members, "leader", slices=F.sum("weight"))
         sliced = weighed.withColumn("slices", F.ceil("slices").cast("long"))

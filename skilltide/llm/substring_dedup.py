@@ -147,7 +147,7 @@ def _search_shards(shared: DataFrame, texts: DataFrame, window: int, shard_words
     requests = materialize(requests, "wanted-passages")
     shards = ceil((requests.select(F.sum("n_words")).first()[0] or 1) / shard_words)
     quoted = map_chunks(
-        with_texts(requests, texts),
+        with_texts(requests, texts).dropDuplicates(["doc_id"]),
         _quote,
         "anchor long, passage long, repeated boolean, words string",
     )
