@@ -11,9 +11,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.session import is_single_machine
+from skilltide.session import is_single_machine, session_defaults
 from skilltide.sources.files import Files
 
+# Without this, adaptive execution neither splits nor merges the partitions of a cached plan.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh folder under ``spark.checkpoint.dir``."""
@@ -44,8 +47,10 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors within a ``with`` block. What is lost there is computed again."""
+    with session_defaults(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -11,7 +11,10 @@ from skilltide.analytics.lifecycle import content_versions
 from skilltide.analytics.trends import demand_as_of_each_week
 from skilltide.dataset import Dataset
 from skilltide.operators.joins import key_filter, with_group_totals
+from skilltide.operators.normalize import DAY
+from skilltide.plans.silver import Silver
 from skilltide.queries import catalogue, demand, history, postings
+from tests.support.tables import day
 
 REPORTS = [
     name
@@ -130,6 +133,17 @@ def test_keys_are_broadcast_only_if_they_are_few(spark, plan_of):
     assert "Broadcast" not in plan_of(key_filter(wanted, ["id"], max_broadcast=9)(table))
 
 
+def test_a_large_week_of_silver_is_written_by_many_tasks(spark, sample_dir, rules, tmp_path):
+    session = spark.newSession()
+    for setting in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "16k")
+    sightings = Dataset(session, sample_dir).sightings()
+
+    Silver(session, str(tmp_path)).rebuild(sightings.withColumn(DAY, F.lit(day(0))), rules)
+
+    assert len(list(tmp_path.glob("cleaned_postings/*/*.parquet"))) >= 4
+
+
 def test_totals_of_a_hot_group_do_not_gather_it_in_one_task(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
