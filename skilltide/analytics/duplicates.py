@@ -71,13 +71,14 @@ def reposts(postings: DataFrame, max_gap_days: int = 30) -> DataFrame:
     )
 
 
-def vacancies(postings: DataFrame) -> DataFrame:
+def vacancies(postings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Group postings that are chained by equal links, or by equal employer, title and place.
 
-    A vacancy is named after its earliest posting.
+    A vacancy is named after its earliest posting. The ``keep`` columns are carried along.
     """
     described = postings.select(
         *KEY,
+        *keep,
         FIRST_DAY,
         F.when(~is_blank(F.col("url")), F.concat(F.lit("url "), "url")).alias("url"),
         _job("company", "title", "location").alias("job"),
@@ -95,12 +96,12 @@ def vacancies(postings: DataFrame) -> DataFrame:
         vacancy_size=(F.sum, F.lit(1)),
     )
     named_after = (F.col(f"earliest.{name}").alias(f"vacancy_{name}") for name in KEY)
-    return grouped.select(*KEY, *named_after, "vacancy_size")
+    return grouped.select(*KEY, *named_after, "vacancy_size", *keep)
 
 
-def demand_per_vacancy(tagged: DataFrame, groups: DataFrame) -> DataFrame:
+def demand_per_vacancy(tagged: DataFrame) -> DataFrame:
     """Each skill's postings next to the real :func:`vacancies` behind them, and their ratio."""
-    members = tagged.select(*KEY, "skills").join(groups, list(KEY))
+    members = vacancies(tagged, keep=("skills",))
     vacancy = [f"vacancy_{name}" for name in KEY]
     counts = (
         skill_facts(members, keep=vacancy)

@@ -159,8 +159,10 @@ def delivery_calendar(inspected: DataFrame) -> DataFrame:
     per_day = daily.groupBy("day").agg(
         F.map_from_entries(F.collect_list(F.struct("source", "figures"))).alias("feeds")
     )
-    whole_period = inspected.agg(F.sequence(F.min(DAY), F.max(DAY)).alias("days"))
-    calendar = whole_period.select(F.explode("days").alias("day")).join(per_day, "day", "left")
+    quiet_until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    days = F.posexplode(F.sequence("day", "quiet_until")).alias("days_since", "day")
+    calendar = per_day.withColumn("quiet_until", quiet_until).select(days, "feeds")
+    calendar = calendar.withColumn("feeds", F.when(F.col("days_since") == 0, F.col("feeds")))
     rows = calendar.withColumn("source", F.explode(F.lit([feed.name for feed in FEEDS])))
     rows = rows.withColumn("figures", F.try_element_at("feeds", "source"))
     status = F.when(F.isnull("row_count"), "missing").when(F.col("late_rows") > 0, "late")

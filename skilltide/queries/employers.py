@@ -64,5 +64,4 @@ def vacancy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vacancy_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand counted in real vacancies, and how far reposts and cross-posts inflate it."""
-    tagged = open_dataset(spark, data_dir).tagged_postings()
-    return duplicates.demand_per_vacancy(tagged, vacancy_groups(spark, data_dir))
+    return duplicates.demand_per_vacancy(open_dataset(spark, data_dir).tagged_postings())

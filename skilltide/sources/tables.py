@@ -122,7 +122,10 @@ class Table:
         return _store(self._files, self.path, rows, partition_by=self.partition_by)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[date]) -> None:
-        """Replace the partitions of some days by ``rows``; one that gets no row is emptied."""
+        """Replace the partitions of some days by those of another stored table, read as ``rows``.
+
+        A partition that the other table lacks is emptied.
+        """
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, partitionBy=self.partition_by)
         filled = {path.split("/")[-2] for path in rows.inputFiles()}
