@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skilltide.llm.arrays import boundaries, run_starts
 from skilltide.llm.bilstm_crf import BiLstmCrf
 from skilltide.llm.corpus import Columns, at_most, map_chunks, texts_of
-from skilltide.llm.pii_patterns import IS_VALID, KINDS, Span, pattern_spans
+from skilltide.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans
 
 _STRIDE, _MARGIN, _WINDOWS_AT_ONCE, _CONTEXT = 256, 32, 768, 4
 _SNIPPET, _BATCH, _EMBEDDING = 80, 48, 6
@@ -125,7 +125,7 @@ def _spans(network: BiLstmCrf, texts: list[str]) -> list[list[tuple[str, int, in
         row = origins.searchsorted(end - 1, side="right") - 1
         if row >= 0 and not taken[start:end].any():
             start, end = max(start - origins[row], 0), min(end - origins[row], len(texts[row]))
-            if IS_VALID[kind](texts[row][start:end]):
+            if is_plausible(texts[row], Span(kind, start, end)):
                 found[row].append((kind, start, end, True))
     return [sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])) for spans in found]
 

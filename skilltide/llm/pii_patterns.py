@@ -36,10 +36,22 @@ def pattern_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     for kind, pattern in _NUMBERS.items():
         matches = pattern.finditer(text)
-        spans += [Span(kind, *match.span()) for match in matches if IS_VALID[kind](match[0])]
+        spans += [Span(kind, *match.span()) for match in matches if _IS_VALID[kind](match[0])]
     return spans
 
 
+def is_plausible(text: str, span: Span) -> bool:
+    """Whether a span of any spelling is whole words that pass their kind's check.
+
+    This keeps the digits within a key or a hash from passing for a number.
+    """
+    kind, start, end = span
+    value, neighbours = text[start:end], text[max(start - 1, 0) : start] + text[end : end + 1]
+    if any(map(str.isalnum, neighbours)) or kind != "email" and any(map(str.isalpha, value)):
+        return False
+    return _IS_VALID[kind](value)
+
+
 def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 
@@ -68,7 +80,7 @@ def _is_card(value: str) -> bool:
     return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
 
-IS_VALID: dict[str, Callable[[str], bool]] = {
+_IS_VALID: dict[str, Callable[[str], bool]] = {
     "email": lambda value: _AT_SIGN.search(value) is not None,
     "ip": _is_ip,
     "card": _is_card,

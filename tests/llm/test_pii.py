@@ -119,6 +119,11 @@ def test_redaction_masks_personal_data_and_leaves_other_numbers(spark, tagger):
     }
 
 
+def test_the_digits_in_a_hash_are_no_phone_number(spark, tagger):
+    texts = {n: f"{FILLER}id={sha256(bytes(n)).hexdigest()[:18]} {FILLER}" for n in range(500)}
+    assert tagger.find(frame(spark, texts)).where("size(spans) > 0").collect() == []
+
+
 def test_the_query_keeps_every_plain_span_and_adds_next_to_none(spark, sample_dir):
     texts = read_column(sample_dir, "documents", "text")
     rows, added = queries.personal_data(spark, sample_dir).collect(), 0
