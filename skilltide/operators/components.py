@@ -21,7 +21,12 @@ def components_of_shared_keys(links: DataFrame) -> DataFrame:
     A link shared by n nodes gives n - 1 edges, never all pairs.
     """
     least = with_group_totals(links, "link", spread_by="node", root=(F.min, F.col("node")))
-    edges = materialize(least.where("node != root").select("node", "root").distinct(), "edges")
+    return components_of_edges(least.where("node != root").select("node", "root").distinct())
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """The same for ``(node, root)`` edges, each from a greater node to a lesser."""
+    edges = materialize(edges, "edges")
     while not _is_forest_of_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
     return edges
