@@ -69,6 +69,8 @@ def map_partitions(
     def run(batches):
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, schema=target)
+        # The worker lives on for other tasks, and should not sit on this one's buffers.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

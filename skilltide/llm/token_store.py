@@ -21,6 +21,7 @@ from skilltide.llm.arrays import boundaries
 from skilltide.llm.corpus import Columns, chunks, map_partitions, texts_of
 from skilltide.llm.grammar import Grammar, pack_bits, unpack_bits
 from skilltide.llm.tokens import Encoder, read_tokenizer
+from skilltide.session import session_defaults
 
 _SHARDS = (
     "part long, start_in_part long, n_tokens long, first_doc_id long, last_doc_id long, "
@@ -34,6 +35,7 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.max": 1,
     "parquet.enable.dictionary": False,
 }
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 _ANY_ID = (-(1 << 63), (1 << 63) - 1)
 
 
@@ -69,7 +71,8 @@ class TokenStore:
         )
         ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
         shards = map_partitions(ordered, encode, _SHARDS)
-        shards.write.options(**_SMALL_ROW_GROUPS).parquet(f"{self._folder}/shards")
+        with session_defaults(self._spark, _SMALL_ARROW_BATCHES):
+            shards.write.options(**_SMALL_ROW_GROUPS).parquet(f"{self._folder}/shards")
 
         sizes = self._stored_shards().groupBy("part").agg(F.sum("n_tokens").alias("size"))
         start = F.sum("size").over(Window.orderBy("part")) - F.col("size")

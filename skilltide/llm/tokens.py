@@ -18,9 +18,9 @@ from skilltide.llm.words import SPACE, Words
 from skilltide.sources.files import Files
 
 _CHUNKS_PER_LOOK_UP = 16
-_MAX_REMEMBERED = 1_000_000
+_MAX_REMEMBERED = 800_000
 _WORDS_PER_CALL = 256
-_NEW_WORDS_AT_ONCE = 1 << 15
+_NEW_WORDS_AT_ONCE = 1 << 13
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -41,6 +41,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own cache is kept per thread and outlives it, so it would grow with each task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = "|".join(re.escape(token.content) for token in added)
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
@@ -79,6 +82,7 @@ class Encoder:
         seen = len(self._known)
         numbered = pa.concat_arrays([self._known, *words]).dictionary_encode()
         self._known, numbers = numbered.dictionary, numbered.indices.to_numpy()[seen:]
+        pa.default_memory_pool().release_unused()
         learned = [
             self._encode_words(self._known[at : at + _NEW_WORDS_AT_ONCE])
             for at in range(seen, len(self._known), _NEW_WORDS_AT_ONCE)
