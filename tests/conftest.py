@@ -94,6 +94,6 @@ def warehouse_dir(spark, rules, awkward_dir, tmp_path_factory: pytest.TempPathFa
     warehouse.silver.rebuild(dataset.sightings().where("day(ingestion_date) > 15"), rules)
     warehouse.silver.merge(dataset.sightings())
     warehouse.update_gold()
-    for name in ("posting_reviews", "skill_drafts", "landing_lines"):
+    for name in ("posting_reviews", "skill_drafts", "landing_lines", "feed_responses"):
         shutil.copy(dataset.path(name), warehouse.folder)
     return warehouse.folder
