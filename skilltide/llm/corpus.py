@@ -32,10 +32,10 @@ def texts_of(docs: DataFrame) -> DataFrame:
     )
 
 
-def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` to a stored table that names a small share of the documents."""
+def with_texts(wanted: DataFrame, docs: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the documents' texts to a stored table that names a small share of them."""
     texts = key_filter(wanted, ["doc_id"], _MAX_BROADCAST_IDS)(texts_of(docs))
-    return texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    return texts.join(wanted.hint("shuffle_hash"), "doc_id", how)
 
 
 def at_most(count: int, docs: DataFrame) -> DataFrame:

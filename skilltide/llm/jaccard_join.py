@@ -33,13 +33,14 @@ from skilltide.llm.corpus import (
 from skilltide.llm.shingles import Parts, shingle_sets
 from skilltide.llm.signature_tree import SignatureTree
 from skilltide.llm.skew import look_up, with_key_totals
-from skilltide.operators.components import components_of_shared_keys
-from skilltide.sources.scratch import materialize
+from skilltide.operators.components import components_of_edges
+from skilltide.sources.scratch import materialize, staged
 
 _SLOT_BITS = 22
 _COMMON_SLOTS = 1 << 18
 _MIN_REPEATS = 4
 _MAX_SETS_PER_SLICE = 1000
+_LINKS_PER_TASK = 500_000
 
 
 class JaccardJoin:
@@ -58,16 +59,16 @@ class JaccardJoin:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._slice_shingles = slice_shingles
-        self._described = _described(texts_of(docs), width, self._threshold)
-        self._members = self._neighbourhoods()
-        wanted = materialize(self._members.select("doc_id").distinct(), "neighbours")
-        texts = with_texts(wanted, docs).dropDuplicates(["doc_id"])
+        with staged(_described(texts_of(docs), width, self._threshold), "keys") as described:
+            self._classes = _classes(described)
+            self._members = self._neighbourhoods(described)
+        texts = with_texts(self._members, docs, "left_semi").dropDuplicates(["doc_id"])
         sets = map_chunks(texts, partial(_packed_sets, width=width), "doc_id long, set binary")
         self._sets = materialize(sets, "shingle-sets")
 
     def membership(self) -> DataFrame:
         """``(doc_id, n_shingles, representative)`` per row: the least id with an equal set."""
-        return self._described.select("doc_id", "n_shingles", "representative")
+        return self._classes
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives, as ``(doc_id, other_id)`` with the least first.
@@ -80,22 +81,22 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id)`` per row: the least id that links lead to."""
         roots = self._roots().selectExpr("node AS representative", "root")
-        classes = self.membership().where("doc_id = representative").select("representative")
-        rooted = classes.distinct().join(roots, "representative", "left")
-        return look_up(self.membership(), materialize(rooted, "roots"), "representative").select(
+        return look_up(self.membership(), roots, "representative", "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "representative").alias("component_id")
         )
 
-    def _neighbourhoods(self) -> DataFrame:
+    def _neighbourhoods(self, described: DataFrame) -> DataFrame:
         """``(leader, doc_id, weight, slices)``; a slice holds a total weight of about 1."""
-        share = F.greatest(
-            F.col("n_shingles") / self._slice_shingles, F.lit(1 / _MAX_SETS_PER_SLICE)
-        ).cast("decimal(18, 9)")
-        offers = self._described.select("doc_id", F.explode("keys").alias("key"))
+        offers = described.select("doc_id", F.explode("keys").alias("key"))
         led = with_key_totals(offers, "key", leader=F.min("doc_id")).where("doc_id != leader")
-        members = led.select("leader", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
-        weights = self._described.groupBy("doc_id").agg(F.max(share).alias("weight"))
-        members = materialize(members.distinct().join(weights, "doc_id"), "members")
+        representatives = self._classes.where("doc_id = representative")
+        followers = led.select("leader", "doc_id").distinct().join(representatives, "doc_id")
+        # A leader is weighed like its largest follower, with which it shares a size class.
+        both = followers.withColumn("doc_id", F.explode(F.array("doc_id", "leader")))
+        share = F.max("n_shingles") / self._slice_shingles
+        weight = F.greatest(share, F.lit(1 / _MAX_SETS_PER_SLICE)).cast("decimal(18, 9)")
+        members = both.groupBy("leader", "doc_id").agg(weight.alias("weight"))
+        members = materialize(members, "members")
         weighed = with_key_totals(members, "leader", slices=F.sum("weight"))
         sliced = weighed.withColumn("slices", F.ceil("slices").cast("long"))
         return materialize(sliced, "neighbourhoods")
@@ -137,21 +138,19 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 def _described(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``(doc_id, n_shingles, representative, keys)``; only representatives keep their keys."""
+    """The size, ``digest`` and routing ``keys`` of every row's set."""
     common = _common_slots(texts, width, threshold)
-    described = map_partitions(
+    return map_partitions(
         texts,
         partial(_describe, width=width, threshold=threshold, common=common),
         "doc_id long, n_shingles long, digest binary, keys array<long>",
     )
-    described = materialize(described, "routing-keys")
-    classed = with_key_totals(described, "digest", representative=F.min("doc_id")).selectExpr(
-        "doc_id",
-        "n_shingles",
-        "if(n_shingles = 0, doc_id, representative) AS representative",
-        "if(doc_id = representative, keys, NULL) AS keys",
-    )
-    return materialize(classed, "set-classes")
+
+
+def _classes(described: DataFrame) -> DataFrame:
+    classed = with_key_totals(described.drop("keys"), "digest", least=F.min("doc_id"))
+    representative = "if(n_shingles = 0, doc_id, least) AS representative"
+    return materialize(classed.selectExpr("doc_id", "n_shingles", representative), "set-classes")
 
 
 def _common_slots(texts: DataFrame, width: int, threshold: Fraction) -> pa.Table:
@@ -257,5 +256,22 @@ def _as_links(tile: pa.Table, pairs: list[tuple[int, int]]) -> Columns:
 
 
 def _connected(links: DataFrame) -> DataFrame:
-    ends = F.explode(F.array("doc_id", "other_id")).alias("node")
-    return components_of_shared_keys(links.select(ends, F.col("doc_id").alias("link")))
+    """Components of stored links. Tasks first contract their own share, which saves most passes."""
+    shares = links.count() // _LINKS_PER_TASK + 1
+    dealt = links.withColumn("share", F.pmod(F.xxhash64("other_id"), shares)).groupBy("share")
+    return components_of_edges(map_groups(dealt, _as_stars, "node long, root long"))
+
+
+def _as_stars(links: pa.Table) -> Columns:
+    """Edges from each document to the least one that these links connect it with."""
+    ends = np.stack([links[name].to_numpy() for name in ("doc_id", "other_id")])
+    ids, ends = np.unique(ends, return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    linked = ids != ids[roots]
+    return {"node": ids[linked], "root": ids[roots[linked]]}

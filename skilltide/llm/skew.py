@@ -25,11 +25,11 @@ def with_key_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFrame
     ).unionByName(hot_rows.join(F.broadcast(hot_totals), key))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner join to a table that has one narrow row per key. Both should be stored tables."""
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join to a table with one narrow row per key. Both should be stored tables."""
     hot_keys, hot_rows, other_rows = _split(rows, key)
     hot_entries = F.broadcast(table.join(hot_keys, key, "left_semi"))
-    return other_rows.join(table, key).unionByName(hot_rows.join(hot_entries, key))
+    return other_rows.join(table, key, how).unionByName(hot_rows.join(hot_entries, key, how))
 
 
 def _split(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:

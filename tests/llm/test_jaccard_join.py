@@ -72,7 +72,8 @@ def test_the_tree_rules_out_shared_boilerplate_without_comparing_sets(monkeypatc
 
 
 @pytest.mark.parametrize("width, threshold, slice_shingles", [(3, 0.9, 400_000), (2, 0.8, 150)])
-def test_pairs_and_components_equal_all_pairs(spark, width, threshold, slice_shingles):
+def test_pairs_and_components_equal_all_pairs(spark, monkeypatch, width, threshold, slice_shingles):
+    monkeypatch.setattr("skilltide.llm.jaccard_join._LINKS_PER_TASK", slice_shingles // 5)
     texts = _families(11) | {-1: None, -2: "", -3: " \n"}
     links = all_links(texts, width, threshold)
     join = JaccardJoin(frame(spark, texts), width, threshold, slice_shingles)
