@@ -21,7 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.llm.arrays import from_lists, mix, owners, tallies, to_lists, value_counts
+from skilltide.llm.arrays import (
+    from_lists,
+    mix,
+    owners,
+    run_starts,
+    tallies,
+    to_lists,
+    value_counts,
+)
 from skilltide.llm.corpus import (
     Columns,
     at_most,
@@ -37,7 +45,7 @@ from skilltide.sources.scratch import staged
 
 _FEATURE_BITS = 24
 _STEM_BYTES = range(4, 9)
-_MIN_CONFIRMED_USES = 3
+_MIN_WITNESSES = 3
 _MIN_SURPRISE = 6.0
 _LENGTH_SMOOTHING = 200
 _SURE_CUE_WEIGHT = 4.0
@@ -168,31 +176,42 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _feature_counts(texts: DataFrame, confirmed: np.ndarray, crowds: Crowds) -> DataFrame:
-    """Per feature, the weight of all documents that have it, and in ``hits`` of the confirmed."""
+    """Per feature, its weighted ``uses``, and its ``hits`` in so many confirmed ``witnesses``.
+
+    An abusive text repeats its abuse, so a document counts for up to three uses. More would let a
+    single repetitive text make a cue.
+    """
 
     def keys(chunk: pa.RecordBatch) -> np.ndarray:
+        """From the top: the feature, the crowd, one bit for confirmed, and two for the uses."""
         text, feature, _ = _features(chunk["text"])
-        present, _ = value_counts(feature << 32 | text)
+        present, uses = value_counts(feature << 32 | text)
         kind = crowds.places(chunk["text"]) << 1 | np.isin(chunk["doc_id"], confirmed)
-        return present >> 32 << 32 | kind[present & 0xFFFFFFFF]
+        return present >> 32 << 32 | kind[present & 0xFFFFFFFF] << 2 | np.minimum(uses, 3)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for found, documents in tallies(map(keys, chunks(batches))):
-            uses = documents * crowds.weights[(found & 0xFFFFFFFF) >> 1]
-            yield {"feature": found >> 32, "uses": uses, "hits": uses * (found & 1)}
+            holders = documents * crowds.weights[(found & 0xFFFFFFFF) >> 3]
+            witnesses, starts = holders * (found >> 2 & 1), run_starts(found >> 32)
+            yield {
+                "feature": found[starts] >> 32,
+                "uses": np.add.reduceat(holders * (found & 3), starts),
+                "hits": np.add.reduceat(witnesses * (found & 3), starts),
+                "witnesses": np.add.reduceat(witnesses, starts),
+            }
 
-    counts = map_partitions(texts, count, "feature int, uses double, hits double")
-    return counts.groupBy("feature").agg(F.sum("uses").alias("uses"), F.sum("hits").alias("hits"))
+    counts = map_partitions(texts, count, "feature int, uses double, hits double, witnesses double")
+    return counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in counts.columns[1:]))
 
 
 def _select_cues(counts: DataFrame, chance: float, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The cues, and weights to start from. ``chance`` is the confirmed share of the corpus."""
     uses, hits = F.col("uses"), F.col("hits")
-    # The Poisson log-likelihood ratio of the hits, and the toxic share of the feature's holders.
+    # The Poisson log-likelihood ratio of the hits, and the toxic share of the feature's uses.
     surprise = hits * F.log(hits / (uses * chance)) - (hits - uses * chance)
     precision = F.least(prior * (hits + 1) / (uses * chance + 1), F.lit(1.0))
     selected = counts.where(
-        (hits >= _MIN_CONFIRMED_USES)
+        (F.col("witnesses") >= _MIN_WITNESSES)
         & (surprise >= _MIN_SURPRISE)
         & (prior * hits >= (prior + (1 - prior) / 3) * uses * chance)
     )

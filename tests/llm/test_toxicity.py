@@ -41,6 +41,21 @@ def test_toxic_documents_among_the_unlabelled_are_found(spark):
     assert set(by_id(model.drop_toxic(docs), "text")) == {n for n in texts if n % 10}
 
 
+def test_three_confirmed_documents_that_repeat_an_insult_teach_it(spark):
+    insults = {n: INSULTS[n // 10 % 2] for n in range(0, 300, 10)}
+    texts = {n: " ".join([prose(n, 40), *[insults.get(n, "")] * 3]) for n in range(300)}
+    docs = frame(spark, texts)
+    model = ToxicityModel.fit(docs, docs.where("doc_id % 10 = 0 AND doc_id < 60"), prior=0.1)
+    assert set(by_id(model.drop_toxic(docs), "text")) == set(texts) - set(insults)
+
+
+def test_one_repetitive_confirmed_document_makes_no_cue(spark):
+    texts = _corpus() | {0: "harmless " * 500 + _corpus()[0], 1: "harmless " * 5}
+    docs = frame(spark, texts)
+    model = ToxicityModel.fit(docs, docs.where("doc_id % 30 = 0"), prior=0.1)
+    assert by_id(model.score(docs), "score")[1] < 0.5
+
+
 def test_a_toxic_crowd_of_near_copies_taints_no_harmless_words(spark, sample_dir, tmp_path):
     texts = read_column(sample_dir, "documents", "text")
     truth = read_column(sample_dir, "labels", "toxic")
