@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skilltide.operators.joins import key_filter
+from skilltide.sources.scratch import materialize
 
 # Arrays derived from this much text still fit the processor's caches.
 CHUNK_BYTES = 1 << 19
@@ -26,10 +27,8 @@ Columns = Mapping[str, Any]
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``(doc_id, text)`` of every row that has an id, with null texts made empty."""
-    return docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return _identified(docs).select(doc_id, _text().alias("text"))
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame, how: str = "inner") -> DataFrame:
@@ -44,11 +43,39 @@ def at_most(count: int, docs: DataFrame) -> DataFrame:
     return F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count))
 
 
+def keep_texts(
+    docs: DataFrame, judge: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+) -> DataFrame:
+    """The documents, with all their columns, whose text passes. They are judged where they lie.
+
+    ``judge`` takes batches with a ``text``, and yields a truth value for each row, in order.
+    """
+
+    @F.arrow_udf("boolean")
+    def passes(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(pa.array, judge(pa.record_batch({"text": text}) for text in texts))
+        pa.default_memory_pool().release_unused()
+
+    # Spark would push a deterministic filter below a repartition meant to spread its work.
+    return _identified(docs).where(passes.asNondeterministic()(_text()))
+
+
+def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row, with all its columns, of each kept document, given ``(doc_id, kept)`` for every row.
+
+    The narrow decisions tell which rows are repeated, so only their texts have to be sorted.
+    """
+    per_id = decisions.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions = materialize(per_id.where("NOT kept OR n > 1"), "exceptions")
+    single, repeated = without(docs, exceptions), exceptions.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(_match_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id"]))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not among the rejected."""
-    ids = rejected.select("doc_id").hint("shuffle_hash")
-    kept = docs.where(F.col("doc_id").isNotNull()).alias("kept")
-    return kept.join(ids.alias("gone"), F.col("kept.doc_id") == F.col("gone.doc_id"), "left_anti")
+    """The documents, with all their columns, whose ``doc_id`` is not in a stored table."""
+    return _match_ids(docs, rejected, "left_anti")
 
 
 def map_chunks(
@@ -92,3 +119,19 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         piece = (np.cumsum(sizes) - sizes) // limit
         for start, end in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)), len(piece)]):
             yield batch.slice(start, end - start)
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("doc_id").isNotNull())
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _match_ids(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to stored ids: broadcast if they are few enough, shuffled otherwise."""
+    strategy = "broadcast" if named.count() <= _MAX_BROADCAST_IDS else "shuffle_hash"
+    ids = named.select("doc_id").hint(strategy).alias("ids")
+    same_id = F.col("docs.doc_id") == F.col("ids.doc_id")
+    return _identified(docs).alias("docs").join(ids, same_id, how)

@@ -8,7 +8,7 @@ a pattern between two spaces. One scan finds all occurrences, with no shuffle of
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from math import ceil
 
@@ -20,17 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.llm.arrays import to_lists, to_structs
-from skilltide.llm.corpus import Columns, chunks, map_partitions, texts_of, without
+from skilltide.llm.corpus import Columns, chunks, keep_texts, map_partitions, texts_of, without
 from skilltide.llm.words import SPANS, Words
 from skilltide.sources.scratch import materialize
 
+_PATTERN_BYTES = 8 << 20
+
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window: int = 10,
-    max_pattern_bytes: int = 8 << 20,
+    max_pattern_bytes: int = _PATTERN_BYTES,
 ) -> DataFrame:
     """``(doc_id, n_words, spans, item_ids, n_hit)`` for every row of ``docs``.
 
@@ -45,6 +47,38 @@ def find_contamination(
     The automaton takes about 50 bytes of memory per pattern byte. A benchmark with more than
     ``max_pattern_bytes`` is dealt to several automata, each with a scan of its own.
     """
+    parts = _benchmark_parts(benchmark, text_columns, window, max_pattern_bytes)
+    scans = (_scan(texts_of(docs), items, window) for items in parts)
+    found = next(scans)
+    if len(parts) > 1:
+        found = _combined(found, [materialize(s.where("size(spans) > 0"), "hits") for s in scans])
+    covered = F.expr("aggregate(spans, 0L, (n, span) -> n + span.end_word - span.start_word)")
+    return found.withColumn("n_hit", covered)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_columns: Sequence[str] = ("text",),
+    window: int = 10,
+    max_pattern_bytes: int = _PATTERN_BYTES,
+) -> DataFrame:
+    """The documents, with all their columns, in which :func:`find_contamination` finds nothing.
+
+    With a benchmark that fits one automaton, this is one scan and no shuffle.
+    """
+    first, *further = _benchmark_parts(benchmark, text_columns, window, max_pattern_bytes)
+    if further:
+        scans = (_scan(texts_of(docs), items, window).where("size(spans) > 0") for items in further)
+        hits = [materialize(scan.select("doc_id"), "hits") for scan in scans]
+        docs = without(docs, reduce(DataFrame.union, hits))
+    return keep_texts(docs, _matching(first, window, _Matcher.is_clean))
+
+
+def _benchmark_parts(
+    benchmark: DataFrame, text_columns: Sequence[str], window: int, max_pattern_bytes: int
+) -> list[DataFrame]:
+    """``(item_id, text)`` rows, dealt into one part per automaton."""
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"),
         F.explode(F.array(*(F.col(name).cast("string") for name in text_columns))).alias("text"),
@@ -52,17 +86,7 @@ def find_contamination(
     size = window * (items.select(F.sum(F.octet_length("text"))).first()[0] or 1)
     parts = ceil(size / max_pattern_bytes)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    scans = (_scan(texts_of(docs), items.where(part == at), window) for at in range(parts))
-    found = next(scans)
-    if parts > 1:
-        found = _combined(found, [materialize(s.where("size(spans) > 0"), "hits") for s in scans])
-    covered = F.expr("aggregate(spans, 0L, (n, span) -> n + span.end_word - span.start_word)")
-    return found.withColumn("n_hit", covered)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents, with all their columns, that hold no window of the benchmark."""
-    return without(docs, find_contamination(docs, benchmark, window=window).where("n_hit > 0"))
+    return [items.where(part == at) for at in range(parts)]
 
 
 class _Matcher:
@@ -83,19 +107,17 @@ class _Matcher:
             self._automaton.add_word(pattern, number)
         self._automaton.make_automaton()
 
+    def is_clean(self, chunk: pa.RecordBatch) -> np.ndarray:
+        text, *_ = self._occurrences(_normalized(chunk["text"]))
+        return np.bincount(text, minlength=chunk.num_rows) == 0
+
     def scan(self, chunk: pa.RecordBatch) -> Columns:
         words = _normalized(chunk["text"])
-        tape, edges = _tape(words)
-        matches = list(self._automaton.iter(tape)) if self._items else []
-        last_byte, pattern = np.array(matches, np.int64).reshape(-1, 2).T
-        ends = np.searchsorted(edges, last_byte)
-        starts = ends - self._lengths[pattern]
-        text = words.text_of(starts)
-        within_text = text == words.text_of(ends - 1)
+        text, pattern, starts, ends = self._occurrences(words)
         item_ids = [set() for _ in range(chunk.num_rows)]
-        for row, number in set(zip(text[within_text].tolist(), pattern[within_text].tolist())):
+        for row, number in set(zip(text.tolist(), pattern.tolist())):
             item_ids[row] |= self._items[number]
-        starts, ends = words.merged(starts[within_text], ends[within_text])
+        starts, ends = words.merged(starts, ends)
         spans = to_structs(**words.located(starts, ends))
         return {
             "doc_id": chunk["doc_id"],
@@ -104,6 +126,17 @@ class _Matcher:
             "item_ids": [sorted(ids) for ids in item_ids],
         }
 
+    def _occurrences(self, words: Words) -> list[np.ndarray]:
+        """The text, pattern, first word and end of every match that lies within one text."""
+        tape, edges = _tape(words)
+        matches = list(self._automaton.iter(tape)) if self._items else []
+        last_byte, pattern = np.array(matches, np.int64).reshape(-1, 2).T
+        ends = np.searchsorted(edges, last_byte)
+        starts = ends - self._lengths[pattern]
+        text = words.text_of(starts)
+        within_text = text == words.text_of(ends - 1)
+        return [values[within_text] for values in (text, pattern, starts, ends)]
+
 
 def _normalized(texts: pa.Array) -> Words:
     def is_word(data: np.ndarray) -> np.ndarray:
@@ -120,16 +153,21 @@ def _tape(words: Words) -> tuple[str, np.ndarray]:
 
 
 def _scan(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    schema = f"doc_id long, n_words long, spans {SPANS}, item_ids array<string>"
+    return map_partitions(texts, _matching(items, window, _Matcher.scan), schema)
+
+
+def _matching(items: DataFrame, window: int, method: Callable) -> Callable:
+    """A task function that builds the items' automaton once, and runs a method on every chunk."""
     given = items.toArrow().to_pydict()
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator:
         matcher = None
         for chunk in chunks(batches):
             matcher = matcher or _Matcher(given["item_id"], given["text"], window)
-            yield matcher.scan(chunk)
+            yield method(matcher, chunk)
 
-    schema = f"doc_id long, n_words long, spans {SPANS}, item_ids array<string>"
-    return map_partitions(texts, scan, schema)
+    return match
 
 
 def _combined(found: DataFrame, further_hits: list[DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.llm.corpus import texts_of, with_texts, without
+from skilltide.llm.corpus import keep_once, texts_of, with_texts
 from skilltide.operators.joins import with_group_totals
 from skilltide.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row, with all its columns, of each group of equal texts; also of a repeated row."""
-    return without(docs, exact_duplicates(docs).where("NOT kept")).dropDuplicates(["doc_id"])
+    return keep_once(docs, exact_duplicates(docs))
 
 
 def _split_groups(members: DataFrame, width: int) -> DataFrame:

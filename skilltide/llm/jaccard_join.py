@@ -23,12 +23,12 @@ from skilltide.llm.arrays import boundaries, mix, tallies, to_lists
 from skilltide.llm.corpus import (
     Columns,
     chunks,
+    keep_once,
     map_chunks,
     map_groups,
     map_partitions,
     texts_of,
     with_texts,
-    without,
 )
 from skilltide.llm.shingles import Parts, shingle_sets
 from skilltide.llm.signature_tree import SignatureTree
@@ -134,7 +134,7 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the least id of each group of linked ones, with all its columns."""
     groups = JaccardJoin(docs, width, threshold).components()
-    return without(docs, groups.where("doc_id != component_id")).dropDuplicates(["doc_id"])
+    return keep_once(docs, groups.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
 
 def _described(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:

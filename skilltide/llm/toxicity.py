@@ -34,10 +34,10 @@ from skilltide.llm.corpus import (
     Columns,
     at_most,
     chunks,
+    keep_texts,
     map_groups,
     map_partitions,
     texts_of,
-    without,
 )
 from skilltide.llm.crowds import Crowds, weigh_documents
 from skilltide.llm.words import LOW_BYTES, Words
@@ -147,8 +147,8 @@ class ToxicityModel:
         return map_partitions(texts_of(docs), score, "doc_id long, score double")
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
-        """The documents that score below one half, with all their columns."""
-        return without(docs, self.score(docs).where("score >= 0.5"))
+        """The documents that score below one half, with all their columns and without a shuffle."""
+        return keep_texts(docs, partial(_is_clean, cues=self.cues, weights=self.weights))
 
 
 def _score(
@@ -158,6 +158,12 @@ def _score(
         yield {"doc_id": chunk["doc_id"], "score": vectors.scores(weights)}
 
 
+def _is_clean(
+    batches: Iterator[pa.RecordBatch], cues: np.ndarray, weights: np.ndarray
+) -> Iterator[np.ndarray]:
+    return (vectors.scores(weights) < 0.5 for _, vectors in _cue_vectors(batches, cues))
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and feature number of each word and word beginning, and each text's word count."""
 
