@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,6 +43,11 @@ def at_most(count: int, docs: DataFrame) -> DataFrame:
     return F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count))
 
 
+def join_side(stored: DataFrame) -> DataFrame:
+    """Narrow stored rows, to be broadcast if they are few enough and hash-joined otherwise."""
+    return stored.hint("broadcast" if stored.count() <= _MAX_BROADCAST_IDS else "shuffle_hash")
+
+
 def keep_texts(
     docs: DataFrame, judge: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 ) -> DataFrame:
@@ -130,8 +135,7 @@ def _text() -> Column:
 
 
 def _match_ids(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join to stored ids: broadcast if they are few enough, shuffled otherwise."""
-    strategy = "broadcast" if named.count() <= _MAX_BROADCAST_IDS else "shuffle_hash"
-    ids = named.select("doc_id").hint(strategy).alias("ids")
+    """A semi or anti join to stored ids."""
+    ids = join_side(named.select("doc_id")).alias("ids")
     same_id = F.col("docs.doc_id") == F.col("ids.doc_id")
     return _identified(docs).alias("docs").join(ids, same_id, how)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skilltide.llm.arrays import boundaries
-from skilltide.llm.corpus import Columns, chunks, map_partitions, texts_of
+from skilltide.llm.corpus import Columns, chunks, join_side, map_partitions, texts_of
 from skilltide.llm.grammar import Grammar, pack_bits, unpack_bits
 from skilltide.llm.tokens import Encoder, read_tokenizer
 from skilltide.session import session_defaults
@@ -103,9 +103,9 @@ class TokenStore:
         return self._spark.read.schema(_SHARDS).parquet(f"{self._folder}/shards")
 
     def _shards(self) -> DataFrame:
-        """The shards with their ``start``. The broadcast has 16 bytes per task of the write."""
+        """The shards with their ``start``. The parts take 16 bytes per task of the write."""
         parts = self._spark.read.parquet(f"{self._folder}/parts")
-        placed = self._stored_shards().join(F.broadcast(parts), "part")
+        placed = self._stored_shards().join(join_side(parts), "part")
         return placed.withColumn("start", F.col("part_start") + F.col("start_in_part"))
 
 

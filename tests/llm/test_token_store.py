@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from skilltide.llm import queries, tokens
+from skilltide.llm import corpus, queries, tokens
 from skilltide.llm.grammar import Grammar, pack_bits, unpack_bits
 from skilltide.llm.token_store import TokenStore
 from tests.llm.support import by_id, frame, prose, read_column
@@ -78,6 +78,18 @@ def test_documents_and_ranges_are_read_back_across_shards(spark, tmp_path):
     assert [token for piece in pieces for token in piece.ids] == stream[1234:5678]
 
 
+def test_too_many_parts_to_broadcast_give_the_same_positions(spark, tmp_path, monkeypatch):
+    store = TokenStore(spark, tmp_path / "store")
+    store.write(frame(spark, {n: prose(n, 20) for n in range(40)}), str(_path(WORD_LEVEL)), 2)
+    expected = by_id(store.documents(), "start", "ids")
+    monkeypatch.setattr(corpus, "_MAX_BROADCAST_IDS", 0)
+
+    shuffled = store.documents()
+
+    assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert by_id(shuffled, "start", "ids") == expected
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_corpus_dir"])
 def test_the_query_gives_positions_and_checksums(spark, request, data):
     folder = request.getfixturevalue(data)
