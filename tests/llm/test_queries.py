@@ -22,7 +22,7 @@ from skilltide.llm.toxicity import ToxicityModel
 from skilltide.sources.scratch import new_folder
 from tests.llm.support import frame, prose, read_column
 
-STATED = ("line_dedup", "exact_dedup", "substring_dedup", "decontamination")
+STATED = ("line_dedup", "jaccard_join", "exact_dedup", "substring_dedup", "decontamination")
 OTHERS = (
     "personal_data",
     "length_buckets",
