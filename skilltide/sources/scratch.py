@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -76,4 +77,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_root() -> str:
-    return f"file:{Path(tempfile.mkdtemp(prefix='skilltide-')).as_posix()}"
+    """A folder of this process's own, which is removed when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="skilltide-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{Path(folder.name).as_posix()}"

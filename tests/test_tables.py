@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from random import Random
 
 import pytest
@@ -85,3 +88,14 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(spark, "test")
+
+
+def test_the_scratch_folder_of_a_single_machine_goes_with_its_process(tmp_path):
+    program = "from skilltide.sources import scratch; print(scratch._single_machine_root())"
+    settings = os.environ | {"TMPDIR": str(tmp_path), "PYTHONPATH": os.pathsep.join(sys.path)}
+    (tmp_path / "not ours").write_text("")
+
+    made = subprocess.check_output([sys.executable, "-c", program], env=settings, text=True)
+
+    assert made.startswith(f"file:{tmp_path}/skilltide-")
+    assert [path.name for path in tmp_path.iterdir()] == ["not ours"]
