@@ -21,20 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.llm.arrays import (
-    from_lists,
-    mix,
-    owners,
-    run_starts,
-    tallies,
-    to_lists,
-    value_counts,
-)
+from skilltide.llm.arrays import from_lists, mix, owners, run_starts, to_lists, value_counts
 from skilltide.llm.corpus import (
     Columns,
     at_most,
     chunks,
     keep_texts,
+    map_chunks,
     map_groups,
     map_partitions,
     texts_of,
@@ -114,11 +107,11 @@ class ToxicityModel:
         prior = min(max(prior or 0, 1e-3), 1 - 1e-3)
         known = weighted.join(confirmed.select("doc_id"), "doc_id", "left_semi")
         drawn = at_most(max_confirmed, known)
-        used = weighted.join(drawn, "doc_id").toArrow()
+        (used,) = weighted.join(drawn, "doc_id").agg(F.sum("weight")).first()
         count, total = weighted.agg(F.count("*"), F.sum("weight")).first()
-        chance = used["weight"].to_numpy().sum() / total if used.num_rows else 1.0
-        counts = _feature_counts(texts, used["doc_id"].to_numpy(), crowds)
-        cues, start = _select_cues(counts, chance, prior)
+        with staged(_candidates(texts.join(drawn, "doc_id"), crowds), "candidates") as candidates:
+            counts = _with_corpus_uses(candidates, texts, crowds)
+            cues, start = _select_cues(counts, used / total if used else 1.0, prior)
         if not len(cues):
             return cls(cues, start)
         vectors = map_partitions(texts, partial(_vectorize, cues=cues, crowds=crowds), _VECTORS)
@@ -181,33 +174,46 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, (hashes >> (64 - _FEATURE_BITS)).view(np.int64), words.counts
 
 
-def _feature_counts(texts: DataFrame, confirmed: np.ndarray, crowds: Crowds) -> DataFrame:
-    """Per feature, its weighted ``uses``, and its ``hits`` in so many confirmed ``witnesses``.
+def _feature_counts(chunk: pa.RecordBatch, crowds: Crowds) -> Columns:
+    """A chunk's features in ascending order, with their weighted ``holders`` and ``uses``.
 
     An abusive text repeats its abuse, so a document counts for up to three uses. More would let a
     single repetitive text make a cue.
     """
+    text, feature, _ = _features(chunk["text"])
+    present, uses = value_counts(feature << 32 | text)
+    weights = crowds.weights[crowds.places(chunk["text"])][present & 0xFFFFFFFF]
+    starts = run_starts(present >> 32)
+    return {
+        "feature": present[starts] >> 32,
+        "holders": np.add.reduceat(weights, starts),
+        "uses": np.add.reduceat(weights * np.minimum(uses, 3), starts),
+    }
+
+
+def _candidates(confirmed: DataFrame, crowds: Crowds) -> DataFrame:
+    """The features that enough confirmed texts hold to become cues, and their ``hits`` in them."""
+    count = partial(_feature_counts, crowds=crowds)
+    counts = map_chunks(confirmed, count, "feature int, holders double, uses double")
+    totals = counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("holders", "uses")))
+    return totals.where(F.col("holders") >= _MIN_WITNESSES).selectExpr("feature", "uses AS hits")
+
 
-    def keys(chunk: pa.RecordBatch) -> np.ndarray:
-        """From the top: the feature, the crowd, one bit for confirmed, and two for the uses."""
-        text, feature, _ = _features(chunk["text"])
-        present, uses = value_counts(feature << 32 | text)
-        kind = crowds.places(chunk["text"]) << 1 | np.isin(chunk["doc_id"], confirmed)
-        return present >> 32 << 32 | kind[present & 0xFFFFFFFF] << 2 | np.minimum(uses, 3)
+def _with_corpus_uses(candidates: DataFrame, texts: DataFrame, crowds: Crowds) -> DataFrame:
+    """Add the ``uses`` in all texts. However much a task reads, it sends one sum per candidate."""
+    features = np.sort(candidates.select("feature").toArrow()["feature"].to_numpy())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for found, documents in tallies(map(keys, chunks(batches))):
-            holders = documents * crowds.weights[(found & 0xFFFFFFFF) >> 3]
-            witnesses, starts = holders * (found >> 2 & 1), run_starts(found >> 32)
-            yield {
-                "feature": found[starts] >> 32,
-                "uses": np.add.reduceat(holders * (found & 3), starts),
-                "hits": np.add.reduceat(witnesses * (found & 3), starts),
-                "witnesses": np.add.reduceat(witnesses, starts),
-            }
+        padded, uses = np.append(features, 1 << _FEATURE_BITS), np.zeros(len(features))
+        for chunk in chunks(batches):
+            found = _feature_counts(chunk, crowds)
+            places = padded.searchsorted(found["feature"])
+            is_candidate = padded[places] == found["feature"]
+            uses[places[is_candidate]] += found["uses"][is_candidate]
+        yield {"feature": features[uses > 0], "uses": uses[uses > 0]}
 
-    counts = map_partitions(texts, count, "feature int, uses double, hits double, witnesses double")
-    return counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in counts.columns[1:]))
+    sums = map_partitions(texts, count, "feature int, uses double")
+    return sums.groupBy("feature").agg(F.sum("uses").alias("uses")).join(candidates, "feature")
 
 
 def _select_cues(counts: DataFrame, chance: float, prior: float) -> tuple[np.ndarray, np.ndarray]:
@@ -217,9 +223,7 @@ def _select_cues(counts: DataFrame, chance: float, prior: float) -> tuple[np.nda
     surprise = hits * F.log(hits / (uses * chance)) - (hits - uses * chance)
     precision = F.least(prior * (hits + 1) / (uses * chance + 1), F.lit(1.0))
     selected = counts.where(
-        (F.col("witnesses") >= _MIN_WITNESSES)
-        & (surprise >= _MIN_SURPRISE)
-        & (prior * hits >= (prior + (1 - prior) / 3) * uses * chance)
+        (surprise >= _MIN_SURPRISE) & (prior * hits >= (prior + (1 - prior) / 3) * uses * chance)
     )
     weighted = selected.select("feature", (precision * _SURE_CUE_WEIGHT).alias("weight"))
     cues = weighted.toArrow().sort_by("feature")

@@ -79,6 +79,20 @@ def test_nothing_is_toxic_without_confirmed_examples(spark):
     assert ToxicityModel.fit(docs, docs.limit(0), prior=0.9).drop_toxic(docs).count() == 1500
 
 
+def test_confirmed_documents_without_words_teach_nothing(spark):
+    docs = frame(spark, {1: None, 2: "", 3: "12 !?", 4: prose(4, 30)})
+    assert ToxicityModel.fit(docs, docs.where("doc_id < 4"), prior=0.5).cues.size == 0
+
+
+def test_the_model_does_not_depend_on_partitioning(spark):
+    docs = frame(spark, _corpus())
+    one, many = (
+        ToxicityModel.fit(docs.repartition(n), docs.where("doc_id % 30 = 0"), 0.1) for n in (1, 13)
+    )
+    assert one.cues.size and np.array_equal(one.cues, many.cues)
+    assert np.array_equal(one.weights, many.weights)
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     def scores(flipped: bool) -> dict[int, float]:
         is_flipped = {n: flipped and crc32(str(n).encode()) % 5 == 0 for n in range(600)}
