@@ -10,6 +10,7 @@ quickly, which keeps the passes few.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skilltide.llm.corpus import keep_once, texts_of, with_texts
 from skilltide.operators.joins import with_group_totals
-from skilltide.sources.scratch import materialize
+from skilltide.sources.scratch import materialize, staged
 
 _DIGIT_GROWTH = 32
 _WIDEST_DIGIT = 1 << 20
@@ -44,18 +45,24 @@ def exact_duplicates(
     heads = texts_of(docs).select(
         "doc_id", F.lit(0).cast("long").alias("keep_id"), F.substring(text, 1, width).alias("rest")
     )
-    passes = [_split_groups(materialize(heads, "text-heads"), width)]
-    still_open = passes[0].where("rest IS NOT NULL").select("doc_id", "keep_id").distinct()
-    tails = with_texts(materialize(still_open, "open-groups"), docs).select(
-        "doc_id", "keep_id", F.substr(text, F.lit(width + 1)).alias("rest")
-    )
-    members = materialize(tails, "text-tails")
-    while not members.isEmpty():
-        width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
-        passes.append(_split_groups(members, width))
-        members = passes[-1].where("rest IS NOT NULL")
-    closed = reduce(DataFrame.unionByName, passes).where("rest IS NULL")
-    return closed.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
+    # The passes hold text, so they are removed as soon as the narrow result is stored.
+    with ExitStack() as scratch:
+
+        def stored(rows: DataFrame, purpose: str) -> DataFrame:
+            return scratch.enter_context(staged(rows, purpose))
+
+        passes = [stored(_split_groups(stored(heads, "text-heads"), width), "radix-pass")]
+        still_open = passes[0].where("rest IS NOT NULL").select("doc_id", "keep_id").distinct()
+        tails = with_texts(stored(still_open, "open-groups"), docs).select(
+            "doc_id", "keep_id", F.substr(text, F.lit(width + 1)).alias("rest")
+        )
+        members = stored(tails, "text-tails")
+        while not members.isEmpty():
+            width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
+            passes.append(stored(_split_groups(members, width), "radix-pass"))
+            members = passes[-1].where("rest IS NOT NULL")
+        closed = reduce(DataFrame.unionByName, passes).where("rest IS NULL").drop("rest")
+        return materialize(closed, "equal-texts").withColumn("kept", F.expr("doc_id = keep_id"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -79,4 +86,4 @@ def _split_groups(members: DataFrame, width: int) -> DataFrame:
     )
     is_open = (F.col("group_size") > 1) & (F.length("branch.digit") == width)
     rest = F.when(is_open, F.col("rest")).alias("rest")
-    return materialize(counted.select("doc_id", "keep_id", "group_size", rest), "radix-pass")
+    return counted.select("doc_id", "keep_id", "group_size", rest)
