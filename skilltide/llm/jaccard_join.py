@@ -2,10 +2,11 @@
 
 One tree over a whole corpus would have full bitmaps in all its upper nodes, so sets first meet in
 *neighbourhoods* that are sure to hold every similar pair (see :mod:`skilltide.llm.shingles`). All
-routing keys with the same smallest holder, their *leader*, form one neighbourhood, so near copies
-meet once or twice rather than once per key. Equal sets take part through one representative, and a
-set that shares no key never leaves the scan. A large neighbourhood is cut into *slices*, and a task
-builds its tree over one *tile*: a slice or a pair of slices.
+routing keys with the same smallest holder, their *leader*, form one neighbourhood, and small ones
+that overlap are united, so near copies meet once or twice rather than once per key. Equal sets take
+part through one representative, and a set that shares no key never leaves the scan. A large
+neighbourhood is cut into *slices*, and a task builds its tree over one *tile*: a slice or a pair of
+slices. A set is stored with its neighbourhoods, its *places*, and gets there without a join.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ _COMMON_SLOTS = 1 << 18
 _MIN_REPEATS = 4
 _MAX_SETS_PER_SLICE = 1000
 _LINKS_PER_TASK = 500_000
+_SETS = "doc_id long, set binary, places array<struct<leader: long, slices: long>>"
 
 
 class JaccardJoin:
@@ -62,8 +64,8 @@ class JaccardJoin:
         with staged(_described(texts_of(docs), width, self._threshold), "keys") as described:
             self._classes = _classes(described)
             self._members = self._neighbourhoods(described)
-        texts = with_texts(self._members, docs, "left_semi").dropDuplicates(["doc_id"])
-        sets = map_chunks(texts, partial(_packed_sets, width=width), "doc_id long, set binary")
+        texts = with_texts(_places(self._members), docs).dropDuplicates(["doc_id"])
+        sets = map_chunks(texts, partial(_packed_sets, width=width), _SETS)
         self._sets = materialize(sets, "shingle-sets")
 
     def membership(self) -> DataFrame:
@@ -75,7 +77,7 @@ class JaccardJoin:
 
         A group of n near copies has n squared links; :meth:`components` does not pay for those.
         """
-        placed = self._members.withColumn("slice", _slice(F.col("slices")))
+        placed = self._placed_sets().withColumn("slice", _slice(F.col("slices")))
         return self._links(_paired_slices(placed, F.col("slices")), _all_links).distinct()
 
     def components(self) -> DataFrame:
@@ -101,6 +103,10 @@ class JaccardJoin:
         sliced = weighed.withColumn("slices", F.ceil("slices").cast("long"))
         return materialize(sliced, "neighbourhoods")
 
+    def _placed_sets(self) -> DataFrame:
+        """``(doc_id, set, leader, slices)`` for each place of each set."""
+        return self._sets.select("doc_id", "set", F.inline("places"))
+
     def _roots(self) -> DataFrame:
         """``(node, root)`` of the linked representatives, at a linear cost for any crowd of copies.
 
@@ -110,12 +116,14 @@ class JaccardJoin:
         """
         slices = F.col("slices")
         ways = F.array(_slice(slices, 0), F.when(slices > 1, slices + _slice(slices, 1)))
-        tiles = self._members.withColumn("tile", F.explode(F.array_compact(ways)))
+        tiles = self._placed_sets().withColumn("tile", F.explode(F.array_compact(ways)))
         roots = _connected(materialize(self._links(tiles, _spanning_links), "links"))
         large = self._members.where(slices > 1)
         if large.isEmpty():
             return roots
-        further = materialize(self._links(_stray_tiles(large, roots), _spanning_links), "links")
+        sets = self._sets.where(F.array_max("places.slices") > 1).drop("places")
+        tiles = _stray_tiles(large, roots).join(sets, "doc_id")
+        further = materialize(self._links(tiles, _spanning_links), "links")
         if further.isEmpty():
             return roots
         return _connected(further.union(roots.select("root", "node")))
@@ -123,9 +131,8 @@ class JaccardJoin:
     def _links(self, tiles: DataFrame, join: Callable[..., Columns]) -> DataFrame:
         """Run ``join`` on each ``(leader, tile)``; a ``component`` is known to be linked."""
         known = F.col("component" if "component" in tiles.columns else "doc_id").alias("component")
-        filled = tiles.select("leader", "tile", "doc_id", known).join(self._sets, "doc_id")
         return map_groups(
-            filled.groupBy("leader", "tile"),
+            tiles.select("leader", "tile", "doc_id", "set", known).groupBy("leader", "tile"),
             partial(join, threshold=self._threshold),
             "doc_id long, other_id long",
         )
@@ -194,12 +201,37 @@ def _digests(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     return [digest.tobytes() for digest in np.diff(sums[:, boundaries(sizes)]).T]
 
 
+def _places(members: DataFrame) -> DataFrame:
+    """``(doc_id, places)``: the ``leader`` and ``slices`` of each neighbourhood of a document."""
+    small = _united(members.where("slices = 1")).withColumn("slices", F.lit(1))
+    placed = members.where("slices > 1").drop("weight").unionByName(small)
+    places = F.collect_list(F.struct("leader", "slices")).alias("places")
+    return materialize(placed.groupBy("doc_id").agg(places), "places")
+
+
+def _united(small: DataFrame) -> DataFrame:
+    """``(leader, doc_id)`` once overlapping neighbourhoods of one slice each are united.
+
+    Those whose leaders have the same least leader, their *host*, become one if that still fits a
+    slice. Sets that met before still meet, so no link is lost.
+    """
+    hosts = small.groupBy("doc_id").agg(F.min("leader").alias("host"))
+    hosted = small.join(hosts.withColumnRenamed("doc_id", "leader"), "leader")
+    guests = hosted.groupBy("host", "doc_id").agg(
+        F.max("weight").alias("weight"), F.collect_list("leader").alias("leaders")
+    )
+    totals = {"total": F.sum("weight"), "least": F.min(F.array_min("leaders"))}
+    weighed = with_key_totals(materialize(guests, "guests"), "host", **totals)
+    return weighed.selectExpr("explode(if(total <= 1, array(least), leaders)) AS leader", "doc_id")
+
+
 def _packed_sets(chunk: pa.RecordBatch, width: int) -> Columns:
     shingles, sizes = shingle_sets(chunk["text"], width)
     sets = np.split(shingles, boundaries(sizes)[1:-1])
     return {
         "doc_id": chunk["doc_id"].filter(sizes > 0),
         "set": [tokens.tobytes() for tokens in sets if len(tokens)],
+        "places": chunk["places"].filter(sizes > 0),
     }
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skilltide.llm import queries, signature_tree
+from skilltide.llm import jaccard_join, queries, signature_tree
 from skilltide.llm.jaccard_join import JaccardJoin
 from skilltide.llm.shingles import Parts, shingle_sets
 from skilltide.llm.signature_tree import SignatureTree
@@ -98,6 +98,33 @@ def test_a_crowd_of_near_copies_behind_an_unrelated_leader(spark):
     assert found == {n: min(n, 1) for n in texts}
 
 
+def test_each_set_of_a_family_of_near_copies_is_shuffled_once(spark, monkeypatch, capsys):
+    random, base = Random(5), prose("family", 300)
+    texts = {n: edited(base, 4, random) for n in range(30)}
+    arrivals, build_tree = spark.sparkContext.accumulator(0), jaccard_join._tree
+
+    def counted_tree(tile):
+        arrivals.add(len(tile))
+        return build_tree(tile)
+
+    monkeypatch.setattr(jaccard_join, "_tree", counted_tree)
+    pairs = JaccardJoin(frame(spark, texts), 5, 0.8).pairs()
+    assert sorted(map(tuple, pairs.collect())) == sorted(all_links(texts, 5, 0.8))
+    assert arrivals.value == len(texts)
+    pairs.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_overlapping_neighbourhoods_are_united_only_within_one_slice(spark):
+    apart = {1: [1, 2, 3, 4], 2: [2, 5, 6], 5: [5, 7], 6: [6, 7], 10: [10, 11, 12], 11: [11, 13]}
+    rows = [(leader, doc_id, 0.25) for leader, ids in apart.items() for doc_id in ids]
+    members = spark.createDataFrame(rows, "leader long, doc_id long, weight double")
+    found = defaultdict(list)
+    for row in jaccard_join._united(members).orderBy("doc_id").collect():
+        found[row.leader].append(row.doc_id)
+    assert found == {1: [1, 2, 3, 4], 2: [2, 5, 6], 5: [5, 6, 7], 10: [10, 11, 12, 13]}
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     texts = read_column(sample_dir, "documents", "text")
     roots = least_reachable(texts, all_links(texts, 3, 0.9))
